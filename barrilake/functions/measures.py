@@ -1,0 +1,31 @@
+"""Tests of numbers and calendar arithmetic that hold in any session time zone."""
+
+
+def is_finite(number: str) -> str:
+    """SQL that is true for a number other than NaN and the infinities. Spark orders NaN above infinity."""
+    return f"(abs({number}) < double('Infinity'))"
+
+
+def is_positive(number: str) -> str:
+    """SQL that is true for a finite number above 0."""
+    return f"({number} > 0 AND {number} < double('Infinity'))"
+
+
+def all_present(*columns: str) -> str:
+    """SQL that is true when none of the columns is null. Unlike ``dropna`` it is pushed down to Parquet."""
+    return "(" + " AND ".join(f"{column} IS NOT NULL" for column in columns) + ")"
+
+
+def utc_date(timestamp: str) -> str:
+    """SQL for the day on which ``timestamp`` falls in UTC."""
+    return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))"
+
+
+def month_number(date: str) -> str:
+    """SQL that numbers calendar months consecutively across years."""
+    return f"(year({date}) * 12 + month({date}) - 1)"
+
+
+def month_start(number: str) -> str:
+    """SQL for the first day of the month that ``month_number`` gave this number."""
+    return f"make_date(int(floor(({number}) / 12)), pmod({number}, 12) + 1, 1)"
