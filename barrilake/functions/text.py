@@ -8,13 +8,15 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What separates the words of a name: hyphens, straight and curly apostrophes, and ASCII white space.
-WORD_BREAKS = r"[-'’\s]+"
+# What separates the words of a name, besides spaces: hyphens, straight and curly apostrophes, ASCII white space.
+WORD_BREAKS = "-'’\t\n\v\f\r"
 
 # Unicode has no marks or decomposable characters outside these ranges.
 _MARKED_RANGES = (range(0x80, 0x30000), range(0xE0100, 0xE01F0))
 # No character of the European and Middle Eastern scripts, and no punctuation, decomposes into several letters.
-_MAY_BE_COMPOUND = r"[^\x00-\u08FF\u1E00-\u206F]"
+_HAS_NO_COMPOUND = r"\A[\x00-ࣿ]*+(?:[Ḁ-⁯][\x00-ࣿ]*+)*+\z"
+
+# A Hangul syllable's number is made up of those of its leading consonant, its vowel and its optional tail.
 _HANGUL = range(0xAC00, 0xD7A4)
 _HANGUL_LEADS = "".join(map(chr, range(0x1100, 0x1113)))
 _HANGUL_VOWELS = "".join(map(chr, range(0x1161, 0x1176)))
@@ -39,8 +41,7 @@ def _decomposition() -> _Decomposition:
 
     # translate() deletes the characters that have no counterpart, so the marks go last.
     simple = sorted((c for c in changes if len(changes[c]) <= 1), key=lambda c: not changes[c])
-    compounds = [c for c in changes if len(changes[c]) > 1]
-    compound_map = ", ".join(f"'{c}', '{changes[c]}'" for c in compounds)
+    compounds = ", ".join(f"'{c}', '{letters}'" for c, letters in changes.items() if len(letters) > 1)
     syllable = f"(ascii(c) - {_HANGUL.start})"
     return _Decomposition(
         marked="".join(simple),
@@ -50,26 +51,33 @@ def _decomposition() -> _Decomposition:
                 substring('{_HANGUL_LEADS}', int({syllable} div 588) + 1, 1),
                 substring('{_HANGUL_VOWELS}', int({syllable} % 588 div 28) + 1, 1),
                 if({syllable} % 28 = 0, '', substring('{_HANGUL_TAILS}', {syllable} % 28, 1)))
-            ELSE coalesce(try_element_at(map({compound_map}), c), c) END""",
+            ELSE coalesce(try_element_at(map({compounds}), c), c) END""",
     )
 
 
-def strip_accents(text: Column | str) -> Column:
-    """The canonical decomposition (NFD) of ``text`` without its nonspacing marks, in any script.
+def _as_column(text: Column | str) -> Column:
+    return F.col(text) if isinstance(text, str) else text
+
+
+def _stripped(text: Column, blanked: str = "") -> Column:
+    """Nearly every character becomes one character or none, which a single ``translate`` does.
 
-    Nearly every character becomes one character or none, which a single ``translate`` does. Only text that may hold
-    a character with several letters in it, such as a Hangul syllable, is first taken apart one by one.
+    Only text that may hold a character with several letters in it is first taken apart, one character at a time.
     """
     table = _decomposition()
-    text = F.col(text) if isinstance(text, str) else text
     letters = F.array_join(F.call_function("transform", F.split(text, ""), F.expr(table.split_compound)), "")
-    simple = F.call_function("if", F.rlike(text, F.lit(_MAY_BE_COMPOUND)), letters, text)
-    return F.translate(simple, table.marked, table.plain)
+    simple = F.call_function("if", F.rlike(text, F.lit(_HAS_NO_COMPOUND)), text, letters)
+    return F.translate(simple, blanked + table.marked, " " * len(blanked) + table.plain)
+
+
+def strip_accents(text: Column | str) -> Column:
+    """Each character's canonical decomposition (NFD) without its nonspacing marks, in any script."""
+    return _stripped(_as_column(text))
 
 
 def name_key(name: Column | str) -> Column:
     """The key of a name: no accents, lower case, single spaces between words. ``-`` gives the empty key."""
-    name = F.col(name) if isinstance(name, str) else name
-    key = F.trim(F.lower(F.regexp_replace(strip_accents(name), WORD_BREAKS, " ")))
+    name = _as_column(name)
+    key = F.trim(F.lower(F.regexp_replace(_stripped(name, WORD_BREAKS), "  +", " ")))
     # Written this way, the null test that Spark puts before a join looks at the name and skips computing the key.
     return F.when(F.isnotnull(name), F.coalesce(key, F.lit("")))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barrilake.functions.geo import CARTESIAN, EARTH_RADIUS_M, Z_ORDER, metres_to
-from barrilake.operators.grouping import aggregate
+from barrilake.operators.grouping import aggregate, first_rows
 from barrilake.operators.joins import join_dimension
 from barrilake.operators.reshape import union_all
 from barrilake.sources.scratch import materialize
@@ -28,12 +28,6 @@ _REACH = "(radius * 1.0000001D + 1e-6D)"
 _AXES = tuple(CARTESIAN)
 
 
-def _first(frame: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
-    """Spark applies this limit before the shuffle as well, so a hot key sends ``count`` rows per task."""
-    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
-    return frame.selectExpr("*", f"{rank} AS _rank").where(f"_rank <= {count}").drop("_rank")
-
-
 def _with_coordinates(points: DataFrame) -> DataFrame:
     return points.selectExpr("*", *(f"{sql} AS {axis}" for axis, sql in CARTESIAN.items()))
 
@@ -135,7 +129,7 @@ def with_nearest(
     """
     site = [*groups, *POSITION]
     details = [target_id, *(name for name in targets.columns if name not in (*groups, target_id))]
-    targets = materialize(_first(targets, site, target_id, count))
+    targets = materialize(first_rows(targets, site, target_id, count))
     probes = materialize(_probes(_search_radii(rows.select(*site), targets, groups, count, within_m)))
 
     group_hash = f"xxhash64({', '.join(groups) or 0}) AS _group"
@@ -148,6 +142,6 @@ def with_nearest(
     pairs = _candidates(probes, _in_cubes(copies), groups, count, crowd).selectExpr(
         *site, f"{metres_to('target.latitude', 'target.longitude')} AS distance_m", "target"
     )
-    closest = _first(pairs.where(f"distance_m <= {within_m}D"), site, f"distance_m, target.{target_id}", count)
+    closest = first_rows(pairs.where(f"distance_m <= {within_m}D"), site, f"distance_m, target.{target_id}", count)
     lists = aggregate(closest, site, nearest="sort_array(collect_list(struct(distance_m, target.*)))")
     return join_dimension(rows, lists, site)

@@ -100,11 +100,11 @@ def match_places(listings: DataFrame, lookup_listings: DataFrame, lookup_income:
     support = aggregate(
         evidence.where("known_place IS NULL"),
         [*NAME_KEYS, "place"],
-        support=f"sum({model.probability if model else '0.5D'})",
+        support=f"round(sum({model.probability if model else '0.5D'}), 6)",
         **{feature: f"avg({feature})" for feature in EVIDENCE},
     )
     unknown = aggregate(sightings.where("known_place IS NULL"), NAME_KEYS, n_adverts="count(*)")
-    best = latest(support, NAME_KEYS, ["round(support, 9)", "neighborhood_similarity", "place"])
+    best = latest(support, NAME_KEYS, ["support", "neighborhood_similarity", "place"])
     confidence = "coalesce(support / n_adverts, 0)"
     return unknown.join(best, list(NAME_KEYS), "left").selectExpr(
         *NAME_KEYS,

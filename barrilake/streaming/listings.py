@@ -26,6 +26,12 @@ from barrilake.streaming.running import listing_stream, replay_listings, resumab
 WEEK = ("week_start", "district_id", "operation")
 
 
+def read_newest_figures(tables: Tables) -> DataFrame:
+    """The listings gazetteer with each place's newest income and unemployment, computed once for all batches."""
+    figures = newest_income(read_yearly_figures(tables)), newest_unemployment(read_monthly_series(tables))
+    return materialize(gazetteer(tables["lookup_listings"], *figures))
+
+
 def enrich_arriving_listings(
     spark: SparkSession, inbox: str, output: str, places: DataFrame, scope: Scope = DEFAULT_SCOPE
 ) -> DataStreamWriter:
@@ -149,8 +155,7 @@ def watch_unmatched_places(
 def stream_enrich_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach place ids and the newest income and unemployment to listings as they arrive, dropping replayed rows."""
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "exploitation")
-    figures = newest_income(read_yearly_figures(tables)), newest_unemployment(read_monthly_series(tables))
-    places = materialize(gazetteer(tables["lookup_listings"], *figures))
+    places = read_newest_figures(tables)
     replay_listings(tables["listings"], lambda inbox: enrich_arriving_listings(spark, inbox, output, places))
     stored = SnapshotLog(spark, f"{output}/listings").read()
     return stored.selectExpr(*ROW_ID, "property_code", "price", *PLACE_IDS, "average_family_income", "registered")
