@@ -1,5 +1 @@
-"""Scalar expressions, all evaluated in the JVM.
-
-``text`` works on columns. The other modules build Spark SQL text for ``selectExpr``, ``where`` and ``F.expr``,
-which keeps projections of forty converted columns cheap to plan.
-"""
+"""Column expressions, all evaluated in the JVM. Like Spark's own functions they take columns or column names."""

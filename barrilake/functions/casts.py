@@ -1,28 +1,34 @@
 """Conversions that give null for a bad value instead of failing the job, whether or not ANSI mode is on."""
 
-INTEGER_TEXT = r"\A *([+-]?[0-9]+)(?:\.[0-9]*)? *\z"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from barrilake.functions.columns import ColumnOrName, as_column
+
+INTEGER_TEXT = r"\A *[+-]?[0-9]+(?:\.[0-9]*)? *\z"
 DOUBLE_TEXT = r"\A *[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
 
-def from_text(text: str, kind: str) -> str:
-    """SQL that reads the string expression ``text`` as ``kind``.
+def from_text(text: ColumnOrName, kind: str) -> Column:
+    """Read text as the type ``kind``.
 
     Numbers ignore surrounding spaces. An integer loses its decimal fraction and may have no exponent; a double may
     have both. Words such as ``NaN``, decimal commas and integers that overflow give null.
     """
+    text = as_column(text)
     if kind == "string":
         return text
     if kind in ("int", "bigint"):
-        return f"try_cast(regexp_extract({text}, r'{INTEGER_TEXT}', 1) AS {kind})"
+        return F.when(text.rlike(INTEGER_TEXT), F.substring_index(text, ".", 1).try_cast(kind))
     if kind == "double":
-        return f"CASE WHEN {text} RLIKE r'{DOUBLE_TEXT}' THEN try_cast({text} AS double) END"
+        return F.when(text.rlike(DOUBLE_TEXT), text.try_cast(kind))
     if kind == "boolean":
-        return f"CASE {text} WHEN 'true' THEN true WHEN 'false' THEN false END"
-    return f"try_cast({text} AS {kind})"
+        return F.when(text.isin("true", "false"), text.try_cast(kind))
+    return text.try_cast(kind)
 
 
-def safe_cast(value: str, source_kind: str, kind: str) -> str:
-    """SQL that converts the expression ``value`` from ``source_kind`` to ``kind``."""
-    if source_kind == kind:
-        return value
-    return from_text(value, kind) if source_kind == "string" else f"try_cast({value} AS {kind})"
+def safe_cast(value: ColumnOrName, source_kind: str, kind: str) -> Column:
+    """Convert a value from the type ``source_kind`` to ``kind``."""
+    if source_kind == "string":
+        return from_text(value, kind)
+    return as_column(value) if source_kind == kind else as_column(value).try_cast(kind)

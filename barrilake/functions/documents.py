@@ -1,44 +1,53 @@
 """Expressions over the whole text of a JSON or CSV file."""
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from barrilake.functions.columns import ColumnOrName, as_column, is_true
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _QUOTED_CSV_FIELD = r'(\A|,)"(?:[^"]++|"")*+(?:"|\z)'
 
 
-def is_blank(text: str) -> str:
-    """SQL that is true when ``text`` is null or holds nothing but ASCII white space."""
-    return rf"({text} IS NULL OR NOT {text} RLIKE r'\S')"
+def is_blank(text: ColumnOrName) -> Column:
+    """True when the text is null or holds nothing but ASCII white space."""
+    return ~is_true(as_column(text).rlike(r"\S"))
 
 
-def _enclosed(body: str, schema: str) -> str:
-    """Parse ``body`` as the first field of an object whose last field is a flag.
+def _parse_enclosed(body: ColumnOrName, schema: str) -> Column:
+    """Parse the body as the field ``value`` of an object whose last field is the flag ``complete``.
 
     Spark's parser stops after the first value and keeps what it read before an error. It reaches the flag only
     when the body is one complete value, with nothing cut off and nothing trailing.
     """
-    return f"""from_json(concat('{{"value":', {body}, ',"complete":true}}'), '{schema}', {_STRICT_JSON})"""
+    return F.from_json(F.concat(F.lit('{"value":'), body, F.lit(',"complete":true}')), schema, _STRICT_JSON)
 
 
-def is_json(body: str) -> str:
-    """SQL that is true when ``body`` is one complete JSON value, and never null."""
-    return f"({_enclosed(body, 'complete boolean')}.complete IS NOT NULL)"
+def is_json(body: ColumnOrName) -> Column:
+    """True when the body is one complete JSON value, else false."""
+    return _parse_enclosed(body, "complete boolean")["complete"].isNotNull()
 
 
-def parse_json(body: str, kind: str) -> str:
-    """SQL that reads ``body`` as the DDL type ``kind``; null unless it is one complete JSON value of that shape."""
-    return f"get(filter(array({_enclosed(body, f'value {kind}, complete boolean')}), doc -> doc.complete), 0).value"
+def parse_json(body: ColumnOrName, kind: str) -> Column:
+    """The body as the DDL type ``kind``; null unless it is one complete JSON value of that shape."""
+    document = _parse_enclosed(body, f"value {kind}, complete boolean")
+    # Testing the flag with when() would parse the body once for the test and once more for the value.
+    return F.get(F.filter(F.array(document), lambda parsed: parsed["complete"]), 0)["value"]
 
 
-def csv_lines(body: str) -> str:
-    """SQL for the array of a CSV file's non-blank lines, without a byte order mark or line ends."""
-    lines = rf"split(regexp_replace(coalesce({body}, ''), r'\A\uFEFF', ''), r'\r\n?|\n')"
-    return rf"filter({lines}, line -> line RLIKE r'[^\x00-\x20]')"
+def csv_lines(body: ColumnOrName) -> Column:
+    """The array of a CSV file's non-blank lines, without a byte order mark or line ends."""
+    text = F.regexp_replace(F.coalesce(body, F.lit("")), r"\A﻿", "")
+    return F.filter(F.split(text, r"\r\n?|\n"), lambda line: line.rlike(r"[^\x00-\x20]"))
 
 
-def csv_fields(line: str, schema: str) -> str:
-    """SQL that binds the fields of one CSV line to ``schema`` by position; empty and missing fields are null."""
-    return f"""from_csv({line}, '{schema}', map('escape', '"'))"""
+def csv_fields(line: ColumnOrName, names: Iterable[str]) -> Column:
+    """The fields of one CSV line as a struct of text, bound by position. Empty and missing fields are null."""
+    return F.from_csv(line, ", ".join(f"{name} string" for name in names), {"escape": '"'})
 
 
-def csv_width(line: str) -> str:
-    """SQL for the number of fields in one CSV line. Commas inside quotes do not count."""
-    return f"(regexp_count(regexp_replace({line}, r'{_QUOTED_CSV_FIELD}', '$1'), ',') + 1)"
+def csv_width(line: ColumnOrName) -> Column:
+    """The number of fields in one CSV line. Commas inside quotes do not count."""
+    return F.regexp_count(F.regexp_replace(line, _QUOTED_CSV_FIELD, "$1"), F.lit(",")) + 1

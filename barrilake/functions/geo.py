@@ -1,35 +1,50 @@
-"""Positions and distances on a spherical earth. Expressions read the columns ``latitude`` and ``longitude``."""
+"""Positions and distances on a spherical earth. A row's position is in its columns ``latitude`` and ``longitude``."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from barrilake.functions.columns import ColumnOrName, as_column
+
+POSITION = ["latitude", "longitude"]
 EARTH_RADIUS_M = 6_371_000
 
-VALID_POSITION = (
-    "(latitude >= -90 AND latitude <= 90 AND longitude >= -180 AND longitude <= 180"
-    " AND (latitude != 0 OR longitude != 0))"
-)
-
-# Metres from the earth's centre along three axes. A grid over them has no seam at the poles or the date line.
-CARTESIAN = {
-    "x": f"{EARTH_RADIUS_M} * cos(radians(latitude)) * cos(radians(longitude))",
-    "y": f"{EARTH_RADIUS_M} * cos(radians(latitude)) * sin(radians(longitude))",
-    "z": f"{EARTH_RADIUS_M} * sin(radians(latitude))",
-}
-
-# The position along a Z-order curve. Reading binary digits in base 4 spreads them out for interleaving.
-Z_ORDER = (
-    "bigint(conv(bin(bigint((latitude + 90) * 4194304)), 4, 10)) * 2"
-    " + bigint(conv(bin(bigint((longitude + 180) * 4194304)), 4, 10))"
-)
-
-
-def metres_to(latitude: str, longitude: str) -> str:
-    """SQL for the great-circle distance from the row's position to another one, by the haversine formula."""
-    haversine = (
-        f"pow(sin(radians({latitude} - latitude) / 2), 2) + cos(radians(latitude)) * cos(radians({latitude}))"
-        f" * pow(sin(radians({longitude} - longitude) / 2), 2)"
-    )
-    return f"({2 * EARTH_RADIUS_M} * asin(sqrt(least({haversine}, 1))))"
-
-
-def grid_index(degrees: str, cells_per_degree: int) -> str:
-    """SQL for the map cell that a valid coordinate falls in, rounding down also below zero."""
-    return f"int(floor({degrees} * {cells_per_degree}))"
+# Steps of about three centimetres: the finest for which both coordinates together fit into 63 bits.
+_CURVE_STEPS_PER_DEGREE = 2**22
+
+
+def has_valid_position() -> Column:
+    """True for coordinates within range, other than the (0, 0) that stands in for an unknown position."""
+    latitude, longitude = map(F.col, POSITION)
+    return latitude.between(-90, 90) & longitude.between(-180, 180) & ((latitude != 0) | (longitude != 0))
+
+
+def metres_to(other: ColumnOrName) -> Column:
+    """The great-circle distance to the position in the struct ``other``, by the haversine formula."""
+    latitude, longitude = map(F.col, POSITION)
+    other_latitude, other_longitude = (as_column(other)[name] for name in POSITION)
+    north_south = F.sin(F.radians(other_latitude - latitude) / 2) ** 2
+    east_west = F.sin(F.radians(other_longitude - longitude) / 2) ** 2
+    haversine = north_south + F.cos(F.radians(latitude)) * F.cos(F.radians(other_latitude)) * east_west
+    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
+
+
+def cartesian() -> dict[str, Column]:
+    """Metres from the earth's centre along three axes. A grid over them has no seam at the poles or the date line."""
+    latitude, longitude = map(F.radians, POSITION)
+    from_axis = EARTH_RADIUS_M * F.cos(latitude)
+    return {"x": from_axis * F.cos(longitude), "y": from_axis * F.sin(longitude), "z": EARTH_RADIUS_M * F.sin(latitude)}
+
+
+def z_order() -> Column:
+    """The place along a Z-order curve, on which positions that follow each other are mostly close on the map."""
+
+    def spread(degrees: Column) -> Column:
+        # Reading binary digits in base 4 leaves a gap after each, for a digit of the other coordinate.
+        return F.conv(F.bin(F.floor(degrees * _CURVE_STEPS_PER_DEGREE)), 4, 10).cast("bigint")
+
+    return spread(F.col("latitude") + 90) * 2 + spread(F.col("longitude") + 180)
+
+
+def grid_index(degrees: ColumnOrName, cells_per_degree: int) -> Column:
+    """The row or column of the map cell that a valid coordinate falls in, rounding down also below zero."""
+    return F.floor(as_column(degrees) * cells_per_degree).cast("int")

@@ -1,83 +1,85 @@
-"""Accent stripping and the name keys on which feeds and lookups are matched."""
+"""Accent stripping and the name keys on which feeds and lookups are matched.
+
+Spark has no Unicode normalization. To stay in the JVM, its effect on each character is worked out once from the
+Unicode database and applied with ``translate``.
+"""
 
 import unicodedata
 from functools import cache
 from itertools import chain
-from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barrilake.functions.columns import ColumnOrName, as_column
+
 # What separates the words of a name, besides spaces: hyphens, straight and curly apostrophes, ASCII white space.
 WORD_BREAKS = "-'’\t\n\v\f\r"
 
 # Unicode has no marks or decomposable characters outside these ranges.
 _MARKED_RANGES = (range(0x80, 0x30000), range(0xE0100, 0xE01F0))
-# No character of the European and Middle Eastern scripts, and no punctuation, decomposes into several letters.
-_HAS_NO_COMPOUND = r"\A[\x00-ࣿ]*+(?:[Ḁ-⁯][\x00-ࣿ]*+)*+\z"
-
-# A Hangul syllable's number is made up of those of its leading consonant, its vowel and its optional tail.
-_HANGUL = range(0xAC00, 0xD7A4)
-_HANGUL_LEADS = "".join(map(chr, range(0x1100, 0x1113)))
-_HANGUL_VOWELS = "".join(map(chr, range(0x1161, 0x1176)))
-_HANGUL_TAILS = "".join(map(chr, range(0x11A8, 0x11C3)))
 
+# A compound is a character that decomposes into several letters. The European and Middle Eastern scripts and the
+# punctuation, which this pattern accepts, have none.
+_HAS_NO_COMPOUND = r"\A[\x00-ࣿ]*+(?:[Ḁ-⁯][\x00-ࣿ]*+)*+\z"
 
-class _Decomposition(NamedTuple):
-    marked: str
-    plain: str
-    split_compound: str
+# Hangul syllables are numbered through all combinations of a leading consonant, a vowel and an optional tail.
+_SYLLABLES = range(0xAC00, 0xD7A4)
+_LEADS = "".join(map(chr, range(0x1100, 0x1113)))
+_VOWELS = "".join(map(chr, range(0x1161, 0x1176)))
+_TAILS = " " + "".join(map(chr, range(0x11A8, 0x11C3)))
 
 
 @cache
-def _decomposition() -> _Decomposition:
-    """Derive from the Unicode database what each character becomes once decomposed and freed of its marks."""
-    changes = {}
+def _plain_forms() -> dict[str, str]:
+    """What each character that changes becomes once decomposed and freed of its marks, Hangul aside."""
+    forms = {}
     for character in map(chr, chain(*_MARKED_RANGES)):
-        is_mark = unicodedata.category(character) == "Mn"
-        if ord(character) not in _HANGUL and (is_mark or not unicodedata.is_normalized("NFD", character)):
+        changes = unicodedata.category(character) == "Mn" or not unicodedata.is_normalized("NFD", character)
+        if changes and ord(character) not in _SYLLABLES:
             parts = unicodedata.normalize("NFD", character)
-            changes[character] = "".join(part for part in parts if unicodedata.category(part) != "Mn")
-
-    # translate() deletes the characters that have no counterpart, so the marks go last.
-    simple = sorted((c for c in changes if len(changes[c]) <= 1), key=lambda c: not changes[c])
-    compounds = ", ".join(f"'{c}', '{letters}'" for c, letters in changes.items() if len(letters) > 1)
-    syllable = f"(ascii(c) - {_HANGUL.start})"
-    return _Decomposition(
-        marked="".join(simple),
-        plain="".join(changes[c] for c in simple),
-        split_compound=f"""c -> CASE
-            WHEN ascii(c) >= {_HANGUL.start} AND ascii(c) < {_HANGUL.stop} THEN concat(
-                substring('{_HANGUL_LEADS}', int({syllable} div 588) + 1, 1),
-                substring('{_HANGUL_VOWELS}', int({syllable} % 588 div 28) + 1, 1),
-                if({syllable} % 28 = 0, '', substring('{_HANGUL_TAILS}', {syllable} % 28, 1)))
-            ELSE coalesce(try_element_at(map({compounds}), c), c) END""",
+            forms[character] = "".join(part for part in parts if unicodedata.category(part) != "Mn")
+    return forms
+
+
+def _split_compounds(text: Column) -> Column:
+    """Replace each compound by its letters. Only text that may hold one is gone through character by character."""
+    compounds = ",".join(f"{character}:{form}" for character, form in _plain_forms().items() if len(form) > 1)
+    syllable_no = f"(ascii(c) - {_SYLLABLES.start})"
+    letters_of = F.expr(
+        f"""c -> CASE
+            WHEN ascii(c) >= {_SYLLABLES.start} AND ascii(c) < {_SYLLABLES.stop} THEN concat(
+                substring('{_LEADS}', int({syllable_no} / {len(_VOWELS) * len(_TAILS)}) + 1, 1),
+                substring('{_VOWELS}', int({syllable_no} / {len(_TAILS)}) % {len(_VOWELS)} + 1, 1),
+                trim(substring('{_TAILS}', {syllable_no} % {len(_TAILS)} + 1, 1)))
+            ELSE coalesce(str_to_map('{compounds}')[c], c) END"""
     )
+    split = F.array_join(F.call_function("transform", F.split(text, ""), letters_of), "")
+    return F.when(text.rlike(_HAS_NO_COMPOUND), text).otherwise(split)
 
 
-def _as_column(text: Column | str) -> Column:
-    return F.col(text) if isinstance(text, str) else text
-
-
-def _stripped(text: Column, blanked: str = "") -> Column:
-    """Nearly every character becomes one character or none, which a single ``translate`` does.
-
-    Only text that may hold a character with several letters in it is first taken apart, one character at a time.
-    """
-    table = _decomposition()
-    letters = F.array_join(F.call_function("transform", F.split(text, ""), F.expr(table.split_compound)), "")
-    simple = F.call_function("if", F.rlike(text, F.lit(_HAS_NO_COMPOUND)), text, letters)
-    return F.translate(simple, blanked + table.marked, " " * len(blanked) + table.plain)
+def _translate(text: Column, blanked: str = "") -> Column:
+    """Give each character its plain form, and turn those of ``blanked`` into spaces, in one pass."""
+    letters = {character: form for character, form in _plain_forms().items() if len(form) == 1}
+    letters |= dict.fromkeys(blanked, " ")
+    marks = [character for character, form in _plain_forms().items() if not form]
+    # translate() deletes the characters that have no counterpart, so the marks go last.
+    return F.translate(_split_compounds(text), "".join([*letters, *marks]), "".join(letters.values()))
 
 
-def strip_accents(text: Column | str) -> Column:
+def strip_accents(text: ColumnOrName) -> Column:
     """Each character's canonical decomposition (NFD) without its nonspacing marks, in any script."""
-    return _stripped(_as_column(text))
+    return _translate(as_column(text))
 
 
-def name_key(name: Column | str) -> Column:
+def name_key(name: ColumnOrName) -> Column:
     """The key of a name: no accents, lower case, single spaces between words. ``-`` gives the empty key."""
-    name = _as_column(name)
-    key = F.trim(F.lower(F.regexp_replace(_stripped(name, WORD_BREAKS), "  +", " ")))
+    name = as_column(name)
+    key = F.trim(F.lower(F.regexp_replace(_translate(name, WORD_BREAKS), "  +", " ")))
     # Written this way, the null test that Spark puts before a join looks at the name and skips computing the key.
     return F.when(F.isnotnull(name), F.coalesce(key, F.lit("")))
+
+
+def equals_ignoring_ascii_case(text: ColumnOrName, label: str) -> Column:
+    """Compare with an ASCII label. ``lower`` alone would also fold letters such as the Kelvin sign."""
+    return (F.lower(text) == label.lower()) & (F.octet_length(text) == len(label))

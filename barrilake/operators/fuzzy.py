@@ -1,5 +1,7 @@
 """An exact edit-distance join over several text fields, without comparing all pairs.
 
+Names are put into blocks such that two close names surely share one, and are compared only within a block.
+
 If a text is cut into ``k + 1`` pieces, ``k`` edits leave one piece whole, so close texts share a piece (Li, Deng,
 Wang and Feng, "Pass-Join", 2011). Pieces are few but can be common, as the first word of many names is. Names that
 share a common piece are matched by their deletion variants instead, which are many but shared only by texts that
@@ -9,87 +11,104 @@ really are close (Bocek, Hunt and Stiller, "Fast similarity search in large dict
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from barrilake.operators.grouping import aggregate
+from barrilake.functions.columns import sum_of
 from barrilake.operators.joins import join_dimension
-from barrilake.operators.reshape import union_all
 from barrilake.sources.scratch import materialize
 
+# A piece is common if more pairs of a left and a right name share it than this.
+PAIRS_PER_PIECE = 4096
+
+
+def _with_budgets(names: DataFrame, n_fields: int, max_edits: int) -> DataFrame:
+    """One row per name and ``budget``, a way to divide the allowed edits among the fields. It starts the ``block``."""
+    budgets = [list(split) for split in product(range(max_edits + 1), repeat=n_fields) if sum(split) == max_edits]
+    return names.withColumn("budget", F.explode(F.lit(budgets))).withColumn("block", F.xxhash64("budget"))
 
-def _budgets(n_fields: int, max_edits: int) -> list[tuple[int, ...]]:
-    """Every way to divide the allowed edits among the fields."""
-    return [split for split in product(range(max_edits + 1), repeat=n_fields) if sum(split) == max_edits]
 
+def _alignments(edits: int) -> list[list[int]]:
+    """The ways in which a text can hold a piece of another: [piece, how much longer it is, how far the piece moved].
 
-def _pieces(field: str, edits: int, is_left: bool) -> str:
-    """SQL for the hashes of a right text's pieces, or of the places where a left text could hold such a piece."""
-    slack = range(-edits, edits + 1) if is_left else [0]
-    cuts = ", ".join(
-        f"struct({piece} AS piece, {growth} AS growth, {shift} AS shift)"
+    For some whole piece, the edits before it are no more than the pieces before it, and likewise after it.
+    """
+    slack = range(-edits, edits + 1)
+    return [
+        [piece, growth, shift]
         for piece, growth, shift in product(range(edits + 1), slack, slack)
         if abs(shift) <= piece and abs(growth - shift) <= edits - piece
-    )
-    length = f"(length({field}) - cut.growth)"
-    start, end = (f"int((cut.piece + {step}) * {length} div {edits + 1})" for step in (0, 1))
-    text = f"substring({field}, {start} + cut.shift + 1, {end} - {start})"
-    return f"array_distinct(transform(array({cuts}), cut -> xxhash64({edits}, {length}, cut.piece, {text})))"
+    ]
 
 
-def _piece_blocks(names: DataFrame, fields: Sequence[str], max_edits: int, is_left: bool) -> DataFrame:
-    choices = ", ".join(
-        f"array({', '.join(_pieces(field, edits, is_left) for field, edits in zip(fields, budget))})"
-        for budget in _budgets(len(fields), max_edits)
+def _pieces(field: str, edits: Column, max_edits: int) -> Column:
+    """The hashes of a right text's pieces, or of every stretch where a left text could hold such a piece."""
+    alignments = F.filter(
+        F.lit([_alignments(allowed) for allowed in range(max_edits + 1)])[edits],
+        lambda alignment: F.col("is_left") | ((alignment[1] == 0) & (alignment[2] == 0)),
     )
-    blocks = names.selectExpr(*fields, f"explode(array({choices})) AS pieces", "0L AS block")
-    for position in range(len(fields)):
-        blocks = blocks.selectExpr("*", f"explode(pieces[{position}]) AS piece")
-        blocks = blocks.selectExpr(*fields, "pieces", "xxhash64(block, piece) AS block")
-    return blocks.selectExpr(*fields, f"{is_left} AS is_left", "block")
+
+    def piece_hash(alignment: Column) -> Column:
+        piece, growth, shift = alignment[0], alignment[1], alignment[2]
+        right_length = F.length(field) - growth
+        start, end = ((number * right_length / (edits + 1)).cast("int") for number in (piece, piece + 1))
+        return F.xxhash64(right_length, piece, F.substring(field, start + shift + 1, end - start))
+
+    return F.array_distinct(F.transform(alignments, piece_hash))
+
+
+def _piece_blocks(names: DataFrame, fields: Sequence[str], max_edits: int) -> DataFrame:
+    """One row per name and choice of one piece from each field."""
+    blocks = _with_budgets(names, len(fields), max_edits)
+    for position, field in enumerate(fields):
+        blocks = blocks.withColumn("piece", F.explode(_pieces(field, F.col("budget")[position], max_edits)))
+        blocks = blocks.withColumn("block", F.xxhash64("block", "piece"))
+    return blocks.select(*fields, "is_left", "block")
 
 
 def _deletion_blocks(names: DataFrame, fields: Sequence[str], max_edits: int) -> DataFrame:
-    """One row per way to delete up to the budget's characters from each field; a cut at the end deletes none."""
-    budgets = ", ".join(f"array({', '.join(map(str, budget))})" for budget in _budgets(len(fields), max_edits))
-    kept = [*fields, "is_left", "budget"]
-    blocks = names.selectExpr("*", f"explode(array({budgets})) AS budget", "0L AS block")
+    """One row per name and way to delete up to the budget's characters from each field."""
+    blocks = _with_budgets(names, len(fields), max_edits)
     for position, field in enumerate(fields):
-        blocks = blocks.selectExpr(*kept, "block", f"{field} AS rest", "0 AS cut")
-        for step in range(max_edits):
-            cuts = f"sequence(if(budget[{position}] > {step}, cut, length(rest)), length(rest))"
-            blocks = blocks.selectExpr(*kept, "block", "rest", f"explode({cuts}) AS cut")
-            blocks = blocks.selectExpr(*kept, "block", "overlay(rest, '', cut + 1, 1) AS rest", "cut")
-        blocks = blocks.selectExpr(*kept, f"xxhash64(block, budget[{position}], rest) AS block")
-    return blocks.drop("budget").distinct()
+        blocks = blocks.withColumns({"rest": F.col(field), "cut": F.lit(0)})
+        for n_deleted in range(max_edits):
+            # Cuts go from left to right. One at the very end deletes nothing, and is all that a spent budget allows.
+            first_cut = F.when(F.col("budget")[position] > n_deleted, F.col("cut")).otherwise(F.length("rest"))
+            blocks = blocks.withColumn("cut", F.explode(F.sequence(first_cut, F.length("rest"))))
+            blocks = blocks.withColumn("rest", F.overlay("rest", F.lit(""), F.col("cut") + 1, 1))
+        blocks = blocks.withColumn("block", F.xxhash64("block", "rest"))
+    return blocks.select(*fields, "is_left", "block").distinct()
 
 
 def _pairs(blocks: DataFrame, fields: Sequence[str]) -> DataFrame:
-    right = blocks.where("NOT is_left").selectExpr("block", *(f"{field} AS matched_{field}" for field in fields))
-    return blocks.where("is_left").select("block", *fields).join(right, "block").drop("block")
+    left = blocks.where(F.col("is_left")).select("block", *fields)
+    right = blocks.where(~F.col("is_left")).select("block", *(F.col(name).alias(f"matched_{name}") for name in fields))
+    return left.join(right, "block").drop("block")
 
 
 def edit_distance_join(
-    left: DataFrame, right: DataFrame, fields: Sequence[str], max_edits: int, pairs_per_block: int = 4096
+    left: DataFrame, right: DataFrame, fields: Sequence[str], max_edits: int, pairs_per_piece: int = PAIRS_PER_PIECE
 ) -> DataFrame:
-    """All pairs of a left and a right name whose Levenshtein distances, added over ``fields``, are within bounds.
+    """Every left and right name whose Levenshtein distances, added over ``fields``, are at most ``max_edits``.
 
     Each side holds a name once, with no null field. The result has the left name in ``fields``, the right one in
     ``matched_<field>``, and their ``edit_distance``.
     """
-    blocks = materialize(
-        union_all([_piece_blocks(left, fields, max_edits, True), _piece_blocks(right, fields, max_edits, False)])
-    )
-    sizes = aggregate(blocks, ["block"], n_pairs="double(count_if(is_left)) * count_if(NOT is_left)")
-    shared = materialize(join_dimension(blocks, sizes.where("n_pairs > 0"), ["block"], "inner"))
+    # A short name turns into many rows, so Spark's own sizing of tasks by input bytes would leave too few.
+    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names = left.select(*fields, F.lit(True).alias("is_left")).union(right.select(*fields, F.lit(False)))
+    blocks = materialize(_piece_blocks(names.repartition(n_tasks, *fields), fields, max_edits))
+
+    n_pairs = F.count_if("is_left").cast("double") * F.count_if(~F.col("is_left"))
+    sizes = blocks.groupBy("block").agg(n_pairs.alias("n_pairs")).where(F.col("n_pairs") > 0)
+    shared = materialize(join_dimension(blocks, sizes, ["block"], "inner"))
 
-    candidates = [_pairs(shared.where(f"n_pairs <= {pairs_per_block}"), fields)]
-    common = shared.where(f"n_pairs > {pairs_per_block}").select(*fields, "is_left")
-    if not common.isEmpty():
-        n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        names = common.distinct().repartition(n_tasks, *fields)
-        candidates.append(_pairs(_deletion_blocks(names, fields, max_edits), fields))
+    is_common = F.col("n_pairs") > pairs_per_piece
+    candidates = _pairs(shared.where(~is_common), fields)
+    if not shared.where(is_common).isEmpty():
+        crowded = shared.where(is_common).select(*fields, "is_left").distinct().repartition(n_tasks, *fields)
+        candidates = candidates.unionByName(_pairs(_deletion_blocks(crowded, fields, max_edits), fields))
 
     # With a bound, levenshtein() stops early and gives -1.
-    distances = (f"nullif(levenshtein({field}, matched_{field}, {max_edits}), -1)" for field in fields)
-    measured = union_all(candidates).selectExpr("*", f"{' + '.join(distances)} AS edit_distance")
-    return measured.where(f"edit_distance <= {max_edits}").distinct()
+    distance = sum_of(F.nullif(F.levenshtein(name, f"matched_{name}", max_edits), F.lit(-1)) for name in fields)
+    return candidates.withColumn("edit_distance", distance).where(F.col("edit_distance") <= max_edits).distinct()

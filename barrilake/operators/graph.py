@@ -12,9 +12,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from barrilake.operators.grouping import aggregate
+from barrilake.functions.columns import named
 from barrilake.operators.joins import join_dimension
 from barrilake.sources.scratch import materialize
 
@@ -24,23 +25,26 @@ EDGES_PER_TASK = 250_000
 def link_by_shared(members: DataFrame, traits: Sequence[str]) -> DataFrame:
     """Edges (``node``, ``other``) that connect the nodes sharing a trait: one per member, not one per pair."""
     members = materialize(members.select("node", *traits).distinct())
-    hubs = aggregate(members, traits, other="min(node)", n_members="count(*)").where("n_members > 1")
-    return join_dimension(members, hubs.drop("n_members"), traits, "inner").select("node", "other")
+    hubs = members.groupBy(*traits).agg(F.min("node").alias("other"), F.count("*").alias("n_members"))
+    shared = hubs.where(F.col("n_members") > 1).drop("n_members")
+    return join_dimension(members, shared, traits, "inner").select("node", "other")
 
 
-def _local_roots(edges: DataFrame, n_tasks: int, seed: int) -> DataFrame:
+def _local_roots(edges: DataFrame, n_tasks: int, seed: Column) -> DataFrame:
     """(``node``, ``root``) for each task that sees the node: the member of least hash that it reaches there."""
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         share = list(batches)
         if not share:
             return
+        # Number the nodes in the order of their hashes.
         ends = pa.concat_arrays([batch[end] for end in ("node", "other") for batch in share]).dictionary_encode()
         hashes = np.empty(len(ends.dictionary), np.int64)
         hashes[ends.indices] = np.concatenate([batch[end] for end in ("node_hash", "other_hash") for batch in share])
         by_hash = np.argsort(hashes)
         first, second = np.argsort(by_hash)[ends.indices].reshape(2, -1)
 
+        # Hang the larger root of each edge under the smaller and shorten all paths, until every edge has one root.
         root = np.arange(len(by_hash))
         while not np.array_equal(first, second):
             np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
@@ -53,15 +57,16 @@ def _local_roots(edges: DataFrame, n_tasks: int, seed: int) -> DataFrame:
     return (
         edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
         .repartitionByRange(n_tasks, "node", "other")
-        .selectExpr("*", f"xxhash64({seed}, node) AS node_hash", f"xxhash64({seed}, other) AS other_hash")
+        .withColumns({"node_hash": F.xxhash64(seed, "node"), "other_hash": F.xxhash64(seed, "other")})
         .mapInArrow(contract, f"node {kind}, root {kind}")
     )
 
 
 def _relabel(labels: DataFrame, merged: DataFrame) -> DataFrame:
-    renames = merged.selectExpr("node AS component", "component AS _merged_into")
+    """Replace each ``component`` of ``labels`` by the one that it, as a node of ``merged``, went into."""
+    renames = merged.select(F.col("node").alias("component"), F.col("component").alias("_merged_into"))
     joined = join_dimension(labels, renames, ["component"])
-    return joined.selectExpr("* EXCEPT (component, _merged_into)", "coalesce(_merged_into, component) AS component")
+    return joined.withColumn("component", F.coalesce("_merged_into", "component")).select(*labels.columns)
 
 
 def with_components(nodes: DataFrame, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -69,25 +74,27 @@ def with_components(nodes: DataFrame, edges: DataFrame, edges_per_task: int = ED
 
     ``nodes.node`` and the ends of the edges (``node``, ``other``) are non-null text or numbers.
     """
-    passes = []
-    for seed in itertools.count():
-        edges = materialize(edges.where("node != other"))
+    levels = [nodes.withColumn("component", F.col("node"))]
+    for seed in map(F.lit, itertools.count()):
+        edges = materialize(edges.where(F.col("node") != F.col("other")))
         n_tasks = math.ceil(2 * edges.count() / edges_per_task)
         if n_tasks == 0:
             break
         roots = materialize(_local_roots(edges, n_tasks, seed))
-        passes.append(aggregate(roots, ["node"], component=f"min_by(root, xxhash64({seed}, root))"))
+        chosen = roots.groupBy("node").agg(F.min(F.struct(F.xxhash64(seed, "root"), "root"))["root"].alias("component"))
+        levels.append(chosen)
         if n_tasks == 1:
             break
-        edges = roots.join(passes[-1], "node").selectExpr("root AS node", "component AS other").distinct()
+        edges = roots.join(chosen, "node").select("root", "component").toDF("node", "other").distinct()
 
-    labels = [nodes.selectExpr("*", "node AS component"), *passes]
-    while len(labels) > 1:
-        labels[-2:] = [_relabel(*labels[-2:])]
-    return labels[0]
+    # Going from the smallest graph back to the largest joins each level only once.
+    labels = levels.pop()
+    while levels:
+        labels = _relabel(levels.pop(), labels)
+    return labels
 
 
-def with_component_totals(labelled: DataFrame, /, **measures: str) -> DataFrame:
+def with_component_totals(labelled: DataFrame, /, **measures: Column) -> DataFrame:
     """Add to each row the ``measures`` of its whole component, without bringing any component to one task."""
     labelled = materialize(labelled)
-    return join_dimension(labelled, aggregate(labelled, ["component"], **measures), ["component"])
+    return join_dimension(labelled, labelled.groupBy("component").agg(*named(measures)), ["component"])

@@ -1,29 +1,26 @@
-"""Grouping. Everything here combines rows before the shuffle, so a hot key sends only a few rows per task."""
+"""Picking rows per key. Rows are reduced before the shuffle, so a hot key sends only a few of them from each task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barrilake.functions.columns import ColumnOrName, named
 
-def aggregate(frame: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
-    """``GROUP BY keys``, with keys and measures in SQL: ``aggregate(rows, ["year"], total="sum(count)")``."""
-    return frame.groupBy(*map(F.expr, keys)).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
 
-
-def latest(frame: DataFrame, keys: Sequence[str], order: Sequence[str], /, **measures: str) -> DataFrame:
+def latest(frame: DataFrame, keys: Sequence[str], order: Sequence[str], /, **measures: Column) -> DataFrame:
     """Each key's last row by the ``order`` columns, whole and with its nulls, plus ``measures`` over all its rows."""
     others = [name for name in frame.columns if name not in (*keys, *order, *measures)]
-    last_row = f"max(struct({', '.join([*order, *others])}))"
-    return aggregate(frame, keys, _last=last_row, **measures).selectExpr(*keys, "_last.*", *measures)
+    last_row = F.max(F.struct(*order, *others)).alias("_last")
+    return frame.groupBy(*keys).agg(last_row, *named(measures)).select(*keys, "_last.*", *measures)
 
 
-def first_rows(frame: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
+def first_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:
     """Each key's first ``count`` rows. Spark applies a limit of this form before the shuffle as well as after."""
-    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
-    return frame.selectExpr("*", f"{rank} AS _rank").where(f"_rank <= {count}").drop("_rank")
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return frame.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
 
 
 def without_copies(frame: DataFrame, identity: Sequence[str]) -> DataFrame:
     """One of each set of identical rows. For wide rows this costs half of what ``dropDuplicates`` does."""
-    return first_rows(frame, identity, identity[-1], 1)
+    return first_rows(frame, identity, identity[-1:], 1)

@@ -1,72 +1,70 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barrilake.sources.scratch import materialize
-from barrilake.sources.tables import small_table
 
-_ONE_SIDED_JOINS = ("inner", "left", "left_semi", "left_anti")
+# A key is hot once it has more rows than this, and is then spread over one salt for each such portion.
+ROWS_PER_SALT = 10_000
+# At most this many keys are spread, each over at most this many salts.
+MAX_SPREAD = 10_000
 
+_ONE_SIDED_JOINS = ("inner", "left", "left_semi", "left_anti")
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark's size estimate for the frame is within ``spark.sql.autoBroadcastJoinThreshold``.
 
-def _estimated_bytes(frame: DataFrame) -> int:
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    PySpark has no accessor for either number, so both are read from the JVM objects behind it.
+    """
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
 def join_dimension(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """``facts JOIN dimension USING (keys)`` for facts that may be skewed and a dimension that may be large.
+    """``facts.join(dimension, keys, how)`` for facts that may be skewed and a dimension that may be large.
 
-    The dimension is broadcast only if it is within ``spark.sql.autoBroadcastJoinThreshold``; then the facts are not
-    shuffled at all. Spark's estimate is far too high after joins and aggregates, so a dimension that looks too large
-    is stored and measured first. One that really is too large goes through ``salted_join``.
+    A small dimension is broadcast, and the facts are not shuffled at all. Spark's estimate is far too high after
+    joins and aggregates, so a dimension that looks large is stored and measured first. One that really is large goes
+    through ``salted_join``.
     """
-    limit = _broadcast_limit(facts.sparkSession)
-    if 0 <= limit < _estimated_bytes(dimension):
+    if not fits_broadcast(dimension):
         dimension = materialize(dimension)
-    if _estimated_bytes(dimension) <= limit:
-        return facts.join(F.broadcast(dimension), list(keys), how)
-    return salted_join(facts, dimension, keys, how)
+        if not fits_broadcast(dimension):
+            return salted_join(facts, dimension, keys, how)
+    return facts.join(F.broadcast(dimension), list(keys), how)
 
 
-def hot_keys(facts: DataFrame, key_hash: str, n_shares: int) -> dict[int, int]:
-    """The keys holding more than one ``n_shares``-th of the rows, each with the number of such shares it fills.
-
-    There cannot be more than ``n_shares`` of them, however large the input.
-    """
-    counts = facts.selectExpr(f"{key_hash} AS key").rollup("key").count()
-    largest = dict(counts.orderBy(F.desc("count")).limit(n_shares + 1).collect())
-    share = largest.pop(None, 0) / n_shares
-    return {key: math.ceil(n_rows / share) for key, n_rows in largest.items() if n_rows > max(share, 1)}
+def _hot_keys(facts: DataFrame, key_hash: Column, rows_per_salt: int) -> DataFrame:
+    """The hashes of the largest keys, with their number of salts. Any other key holds too small a share to matter."""
+    counts = facts.groupBy(key_hash.alias("_hot_key")).count().where(F.col("count") > rows_per_salt)
+    n_salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SPREAD)).cast("int")
+    return counts.orderBy(F.desc("count"), "_hot_key").limit(MAX_SPREAD).select("_hot_key", n_salts.alias("_n_salts"))
 
 
-def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """A shuffled ``USING`` join that spreads each hot key of ``facts``, null included, over several tasks.
+def salted_join(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
+    """A shuffled join that spreads each hot key of ``facts``, null included, over several tasks.
 
-    Only the dimension rows of hot keys are copied. A row's salt comes from its input partition: that separates even
-    identical rows, and unlike a random number it is the same when a lost task runs again.
+    Only the dimension rows of hot keys are copied. The keys are counted within the same query, so a shuffle that
+    produced the facts can serve both the count and the join. A row's salt comes from its input partition: that
+    separates even identical rows, and unlike a random number it is the same when a lost task runs again.
     """
     if how not in _ONE_SIDED_JOINS:
         raise ValueError(f"A salted join must be one of {_ONE_SIDED_JOINS}, not {how!r}.")
-    spark = facts.sparkSession
     kinds = dict(dimension.dtypes)
-    key_hash = "xxhash64(" + ", ".join(f"try_cast({key} AS {kinds[key]})" for key in keys) + ")"
-    hot = hot_keys(facts, key_hash, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    if not hot:
-        return facts.join(dimension, list(keys), how)
-
-    spread = F.broadcast(small_table(spark, hot.items(), "_hot_key bigint, _n_salts int"))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(kinds[key]) for key in keys))
+    hot = F.broadcast(_hot_keys(facts, key_hash, rows_per_salt))
+    n_salts = F.coalesce("_n_salts", F.lit(1))
 
-    def with_salt(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.join(spread, F.expr(f"{key_hash} = _hot_key"), "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_hot_key", "_n_salts")
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot, key_hash == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot_key", "_n_salts")
 
-    salted = with_salt(facts, "spark_partition_id() % coalesce(_n_salts, 1)")
-    copied = with_salt(dimension, "explode(sequence(0, coalesce(_n_salts, 1) - 1))")
+    salted = with_salt(facts, F.spark_partition_id() % n_salts)
+    copied = with_salt(dimension, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

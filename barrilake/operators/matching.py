@@ -1,32 +1,36 @@
-"""How well two datasets match on a key. Both sides are counted per key first, so no rows are ever multiplied."""
+"""How well a feed and a lookup match on a key. Both sides are counted per key, so no rows are ever multiplied."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from barrilake.functions.measures import all_present
-from barrilake.operators.grouping import aggregate
-from barrilake.operators.reshape import union_labelled
+from barrilake.functions.columns import all_present
 
 
-def key_counts(feed: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key on either side, with ``n_feed`` and ``n_lookup`` rows holding it."""
-    sides = union_labelled({"feed": feed.select(*keys), "lookup": lookup.select(*keys)}, "side")
-    return aggregate(sides, keys, n_feed="count_if(side = 'feed')", n_lookup="count_if(side = 'lookup')")
+def _key_counts(feed: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
+    """One row per key on either side, with the ``n_feed`` and ``n_lookup`` rows holding it."""
+    feed_rows = F.col(weight) if weight else F.lit(1)
+    both = feed.select(*keys, feed_rows.alias("n_feed"), F.lit(0).alias("n_lookup")).unionByName(
+        lookup.select(*keys, F.lit(0).alias("n_feed"), F.lit(1).alias("n_lookup"))
+    )
+    return both.groupBy(*keys).agg(F.sum("n_feed").alias("n_feed"), F.sum("n_lookup").alias("n_lookup"))
 
 
 def inner_join_size(feed: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: ``rows_matched``, the number of rows that an inner join on ``keys`` would give."""
-    counts = key_counts(feed, lookup, keys).where(all_present(*keys))
-    return counts.selectExpr("coalesce(sum(n_feed * n_lookup), 0) AS rows_matched")
+    counts = _key_counts(feed, lookup, keys).where(all_present(*keys))
+    return counts.agg(F.coalesce(F.sum(F.col("n_feed") * F.col("n_lookup")), F.lit(0)).alias("rows_matched"))
 
 
-def unmatched_keys(feed: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+def unmatched_keys(feed: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
     """Both anti joins in one shuffle: ``side`` (``feed_only`` or ``lookup_only``), the key and its ``n_rows``.
 
-    A key holding a null equals nothing, so it is reported on each side that has it.
+    A key holding a null equals nothing, so it is reported on each side that has it. If the feed is already counted,
+    ``weight`` names the column with the counts.
     """
-    sides = key_counts(feed, lookup, keys).selectExpr(
+    sides = _key_counts(feed, lookup, keys, weight).selectExpr(
         *keys, "stack(2, 'feed_only', n_feed, n_lookup, 'lookup_only', n_lookup, n_feed) AS (side, n_rows, n_other)"
     )
-    return sides.where(f"n_rows > 0 AND (n_other = 0 OR NOT {all_present(*keys)})").select("side", *keys, "n_rows")
+    has_partner = (F.col("n_other") > 0) & all_present(*keys)
+    return sides.where((F.col("n_rows") > 0) & ~has_partner).select("side", *keys, "n_rows")

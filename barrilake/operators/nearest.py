@@ -1,111 +1,137 @@
 """An exact nearest-neighbor join on the sphere whose cost follows the local density of points.
 
-1. Points at the same position are merged, keeping only as many targets as could be among the nearest.
-2. Neighbors along a Z-order curve give each position a radius that surely holds enough targets (Zhang, Li and
-   Jestes, "Efficient parallel kNN joins for large data in MapReduce", 2012).
-3. Each position searches the few cubes that cover its radius, on a grid as fine as that radius allows.
-4. A cube with many searchers and many targets is split, and the searchers' radii tightened, until none is left.
+A site is a position that searches, a target a row that may be found, and a probe a site's visit to one cube of space.
+
+1. Rows at the same position become one site, and only as many targets stay there as could be among the nearest.
+2. Neighbors along a Z-order curve give each site a radius that surely holds enough targets (Zhang, Li and Jestes,
+   "Efficient parallel kNN joins for large data in MapReduce", 2012).
+3. Each site probes the few cubes that cover its radius, on a grid as fine as that radius allows.
+4. A cube with many probes and many targets is split, and the probes' radii tightened, until none such is left.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barrilake.functions.geo import CARTESIAN, EARTH_RADIUS_M, Z_ORDER, metres_to
-from barrilake.operators.grouping import aggregate, first_rows
+from barrilake.functions.columns import sum_of
+from barrilake.functions.geo import EARTH_RADIUS_M, POSITION, cartesian, metres_to, z_order
+from barrilake.operators.grouping import first_rows
 from barrilake.operators.joins import join_dimension
-from barrilake.operators.reshape import union_all
+from barrilake.operators.reshape import union_all, union_labelled
 from barrilake.sources.scratch import materialize
 
-POSITION = ("latitude", "longitude")
+# A cube is split if it has more probes and more targets than this.
+CROWD = 256
 
+_AXES = ["x", "y", "z"]
 # A cube of level n has sides of 2^n metres.
-_CUBE = ("level", "cube_x", "cube_y", "cube_z")
+_CUBE = ["level", "cube_x", "cube_y", "cube_z"]
 _FINEST_LEVEL = -10
+_LEVELS_PER_SPLIT = 2
 _ANYWHERE_M = 4.0 * EARTH_RADIUS_M
-_REACH = "(radius * 1.0000001D + 1e-6D)"
-_AXES = tuple(CARTESIAN)
 
 
-def _with_coordinates(points: DataFrame) -> DataFrame:
-    return points.selectExpr("*", *(f"{sql} AS {axis}" for axis, sql in CARTESIAN.items()))
+def _reach() -> Column:
+    """The radius with a margin for rounding."""
+    return F.col("radius") * 1.0000001 + 1e-6
+
+
+def _side() -> Column:
+    return F.pow(2.0, "level")
 
 
 def _in_cubes(targets: DataFrame) -> DataFrame:
-    return targets.withColumns({f"cube_{axis}": F.expr(f"floor({axis} / pow(2, level))") for axis in _AXES})
+    return targets.withColumns({f"cube_{axis}": F.floor(F.col(axis) / _side()) for axis in _AXES})
 
 
-def _search_radii(sites: DataFrame, targets: DataFrame, groups: Sequence[str], count: int, limit: float) -> DataFrame:
-    """The sites with a ``radius`` that holds their nearest targets, and the ``level`` of cubes as wide as that ball."""
-    points = aggregate(
-        union_all([sites.selectExpr("*", "true AS is_site"), targets.select(*groups, *POSITION)]),
-        [*groups, *POSITION],
-        is_site="count(is_site) > 0",
-        n_targets="int(count_if(is_site IS NULL))",
-    )
-    curve = points.selectExpr("*", f"{Z_ORDER} AS z_order").repartitionByRange(*groups, "z_order")
-    stretch = f"PARTITION BY {', '.join([*groups, '_slice'])}"
-    numbered = materialize(curve.selectExpr("*", "spark_partition_id() AS _slice")).selectExpr(
-        "*", f"count_if(n_targets > 0) OVER ({stretch} ORDER BY z_order ROWS UNBOUNDED PRECEDING) AS target_no"
+def _count_both(sites: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key: ``n_sites`` and ``n_targets``."""
+    both = union_labelled({"site": sites.select(*keys), "target": targets.select(*keys)}, "kind")
+    return both.groupBy(*keys).agg(
+        F.count_if(F.col("kind") == "site").alias("n_sites"), F.count_if(F.col("kind") == "target").alias("n_targets")
     )
-    around = numbered.selectExpr(
-        "*",
-        f"""collect_list(if(n_targets > 0, array_repeat(struct(latitude, longitude), n_targets), NULL)) OVER (
-            {stretch} ORDER BY target_no RANGE BETWEEN {count} PRECEDING AND {count} FOLLOWING) AS nearby""",
-    )
-    distances = f"sort_array(transform(flatten(nearby), near -> {metres_to('near.latitude', 'near.longitude')}))"
-    bounded = around.where("is_site").selectExpr(
-        *groups, *POSITION, f"least(get({distances}, {count - 1}), {limit}D) AS radius"
+
+
+def _search_radii(rows: DataFrame, targets: DataFrame, groups: Sequence[str], count: int, limit: float) -> DataFrame:
+    """The sites, each with a ``radius`` that holds its nearest targets: the distance to some ``count`` of them."""
+    curve = _count_both(rows, targets, [*groups, *POSITION]).withColumn("z_order", z_order())
+    # Any targets give a valid radius, so the curve can be cut into slices that know nothing of each other.
+    sliced = materialize(curve.repartitionByRange(*groups, "z_order").withColumn("_slice", F.spark_partition_id()))
+    stretch = Window.partitionBy(*groups, "_slice")
+    so_far = stretch.orderBy("z_order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    either_side = stretch.orderBy("target_no").rangeBetween(-count, count)
+
+    has_targets = F.col("n_targets") > 0
+    targets_here = F.when(has_targets, F.array_repeat(F.struct(*POSITION), F.col("n_targets").cast("int")))
+    distances = F.sort_array(F.transform(F.flatten("nearby"), metres_to))
+    return (
+        sliced.withColumn("target_no", F.count_if(has_targets).over(so_far))
+        .withColumn("nearby", F.collect_list(targets_here).over(either_side))
+        .where(F.col("n_sites") > 0)
+        .select(*groups, *POSITION, F.least(F.get(distances, count - 1), F.lit(limit)).alias("radius"))
     )
-    level = f"int(greatest(ceil(log2(2 * {_REACH})), {_FINEST_LEVEL}))"
-    return _with_coordinates(bounded).selectExpr("*", f"{level} AS level")
 
 
 def _within_reach(probes: DataFrame) -> DataFrame:
     """A straight line is never longer than the way along the surface, so a cube beyond the radius holds nothing."""
-    gaps = (f"greatest(abs({axis} - (cube_{axis} + 0.5D) * pow(2, level)) - pow(2, level - 1), 0)" for axis in _AXES)
-    return probes.where(f"{' + '.join(f'pow({gap}, 2)' for gap in gaps)} <= pow({_REACH}, 2)")
 
+    def gap(axis: str) -> Column:
+        to_centre = F.abs(F.col(axis) - (F.col(f"cube_{axis}") + 0.5) * _side())
+        return F.greatest(to_centre - _side() / 2, F.lit(0.0))
+
+    return probes.where(sum_of(gap(axis) ** 2 for axis in _AXES) <= _reach() ** 2)
 
-def _probes(radii: DataFrame) -> DataFrame:
-    """One row per site and cube that its ball touches; there are eight at most."""
+
+def _probes(sites: DataFrame) -> DataFrame:
+    """One row per site and cube that its ball touches. The cubes are as wide as the ball, so eight at most."""
+    level = F.greatest(F.ceil(F.log2(2 * _reach())), F.lit(_FINEST_LEVEL)).cast("int")
+    probes = sites.withColumns({**cartesian(), "level": level})
     for axis in _AXES:
-        low, high = (f"floor(({axis} {sign} {_REACH}) / pow(2, level))" for sign in "-+")
-        radii = radii.selectExpr("*", f"explode(sequence({low}, {high})) AS cube_{axis}")
-    return _within_reach(radii)
+        first, last = (F.floor(edge / _side()) for edge in (F.col(axis) - _reach(), F.col(axis) + _reach()))
+        probes = probes.withColumn(f"cube_{axis}", F.explode(F.sequence(first, last)))
+    return _within_reach(probes)
+
+
+def _at_probed_levels(targets: DataFrame, probes: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Each target in its cube of every level at which its group is probed."""
+    group_hash = F.xxhash64(F.lit(0), *groups).alias("_group")
+    levels = probes.groupBy(group_hash).agg(F.collect_set("level").alias("levels"))
+    copies = join_dimension(targets.select("*", group_hash), levels, ["_group"], "inner")
+    return _in_cubes(copies.withColumn("level", F.explode("levels")).drop("_group", "levels"))
 
 
 def _split(probes: DataFrame, targets: DataFrame, groups: Sequence[str], count: int) -> tuple[DataFrame, DataFrame]:
-    """Move probes and targets to the occupied cubes two levels down, dropping the cubes that are now too far."""
-    targets = materialize(_in_cubes(targets.withColumn("level", F.expr("level - 2"))))
-    parts = aggregate(targets, [*groups, *_CUBE], member="min(struct(latitude, longitude))").selectExpr(
+    """Move probes and targets to the occupied parts of their cubes, dropping the parts that are too far."""
+    targets = materialize(_in_cubes(targets.withColumn("level", F.col("level") - _LEVELS_PER_SPLIT)))
+    occupied = targets.groupBy(*groups, *_CUBE).agg(F.min(F.struct(*POSITION)).alias("member"))
+    parts = occupied.select(
         *groups,
-        "level + 2 AS level",
-        *(f"shiftright({index}, 2) AS {index}" for index in _CUBE[1:]),
-        f"struct({', '.join(_CUBE)}) AS part",
+        (F.col("level") + _LEVELS_PER_SPLIT).alias("level"),
+        *(F.shiftright(f"cube_{axis}", _LEVELS_PER_SPLIT).alias(f"cube_{axis}") for axis in _AXES),
+        F.struct(*_CUBE).alias("part"),
         "member",
     )
-    moved = join_dimension(probes, parts, [*groups, *_CUBE], "inner")
-    enough = f"""nth_value(to_member, {count}) OVER (PARTITION BY {', '.join([*groups, *POSITION])}
-                 ORDER BY to_member ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
-    tightened = moved.selectExpr("*", f"{metres_to('member.latitude', 'member.longitude')} AS to_member").selectExpr(
-        *groups, *POSITION, f"least(radius, {enough}) AS radius", *_AXES, "part.*"
-    )
-    return materialize(_within_reach(tightened)), targets
+    moved = join_dimension(probes, parts, [*groups, *_CUBE], "inner").withColumn("to_member", metres_to("member"))
+
+    # One member of each part is known, so the nearest ``count`` parts bound the radius anew.
+    by_distance = Window.partitionBy(*groups, *POSITION).orderBy("to_member")
+    all_parts = by_distance.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    radius = F.least("radius", F.nth_value("to_member", count).over(all_parts)).alias("radius")
+    return materialize(_within_reach(moved.select(*groups, *POSITION, radius, *_AXES, "part.*"))), targets
 
 
 def _candidates(probes: DataFrame, targets: DataFrame, groups: Sequence[str], count: int, crowd: int) -> DataFrame:
     """Pair probes and targets only in cubes where one side has at most ``crowd`` rows, which keeps pairs linear."""
     cube, found = [*groups, *_CUBE], []
+    is_crowded = (F.least("n_sites", "n_targets") > crowd) & (F.col("level") > _FINEST_LEVEL)
 
     def pair(searching: DataFrame, searched: DataFrame) -> DataFrame:
-        return join_dimension(searched.selectExpr(*cube, "target"), searching.select(*cube, *POSITION), cube, "inner")
+        visits = searching.select(*cube, *POSITION, "radius")
+        return join_dimension(searched.select(*cube, "target"), visits, cube, "inner")
 
     while True:
-        sides = union_all([probes.selectExpr(*cube, "true AS is_probe"), targets.selectExpr(*cube)])
-        sizes = aggregate(sides, cube, fewer="least(count(is_probe), count_if(is_probe IS NULL))")
-        crowded = materialize(sizes.where(f"fewer > {crowd} AND level > {_FINEST_LEVEL}").drop("fewer"))
+        crowded = materialize(_count_both(probes, targets, cube).where(is_crowded).select(*cube))
         if crowded.isEmpty():
             return union_all([*found, pair(probes, targets)])
         found.append(pair(join_dimension(probes, crowded, cube, "left_anti"), targets))
@@ -120,28 +146,23 @@ def with_nearest(
     count: int,
     groups: Sequence[str] = (),
     within_m: float = _ANYWHERE_M,
-    crowd: int = 256,
+    crowd: int = CROWD,
 ) -> DataFrame:
     """Add ``nearest`` to ``rows``: the ``count`` closest targets of the same group, or null if there are none.
 
     Each element holds ``distance_m`` and the target's columns; they ascend by distance, then by the unique
-    ``target_id``. Both sides need valid positions and non-null groups, and are read more than once.
+    ``target_id``. Both sides need valid positions and non-null groups, and ``rows`` is read twice.
     """
     site = [*groups, *POSITION]
     details = [target_id, *(name for name in targets.columns if name not in (*groups, target_id))]
-    targets = materialize(first_rows(targets, site, target_id, count))
-    probes = materialize(_probes(_search_radii(rows.select(*site), targets, groups, count, within_m)))
-
-    group_hash = f"xxhash64({', '.join(groups) or 0}) AS _group"
-    levels = aggregate(probes, [group_hash], levels="collect_set(level)")
-    placed = _with_coordinates(targets).selectExpr(*site, *_AXES, group_hash, f"struct({', '.join(details)}) AS target")
-    copies = join_dimension(placed, levels, ["_group"], "inner").selectExpr(
-        "* EXCEPT (_group, levels)", "explode(levels) AS level"
-    )
+    targets = materialize(first_rows(targets, site, [target_id], count))
+    probes = materialize(_probes(_search_radii(rows, targets, groups, count, within_m)))
 
-    pairs = _candidates(probes, _in_cubes(copies), groups, count, crowd).selectExpr(
-        *site, f"{metres_to('target.latitude', 'target.longitude')} AS distance_m", "target"
-    )
-    closest = first_rows(pairs.where(f"distance_m <= {within_m}D"), site, f"distance_m, target.{target_id}", count)
-    lists = aggregate(closest, site, nearest="sort_array(collect_list(struct(distance_m, target.*)))")
-    return join_dimension(rows, lists, site)
+    located = targets.select(*site, F.struct(*details).alias("target")).withColumns(cartesian())
+    pairs = _candidates(probes, _at_probed_levels(located, probes, groups), groups, count, crowd)
+    measured = pairs.withColumn("distance_m", metres_to("target"))
+    close = measured.where(F.col("distance_m") <= F.least(_reach(), F.lit(within_m)))
+
+    closest = first_rows(close.select(*site, "distance_m", "target"), site, ["distance_m", "target"], count)
+    nearest = F.sort_array(F.collect_list(F.struct("distance_m", "target.*")))
+    return join_dimension(rows, closest.groupBy(*site).agg(nearest.alias("nearest")), site)

@@ -6,39 +6,44 @@ groups into slices of about one task each; only the slices' totals meet, to give
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from barrilake.operators.grouping import aggregate
+from barrilake.functions.columns import named
 from barrilake.operators.joins import join_dimension
 from barrilake.sources.scratch import materialize
 
+# A group of up to this many values is handed to Spark's own ``percentile``, which holds them all in memory.
+MAX_UNSLICED_ROWS = 50_000
+
 
 def distribution(
-    frame: DataFrame, groups: Sequence[str], order: Sequence[str], weight: str = "1", **measures: str
+    frame: DataFrame, groups: Sequence[str], order: Sequence[str], weight: str | None = None, **measures: Column
 ) -> DataFrame:
     """One row per group and distinct value of ``order``, with its place in the group's ascending order.
 
-    ``n_equal`` sums the integer ``weight`` of the rows holding the value, ``n_below`` that of the rows with a smaller
-    value and ``n_total`` that of the whole group. Ties are merged first, so a frequent value cannot swell a slice;
-    ``measures`` are further aggregates over the merged rows.
+    ``n_equal`` counts the rows holding the value, ``n_below`` those with a smaller one and ``n_total`` all of the
+    group; with a ``weight`` column, each row counts that many times. Ties are merged first, so a frequent value cannot
+    swell a slice. ``measures`` are further aggregates over the merged rows.
     """
-    values = aggregate(frame, [*groups, *order], n_equal=f"sum({weight})", **measures)
+    n_equal = F.sum(weight) if weight else F.count("*")
+    values = frame.groupBy(*groups, *order).agg(n_equal.alias("n_equal"), *named(measures))
+
+    # As a struct, the group can be joined on even if it holds nulls or has no columns at all.
+    slice_key = {"_group": F.struct(F.lit(0), *groups), "_slice": F.spark_partition_id()}
     # Range bounds come from a sample. Storing the slices makes both readers below see the same ones.
-    sliced = materialize(
-        values.repartitionByRange(*groups, *order).selectExpr(
-            "*", f"struct({', '.join(groups) or 0}) AS _group", "spark_partition_id() AS _slice"
-        )
-    )
-    offsets = aggregate(sliced, ["_group", "_slice"], n_slice="sum(n_equal)").selectExpr(
-        "_group",
-        "_slice",
-        "sum(n_slice) OVER (PARTITION BY _group ORDER BY _slice) - n_slice AS n_before_slice",
-        "sum(n_slice) OVER (PARTITION BY _group) AS n_total",
-    )
-    in_slice = f"PARTITION BY _group, _slice ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
-    return sliced.join(offsets, ["_group", "_slice"]).selectExpr(
-        *values.columns, f"n_before_slice + sum(n_equal) OVER ({in_slice}) - n_equal AS n_below", "n_total"
+    sliced = materialize(values.repartitionByRange(*groups, *order).withColumns(slice_key))
+
+    group = Window.partitionBy("_group")
+    sizes = sliced.groupBy(*slice_key).agg(F.sum("n_equal").alias("n_slice"))
+    offsets = sizes.select(
+        *slice_key,
+        (F.sum("n_slice").over(group.orderBy("_slice")) - F.col("n_slice")).alias("n_before_slice"),
+        F.sum("n_slice").over(group).alias("n_total"),
     )
+    so_far = Window.partitionBy(*slice_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    n_below = F.col("n_before_slice") + F.sum("n_equal").over(so_far) - F.col("n_equal")
+    return sliced.join(offsets, list(slice_key)).select(*values.columns, n_below.alias("n_below"), "n_total")
 
 
 def with_standing(frame: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
@@ -50,26 +55,60 @@ def with_standing(frame: DataFrame, groups: Sequence[str], value: str) -> DataFr
     return join_dimension(frame, distribution(frame, groups, [value]), [*groups, value])
 
 
-def _quantile(value: str, share: float) -> str:
-    position = f"({share}D * (n_total - 1))"
-    lower, upper = (
-        f"max({value}) FILTER (WHERE n_below <= {rounded}({position}))" for rounded in ("floor", "ceil")
+def _quantiles_in_memory(frame: DataFrame, groups: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
+    points = F.percentile(value, list(shares.values()))
+    return frame.groupBy(*groups).agg(
+        F.count("*").alias("n_values"),
+        F.avg(value).alias("mean"),
+        *(points[position].alias(name) for position, name in enumerate(shares)),
+    )
+
+
+def _quantiles_by_slices(frame: DataFrame, groups: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
+    def value_at(position: Column) -> Column:
+        return F.max(F.when(F.col("n_below") <= position, F.col(value)))
+
+    def quantile(share: float) -> Column:
+        position = share * (F.col("n_total") - 1)
+        lower, upper, fraction = value_at(F.floor(position)), value_at(F.ceil(position)), F.max(position % 1)
+        return F.when(lower == upper, lower).otherwise(lower * (1 - fraction) + upper * fraction)
+
+    by_group = distribution(frame, groups, [value]).groupBy(*groups)
+    return by_group.agg(
+        F.max("n_total").alias("n_values"),
+        (F.sum(F.col(value) * F.col("n_equal")) / F.max("n_total")).alias("mean"),
+        *(quantile(share).alias(name) for name, share in shares.items()),
     )
-    fraction = f"max({position} % 1)"
-    return f"if({lower} = {upper}, {lower}, {lower} * (1 - {fraction}) + {upper} * {fraction})"
-
-
-def quantiles(frame: DataFrame, groups: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
-    """Per group: ``n_values``, their ``mean``, and an exact, linearly interpolated quantile for each of ``shares``."""
-    return aggregate(
-        distribution(frame.where(f"{value} IS NOT NULL"), groups, [value]),
-        groups,
-        n_values="max(n_total)",
-        mean=f"sum({value} * n_equal) / max(n_total)",
-        **{name: _quantile(value, share) for name, share in shares.items()},
+
+
+def quantiles(
+    frame: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    shares: Mapping[str, float],
+    max_unsliced_rows: int = MAX_UNSLICED_ROWS,
+) -> DataFrame:
+    """Per group: ``n_values``, their ``mean``, and an exact, linearly interpolated quantile for each of ``shares``.
+
+    Small groups take one shuffle and only large ones are sliced. Telling them apart reads ``frame`` again, so
+    materialize it if it is costly to compute.
+    """
+    values = frame.where(F.isnotnull(value))
+    if not groups:
+        return _quantiles_by_slices(values, groups, value, shares)
+
+    values = values.select(*groups, value, F.xxhash64(*groups).alias("_group_hash"))
+    large = values.groupBy("_group_hash").count().where(F.col("count") > max_unsliced_rows).drop("count")
+    if large.isEmpty():
+        return _quantiles_in_memory(values, groups, value, shares)
+
+    large = materialize(large)
+    in_small, in_large = (join_dimension(values, large, ["_group_hash"], how) for how in ("left_anti", "left_semi"))
+    return _quantiles_in_memory(in_small, groups, value, shares).unionByName(
+        _quantiles_by_slices(in_large, groups, value, shares)
     )
 
 
-def medians(frame: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """Per group: ``n_values`` and their exact ``median``."""
-    return quantiles(frame, groups, value, {"median": 0.5}).drop("mean")
+def medians(frame: DataFrame, groups: Sequence[str], value: str, name: str = "median") -> DataFrame:
+    """Per group: ``n_values`` and their exact median. See ``quantiles``."""
+    return quantiles(frame, groups, value, {name: 0.5}).drop("mean")

@@ -1,41 +1,57 @@
 """Column profiles of any table. Structs are replaced by their fields, named with a dot."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from barrilake.operators.grouping import aggregate
+from barrilake.functions.columns import ColumnOrName
 from barrilake.operators.reshape import Leaf, leaves, union_all
 from barrilake.sources.scratch import materialize
 
 _FLOATS = ("float", "double")
-_COUNTABLE = ("boolean", "tinyint", "smallint", "int", "bigint")
+_INTEGERS = ("boolean", "tinyint", "smallint", "int", "bigint")
 
 # 2^14 registers give a standard error of 0.8 percent in at most 16 KB per sketch.
 SKETCH_PRECISION = 14
 
 
-def distinct_sketch(value: str) -> str:
-    """SQL for a mergeable HyperLogLog sketch of the non-null values. Hashing first makes empty text count too."""
-    return f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {SKETCH_PRECISION})"
+def distinct_sketch(value: ColumnOrName) -> Column:
+    """A mergeable HyperLogLog sketch of the non-null values. Hashing first makes empty text count too."""
+    return F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value)), SKETCH_PRECISION)
 
 
-def _label(leaf: Leaf) -> str:
-    return "'" + leaf.name.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _known_value(leaf: Leaf) -> Column:
+    """The leaf's value, with NaN read as null."""
+    return F.nanvl(leaf.reference, F.lit(None)) if leaf.kind in _FLOATS else F.col(leaf.reference)
 
 
-def _known(leaf: Leaf) -> str:
-    return f"nanvl({leaf.sql}, NULL)" if leaf.kind in _FLOATS else leaf.sql
+def _cells(values: Iterable[tuple[str, Column]], slots: dict[str, str]) -> Column:
+    """Turn a row into one row per value, numbered in ``column_no``.
 
+    Values differ in type, so each names the one of the typed ``slots`` that it fills. The others are null.
+    """
+    blank = {slot: F.lit(None).cast(kind) for slot, kind in slots.items()}
+    rows = [
+        [F.lit(number), *(blank | {slot: value.cast(slots[slot])}).values()]
+        for number, (slot, value) in enumerate(values)
+    ]
+    return F.stack(F.lit(len(rows)), *(cell for row in rows for cell in row)).alias("column_no", *slots)
+
+
+def _per_column(labels: Iterable[str]) -> Column:
+    return F.lit(list(labels))[F.col("column_no")]
 
-def _exact_cell(leaf: Leaf) -> str:
-    """A value as (text, integer, double), of which one is filled. Nothing is rounded and no number is formatted."""
+
+def _exact_slot(leaf: Leaf) -> tuple[str, Column]:
+    """A slot that holds the value without rounding it and without formatting a number as text."""
+    if leaf.kind == "date":
+        return "whole", F.unix_date(leaf.reference)
+    if leaf.kind == "timestamp":
+        return "whole", F.unix_micros(leaf.reference)
     if leaf.kind in _FLOATS:
-        return f"string(NULL), bigint(NULL), double({_known(leaf)})"
-    integer = {"date": "unix_date", "timestamp": "unix_micros", **dict.fromkeys(_COUNTABLE, "bigint")}.get(leaf.kind)
-    if integer:
-        return f"string(NULL), bigint({integer}({leaf.sql})), double(NULL)"
-    return f"string({leaf.sql}), bigint(NULL), double(NULL)"
+        return "real", _known_value(leaf)
+    return "whole" if leaf.kind in _INTEGERS else "text", F.col(leaf.reference)
 
 
 def profile(frame: DataFrame) -> DataFrame:
@@ -44,56 +60,54 @@ def profile(frame: DataFrame) -> DataFrame:
     One scan turns rows into cells and counts equal cells, so the work spreads by value, not by column.
     """
     columns = leaves(frame.schema)
-    stacked = ", ".join(f"{number}, {_exact_cell(leaf)}" for number, leaf in enumerate(columns))
-    cells = frame.selectExpr(f"stack({len(columns)}, {stacked}) AS (column_no, text, whole, real)")
-    values = aggregate(cells, cells.columns, n_cells="count(*)").selectExpr(
-        "column_no", "n_cells", "text IS NULL AND whole IS NULL AND real IS NULL AS is_null"
-    )
-    every_column = frame.sparkSession.range(0, len(columns), 1, 1).selectExpr("int(id) AS column_no")
-    counts = aggregate(
-        union_all([values, every_column]),
-        ["column_no"],
-        n_rows="coalesce(sum(n_cells), 0)",
-        n_null="coalesce(sum(n_cells) FILTER (WHERE is_null), 0)",
-        n_distinct="count_if(NOT is_null)",
-    )
-    return counts.selectExpr(
-        f"array({', '.join(map(_label, columns))})[column_no] AS column_name",
-        f"array({', '.join(repr(leaf.kind) for leaf in columns)})[column_no] AS data_type",
-        "* EXCEPT (column_no)",
-    )
+    cells = frame.select(_cells(map(_exact_slot, columns), {"text": "string", "whole": "bigint", "real": "double"}))
+    is_null = F.isnull("text") & F.isnull("whole") & F.isnull("real")
+    values = cells.groupBy(*cells.columns).count().select("column_no", "count", is_null.alias("is_null"))
+
+    # These rows count for nothing, but give an empty table its profile of zeros.
+    every_column = frame.sparkSession.range(0, len(columns), 1, 1).selectExpr("int(id) AS column_no", "0L AS count")
+    by_column = union_all([values, every_column]).groupBy("column_no")
+    return by_column.agg(
+        _per_column(leaf.name for leaf in columns).alias("column_name"),
+        _per_column(leaf.kind for leaf in columns).alias("data_type"),
+        F.sum("count").alias("n_rows"),
+        F.sum(F.when(F.col("is_null"), F.col("count")).otherwise(0)).alias("n_null"),
+        F.count_if(~F.col("is_null")).alias("n_distinct"),
+    ).drop("column_no")
 
 
 def approx_profile(frame: DataFrame) -> DataFrame:
     """Per column: exact ``n_rows`` and ``n_null``, and ``approx_distinct``. Only sketches leave the scanning tasks."""
-    summaries = ", ".join(
-        f"""struct({_label(leaf)} AS column_name, count(*) AS n_rows, count(*) - count({_known(leaf)}) AS n_null,
-                   hll_sketch_estimate({distinct_sketch(_known(leaf))}) AS approx_distinct)"""
-        for leaf in leaves(frame.schema)
-    )
-    return aggregate(frame, [], summaries=f"array({summaries})").selectExpr("inline(summaries)")
+    n_rows = F.count("*")
 
+    def summary(leaf: Leaf) -> list[Column]:
+        value = _known_value(leaf)
+        return [F.lit(leaf.name), n_rows, F.count_if(F.isnull(value)), F.hll_sketch_estimate(distinct_sketch(value))]
 
-def _sample_cell(leaf: Leaf) -> str:
-    if leaf.kind in (*_FLOATS, *_COUNTABLE):
-        return f"{_label(leaf)}, string(NULL), double({leaf.sql})"
-    return f"{_label(leaf)}, string({leaf.sql}), double(NULL)"
+    summaries = frame.agg(F.array(*(F.struct(*summary(leaf)) for leaf in leaves(frame.schema))).alias("summaries"))
+    return summaries.select(F.inline("summaries")).toDF("column_name", "n_rows", "n_null", "approx_distinct")
 
 
 def _first_values(frame: DataFrame, columns: Sequence[Leaf], order: Sequence[str], n_values: int) -> DataFrame:
-    cell = ["column_name", "text_value", "number_value"]
-    stacked = ", ".join(map(_sample_cell, columns))
-    cells = frame.selectExpr(f"stack({len(columns)}, {stacked}) AS ({', '.join(cell)})", *order)
+    slots = {"text_value": "string", "number_value": "double"}
+    values = [
+        ("number_value" if leaf.kind in _FLOATS + _INTEGERS else "text_value", F.col(leaf.reference))
+        for leaf in columns
+    ]
+    cells, cell = frame.select(_cells(values, slots), *order), ["column_no", *slots]
     if order:
         # The least number is found by hashing, which leaves few rows for the sort that the least struct needs.
         *outer, inner = order
-        firsts = aggregate(cells, [*cell, *outer], **{inner: f"min({inner})"})
-        values = aggregate(firsts, cell, position=f"min(struct({', '.join(order)}))")
+        firsts = cells.groupBy(*cell, *outer).agg(F.min(inner).alias(inner))
+        distinct = firsts.groupBy(*cell).agg(F.min(F.struct(*order)).alias("position"))
     else:
-        values = cells.distinct().selectExpr("*", "struct(text_value, number_value) AS position")
-    return values.selectExpr(
-        "column_name", "row_number() OVER (PARTITION BY column_name ORDER BY position) AS sample_no", *cell[1:]
-    ).where(f"sample_no <= {n_values}")
+        distinct = cells.distinct().withColumn("position", F.struct(*slots))
+    numbered = distinct.select(
+        _per_column(leaf.name for leaf in columns).alias("column_name"),
+        F.row_number().over(Window.partitionBy("column_no").orderBy("position")).alias("sample_no"),
+        *slots,
+    )
+    return numbered.where(F.col("sample_no") <= n_values)
 
 
 def first_values(frame: DataFrame, order: Sequence[str] = (), n_values: int = 10, lead_rows: int = 1000) -> DataFrame:
@@ -106,15 +120,17 @@ def first_values(frame: DataFrame, order: Sequence[str] = (), n_values: int = 10
     if not order:
         return _first_values(frame, columns, order, n_values)
     early = materialize(_first_values(frame.orderBy(*order).limit(lead_rows), columns, order, n_values))
-    settled = [row.column_name for row in early.where(f"sample_no = {n_values}").select("column_name").collect()]
+    settled = [row.column_name for row in early.where(F.col("sample_no") == n_values).select("column_name").collect()]
     unsettled = [leaf for leaf in columns if leaf.name not in settled]
     if not unsettled:
         return early
-    return early.where(early.column_name.isin(settled)).unionByName(_first_values(frame, unsettled, order, n_values))
+    return early.where(F.col("column_name").isin(settled)).unionByName(_first_values(frame, unsettled, order, n_values))
 
 
 def smallest_values(frame: DataFrame, column: str, n_values: int) -> DataFrame:
     """The ``n_values`` smallest distinct values of a column as ``value``, null first, numbered in ``list_no``."""
-    smallest = frame.selectExpr(f"{column} AS value").distinct().orderBy("value").limit(n_values)
-    listed = aggregate(smallest, [], values="sort_array(collect_list(struct(value)))")
-    return listed.selectExpr("posexplode(values)").selectExpr("pos + 1 AS list_no", "col.value")
+    smallest = frame.select(F.col(column).alias("value")).distinct().orderBy("value").limit(n_values)
+    # Inside a struct, null stays in the list.
+    listed = smallest.agg(F.sort_array(F.collect_list(F.struct("value"))).alias("entries"))
+    numbered = listed.select(F.posexplode("entries").alias("position", "entry"))
+    return numbered.select((F.col("position") + 1).alias("list_no"), "entry.value")

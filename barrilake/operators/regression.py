@@ -1,63 +1,90 @@
-"""Linear models that are fitted on the cluster and score as plain SQL.
+"""Linear models that are fitted on the cluster and score as plain column expressions.
 
 A ridge regression needs one pass, from which only a small square matrix of sums leaves the executors.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barrilake.operators.grouping import aggregate
+from barrilake.functions.columns import sum_of
 from barrilake.sources.scratch import materialize
+from barrilake.sources.tables import small_table
+from barrilake.sources.zones import Zone
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """``intercept`` plus a weighted sum of feature columns. ``means`` are the features' training averages."""
+    """``intercept`` plus a weighted sum of feature columns. ``means`` are the features' training averages.
+
+    A model fitted on no rows predicts null.
+    """
 
     intercept: float
     weights: dict[str, float]
     means: dict[str, float]
     n_train: int
 
-    @property
-    def prediction(self) -> str:
-        """SQL for the fitted value of a row."""
-        return f"({self.intercept!r}D" + "".join(f" + {w!r}D * {name}" for name, w in self.weights.items()) + ")"
+    @classmethod
+    def untrained(cls, features: Sequence[str]) -> "LinearModel":
+        return cls(0.0, dict.fromkeys(features, 0.0), dict.fromkeys(features, 0.0), n_train=0)
+
+    @classmethod
+    def load(cls, zone: Zone, name: str) -> "LinearModel":
+        terms = {row.term: row for row in zone[name].collect()}
+        intercept = terms.pop("intercept")
+        return cls(
+            intercept=intercept.coefficient,
+            weights={term: row.coefficient for term, row in terms.items()},
+            means={term: row.training_mean for term, row in terms.items()},
+            n_train=intercept.n_train,
+        )
+
+    def save(self, zone: Zone, name: str) -> DataFrame:
+        """Publish the model as a table with one row per term, and return that table."""
+        terms = [("intercept", self.intercept, 1.0, self.n_train)]
+        terms += [(feature, weight, self.means[feature], self.n_train) for feature, weight in self.weights.items()]
+        schema = "term string, coefficient double, training_mean double, n_train bigint"
+        return zone.publish(name, small_table(zone.spark, terms, schema).coalesce(1))
 
-    @property
-    def probability(self) -> str:
-        """SQL for the probability of a row, when the fitted value is its log odds."""
-        return f"(1 / (1 + exp(-{self.prediction})))"
+    def if_trained(self, value: Column | float) -> Column:
+        return F.when(F.lit(self.n_train > 0), value)
 
-    @property
-    def mean_prediction(self) -> float:
-        return self.intercept + sum(weight * self.means[name] for name, weight in self.weights.items())
+    def prediction(self) -> Column:
+        terms = (F.col(feature) * weight for feature, weight in self.weights.items())
+        return self.if_trained(self.intercept + sum_of(terms))
 
-    def contribution(self, features: Sequence[str]) -> str:
-        """SQL for how far these features move a row's fitted value from the mean: their Shapley value."""
-        return "(" + " + ".join(f"{self.weights[name]!r}D * ({name} - {self.means[name]!r}D)" for name in features) + ")"
+    def probability(self) -> Column:
+        """The probability of a row, for a model whose prediction is the log odds."""
+        return 1 / (1 + F.exp(-self.prediction()))
 
+    def mean_prediction(self) -> Column:
+        return self.if_trained(self.intercept + sum(weight * self.means[name] for name, weight in self.weights.items()))
 
-def cross_products(frame: DataFrame, features: Sequence[str], label: str, fold: str = "0") -> dict[int, np.ndarray]:
-    """For each of the few values of ``fold``, the summed products of all pairs out of (1, features, label).
+    def contribution(self, features: Iterable[str]) -> Column:
+        """How far these features move a row's prediction from the mean prediction: their Shapley value."""
+        return sum_of((F.col(feature) - self.means[feature]) * self.weights[feature] for feature in features)
+
+
+def cross_products(frame: DataFrame, features: Sequence[str], label: Column, fold: Column) -> dict[int, np.ndarray]:
+    """For each of the few values of ``fold``, the summed products of every two out of (1, features, label).
 
     The matrices of several folds add up to that of their union.
     """
-    terms = ["1D", *features, label]
+    terms = ["_one", *features, "_label"]
+    rows = frame.select(fold.alias("fold"), F.lit(1.0).alias("_one"), *features, label.alias("_label"))
     upper = np.triu_indices(len(terms))
-    sums = ", ".join(f"sum({terms[row]} * {terms[column]})" for row, column in zip(*upper))
+    sums = [F.expr(f"sum({terms[first]} * {terms[second]})") for first, second in zip(*upper)]
     matrices = {}
-    for result in aggregate(frame, [f"int({fold}) AS fold"], sums=f"array({sums})").collect():
-        matrix = np.zeros((len(terms), len(terms)))
-        matrix[upper] = matrix.T[upper] = result.sums
-        matrices[result.fold] = matrix
+    for fold_no, values in rows.groupBy("fold").agg(F.array(*sums).alias("sums")).collect():
+        matrix = matrices[fold_no] = np.zeros((len(terms), len(terms)))
+        matrix[upper] = matrix.T[upper] = values
     return matrices
 
 
@@ -77,22 +104,27 @@ def solve_ridge(products: np.ndarray, features: Sequence[str], penalty: float) -
     )
 
 
-def fit_ridge(frame: DataFrame, features: Sequence[str], label: str, penalty: float) -> LinearModel | None:
-    """The ridge regression of ``label`` on unscaled, non-null ``features``; ``None`` without rows."""
-    products = cross_products(frame, features, label)
-    return solve_ridge(products[0], features, penalty) if products else None
+def squared_error(model: LinearModel, products: np.ndarray) -> float:
+    """The model's summed squared error on the rows behind ``products``, without reading them again."""
+    residual = np.array([model.intercept, *model.weights.values(), -1.0])
+    return max(float(residual @ products @ residual), 0.0)
+
+
+def fit_ridge(frame: DataFrame, features: Sequence[str], label: Column, penalty: float) -> LinearModel:
+    """The ridge regression of ``label`` on ``features``, which are unscaled doubles without nulls."""
+    products = cross_products(frame, features, label, fold=F.lit(0))
+    return solve_ridge(products[0], features, penalty) if products else LinearModel.untrained(features)
 
 
-def fit_logistic(frame: DataFrame, features: Sequence[str], label: str, penalty: float = 0.001) -> LinearModel | None:
-    """The log odds of the boolean ``label`` as a linear model; ``None`` without rows.
+def fit_logistic(frame: DataFrame, features: Sequence[str], label: Column, penalty: float = 0.001) -> LinearModel:
+    """The log odds of the boolean ``label`` as a linear model.
 
     If only one outcome occurs, the features explain nothing and the odds are its smoothed frequency.
     """
-    rows = materialize(frame.selectExpr(*features, f"double({label}) AS label"))
-    averages = (f"avg({name})" for name in features)
-    n_rows, n_true, *means = rows.selectExpr("count(*)", "count_if(label = 1)", *averages).first()
+    rows = materialize(frame.select(*features, label.cast("double").alias("label")))
+    n_rows, n_true, *means = rows.agg(F.count("*"), F.sum("label"), *map(F.avg, features)).first()
     if n_rows == 0:
-        return None
+        return LinearModel.untrained(features)
     intercept, weights = math.log((n_true + 1) / (n_rows - n_true + 1)), [0.0] * len(features)
     if 0 < n_true < n_rows:
         examples = rows.select(array_to_vector(F.array(*features)).alias("features"), "label")

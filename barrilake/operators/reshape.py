@@ -30,20 +30,21 @@ class Leaf(NamedTuple):
         return ".".join(self.path)
 
     @property
-    def sql(self) -> str:
-        return ".".join(map(quoted, self.path))
+    def reference(self) -> str:
+        """How to select it, whatever characters its names hold."""
+        return ".".join(map(_quoted, self.path))
 
 
-def quoted(name: str) -> str:
-    """A column name as a SQL identifier, whatever characters it holds."""
+def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
 def standardize(frame: DataFrame, specs: Iterable[ColumnSpec], keep: Sequence[str] = ()) -> DataFrame:
     """Rename, type and order columns in one projection, followed by ``keep``. Bad values become null."""
     kinds = dict(frame.dtypes)
-    typed = [f"{safe_cast(quoted(source), kinds[source], kind)} AS {quoted(name)}" for source, name, kind in specs]
-    return frame.selectExpr(*typed, *map(quoted, keep))
+    specs = [*specs, *(ColumnSpec(name, name, kinds[name]) for name in keep)]
+    values = (safe_cast(_quoted(spec.source), kinds[spec.source], spec.kind) for spec in specs)
+    return frame.select(*values).toDF(*(spec.name for spec in specs))
 
 
 def leaves(schema: StructType, parent: tuple[str, ...] = ()) -> list[Leaf]:
@@ -60,7 +61,8 @@ def leaves(schema: StructType, parent: tuple[str, ...] = ()) -> list[Leaf]:
 
 def flatten(frame: DataFrame, separator: str = "_") -> DataFrame:
     """Replace every struct by one column per field. A null struct gives null in all of them."""
-    return frame.selectExpr(*(f"{leaf.sql} AS {quoted(separator.join(leaf.path))}" for leaf in leaves(frame.schema)))
+    columns = leaves(frame.schema)
+    return frame.select(*(leaf.reference for leaf in columns)).toDF(*(separator.join(leaf.path) for leaf in columns))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

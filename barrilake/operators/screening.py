@@ -1,13 +1,13 @@
 """Row filters with names, so that one list of rules says both what is kept and why the rest is not."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barrilake.functions.columns import all_of
+
 
 class Rule(NamedTuple):
     """A row passes when ``holds`` is true. False and null both fail it for ``reason``."""
@@ -34,16 +34,12 @@ def is_not(column: str, placeholder: str, reason: str) -> Rule:
     return Rule(reason, F.col(column) != placeholder)
 
 
-def _passes(rules: Sequence[Rule]) -> Column:
-    return reduce(and_, (rule.holds for rule in rules))
-
-
 def accepted(frame: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows that pass every rule."""
-    return frame.where(_passes(rules))
+    return frame.where(all_of(rule.holds for rule in rules))
 
 
 def rejected(frame: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """All other rows, whole, with the ``reason`` of the first rule they fail."""
     reasons = [F.when(rule.holds, None).otherwise(rule.reason) for rule in rules]
-    return frame.withColumn("reason", F.coalesce(*reasons)).where("reason IS NOT NULL")
+    return frame.withColumn("reason", F.coalesce(*reasons)).where(F.isnotnull("reason"))

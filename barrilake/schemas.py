@@ -1,70 +1,34 @@
 """Declared schemas and key columns. Nothing is inferred, so no job reads its input twice to learn its shape."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 
-Schema = Mapping[str, "str | Schema"]
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
-NAME_KEYS = ("district_n", "neighborhood_n")
-PLACE_IDS = ("district_id", "neighborhood_id")
-DISPLAY_NAMES = ("district_n_reconciled", "neighborhood_n_reconciled")
+# A place as a feed spells it, as the keys it is matched on, as the lookups' shared ids, and as it is displayed.
+PLACE_NAMES = ["district", "neighborhood"]
+NAME_KEYS = ["district_n", "neighborhood_n"]
+PLACE_IDS = ["district_id", "neighborhood_id"]
+DISPLAY_NAMES = ["district_n_reconciled", "neighborhood_n_reconciled"]
 
 # Archived rows that agree in these two columns are copies of one another.
-ROW_ID = ("source_file", "item_no")
-ARRIVAL_ORDER = ("landed_at", *ROW_ID)
-SNAPSHOT_ORDER = ("snapshot_date", *ROW_ID)
+ROW_ID = ["source_file", "item_no"]
+LINEAGE = [*ROW_ID, "snapshot_date", "landed_at"]
+ARRIVAL_ORDER = ["landed_at", *ROW_ID]
+SNAPSHOT_ORDER = ["snapshot_date", *ROW_ID]
 
 # The API numbers its records within each resource.
-RECORD_KEY = ("resource_id", "record_id")
-
-# The fields of an advert, typed as in the formatted zone.
-ADVERT: Schema = {
-    "property_code": "string",
-    "thumbnail": "string",
-    "external_reference": "string",
-    "num_photos": "int",
-    "floor": "string",
-    "price": "double",
-    "property_type": "string",
-    "operation": "string",
-    "size": "double",
-    "exterior": "boolean",
-    "rooms": "int",
-    "bathrooms": "int",
-    "address": "string",
-    "province": "string",
-    "municipality": "string",
-    "district": "string",
-    "country": "string",
-    "neighborhood": "string",
-    "latitude": "double",
-    "longitude": "double",
-    "show_address": "boolean",
-    "url": "string",
-    "distance": "string",
-    "has_video": "boolean",
-    "status": "string",
-    "new_development": "boolean",
-    "has_lift": "boolean",
-    "price_by_area": "double",
-    "has_plan": "boolean",
-    "has_3d_tour": "boolean",
-    "has_360": "boolean",
-    "has_staging": "boolean",
-    "top_new_development": "boolean",
-    "new_development_finished": "boolean",
-    "detailed_type": {"typology": "string", "sub_typology": "string"},
-    "suggested_texts": {"subtitle": "string", "title": "string"},
-    "parking_space": {
-        "has_parking_space": "boolean",
-        "is_parking_space_included_in_price": "boolean",
-        "parking_space_price": "double",
-    },
-}
-
-# The archive keeps integers at 64 bits and lacks one field that newer files have.
-ARCHIVED_ADVERT: Schema = {
-    name: "bigint" if kind == "int" else kind for name, kind in ADVERT.items() if name != "new_development_finished"
-}
+RECORD_KEY = ["resource_id", "record_id"]
 
 # Raw column names, each with the name that the statistics office uses in its files.
 INCOME_HEADER = {
@@ -88,52 +52,101 @@ UNEMPLOYMENT_FIELDS = {
     "nombre": "Nombre",
 }
 
-LOOKUP: Schema = {
-    "district": "string",
-    "neighborhood": "string",
-    "district_n_reconciled": "string",
-    "district_n": "string",
-    "district_id": "string",
-    "neighborhood_n_reconciled": "string",
-    "neighborhood_n": "string",
-    "neighborhood_id": "string",
-}
-LOOKUP_NAMES = ("lookup_income", "lookup_listings")
-
-LANDED_FILE: Schema = {"file_name": "string", "landed_at": "timestamp", "body": "string"}
-LINEAGE: Schema = {"source_file": "string", "item_no": "bigint", "landed_at": "timestamp"}
-
-TABLES: Mapping[str, Schema] = {
-    "listings": {
-        **ARCHIVED_ADVERT,
-        "source_file": "string",
-        "item_no": "bigint",
-        "snapshot_date": "date",
-        "landed_at": "timestamp",
-    },
-    "income_rows": {**dict.fromkeys(INCOME_HEADER, "string"), **LINEAGE},
-    "unemployment_records": {
-        "record_id": "bigint",
-        **dict.fromkeys(UNEMPLOYMENT_FIELDS, "string"),
-        "resource_id": "string",
-        **LINEAGE,
-    },
+
+def record(*parts: Iterable[StructField], **fields: DataType) -> StructType:
+    """A schema made of the fields of ``parts``, followed by the named ``fields``."""
+    named = [StructField(name, kind) for name, kind in fields.items()]
+    return StructType([field for part in (*parts, named) for field in part])
+
+
+def all_text(names: Iterable[str]) -> StructType:
+    return record(**dict.fromkeys(names, StringType()))
+
+
+# The fields of an advert, typed as in the formatted zone.
+ADVERT = record(
+    property_code=StringType(),
+    thumbnail=StringType(),
+    external_reference=StringType(),
+    num_photos=IntegerType(),
+    floor=StringType(),
+    price=DoubleType(),
+    property_type=StringType(),
+    operation=StringType(),
+    size=DoubleType(),
+    exterior=BooleanType(),
+    rooms=IntegerType(),
+    bathrooms=IntegerType(),
+    address=StringType(),
+    province=StringType(),
+    municipality=StringType(),
+    district=StringType(),
+    country=StringType(),
+    neighborhood=StringType(),
+    latitude=DoubleType(),
+    longitude=DoubleType(),
+    show_address=BooleanType(),
+    url=StringType(),
+    distance=StringType(),
+    has_video=BooleanType(),
+    status=StringType(),
+    new_development=BooleanType(),
+    has_lift=BooleanType(),
+    price_by_area=DoubleType(),
+    has_plan=BooleanType(),
+    has_3d_tour=BooleanType(),
+    has_360=BooleanType(),
+    has_staging=BooleanType(),
+    top_new_development=BooleanType(),
+    new_development_finished=BooleanType(),
+    detailed_type=all_text(["typology", "sub_typology"]),
+    suggested_texts=all_text(["subtitle", "title"]),
+    parking_space=record(
+        has_parking_space=BooleanType(),
+        is_parking_space_included_in_price=BooleanType(),
+        parking_space_price=DoubleType(),
+    ),
+)
+
+# The archive keeps integers at 64 bits and lacks one field that newer files have.
+ARCHIVED_ADVERT = record(
+    StructField(field.name, LongType() if field.dataType == IntegerType() else field.dataType)
+    for field in ADVERT
+    if field.name != "new_development_finished"
+)
+
+INCOME_LINE = all_text(INCOME_HEADER)
+
+LOOKUP = all_text(
+    [
+        "district",
+        "neighborhood",
+        "district_n_reconciled",
+        "district_n",
+        "district_id",
+        "neighborhood_n_reconciled",
+        "neighborhood_n",
+        "neighborhood_id",
+    ]
+)
+LOOKUP_NAMES = ["lookup_income", "lookup_listings"]
+
+LANDED_FILE = record(file_name=StringType(), landed_at=TimestampType(), body=StringType())
+_POSITION_IN_FILE = record(source_file=StringType(), item_no=LongType())
+
+TABLES = {
+    "listings": record(ARCHIVED_ADVERT, _POSITION_IN_FILE, snapshot_date=DateType(), landed_at=TimestampType()),
+    "income_rows": record(INCOME_LINE, _POSITION_IN_FILE, landed_at=TimestampType()),
+    "unemployment_records": record(
+        record(record_id=LongType()),
+        all_text([*UNEMPLOYMENT_FIELDS, "resource_id"]),
+        _POSITION_IN_FILE,
+        landed_at=TimestampType(),
+    ),
     "listing_files": LANDED_FILE,
     "income_files": LANDED_FILE,
     "unemployment_pages": LANDED_FILE,
     "lookup_income": LOOKUP,
     "lookup_listings": LOOKUP,
-    "lookup_edits": {"edit_id": "bigint", "edited_at": "timestamp", "edit_kind": "string", **LOOKUP},
+    "lookup_edits": record(record(edit_id=LongType(), edited_at=TimestampType(), edit_kind=StringType()), LOOKUP),
 }
-
-
-def type_name(kind: "str | Schema") -> str:
-    """A type as Spark writes it; a schema is a struct."""
-    if isinstance(kind, str):
-        return kind
-    return "struct<" + ",".join(f"{name}:{type_name(inner)}" for name, inner in kind.items()) + ">"
-
-
-def ddl(schema: Schema) -> str:
-    """A schema as a Spark column list."""
-    return ", ".join(f"{name} {type_name(kind)}" for name, kind in schema.items())
