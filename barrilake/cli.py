@@ -3,6 +3,8 @@
 import argparse
 import uuid
 from collections.abc import Sequence
+from functools import partial
+from operator import itemgetter
 
 from pyspark.sql import SparkSession
 
@@ -10,21 +12,24 @@ from barrilake.catalog import all_queries, purpose
 from barrilake.plans.zones.exploitation import exploit, refresh_zones
 from barrilake.plans.zones.feeds import DEFAULT_SCOPE, Scope
 from barrilake.plans.zones.formatting import FORMATTED_DATASETS, audit_zone, backfill, format_landing
+from barrilake.schemas import TABLES
 from barrilake.session import build_session
-from barrilake.sources.landing import Landing
-from barrilake.sources.tables import Tables
+from barrilake.sources.landing import Landing, stream_files
+from barrilake.sources.tables import Tables, stream_parquet
 from barrilake.sources.zones import Zone
-from barrilake.streaming import feeds, listings
+from barrilake.streaming import alerts, feeds, listings
 from barrilake.streaming.running import catch_up
 
-# Each stream: its job, and the tables that stand still beside it.
+stream_listings = partial(stream_parquet, schema=TABLES["listings"])
+
+# Each stream: the reader of its inbox, its job, and the reader of the table that stands still beside it.
 STREAMS = {
-    "format-listings": (feeds.format_arriving_listings, None),
-    "unemployment-totals": (feeds.total_arriving_unemployment, lambda tables: tables["lookup_income"]),
-    "enrich-listings": (listings.enrich_arriving_listings, listings.read_newest_figures),
-    "weekly-market": (listings.total_arriving_weeks, lambda tables: tables["lookup_listings"]),
-    "price-drops": (listings.alert_on_price_drops, None),
-    "unmatched-places": (listings.watch_unmatched_places, lambda tables: tables["lookup_listings"]),
+    "format-listings": (stream_files, feeds.format_arriving_listings, None),
+    "unemployment-totals": (stream_files, feeds.total_arriving_unemployment, itemgetter("lookup_income")),
+    "enrich-listings": (stream_listings, listings.enrich_arriving_listings, listings.read_newest_figures),
+    "weekly-market": (stream_listings, listings.total_arriving_weeks, itemgetter("lookup_listings")),
+    "unmatched-places": (stream_listings, listings.watch_unmatched_places, itemgetter("lookup_listings")),
+    "price-drops": (stream_listings, alerts.alert_on_price_drops, None),
 }
 
 
@@ -59,9 +64,9 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    job, read_static = STREAMS[options.name]
+    read_inbox, job, read_static = STREAMS[options.name]
     static = [read_static(Tables(spark, options.tables))] if read_static else []
-    writer = job(spark, options.inbox, options.output, *static)
+    writer = job(read_inbox(spark, options.inbox), options.output, *static)
     if options.every:
         writer.trigger(processingTime=options.every).start().awaitTermination()
     else:
@@ -102,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = commands.add_parser("stream", help="run a streaming job")
     stream.set_defaults(action=_stream)
     jobs = stream.add_subparsers(dest="name", required=True)
-    for name, (job, read_static) in STREAMS.items():
+    for name, (_, job, read_static) in STREAMS.items():
         command = jobs.add_parser(name, help=purpose(job))
         for folder in ("inbox", "output", "tables") if read_static else ("inbox", "output"):
             command.add_argument(f"--{folder}", required=True, metavar="FOLDER")

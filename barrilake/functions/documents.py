@@ -39,7 +39,7 @@ def parse_json(body: ColumnOrName, kind: str) -> Column:
 
 def csv_lines(body: ColumnOrName) -> Column:
     """The array of a CSV file's non-blank lines, without a byte order mark or line ends."""
-    text = F.regexp_replace(F.coalesce(body, F.lit("")), r"\A﻿", "")
+    text = F.regexp_replace(F.coalesce(body, F.lit("")), r"\A\uFEFF", "")
     return F.filter(F.split(text, r"\r\n?|\n"), lambda line: line.rlike(r"[^\x00-\x20]"))
 
 

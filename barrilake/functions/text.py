@@ -5,6 +5,7 @@ Unicode database and applied with ``translate``.
 """
 
 import unicodedata
+from collections.abc import Mapping
 from functools import cache
 from itertools import chain
 
@@ -15,13 +16,18 @@ from barrilake.functions.columns import ColumnOrName, as_column
 
 # What separates the words of a name, besides spaces: hyphens, straight and curly apostrophes, ASCII white space.
 WORD_BREAKS = "-'’\t\n\v\f\r"
+_BREAKS_AS_SPACES = dict.fromkeys(WORD_BREAKS, " ")
+
+# Nearly every name is tidy: words of these Latin characters, with a single break between them.
+_LATIN = range(0x21, 0x250)
+_IS_TIDY = r"\A[!-&(-,.-\u024F]++(?:[ '’-][!-&(-,.-\u024F]++)*+\z"
 
 # Unicode has no marks or decomposable characters outside these ranges.
 _MARKED_RANGES = (range(0x80, 0x30000), range(0xE0100, 0xE01F0))
 
 # A compound is a character that decomposes into several letters. The European and Middle Eastern scripts and the
 # punctuation, which this pattern accepts, have none.
-_HAS_NO_COMPOUND = r"\A[\x00-ࣿ]*+(?:[Ḁ-⁯][\x00-ࣿ]*+)*+\z"
+_HAS_NO_COMPOUND = r"\A[\x00-\u08FF\u1E00-\u206F]*+\z"
 
 # Hangul syllables are numbered through all combinations of a leading consonant, a vowel and an optional tail.
 _SYLLABLES = range(0xAC00, 0xD7A4)
@@ -42,6 +48,13 @@ def _plain_forms() -> dict[str, str]:
     return forms
 
 
+def _translate(text: Column, forms: Mapping[str, str]) -> Column:
+    """Replace each character whose form is one other character, and delete each whose form is empty."""
+    replaced = {character: form for character, form in forms.items() if len(form) == 1 and form != character}
+    deleted = [character for character, form in forms.items() if not form]
+    return F.translate(text, "".join([*replaced, *deleted]), "".join(replaced.values()))
+
+
 def _split_compounds(text: Column) -> Column:
     """Replace each compound by its letters. Only text that may hold one is gone through character by character."""
     compounds = ",".join(f"{character}:{form}" for character, form in _plain_forms().items() if len(form) > 1)
@@ -58,26 +71,20 @@ def _split_compounds(text: Column) -> Column:
     return F.when(text.rlike(_HAS_NO_COMPOUND), text).otherwise(split)
 
 
-def _translate(text: Column, blanked: str = "") -> Column:
-    """Give each character its plain form, and turn those of ``blanked`` into spaces, in one pass."""
-    letters = {character: form for character, form in _plain_forms().items() if len(form) == 1}
-    letters |= dict.fromkeys(blanked, " ")
-    marks = [character for character, form in _plain_forms().items() if not form]
-    # translate() deletes the characters that have no counterpart, so the marks go last.
-    return F.translate(_split_compounds(text), "".join([*letters, *marks]), "".join(letters.values()))
-
-
 def strip_accents(text: ColumnOrName) -> Column:
     """Each character's canonical decomposition (NFD) without its nonspacing marks, in any script."""
-    return _translate(as_column(text))
+    return _translate(_split_compounds(as_column(text)), _plain_forms())
 
 
 def name_key(name: ColumnOrName) -> Column:
     """The key of a name: no accents, lower case, single spaces between words. ``-`` gives the empty key."""
     name = as_column(name)
-    key = F.trim(F.lower(F.regexp_replace(_translate(name, WORD_BREAKS), "  +", " ")))
-    # Written this way, the null test that Spark puts before a join looks at the name and skips computing the key.
-    return F.when(F.isnotnull(name), F.coalesce(key, F.lit("")))
+    plain_lower = {character: _plain_forms().get(character, character).lower() for character in map(chr, _LATIN)}
+    tidy_key = F.when(name.rlike(_IS_TIDY), _translate(name, plain_lower | _BREAKS_AS_SPACES))
+    spaced = _translate(_split_compounds(name), _plain_forms() | _BREAKS_AS_SPACES)
+    any_key = F.trim(F.lower(F.regexp_replace(spaced, "  +", " ")))
+    # The closing literal tells Spark that only a null name has a null key, so a test for null skips computing it.
+    return F.when(F.isnotnull(name), F.coalesce(tidy_key, any_key, F.lit("")))
 
 
 def equals_ignoring_ascii_case(text: ColumnOrName, label: str) -> Column:

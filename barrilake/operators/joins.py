@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barrilake.operators.sizing import fits_broadcast
 from barrilake.sources.scratch import materialize
 
 # A key is hot once it has more rows than this, and is then spread over one salt for each such portion.
@@ -15,15 +16,6 @@ MAX_SPREAD = 10_000
 _ONE_SIDED_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate for the frame is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    PySpark has no accessor for either number, so both are read from the JVM objects behind it.
-    """
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def join_dimension(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """``facts.join(dimension, keys, how)`` for facts that may be skewed and a dimension that may be large.
 

@@ -47,6 +47,11 @@ def standardize(frame: DataFrame, specs: Iterable[ColumnSpec], keep: Sequence[st
     return frame.select(*values).toDF(*(spec.name for spec in specs))
 
 
+def columns_first(frame: DataFrame, *names: str) -> DataFrame:
+    """Move the named columns to the front."""
+    return frame.select(*names, *(name for name in frame.columns if name not in names))
+
+
 def leaves(schema: StructType, parent: tuple[str, ...] = ()) -> list[Leaf]:
     """All leaves of a schema, in order and at any depth. Arrays and maps are not entered."""
     found = []

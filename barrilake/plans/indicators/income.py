@@ -1,26 +1,26 @@
 """Income as one trusted figure per place and year. ``average_family_income`` is an index: the city is 100."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from barrilake.functions.measures import is_positive
-from barrilake.operators.grouping import aggregate, latest
+from barrilake.functions.columns import is_positive
+from barrilake.operators.grouping import latest
 from barrilake.operators.ordering import distribution, with_standing
-from barrilake.plans.places.directory import HAS_PLACE, resolve
-from barrilake.plans.zones.feeds import INCOME, PLAUSIBLE_YEAR
+from barrilake.plans.places.directory import has_place, resolve
+from barrilake.plans.zones.feeds import INCOME, has_plausible_year
 from barrilake.schemas import ARRIVAL_ORDER, PLACE_IDS
 from barrilake.sources.tables import Tables
 
-INCOME_FIGURES = ("average_family_income", "population")
+INCOME_FIGURES = ["average_family_income", "population"]
 LISTING_YEAR = 2020
 
 
 def yearly_figures(income_rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """Income and population per place and year from the newest usable row; a bad revision displaces nothing."""
-    usable = INCOME.typed(income_rows).where(
-        f"{PLAUSIBLE_YEAR} AND population > 0 AND {is_positive('average_family_income')}"
-    )
-    placed = resolve(usable, lookup).where(HAS_PLACE).selectExpr(*PLACE_IDS, "year", *INCOME_FIGURES, *ARRIVAL_ORDER)
-    return latest(placed, [*PLACE_IDS, "year"], ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
+    is_usable = has_plausible_year() & (F.col("population") > 0) & is_positive("average_family_income")
+    placed = resolve(INCOME.typed(income_rows).where(is_usable), lookup).where(has_place())
+    versions = placed.select(*PLACE_IDS, "year", *INCOME_FIGURES, *ARRIVAL_ORDER)
+    return latest(versions, [*PLACE_IDS, "year"], ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
 
 
 def read_yearly_figures(tables: Tables) -> DataFrame:
@@ -29,17 +29,18 @@ def read_yearly_figures(tables: Tables) -> DataFrame:
 
 def newest_income(yearly: DataFrame) -> DataFrame:
     """Per place: its last ``income_year`` and that year's figures."""
-    figures = {name: f"max_by({name}, year)" for name in INCOME_FIGURES}
-    return aggregate(yearly, PLACE_IDS, income_year="max(year)", **figures)
+    figures = (F.max_by(name, "year").alias(name) for name in INCOME_FIGURES)
+    return yearly.groupBy(*PLACE_IDS).agg(F.max("year").alias("income_year"), *figures)
 
 
 def ranked(yearly: DataFrame) -> DataFrame:
     """Add each figure's rank in the city that year, richest first, and its ratio to the year before."""
-    previous = """max(average_family_income) OVER (PARTITION BY district_id, neighborhood_id
-                  ORDER BY year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"""
-    grown = yearly.selectExpr("*", f"average_family_income / {previous} AS growth_ratio")
-    return with_standing(grown, ["year"], "average_family_income").selectExpr(
-        *PLACE_IDS, "year", *INCOME_FIGURES, "n_total - n_below - n_equal + 1 AS income_rank", "growth_ratio"
+    income = F.col("average_family_income")
+    year_before = Window.partitionBy(*PLACE_IDS).orderBy("year").rangeBetween(-1, -1)
+    grown = yearly.withColumn("growth_ratio", income / F.first(income).over(year_before))
+    n_above = F.col("n_total") - F.col("n_below") - F.col("n_equal")
+    return with_standing(grown, ["year"], "average_family_income").select(
+        *PLACE_IDS, "year", *INCOME_FIGURES, (n_above + 1).alias("income_rank"), "growth_ratio"
     )
 
 
@@ -50,32 +51,31 @@ def inequality(yearly: DataFrame) -> DataFrame:
     above it, so the coefficient needs running totals and no pairs.
     """
     areas = ["district_id", "year"]
-    rows = yearly.selectExpr("explode(array(district_id, NULL)) AS district_id", "year", *INCOME_FIGURES)
-    incomes = distribution(rows, areas, ["average_family_income"], weight="population", n_places="count(*)")
-    total = "sum(average_family_income * n_equal)"
-    return aggregate(
-        incomes,
-        ["if(district_id IS NULL, 'city', 'district') AS area_level", *areas],
-        n_places="sum(n_places)",
-        population="max(n_total)",
-        mean_income=f"{total} / max(n_total)",
-        gini=f"sum(average_family_income * n_equal * (2 * n_below + n_equal - n_total)) / (max(n_total) * {total})",
+    rows = yearly.withColumn("district_id", F.explode(F.array("district_id", F.lit(None))))
+    incomes = distribution(rows, areas, ["average_family_income"], weight="population", n_places=F.count("*"))
+
+    earned, population = F.col("average_family_income") * F.col("n_equal"), F.max("n_total")
+    below_minus_above = 2 * F.col("n_below") + F.col("n_equal") - F.col("n_total")
+    level = F.when(F.isnull("district_id"), "city").otherwise("district")
+    return incomes.groupBy(level.alias("area_level"), *areas).agg(
+        F.sum("n_places").alias("n_places"),
+        population.alias("population"),
+        (F.sum(earned) / population).alias("mean_income"),
+        (F.sum(earned * below_minus_above) / (population * F.sum(earned))).alias("gini"),
     )
 
 
 def projections(yearly: DataFrame, target_year: int = LISTING_YEAR) -> DataFrame:
     """Per place: its least-squares lines of income and of population, read at ``target_year``."""
 
-    def line(figure: str) -> str:
-        return f"avg({figure}) + coalesce(regr_slope({figure}, year), 0) * ({target_year} - avg(year))"
+    def line(figure: str) -> Column:
+        return F.avg(figure) + F.zeroifnull(F.regr_slope(figure, "year")) * (target_year - F.avg("year"))
 
-    return aggregate(
-        yearly,
-        PLACE_IDS,
-        n_years="count(*)",
-        last_year="max(year)",
-        projected_income=line("average_family_income"),
-        projected_population=line("population"),
+    return yearly.groupBy(*PLACE_IDS).agg(
+        F.count("*").alias("n_years"),
+        F.max("year").alias("last_year"),
+        line("average_family_income").alias("projected_income"),
+        line("population").alias("projected_population"),
     )
 
 

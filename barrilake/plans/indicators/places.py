@@ -1,28 +1,29 @@
 """Income, unemployment and asking prices side by side, one row per neighborhood."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barrilake.functions.measures import all_present
-from barrilake.operators.grouping import aggregate
+from barrilake.functions.columns import all_present
 from barrilake.operators.ordering import distribution, medians, with_standing
 from barrilake.operators.reshape import union_all
 from barrilake.plans.indicators.income import LISTING_YEAR, newest_income, read_yearly_figures
 from barrilake.plans.indicators.unemployment import read_monthly_series
-from barrilake.plans.market.adverts import FOR_SALE, priced_adverts
-from barrilake.plans.places.directory import HAS_PLACE, directory
+from barrilake.plans.market.adverts import is_for_sale, priced_adverts
+from barrilake.plans.places.directory import directory, has_place
 from barrilake.schemas import LOOKUP_NAMES, PLACE_IDS
 from barrilake.sources.scratch import materialize
-from barrilake.sources.tables import Tables
+from barrilake.sources.tables import Tables, small_table
 from barrilake.sources.zones import Zone
 
-COMPARED_INDICATORS = ("average_family_income", "unemployed_per_100", "population")
+COMPARED_INDICATORS = ["average_family_income", "unemployed_per_100", "population"]
 
 
 def living_conditions(yearly_income: DataFrame, monthly_unemployment: DataFrame, year: int = LISTING_YEAR) -> DataFrame:
     """Per place with either: its newest income figures, and its mean unemployment in ``year``, also per 100 people."""
-    jobless = aggregate(monthly_unemployment.where(f"year = {year}"), PLACE_IDS, mean_registered="avg(registered)")
-    both = newest_income(yearly_income).join(jobless, list(PLACE_IDS), "full")
-    return both.selectExpr("*", "100 * mean_registered / population AS unemployed_per_100")
+    months = monthly_unemployment.where(F.col("year") == year)
+    jobless = months.groupBy(*PLACE_IDS).agg(F.avg("registered").alias("mean_registered"))
+    both = newest_income(yearly_income).join(jobless, PLACE_IDS, "full")
+    return both.withColumn("unemployed_per_100", 100 * F.col("mean_registered") / F.col("population"))
 
 
 def read_living_conditions(tables: Tables) -> DataFrame:
@@ -31,55 +32,59 @@ def read_living_conditions(tables: Tables) -> DataFrame:
 
 def sale_prices(listings: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per place with homes for sale: their number and their exact median price per m²."""
-    adverts = priced_adverts(listings, lookup, FOR_SALE).where(HAS_PLACE)
-    return medians(adverts, PLACE_IDS, "price_m2").toDF(*PLACE_IDS, "n_for_sale", "median_price_m2")
+    placed = priced_adverts(listings, lookup, is_for_sale()).where(has_place())
+    prices = materialize(placed.select(*PLACE_IDS, "price_m2"))
+    return medians(prices, PLACE_IDS, "price_m2", "median_price_m2").withColumnRenamed("n_values", "n_for_sale")
 
 
 def read_indicators(tables: Tables) -> DataFrame:
     """Every place of either lookup with its ``living_conditions`` and ``sale_prices``."""
     places = union_all(directory(tables[name]).select(*PLACE_IDS) for name in LOOKUP_NAMES).distinct()
     return (
-        places.join(read_living_conditions(tables), list(PLACE_IDS), "left")
-        .join(sale_prices(tables["listings"], tables["lookup_listings"]), list(PLACE_IDS), "left")
+        places.join(read_living_conditions(tables), PLACE_IDS, "left")
+        .join(sale_prices(tables["listings"], tables["lookup_listings"]), PLACE_IDS, "left")
         .fillna({"n_for_sale": 0})
     )
 
 
 def price_correlations(indicators: DataFrame) -> DataFrame:
     """Pearson and Spearman correlation and regression slope of the median price on each of ``COMPARED_INDICATORS``."""
-    pairs = indicators.unpivot([*PLACE_IDS, "median_price_m2"], list(COMPARED_INDICATORS), "indicator", "figure")
-    sides = pairs.where(all_present("median_price_m2", "figure")).selectExpr(
-        "indicator", *PLACE_IDS, "stack(2, 'x', figure, 'y', median_price_m2) AS (axis, value)"
-    )
-    points = aggregate(
-        with_standing(sides, ["indicator", "axis"], "value"),
-        ["indicator", *PLACE_IDS],
-        **{axis: f"max(if(axis = '{axis}', value, NULL))" for axis in "xy"},
-        **{f"{axis}_rank": f"max(if(axis = '{axis}', n_below + (n_equal + 1) / 2, NULL))" for axis in "xy"},
-    )
-    every_indicator = indicators.sparkSession.range(0, 1, 1, 1).selectExpr(f"explode(array{COMPARED_INDICATORS}) AS indicator")
-
-    def if_both_vary(numerator: str, denominator: str) -> str:
-        return f"if(min(x) < max(x) AND min(y) < max(y), try_divide({numerator}, {denominator}), NULL)"
-
-    return aggregate(
-        union_all([points, every_indicator]),
-        ["indicator"],
-        n_places="count(x)",
-        pearson=if_both_vary("covar_pop(x, y)", "stddev_pop(x) * stddev_pop(y)"),
-        spearman=if_both_vary("covar_pop(x_rank, y_rank)", "stddev_pop(x_rank) * stddev_pop(y_rank)"),
-        slope=if_both_vary("covar_pop(x, y)", "var_pop(x)"),
+    priced = indicators.withColumnRenamed("median_price_m2", "y")
+    pairs = priced.unpivot([*PLACE_IDS, "y"], COMPARED_INDICATORS, "indicator", "x").where(all_present("x", "y"))
+    # With both coordinates of a point as rows, one pass ranks them all.
+    point = ["indicator", *PLACE_IDS]
+    coordinates = with_standing(pairs.unpivot(point, ["x", "y"], "axis", "value"), ["indicator", "axis"], "value")
+    rank = (F.col("n_below") + (F.col("n_equal") + 1) / 2).alias("rank")
+    points = coordinates.groupBy(*point).pivot("axis", ["x", "y"]).agg(F.first(F.struct("value", rank)))
+
+    both_vary = (F.min("x.value") < F.max("x.value")) & (F.min("y.value") < F.max("y.value"))
+
+    def correlation(x: str, y: str) -> Column:
+        return F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+
+    slope = F.when(both_vary, F.try_divide(F.covar_pop("x.value", "y.value"), F.var_pop("x.value")))
+    every_indicator = small_table(indicators.sparkSession, zip(COMPARED_INDICATORS), "indicator string")
+    by_indicator = union_all([points, every_indicator]).groupBy("indicator")
+    return by_indicator.agg(
+        F.count("x").alias("n_places"),
+        correlation("x.value", "y.value").alias("pearson"),
+        correlation("x.rank", "y.rank").alias("spearman"),
+        slope.alias("slope"),
     )
 
 
 def affordability(prices: DataFrame, yearly_income: DataFrame) -> DataFrame:
     """Places with a price and an income, numbered from the most to the least affordable."""
-    both = prices.join(newest_income(yearly_income), list(PLACE_IDS))
-    places = materialize(both.selectExpr(*PLACE_IDS, "median_price_m2", "median_price_m2 / average_family_income AS ratio"))
+    ratio = (F.col("median_price_m2") / F.col("average_family_income")).alias("ratio")
+    both = prices.join(newest_income(yearly_income), PLACE_IDS)
+    places = materialize(both.select(*PLACE_IDS, "median_price_m2", ratio))
     typical = medians(places, [], "median_price_m2").select("median").scalar()
-    ordered = distribution(places, [], ["ratio", *PLACE_IDS], price="max(median_price_m2)")
-    return ordered.withColumn("typical", typical).selectExpr(
-        *PLACE_IDS, "100 * price / typical AS price_index", "100 * ratio / typical AS burden", "n_below + 1 AS burden_rank"
+    ordered = distribution(places, [], ["ratio", *PLACE_IDS], price=F.max("median_price_m2"))
+    return ordered.withColumn("typical", typical).select(
+        *PLACE_IDS,
+        (100 * F.col("price") / F.col("typical")).alias("price_index"),
+        (100 * F.col("ratio") / F.col("typical")).alias("burden"),
+        (F.col("n_below") + 1).alias("burden_rank"),
     )
 
 

@@ -1,38 +1,38 @@
 """Unemployment as a clean series, with refetched records counted once and demand types kept apart."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barrilake.functions.measures import month_start
-from barrilake.operators.grouping import aggregate, latest
+from barrilake.functions.columns import is_true
+from barrilake.functions.dates import month_number, month_start
+from barrilake.functions.text import equals_ignoring_ascii_case
+from barrilake.operators.grouping import latest
 from barrilake.operators.series import fill_gaps
-from barrilake.plans.places.directory import HAS_PLACE, resolve
-from barrilake.plans.zones.feeds import PLAUSIBLE_YEAR, UNEMPLOYMENT
+from barrilake.plans.places.directory import has_place, resolve
+from barrilake.plans.zones.feeds import UNEMPLOYMENT, has_plausible_year
 from barrilake.schemas import ARRIVAL_ORDER, PLACE_IDS, RECORD_KEY
 from barrilake.sources.tables import Tables
 
-# A row of the monthly series as a consecutive month number.
-PERIOD = "year * 12 + month - 1"
-
-
-def _is_label(column: str, label: str) -> str:
-    """Equal but for ASCII case. ``lower`` alone would also fold letters such as the Kelvin sign."""
-    return f"(lower({column}) = '{label.lower()}' AND octet_length({column}) = {len(label)})"
+# The statistics office's labels for the registered unemployed, for women and for men.
+REGISTERED, WOMEN, MEN = "Atur Registrat", "Dones", "Homes"
 
 
 def monthly_series(records: DataFrame, lookup: DataFrame) -> DataFrame:
     """Registered unemployed, by sex, and other job seekers per place and month, from each record's newest version."""
-    newest = latest(UNEMPLOYMENT.typed(records, *RECORD_KEY), RECORD_KEY, ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
-    usable = newest.where(f"{PLAUSIBLE_YEAR} AND month BETWEEN 1 AND 12 AND count >= 0")
-    registered = _is_label("demand_type", "Atur Registrat")
-    return aggregate(
-        resolve(usable, lookup).where(HAS_PLACE),
-        [*PLACE_IDS, "year", "month"],
-        registered=f"sum(if({registered}, count, 0))",
-        registered_women=f"sum(if({registered} AND {_is_label('sex', 'Dones')}, count, 0))",
-        registered_men=f"sum(if({registered} AND {_is_label('sex', 'Homes')}, count, 0))",
-        other_demand=f"sum(if({registered}, 0, count))",
-        n_records="count(*)",
+    newest = latest(UNEMPLOYMENT.typed(records, *RECORD_KEY), RECORD_KEY, ARRIVAL_ORDER)
+    usable = newest.where(has_plausible_year() & F.col("month").between(1, 12) & (F.col("count") >= 0))
+    placed = resolve(usable, lookup).where(has_place())
+
+    def heads(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    is_registered = equals_ignoring_ascii_case("demand_type", REGISTERED)
+    return placed.groupBy(*PLACE_IDS, "year", "month").agg(
+        heads(is_registered).alias("registered"),
+        heads(is_registered & equals_ignoring_ascii_case("sex", WOMEN)).alias("registered_women"),
+        heads(is_registered & equals_ignoring_ascii_case("sex", MEN)).alias("registered_men"),
+        heads(~is_true(is_registered)).alias("other_demand"),
+        F.count("*").alias("n_records"),
     )
 
 
@@ -40,39 +40,42 @@ def read_monthly_series(tables: Tables) -> DataFrame:
     return monthly_series(tables["unemployment_records"], tables["lookup_income"])
 
 
+def registered_by_period(monthly: DataFrame) -> DataFrame:
+    """``registered`` per place and ``period``, which numbers the months consecutively."""
+    return monthly.select(*PLACE_IDS, month_number("year", "month").alias("period"), "registered")
+
+
 def newest_unemployment(monthly: DataFrame) -> DataFrame:
     """Per place: ``registered`` in its latest month."""
-    return aggregate(monthly, PLACE_IDS, registered=f"max_by(registered, {PERIOD})")
+    return registered_by_period(monthly).groupBy(*PLACE_IDS).agg(F.max_by("registered", "period").alias("registered"))
 
 
 def yearly_rollup(monthly: DataFrame) -> DataFrame:
     """Per year and neighborhood, district and city: the mean and peak of the monthly totals, and the women's share."""
-    totals = monthly.groupingSets(
-        [["year", "month", *PLACE_IDS], ["year", "month", "district_id"], ["year", "month"]], "year", "month", *PLACE_IDS
-    ).agg(F.expr("sum(registered) AS total"), F.expr("sum(registered_women) AS women"))
-    level = "CASE WHEN district_id IS NULL THEN 'city' WHEN neighborhood_id IS NULL THEN 'district' ELSE 'neighborhood' END"
-    return aggregate(
-        totals,
-        [f"{level} AS area_level", *PLACE_IDS, "year"],
-        n_months="int(count(*))",
-        mean_registered="avg(total)",
-        peak_registered="max(total)",
-        peak_month="max_by(month, struct(total, -month))",
-        women_share="try_divide(sum(women), sum(total))",
+    areas = [["year", "month", *ids] for ids in (PLACE_IDS, ["district_id"], [])]
+    totals = monthly.groupingSets(areas, "year", "month", *PLACE_IDS).agg(
+        F.sum("registered").alias("total"), F.sum("registered_women").alias("women")
+    )
+    level = F.when(has_place(), "neighborhood").when(F.isnotnull("district_id"), "district").otherwise("city")
+    return totals.groupBy(level.alias("area_level"), *PLACE_IDS, "year").agg(
+        F.count("*").cast("int").alias("n_months"),
+        F.avg("total").alias("mean_registered"),
+        F.max("total").alias("peak_registered"),
+        F.max_by("month", F.struct("total", -F.col("month"))).alias("peak_month"),
+        F.try_divide(F.sum("women"), F.sum("total")).alias("women_share"),
     )
 
 
 def trends(monthly: DataFrame) -> DataFrame:
     """Each place's months from first to last, gaps included, with monthly and yearly change and a moving average."""
-    months = fill_gaps(monthly.selectExpr(*PLACE_IDS, f"{PERIOD} AS period", "registered"), PLACE_IDS, "period")
-    series = "PARTITION BY district_id, neighborhood_id ORDER BY period"
-    return months.selectExpr(
+    series = Window.partitionBy(*PLACE_IDS).orderBy("period")
+    return fill_gaps(registered_by_period(monthly), PLACE_IDS, "period").select(
         *PLACE_IDS,
-        f"{month_start('period')} AS month_start",
+        month_start("period").alias("month_start"),
         "registered",
-        f"registered - lag(registered) OVER ({series}) AS month_change",
-        f"try_divide(registered, lag(registered, 12) OVER ({series})) AS year_ratio",
-        f"avg(registered) OVER ({series} ROWS 2 PRECEDING) AS mean_3_months",
+        (F.col("registered") - F.lag("registered").over(series)).alias("month_change"),
+        F.try_divide("registered", F.lag("registered", 12).over(series)).alias("year_ratio"),
+        F.avg("registered").over(series.rowsBetween(-2, 0)).alias("mean_3_months"),
     )
 
 

@@ -2,34 +2,49 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from barrilake.functions.measures import is_positive
+from barrilake.functions.columns import is_positive
 from barrilake.operators.grouping import latest
 from barrilake.plans.places.directory import resolve
-from barrilake.schemas import NAME_KEYS, ROW_ID, SNAPSHOT_ORDER
+from barrilake.schemas import NAME_KEYS, PLACE_NAMES, ROW_ID, SNAPSHOT_ORDER
 
-PLACE_NAMES = ("district", "neighborhood")
-HAS_CODE = "property_code IS NOT NULL"
-HAS_PRICE = is_positive("price")
-HAS_PRICE_AND_SIZE = f"{HAS_PRICE} AND {is_positive('size')}"
-FOR_SALE = "operation = 'sale'"
-PRICE_M2 = "try_divide(price, size) AS price_m2"
+
+def has_code() -> Column:
+    return F.isnotnull("property_code")
+
+
+def has_price_and_size() -> Column:
+    return is_positive("price") & is_positive("size")
+
+
+def is_for_sale() -> Column:
+    return F.col("operation") == "sale"
+
+
+def price_m2() -> Column:
+    return F.try_divide("price", "size")
+
+
+def snapshot_month() -> Column:
+    """The column ``month_start``: the first day of the snapshot's month."""
+    return F.trunc("snapshot_date", "month").alias("month_start")
 
 
 def observations(listings: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``columns`` of each listing row once, although some files were read twice."""
-    return listings.selectExpr(*ROW_ID, *columns).distinct()
+    return listings.select(*ROW_ID, *columns).distinct()
 
 
 def last_observations(listings: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per advert: ``last_seen``, and ``columns`` as they were then. Arrival time plays no role."""
-    rows = listings.where(HAS_CODE).selectExpr("property_code", "snapshot_date AS last_seen", *columns, *ROW_ID)
-    return latest(rows, ["property_code"], ["last_seen", *ROW_ID]).drop(*ROW_ID)
+    rows = listings.where(has_code()).select("property_code", *SNAPSHOT_ORDER, *columns)
+    return latest(rows, ["property_code"], SNAPSHOT_ORDER).drop(*ROW_ID).withColumnRenamed("snapshot_date", "last_seen")
 
 
 def current_adverts(
-    listings: DataFrame, lookup: DataFrame, columns: Sequence[str], where: str = "true", figures: Sequence[DataFrame] = ()
+    listings: DataFrame, lookup: DataFrame, columns: Sequence[str], where: Column, figures: Sequence[DataFrame] = ()
 ) -> DataFrame:
     """The ``last_observations`` that satisfy ``where``, with their place and its ``figures``.
 
@@ -40,13 +55,13 @@ def current_adverts(
     return resolve(adverts, lookup, *figures).drop(*PLACE_NAMES, *NAME_KEYS)
 
 
-def priced_adverts(listings: DataFrame, lookup: DataFrame, where: str, columns: Sequence[str] = ()) -> DataFrame:
+def priced_adverts(listings: DataFrame, lookup: DataFrame, where: Column, columns: Sequence[str] = ()) -> DataFrame:
     """The ``current_adverts`` with a usable price and size, and their ``price_m2``."""
-    columns = ["operation", "price", "size", *columns]
-    return current_adverts(listings, lookup, columns, f"{HAS_PRICE_AND_SIZE} AND {where}").selectExpr("*", PRICE_M2)
+    adverts = current_adverts(listings, lookup, ["operation", "price", "size", *columns], has_price_and_size() & where)
+    return adverts.withColumn("price_m2", price_m2())
 
 
 def last_of_month(listings: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Each key's last observation in each calendar month, with ``month_start``."""
-    rows = listings.selectExpr(*keys, "trunc(snapshot_date, 'month') AS month_start", *columns, *SNAPSHOT_ORDER)
+    rows = listings.select(*keys, snapshot_month(), *columns, *SNAPSHOT_ORDER)
     return latest(rows, [*keys, "month_start"], SNAPSHOT_ORDER).drop(*SNAPSHOT_ORDER)

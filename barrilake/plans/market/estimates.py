@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrilake.functions.measures import all_present
+from barrilake.functions.columns import all_present
 from barrilake.functions.text import name_key
-from barrilake.operators.grouping import aggregate
 from barrilake.operators.profiling import distinct_sketch
-from barrilake.plans.market.adverts import HAS_PRICE_AND_SIZE, PRICE_M2
+from barrilake.plans.market.adverts import has_price_and_size, price_m2, snapshot_month
 from barrilake.sources.tables import Tables
 from barrilake.sources.zones import Zone
 
-PERCENT_POINTS = (5, 25, 50, 75, 95)
+PERCENT_POINTS = [5, 25, 50, 75, 95]
 
 
 def price_quantiles(listings: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -19,38 +18,28 @@ def price_quantiles(listings: DataFrame, accuracy: int = 1000) -> DataFrame:
 
     Each is a price that occurs, at most about one ``accuracy``-th of the group's rows from the exact position.
     """
-    usable = listings.where(f"{all_present('district', 'operation')} AND {HAS_PRICE_AND_SIZE}")
-    rows = usable.withColumn("key", name_key("district")).selectExpr(
-        "operation", PRICE_M2, "explode(array(key, NULL)) AS district_n"
-    )
-    shares = ", ".join(str(point / 100) for point in PERCENT_POINTS)
-    groups = aggregate(
-        rows,
-        ["operation", "district_n"],
-        n_rows="count(*)",
-        prices=f"percentile_approx(price_m2, array({shares}), {accuracy})",
-    )
-    points = ", ".join(f"{point}, n_rows, prices[{position}]" for position, point in enumerate(PERCENT_POINTS))
-    return groups.selectExpr(
-        "operation", "district_n", f"stack({len(PERCENT_POINTS)}, {points}) AS (percent_point, n_rows, price_m2)"
+    usable = listings.where(all_present("district", "operation") & has_price_and_size())
+    rows = usable.withColumn("district_n", name_key("district"))
+    groups = rows.groupingSets([["operation", "district_n"], ["operation"]], "operation", "district_n").agg(
+        F.count("*").alias("n_rows"),
+        F.percentile_approx(price_m2(), [point / 100 for point in PERCENT_POINTS], accuracy).alias("prices"),
     )
+    points = F.explode(F.map_from_arrays(F.lit(PERCENT_POINTS), "prices")).alias("percent_point", "price_m2")
+    return groups.select("*", points).select("operation", "district_n", "percent_point", "n_rows", "price_m2")
 
 
 def advert_sketches(listings: DataFrame) -> DataFrame:
     """Per district key and month: the rows, and a ``sketch`` of their distinct codes."""
     rows = listings.where(all_present("property_code", "district")).withColumn("district_n", name_key("district"))
-    return aggregate(
-        rows,
-        ["district_n", "trunc(snapshot_date, 'month') AS month_start"],
-        n_rows="count(*)",
-        sketch=distinct_sketch("property_code"),
+    return rows.groupBy("district_n", snapshot_month()).agg(
+        F.count("*").alias("n_rows"), distinct_sketch("property_code").alias("sketch")
     )
 
 
 def advert_totals(sketches: DataFrame) -> DataFrame:
     """Distinct adverts by district and month, by either, and overall, from ``advert_sketches`` alone."""
     return sketches.cube("district_n", "month_start").agg(
-        F.expr("sum(n_rows) AS n_rows"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS approx_properties")
+        F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_properties")
     )
 
 

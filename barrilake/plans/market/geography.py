@@ -1,31 +1,31 @@
 """Adverts on the map: nearest neighbors, dense areas, and several adverts for one dwelling."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barrilake.functions.geo import VALID_POSITION, grid_index
-from barrilake.functions.measures import is_positive
+from barrilake.functions.columns import is_positive
+from barrilake.functions.geo import POSITION, grid_index, has_valid_position
 from barrilake.operators.graph import link_by_shared, with_component_totals, with_components
-from barrilake.operators.grouping import aggregate
-from barrilake.operators.nearest import POSITION, with_nearest
-from barrilake.plans.market.adverts import FOR_SALE, HAS_CODE, current_adverts, last_observations, priced_adverts
-from barrilake.plans.places.directory import HAS_PLACE
+from barrilake.operators.nearest import with_nearest
+from barrilake.plans.market.adverts import current_adverts, has_code, is_for_sale, last_observations, priced_adverts
+from barrilake.plans.places.directory import has_place
 from barrilake.schemas import PLACE_IDS
 from barrilake.sources.scratch import materialize
 from barrilake.sources.tables import Tables
 
-# Half of a cell's eight neighbors, as steps in y and x. The other half reach the cell from their side.
-_FORWARD_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
+# Map cells are numbered row by row. These steps lead to half of a cell's eight neighbors; the others step to it.
+_CELLS_PER_ROW = 2**32
+_FORWARD_STEPS = (1, _CELLS_PER_ROW - 1, _CELLS_PER_ROW, _CELLS_PER_ROW + 1)
 
 
 def place_donors(listings: DataFrame, lookup: DataFrame, within_m: float = 250.0) -> DataFrame:
     """Each positioned advert without a place, with the nearest advert that has one, if that is close enough."""
-    adverts = materialize(current_adverts(listings, lookup, POSITION, VALID_POSITION).drop("last_seen"))
-    found = with_nearest(
-        adverts.where(f"NOT {HAS_PLACE}"), adverts.where(HAS_PLACE), "property_code", count=1, within_m=within_m
-    )
-    return found.selectExpr("property_code", "nearest[0] AS donor").selectExpr(
+    adverts = materialize(current_adverts(listings, lookup, POSITION, has_valid_position()).drop("last_seen"))
+    unplaced, placed = adverts.where(~has_place()), adverts.where(has_place())
+    found = with_nearest(unplaced, placed, "property_code", count=1, within_m=within_m)
+    return found.withColumn("donor", F.get("nearest", 0)).select(
         "property_code",
-        "donor.property_code AS donor_code",
+        F.col("donor.property_code").alias("donor_code"),
         "donor.district_id",
         "donor.neighborhood_id",
         "donor.distance_m",
@@ -35,52 +35,52 @@ def place_donors(listings: DataFrame, lookup: DataFrame, within_m: float = 250.0
 def comparables(listings: DataFrame, lookup: DataFrame, count: int = 5) -> DataFrame:
     """For each home on sale, the ``count`` closest others in the same place with the same number of rooms."""
     peers = [*PLACE_IDS, "rooms"]
-    usable = f"{FOR_SALE} AND rooms IS NOT NULL AND {VALID_POSITION}"
-    placed = priced_adverts(listings, lookup, usable, ["rooms", *POSITION]).where(HAS_PLACE)
-    adverts = materialize(placed.selectExpr("property_code", *peers, *POSITION, "price_m2"))
+    usable = is_for_sale() & F.isnotnull("rooms") & has_valid_position()
+    placed = priced_adverts(listings, lookup, usable, ["rooms", *POSITION]).where(has_place())
+    adverts = materialize(placed.select("property_code", *peers, *POSITION, "price_m2"))
     # One more than needed is fetched, because an advert is usually among those nearest to its own position.
     found = with_nearest(adverts, adverts, "property_code", count + 1, peers)
-    others = f"slice(filter(nearest, other -> other.property_code != property_code), 1, {count})"
-    return found.selectExpr("property_code", f"posexplode({others}) AS (position, other)").selectExpr(
+    others = F.slice(F.filter("nearest", lambda other: other["property_code"] != F.col("property_code")), 1, count)
+    return found.select("property_code", F.posexplode(others).alias("position", "other")).select(
         "property_code",
-        "position + 1 AS neighbor_no",
-        "other.property_code AS comparable_code",
+        (F.col("position") + 1).alias("neighbor_no"),
+        F.col("other.property_code").alias("comparable_code"),
         "other.distance_m",
-        "other.price_m2 AS comparable_m2",
+        F.col("other.price_m2").alias("comparable_m2"),
     )
 
 
 def dwellings(listings: DataFrame) -> DataFrame:
     """Each code with its dwelling: the codes tied to it by a shared photo, or the same spot, size and rooms."""
-    has_layout = f"{VALID_POSITION} AND {is_positive('size')} AND rooms IS NOT NULL"
-    layout = f"if({has_layout}, struct(latitude, longitude, size, rooms), NULL)"
-    traits = listings.where(HAS_CODE).selectExpr(
-        "property_code AS node", f"stack(2, nullif(thumbnail, ''), NULL, NULL, {layout}) AS (photo, layout)"
+    has_layout = has_valid_position() & is_positive("size") & F.isnotnull("rooms")
+    rows = listings.where(has_code()).select(
+        F.col("property_code").alias("node"),
+        F.nullif("thumbnail", F.lit("")).alias("photo"),
+        F.when(has_layout, F.struct(*POSITION, "size", "rooms")).alias("layout"),
     )
-    edges = link_by_shared(traits.where("photo IS NOT NULL OR layout IS NOT NULL").selectExpr(
-        "node", "struct(photo, layout) AS trait"), ["trait"])
-    codes = listings.where(HAS_CODE).selectExpr("property_code AS node").distinct()
-    grouped = with_component_totals(with_components(codes, edges), dwelling_id="min(node)", n_codes="count(*)")
-    return grouped.selectExpr("node AS property_code", "dwelling_id", "n_codes")
+    traits = rows.selectExpr("node", "stack(2, photo, NULL, NULL, layout) AS (photo, layout)")
+    known = traits.where(F.isnotnull("photo") | F.isnotnull("layout"))
+    edges = link_by_shared(known.withColumn("trait", F.struct("photo", "layout")), ["trait"])
+    labelled = with_components(rows.select("node").distinct(), edges)
+    grouped = with_component_totals(labelled, dwelling_id=F.min("node"), n_codes=F.count("*"))
+    return grouped.select(F.col("node").alias("property_code"), "dwelling_id", "n_codes")
 
 
 def hotspots(listings: DataFrame, cells_per_degree: int = 512, min_properties: int = 5) -> DataFrame:
     """Each map cell dense with adverts, with the hotspot of dense cells that it touches at an edge or a corner."""
-    positions = last_observations(listings, POSITION).where(VALID_POSITION)
-    cell = [f"{grid_index(degrees, cells_per_degree)} AS {index}" for degrees, index in zip(POSITION, ("cell_y", "cell_x"))]
-    dense = aggregate(positions, cell, n_properties="count(*)").where(f"n_properties >= {min_properties}")
-
-    row_length = 1 << 32
-    cells = materialize(dense.selectExpr("*", f"cell_y * {row_length} + cell_x AS node"))
-    neighbors = ", ".join(f"node + {step_y * row_length + step_x}" for step_y, step_x in _FORWARD_STEPS)
-    reach = cells.selectExpr("node", f"explode(array({neighbors})) AS other")
-    edges = reach.join(cells.selectExpr("node AS other"), "other", "left_semi")
+    positions = last_observations(listings, POSITION).where(has_valid_position())
+    by_cell = positions.groupBy(*(grid_index(degrees, cells_per_degree) for degrees in POSITION))
+    dense = by_cell.count().where(F.col("count") >= min_properties).toDF("cell_y", "cell_x", "n_properties")
+
+    cells = materialize(dense.withColumn("node", F.col("cell_y") * _CELLS_PER_ROW + F.col("cell_x")))
+    reach = cells.select("node", F.explode(F.array(*(F.col("node") + step for step in _FORWARD_STEPS))).alias("other"))
+    edges = reach.join(cells.select(F.col("node").alias("other")), "other", "left_semi")
     grouped = with_component_totals(
         with_components(cells, edges),
-        hotspot_y="min_by(cell_y, node)",
-        hotspot_x="min_by(cell_x, node)",
-        hotspot_cells="count(*)",
-        hotspot_properties="sum(n_properties)",
+        hotspot_y=F.min_by("cell_y", "node"),
+        hotspot_x=F.min_by("cell_x", "node"),
+        hotspot_cells=F.count("*"),
+        hotspot_properties=F.sum("n_properties"),
     )
     return grouped.drop("node", "component")
 

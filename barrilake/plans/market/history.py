@@ -4,56 +4,60 @@ Listings are reduced to one row per advert and day or month before any window, s
 even if one code holds a large share of the rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barrilake.functions.measures import month_number, month_start
-from barrilake.operators.grouping import aggregate, latest
+from barrilake.functions.columns import is_positive, is_true
+from barrilake.functions.dates import month_number_of, month_start
+from barrilake.operators.grouping import latest
 from barrilake.operators.series import fill_gaps
-from barrilake.plans.market.adverts import HAS_CODE, HAS_PRICE, PLACE_NAMES, last_of_month
-from barrilake.plans.places.directory import HAS_PLACE, resolve
-from barrilake.schemas import ROW_ID
+from barrilake.plans.market.adverts import has_code, last_of_month
+from barrilake.plans.places.directory import has_place, resolve
+from barrilake.schemas import PLACE_NAMES, ROW_ID, SNAPSHOT_ORDER
 from barrilake.sources.scratch import materialize
 from barrilake.sources.tables import Tables
 from barrilake.sources.zones import Zone
 
-_BY_DAY = "OVER (PARTITION BY property_code ORDER BY snapshot_date)"
-
 
 def price_versions(listings: DataFrame) -> DataFrame:
     """One row per advert and run of days with the same price. The last row of a day gives that day's price."""
-    priced = listings.where(f"{HAS_CODE} AND {HAS_PRICE}").selectExpr("property_code", "snapshot_date", "price", *ROW_ID)
+    priced = listings.where(has_code() & is_positive("price")).select("property_code", "price", *SNAPSHOT_ORDER)
     days = latest(priced, ["property_code", "snapshot_date"], ROW_ID)
-    marked = days.selectExpr("*", f"price IS DISTINCT FROM lag(price) {_BY_DAY} AS is_change")
-    versions = aggregate(
-        marked.selectExpr("*", f"int(count_if(is_change) {_BY_DAY}) AS version_no"),
-        ["property_code", "version_no", "price"],
-        valid_from="min(snapshot_date)",
-        n_days_seen="count(*)",
+
+    by_day = Window.partitionBy("property_code").orderBy("snapshot_date")
+    versions = (
+        days.withColumn("is_change", F.col("price") != F.lag("price").over(by_day))
+        .withColumn("version_no", F.count_if("is_change").over(by_day).cast("int") + 1)
+        .groupBy("property_code", "version_no", "price")
+        .agg(F.min("snapshot_date").alias("valid_from"), F.count("*").alias("n_days_seen"))
     )
-    by_version = "OVER (PARTITION BY property_code ORDER BY version_no)"
-    return versions.selectExpr(
+    by_version = Window.partitionBy("property_code").orderBy("version_no")
+    return versions.select(
         "property_code",
         "version_no",
         "price",
-        f"lag(price) {by_version} AS previous_price",
+        F.lag("price").over(by_version).alias("previous_price"),
         "valid_from",
-        f"lead(valid_from) {by_version} AS valid_to",
+        F.lead("valid_from").over(by_version).alias("valid_to"),
         "n_days_seen",
     )
 
 
 def market_spells(listings: DataFrame, max_gap_days: int = 45) -> DataFrame:
     """Each advert's spells on the market. A longer gap than ``max_gap_days`` between sightings ends a spell."""
-    days = listings.where(HAS_CODE).select("property_code", "snapshot_date").distinct()
-    marked = days.selectExpr("*", f"datediff(snapshot_date, lag(snapshot_date) {_BY_DAY}) > {max_gap_days} AS is_back")
-    spells = aggregate(
-        marked.selectExpr("*", f"int(count_if(is_back) {_BY_DAY}) + 1 AS spell_no"),
-        ["property_code", "spell_no"],
-        first_seen="min(snapshot_date)",
-        last_seen="max(snapshot_date)",
-        days_listed="datediff(max(snapshot_date), min(snapshot_date)) + 1",
-        n_days_seen="count(*)",
+    days = listings.where(has_code()).select("property_code", "snapshot_date").distinct()
+    by_day = Window.partitionBy("property_code").orderBy("snapshot_date")
+    first_seen, last_seen = F.min("snapshot_date"), F.max("snapshot_date")
+    spells = (
+        days.withColumn("gap_days", F.datediff("snapshot_date", F.lag("snapshot_date").over(by_day)))
+        .withColumn("spell_no", F.count_if(F.col("gap_days") > max_gap_days).over(by_day).cast("int") + 1)
+        .groupBy("property_code", "spell_no")
+        .agg(
+            first_seen.alias("first_seen"),
+            last_seen.alias("last_seen"),
+            (F.datediff(last_seen, first_seen) + 1).alias("days_listed"),
+            F.count("*").alias("n_days_seen"),
+        )
     )
     last_snapshot = listings.agg(F.max("snapshot_date")).scalar()
     return spells.withColumn("is_open", F.datediff(last_snapshot, "last_seen") <= max_gap_days)
@@ -61,50 +65,55 @@ def market_spells(listings: DataFrame, max_gap_days: int = 45) -> DataFrame:
 
 def stock_flow(listings: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per district and month of the whole period: adverts on offer, newly there, there for the first time, and gone."""
-    rows = listings.where(HAS_CODE).selectExpr("property_code", f"{month_number('snapshot_date')} AS month", *PLACE_NAMES)
-    presence = resolve(rows, lookup).where(HAS_PLACE).select("district_id", "property_code", "month").distinct()
-    earlier = "lag(month) OVER (PARTITION BY district_id, property_code ORDER BY month) AS earlier"
+    month = month_number_of("snapshot_date").alias("month")
+    placed = resolve(listings.where(has_code()).select("property_code", month, *PLACE_NAMES), lookup).where(has_place())
+    presence = placed.select("district_id", "property_code", "month").distinct()
+
+    advert_months = Window.partitionBy("district_id", "property_code").orderBy("month")
+    steps = presence.withColumn("months_since", F.col("month") - F.lag("month").over(advert_months))
     counts = materialize(
-        aggregate(
-            presence.selectExpr("*", earlier),
-            ["district_id", "month"],
-            n_stock="count(*)",
-            n_entered="count_if(earlier IS DISTINCT FROM month - 1)",
-            n_first_time="count_if(earlier IS NULL)",
+        steps.groupBy("district_id", "month").agg(
+            F.count("*").alias("n_stock"),
+            F.count_if(~is_true(F.col("months_since") == 1)).alias("n_entered"),
+            F.count_if(F.isnull("months_since")).alias("n_first_time"),
         )
     )
-    period = counts.selectExpr("sequence(min(month), max(month))").scalar()
-    calendar = counts.select("district_id").distinct().withColumn("period", period)
-    months = calendar.selectExpr("district_id", "explode(period) AS month")
-    before = "lag(n_stock, 1, 0) OVER (PARTITION BY district_id ORDER BY month)"
-    filled = months.join(counts, ["district_id", "month"], "left").fillna(0)
-    return filled.selectExpr(
+    period = counts.agg(F.sequence(F.min("month"), F.max("month"))).scalar()
+    districts = counts.select("district_id").distinct().withColumn("period", period)
+    calendar = districts.select("district_id", F.explode("period").alias("month"))
+    filled = calendar.join(counts, ["district_id", "month"], "left").fillna(0)
+
+    stock_before = F.lag("n_stock", default=0).over(Window.partitionBy("district_id").orderBy("month"))
+    return filled.select(
         "district_id",
-        f"{month_start('month')} AS month_start",
+        month_start("month").alias("month_start"),
         "n_stock",
         "n_entered",
         "n_first_time",
-        f"{before} + n_entered - n_stock AS n_left",
+        (stock_before + F.col("n_entered") - F.col("n_stock")).alias("n_left"),
     )
 
 
 def chained_index(listings: DataFrame) -> DataFrame:
     """Per operation and month: the geometric mean price change of adverts also seen a month before, chained to 100."""
-    priced = listings.where(f"{HAS_CODE} AND operation IS NOT NULL AND {HAS_PRICE}")
-    prices = last_of_month(priced, ["operation", "property_code"], ["price"]).selectExpr(
-        "operation", "property_code", f"{month_number('month_start')} AS month", "ln(price) AS log_price"
-    )
-    by_month = "OVER (PARTITION BY operation, property_code ORDER BY month)"
-    changes = prices.selectExpr(
-        "*", f"if(lag(month) {by_month} = month - 1, log_price - lag(log_price) {by_month}, NULL) AS log_change"
-    )
-    links = aggregate(changes, ["operation", "month"], n_pairs="count(log_change)", log_link="avg(log_change)")
-    return fill_gaps(links, ["operation"], "month").selectExpr(
+    advert = ["operation", "property_code"]
+    priced = listings.where(has_code() & F.isnotnull("operation") & is_positive("price"))
+    prices = last_of_month(priced, advert, ["price"]).withColumn("month", month_number_of("month_start"))
+
+    advert_months = Window.partitionBy(*advert).orderBy("month")
+    was_there = F.lag("month").over(advert_months) == F.col("month") - 1
+    log_change = F.when(was_there, F.ln("price") - F.ln(F.lag("price").over(advert_months)))
+    by_month = prices.withColumn("log_change", log_change).groupBy("operation", "month")
+    links = by_month.agg(F.count("log_change").alias("n_pairs"), F.avg("log_change").alias("log_link"))
+
+    every_month = fill_gaps(links, ["operation"], "month").fillna(0)
+    log_level = F.sum("log_link").over(Window.partitionBy("operation").orderBy("month"))
+    return every_month.select(
         "operation",
-        f"{month_start('month')} AS month_start",
-        "coalesce(n_pairs, 0) AS n_pairs",
-        "exp(coalesce(log_link, 0)) AS link_ratio",
-        "100 * exp(sum(coalesce(log_link, 0)) OVER (PARTITION BY operation ORDER BY month)) AS price_index",
+        month_start("month").alias("month_start"),
+        "n_pairs",
+        F.exp("log_link").alias("link_ratio"),
+        (100 * F.exp(log_level)).alias("price_index"),
     )
 
 

@@ -3,42 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrilake.operators.grouping import aggregate
 from barrilake.operators.joins import join_dimension
 from barrilake.operators.ordering import medians, quantiles
+from barrilake.operators.reshape import columns_first
 from barrilake.plans.market.adverts import (
-    FOR_SALE,
-    HAS_CODE,
-    HAS_PRICE_AND_SIZE,
-    PLACE_NAMES,
-    PRICE_M2,
+    has_code,
+    has_price_and_size,
+    is_for_sale,
     last_of_month,
+    price_m2,
     priced_adverts,
 )
-from barrilake.plans.places.directory import HAS_PLACE, resolve
+from barrilake.plans.places.directory import has_place, resolve
 from barrilake.schemas import PLACE_IDS
 from barrilake.sources.scratch import materialize
 from barrilake.sources.tables import Tables
 
-CUBE_DIMENSIONS = ("district_id", "property_type", "status", "has_lift")
+CUBE_DIMENSIONS = ["district_id", "property_type", "status", "has_lift"]
+
+# The adverts whose prices can be compared: rents and sale prices of one place never mix.
+MARKET = [*PLACE_IDS, "operation"]
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 MAD_TO_SIGMA = 0.6745
 
 
-def monthly_prices(listings: DataFrame, lookup: DataFrame, where: str = "true") -> DataFrame:
-    """Mean and exact quartiles of the price per m² by place, operation and month, each advert counted once.
-
-    ``where`` narrows the result by ``operation`` or ``month_start`` before the quartiles are computed.
-    """
-    usable = listings.where(f"{HAS_CODE} AND operation IS NOT NULL AND {HAS_PRICE_AND_SIZE}")
-    narrow = usable.selectExpr(
-        "property_code", "operation", PRICE_M2, *PLACE_NAMES, "snapshot_date", "source_file", "item_no"
-    )
-    placed = resolve(narrow, lookup).where(HAS_PLACE)
-    kept = last_of_month(placed, ["property_code"], [*PLACE_IDS, "operation", "price_m2"]).where(where)
+def monthly_prices(listings: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Mean and exact quartiles of the price per m² by place, operation and month, each advert counted once."""
+    usable = listings.where(has_code() & F.isnotnull("operation") & has_price_and_size())
+    placed = resolve(usable.withColumn("price_m2", price_m2()), lookup).where(has_place())
+    kept = materialize(last_of_month(placed, ["property_code"], [*MARKET, "price_m2"]).drop("property_code"))
     quartiles = {"p25_m2": 0.25, "median_m2": 0.5, "p75_m2": 0.75}
-    return quantiles(kept, [*PLACE_IDS, "operation", "month_start"], "price_m2", quartiles).withColumnsRenamed(
+    return quantiles(kept, [*MARKET, "month_start"], "price_m2", quartiles).withColumnsRenamed(
         {"n_values": "n_properties", "mean": "mean_m2"}
     )
 
@@ -48,44 +44,45 @@ def price_cube(listings: DataFrame, lookup: DataFrame) -> DataFrame:
 
     The cube is taken over the finest cells, so it is those and not the adverts that are copied sixteen times.
     """
-    adverts = priced_adverts(listings, lookup, FOR_SALE, CUBE_DIMENSIONS[1:])
-    cells = aggregate(adverts, CUBE_DIMENSIONS, n_adverts="count(*)", price="sum(price)", size="sum(size)")
+    adverts = priced_adverts(listings, lookup, is_for_sale(), CUBE_DIMENSIONS[1:])
+    cells = adverts.groupBy(*CUBE_DIMENSIONS).agg(
+        F.count("*").alias("n_adverts"), F.sum("price").alias("price"), F.sum("size").alias("size")
+    )
     cube = cells.cube(*CUBE_DIMENSIONS).agg(
-        F.expr("int(grouping_id()) AS totalled"),
-        F.expr("sum(n_adverts) AS n_properties"),
-        F.expr("sum(price) / sum(n_adverts) AS mean_price"),
-        F.expr("sum(price) / sum(size) AS price_m2"),
+        F.grouping_id().cast("int").alias("totalled"),
+        F.sum("n_adverts").alias("n_properties"),
+        (F.sum("price") / F.sum("n_adverts")).alias("mean_price"),
+        (F.sum("price") / F.sum("size")).alias("price_m2"),
     )
-    return cube.selectExpr("totalled", "* EXCEPT (totalled)")
+    return columns_first(cube, "totalled")
 
 
 def gross_yields(listings: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per place with both kinds of advert: a year of median rent per m² over the median sale price per m²."""
-    adverts = priced_adverts(listings, lookup, "operation IN ('sale', 'rent')").where(HAS_PLACE)
-    sides = aggregate(
-        medians(adverts, [*PLACE_IDS, "operation"], "price_m2"),
-        PLACE_IDS,
-        n_sale="max(if(operation = 'sale', n_values, NULL))",
-        n_rent="max(if(operation = 'rent', n_values, NULL))",
-        sale_m2="max(if(operation = 'sale', median, NULL))",
-        rent_m2="max(if(operation = 'rent', median, NULL))",
+    operations = ["sale", "rent"]
+    placed = priced_adverts(listings, lookup, F.col("operation").isin(operations)).where(has_place())
+    markets = medians(materialize(placed.select(*MARKET, "price_m2")), MARKET, "price_m2")
+    sides = markets.groupBy(*PLACE_IDS).pivot("operation", operations).agg(F.first(F.struct("n_values", "median")))
+    return sides.dropna(subset=operations).select(
+        *PLACE_IDS,
+        *(F.col(side)["n_values"].alias(f"n_{side}") for side in operations),
+        *(F.col(side)["median"].alias(f"{side}_m2") for side in operations),
+        F.try_divide(12 * F.col("rent.median"), "sale.median").alias("gross_yield"),
     )
-    return sides.where("n_sale > 0 AND n_rent > 0").selectExpr("*", "try_divide(12 * rent_m2, sale_m2) AS gross_yield")
 
 
 def outliers(listings: DataFrame, lookup: DataFrame, threshold: float = 3.5, min_peers: int = 5) -> DataFrame:
     """Adverts whose price per m² has a modified z-score beyond ``threshold`` among those of its place and operation."""
-    peers = [*PLACE_IDS, "operation"]
-    placed = priced_adverts(listings, lookup, "operation IS NOT NULL").where(HAS_PLACE)
-    adverts = materialize(placed.selectExpr("property_code", *peers, "price_m2"))
-
-    centres = medians(adverts, peers, "price_m2").where(f"n_values >= {min_peers}")
-    centred = join_dimension(adverts, centres.selectExpr(*peers, "median AS median_m2"), peers, "inner")
-    spreads = medians(centred.selectExpr(*peers, "abs(price_m2 - median_m2) AS deviation"), peers, "deviation")
-    scored = join_dimension(centred, spreads.where("median > 0").selectExpr(*peers, "median AS mad_m2"), peers, "inner")
-    return scored.selectExpr(
-        "property_code", "* EXCEPT (property_code)", f"{MAD_TO_SIGMA}D * (price_m2 - median_m2) / mad_m2 AS score"
-    ).where(f"abs(score) > {threshold}")
+    placed = priced_adverts(listings, lookup, F.isnotnull("operation")).where(has_place())
+    adverts = materialize(placed.select("property_code", *MARKET, "price_m2"))
+    deviation = F.col("price_m2") - F.col("median_m2")
+
+    centres = medians(adverts, MARKET, "price_m2", "median_m2").where(F.col("n_values") >= min_peers)
+    centred = join_dimension(adverts, materialize(centres.drop("n_values")), MARKET, "inner")
+    spreads = medians(centred.withColumn("distance", F.abs(deviation)), MARKET, "distance", "mad_m2")
+    scaled = join_dimension(centred, spreads.drop("n_values"), MARKET, "inner")
+    scored = scaled.withColumn("score", F.try_divide(MAD_TO_SIGMA * deviation, "mad_m2"))
+    return columns_first(scored.where(F.abs("score") > threshold), "property_code")
 
 
 def monthly_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,12 @@ from collections import defaultdict
 from datetime import date
 from statistics import fmean
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from barrilake.functions.measures import month_start
-from barrilake.operators.grouping import aggregate
-from barrilake.plans.indicators.unemployment import PERIOD, unemployment_monthly
+from barrilake.functions.dates import month_start
+from barrilake.operators.grouping import first_rows
+from barrilake.plans.indicators.unemployment import registered_by_period, unemployment_monthly
 from barrilake.schemas import PLACE_IDS
 from barrilake.sources.scratch import materialize
 
@@ -21,44 +22,45 @@ FIRST_FORECAST_MONTH = date(2020, 10, 1)
 LEVEL_MONTHS = 3
 
 
-def _common_movement(history: DataFrame, last_period: int) -> tuple[int, list[float]]:
-    """The first month of the history and a log index for each month from there to ``last_period``.
+def _monthly_steps(history: DataFrame) -> dict[int, float | None]:
+    """For each month of the history, the median log change of the places since the month before."""
+    series = Window.partitionBy(*PLACE_IDS).orderBy("period")
+    follows = F.lag("period").over(series) == F.col("period") - 1
+    change = F.when(follows, F.ln(F.try_divide("registered", F.lag("registered").over(series))))
+    # median() keeps a count per distinct value. Rounding bounds those, however many places there are.
+    steps = history.withColumn("change", F.round(change, 3)).groupBy("period").agg(F.median("change"))
+    return dict(steps.collect())
 
-    A month's step is the median change of the places. Where there is none, as in the future, it is the mean step of
-    that calendar month in other years.
-    """
-    by_month = "OVER (PARTITION BY district_id, neighborhood_id ORDER BY period)"
-    change = f"if(lag(period) {by_month} = period - 1, ln(try_divide(registered, lag(registered) {by_month})), NULL)"
-    changes = history.selectExpr("period", f"{change} AS change")
-    steps = dict(aggregate(changes, ["period"], step="percentile_approx(change, 0.5)").collect())
 
-    seasons = defaultdict(list)
+def _common_movement(history: DataFrame, last_period: int) -> Column:
+    """The level of all places together in a row's ``period``, from the history's first month to ``last_period``.
+
+    A month without a step of its own, as in the future, takes the mean step of that calendar month in other years.
+    """
+    steps, seasons = _monthly_steps(history), defaultdict(list)
     for period, step in steps.items():
         if step is not None:
             seasons[period % 12].append(step)
-    first_period, index = min(steps, default=last_period), [0.0]
+    first_period, log_levels = min(steps, default=last_period), [0.0]
     for period in range(first_period + 1, last_period + 1):
         step = steps.get(period)
-        index.append(index[-1] + (fmean(seasons[period % 12] or [0.0]) if step is None else step))
-    return first_period, index
+        log_levels.append(log_levels[-1] + (fmean(seasons[period % 12] or [0.0]) if step is None else step))
+    return F.exp(F.lit(log_levels)[F.col("period") - first_period])
 
 
 def forecasts(monthly: DataFrame, first_month: date = FIRST_FORECAST_MONTH, n_months: int = 3) -> DataFrame:
     """A ``forecast`` per place for ``n_months`` from ``first_month``, using earlier months only, beside the outcome."""
     start = first_month.year * 12 + first_month.month - 1
-    end = start + n_months - 1
-    series = materialize(monthly.selectExpr(*PLACE_IDS, f"{PERIOD} AS period", "registered"))
-    history = series.where(f"period < {start}")
+    periods = list(range(start, start + n_months))
+    series = materialize(registered_by_period(monthly))
+    history, outcomes = series.where(F.col("period") < start), series.where(F.col("period").isin(periods))
 
-    first_period, log_index = _common_movement(history, end)
-    movement = f"exp(array({', '.join(f'{value!r}D' for value in log_index)})[period - {first_period}])"
-    aged = history.selectExpr(
-        "*", "row_number() OVER (PARTITION BY district_id, neighborhood_id ORDER BY period DESC) AS age"
-    )
-    levels = aggregate(aged.where(f"age <= {LEVEL_MONTHS}"), PLACE_IDS, level=f"median(registered / {movement})")
-    ahead = levels.selectExpr("*", f"explode(sequence({start}, {end})) AS period")
-    return ahead.join(series.where(f"period >= {start}"), [*PLACE_IDS, "period"], "left").selectExpr(
-        *PLACE_IDS, f"{month_start('period')} AS month_start", "registered", f"level * {movement} AS forecast"
+    movement = _common_movement(history, periods[-1])
+    recent = first_rows(history, PLACE_IDS, [F.desc("period")], LEVEL_MONTHS)
+    levels = recent.groupBy(*PLACE_IDS).agg(F.median(F.col("registered") / movement).alias("level"))
+    ahead = levels.withColumn("period", F.explode(F.lit(periods))).withColumn("forecast", F.col("level") * movement)
+    return ahead.join(outcomes, [*PLACE_IDS, "period"], "left").select(
+        *PLACE_IDS, month_start("period").alias("month_start"), "registered", "forecast"
     )
 
 

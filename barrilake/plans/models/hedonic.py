@@ -4,131 +4,47 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barrilake.functions.measures import is_positive
-from barrilake.operators.grouping import aggregate
-from barrilake.operators.regression import LinearModel, cross_products, fit_ridge, solve_ridge
-from barrilake.plans.indicators.places import read_living_conditions
-from barrilake.plans.market.adverts import FOR_SALE, current_adverts
-from barrilake.schemas import PLACE_IDS
-from barrilake.sources.scratch import materialize
-from barrilake.sources.tables import Tables, small_table
+from barrilake.operators.regression import cross_products, fit_ridge, solve_ridge, squared_error
+from barrilake.plans.models.features import MAIN_FEATURES, price_model_inputs
+from barrilake.sources.tables import small_table
 from barrilake.sources.zones import Zone
 
-# Sale prices per m² outside this range are taken for typing errors.
-MIN_PRICE_M2, MAX_PRICE_M2 = 500, 20_000
-PLAUSIBLE_SALE = (
-    f"{FOR_SALE} AND {is_positive('size')} AND try_divide(price, size) BETWEEN {MIN_PRICE_M2} AND {MAX_PRICE_M2}"
-)
-FIRST_TEST_DAY = "2020-11-01"
 PENALTY = 0.0001
 CANDIDATE_PENALTIES = (0.0001, 0.001, 0.01, 0.1, 1.0)
-LOG_PRICE = "ln(price)"
 
-HOME_COLUMNS = ("operation", "price", "size", "rooms", "bathrooms", "has_lift", "exterior", "status")
-HOME_FEATURES = {
-    "log_size": "ln(size)",
-    "rooms": "coalesce(rooms, 0)",
-    "bathrooms": "coalesce(bathrooms, 0)",
-    "has_lift": "has_lift IS TRUE",
-    "exterior": "exterior IS TRUE",
-    "needs_work": "status <=> 'renew'",
-    "is_new": "status <=> 'newdevelopment'",
-}
-PLACE_FEATURES = {"log_income": "ln(average_family_income / 100)", "unemployed_per_100": "unemployed_per_100"}
-FEATURES = {**HOME_FEATURES, **PLACE_FEATURES}
 
-
-def as_features(definitions: dict[str, str]) -> list[str]:
-    """Select expressions that compute the named features as doubles."""
-    return [f"double({sql}) AS {name}" for name, sql in definitions.items()]
-
-
-def model_inputs(
-    listings: DataFrame,
-    lookup: DataFrame,
-    conditions: DataFrame,
-    first_test_day: str = FIRST_TEST_DAY,
-    carried: Sequence[str] = (),
+def cross_validate(
+    training: DataFrame, penalties: Sequence[float] = CANDIDATE_PENALTIES, n_folds: int = 3
 ) -> DataFrame:
-    """One row per plausibly priced home for sale whose place has figures: ``FEATURES``, then ``carried`` columns."""
-    figures = conditions.selectExpr(*PLACE_IDS, "average_family_income", "unemployed_per_100")
-    adverts = current_adverts(listings, lookup, [*HOME_COLUMNS, *carried], PLAUSIBLE_SALE, [figures])
-    return adverts.where("unemployed_per_100 IS NOT NULL").selectExpr(
-        "property_code",
-        *PLACE_IDS,
-        "last_seen",
-        "price",
-        "size",
-        f"last_seen >= DATE '{first_test_day}' AS is_test",
-        *as_features(FEATURES),
-        *carried,
-    )
-
-
-def read_model_inputs(tables: Tables, carried: Sequence[str] = ()) -> DataFrame:
-    return model_inputs(tables["listings"], tables["lookup_listings"], read_living_conditions(tables), carried=carried)
-
-
-def save_linear_model(zone: Zone, name: str, model: LinearModel | None) -> DataFrame:
-    """Publish a model as one row per term. No model, for want of training rows, is an empty dataset."""
-    terms = []
-    if model:
-        terms = [("intercept", model.intercept, 1.0), *((f, w, model.means[f]) for f, w in model.weights.items())]
-    schema = "term string, coefficient double, training_mean double, n_train bigint"
-    return zone.publish(name, small_table(zone.spark, [(*term, model.n_train) for term in terms], schema).coalesce(1))
-
-
-def load_linear_model(zone: Zone, name: str) -> LinearModel | None:
-    terms = {row.term: row for row in zone[name].collect()}
-    if not terms:
-        return None
-    intercept = terms.pop("intercept")
-    return LinearModel(
-        intercept=intercept.coefficient,
-        weights={term: row.coefficient for term, row in terms.items()},
-        means={term: row.training_mean for term, row in terms.items()},
-        n_train=intercept.n_train,
-    )
-
-
-def cross_validate(training: DataFrame, penalties: Sequence[float] = CANDIDATE_PENALTIES, n_folds: int = 3) -> DataFrame:
     """The pooled out-of-fold error of log price for each penalty, with folds by calendar month.
 
-    One pass gives the sums from which every fold's model follows for every penalty; a second scores them all.
+    One pass gives the sums from which every model and its error follow. Fewer than two folds give no rows.
     """
-    training = materialize(training.selectExpr(*FEATURES, "price", f"month(last_seen) % {n_folds} AS fold"))
-    folds = cross_products(training, list(FEATURES), LOG_PRICE, "fold")
+    folds = cross_products(training, MAIN_FEATURES, F.ln("price"), fold=F.month("last_seen") % n_folds)
+    n_rows = round(sum(products[0, 0] for products in folds.values()))
 
-    def squared_error(penalty: float) -> str:
-        cases = []
-        for held_out in folds:
-            others = sum(products for fold, products in folds.items() if fold != held_out)
-            cases.append(f"WHEN {held_out} THEN {solve_ridge(others, list(FEATURES), penalty).prediction}")
-        return f"avg(pow({LOG_PRICE} - CASE fold {' '.join(cases)} END, 2))"
+    def error_on(held_out: int, penalty: float) -> float:
+        others = sum(products for fold, products in folds.items() if fold != held_out)
+        return squared_error(solve_ridge(others, MAIN_FEATURES, penalty), folds[held_out])
 
     scores = []
     if len(folds) > 1:
-        errors = f"array({', '.join(map(squared_error, penalties))})"
-        n_rows, mean_squares = aggregate(training, [], n_rows="count(*)", errors=errors).first()
-        rmse = dict(zip(penalties, map(math.sqrt, mean_squares)))
+        rmse = {penalty: math.sqrt(sum(error_on(fold, penalty) for fold in folds) / n_rows) for penalty in penalties}
         best = min(penalties, key=lambda penalty: (rmse[penalty], -penalty))
         scores = [(penalty, n_rows, rmse[penalty], penalty == best) for penalty in penalties]
     return small_table(training.sparkSession, scores, "penalty double, n_rows bigint, cv_rmse double, is_best boolean")
 
 
-def price_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each home for sale with its neighborhood's income and unemployment: the table that the price models use."""
-    return read_model_inputs(Tables(spark, data_dir))
-
-
 def hedonic_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the model, and show by what factor one unit of each feature multiplies the price."""
-    model = fit_ridge(price_model_inputs(spark, data_dir).where("NOT is_test"), list(FEATURES), LOG_PRICE, PENALTY)
-    saved = save_linear_model(Zone.scratch(spark, "models"), "hedonic", model)
-    return saved.selectExpr("term", "exp(coefficient) AS price_factor", "n_train")
+    training = price_model_inputs(spark, data_dir).where(~F.col("is_test"))
+    model = fit_ridge(training, MAIN_FEATURES, F.ln("price"), PENALTY)
+    terms = model.save(Zone.scratch(spark, "models"), "hedonic_terms").where(F.col("n_train") > 0)
+    return terms.select("term", F.exp("coefficient").alias("price_factor"), "n_train")
 
 
 def select_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the regression's penalty by cross-validation across months."""
-    return cross_validate(price_model_inputs(spark, data_dir).where("NOT is_test"))
+    return cross_validate(price_model_inputs(spark, data_dir).where(~F.col("is_test")))

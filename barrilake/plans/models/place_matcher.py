@@ -6,83 +6,93 @@ evidence. It learns from the matched sightings, each treated as unknown: its own
 left out.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrilake.functions.geo import VALID_POSITION, grid_index
-from barrilake.functions.measures import all_present
+from barrilake.functions.columns import all_of, all_present
+from barrilake.functions.geo import POSITION, grid_index, has_valid_position
 from barrilake.functions.text import name_key
-from barrilake.operators.grouping import aggregate, latest
+from barrilake.operators.grouping import latest
 from barrilake.operators.joins import join_dimension
 from barrilake.operators.regression import fit_logistic
 from barrilake.operators.reshape import union_all, union_labelled
-from barrilake.plans.market.adverts import PLACE_NAMES
-from barrilake.plans.models.hedonic import save_linear_model
 from barrilake.plans.places.aliases import close_places
-from barrilake.plans.places.directory import HAS_PLACE, gazetteer, resolve
-from barrilake.schemas import NAME_KEYS, SNAPSHOT_ORDER
+from barrilake.plans.places.directory import gazetteer, has_place
+from barrilake.plans.zones.feeds import with_name_keys
+from barrilake.schemas import NAME_KEYS, PLACE_IDS, PLACE_NAMES, SNAPSHOT_ORDER
 from barrilake.sources.scratch import materialize
 from barrilake.sources.tables import Tables
 from barrilake.sources.zones import Zone
 
-EVIDENCE = ("district_similarity", "neighborhood_similarity", "position_share", "address_share")
+SIMILARITIES = ["district_similarity", "neighborhood_similarity"]
+CLUES = ["position", "address"]
+EVIDENCE = [*SIMILARITIES, *(f"{clue}_share" for clue in CLUES)]
+
 CELLS_PER_DEGREE = 512
 MAX_EDITS = 2
 # A cell or street speaks for a place when at least this share of its matched adverts lie there.
 MIN_VOTE_SHARE = 0.1
 MIN_CONFIDENCE = 0.8
 
-_PLACE = "struct(district_id, neighborhood_id)"
-_SIGHTING = (*NAME_KEYS, "property_code", "known_place")
+_SIGHTING = [*NAME_KEYS, "property_code", "known_place"]
+_PROPOSAL = [*NAME_KEYS, "place"]
 
 
 def _sightings(listings: DataFrame, lookup: DataFrame) -> DataFrame:
-    named = listings.where(all_present(*PLACE_NAMES))
-    rows = resolve(named.select("property_code", *PLACE_NAMES, "latitude", "longitude", "address", *SNAPSHOT_ORDER), lookup)
-    last = latest(rows.drop(*PLACE_NAMES), [*NAME_KEYS, "property_code"], SNAPSHOT_ORDER)
-    cell = ", ".join(grid_index(degrees, CELLS_PER_DEGREE) for degrees in ("latitude", "longitude"))
-    return last.withColumn("street", name_key(F.regexp_replace("address", "[0-9,]+", " "))).selectExpr(
+    """Each sighting as last seen: its ``known_place``, if any, and hashes of its map cell and its street."""
+    named = with_name_keys(listings.where(all_present(*PLACE_NAMES)))
+    rows = named.select(*NAME_KEYS, "property_code", *POSITION, "address", *SNAPSHOT_ORDER)
+    placed = join_dimension(latest(rows, [*NAME_KEYS, "property_code"], SNAPSHOT_ORDER), gazetteer(lookup), NAME_KEYS)
+    cell = (grid_index(degrees, CELLS_PER_DEGREE) for degrees in POSITION)
+    return placed.withColumn("street", name_key(F.trim(F.regexp_replace("address", "[0-9,]+", " ")))).select(
         *NAME_KEYS,
         "property_code",
-        f"if({HAS_PLACE}, {_PLACE}, NULL) AS known_place",
-        f"if({VALID_POSITION}, xxhash64({cell}), NULL) AS cell",
-        "if(street != '', xxhash64(street), NULL) AS street",
+        F.when(has_place(), F.struct(*PLACE_IDS)).alias("known_place"),
+        F.when(has_valid_position(), F.xxhash64(*cell)).alias("position"),
+        F.when(F.col("street") != "", F.xxhash64("street")).alias("address"),
     )
 
 
 def _voted_candidates(sightings: DataFrame) -> DataFrame:
+    """Per sighting, clue and place: the ``share`` of the other matched adverts with that clue that lie there."""
     clue = ["kind", "clue"]
-    clues = sightings.selectExpr(*_SIGHTING, "stack(2, 'position', cell, 'address', street) AS (kind, clue)")
-    votes = aggregate(clues.where(all_present("clue", "known_place")), [*clue, "known_place AS place"], n_votes="count(*)")
-    totalled = join_dimension(votes, aggregate(votes, clue, n_total="sum(n_votes)"), clue)
-    voted = join_dimension(clues, totalled.where(f"n_votes >= {MIN_VOTE_SHARE} * n_total"), clue, "inner")
-    share = "(n_votes - int(place <=> known_place)) / (n_total - int(known_place IS NOT NULL) + 0.5D)"
-    return voted.selectExpr(*_SIGHTING, "place", "kind", f"{share} AS share").where("share > 0")
+    clues = sightings.unpivot(_SIGHTING, CLUES, *clue).where(F.isnotnull("clue"))
+    voters = clues.where(F.isnotnull("known_place"))
+    votes = voters.groupBy(*clue, F.col("known_place").alias("place")).agg(F.count("*").alias("n_votes"))
+    totalled = join_dimension(votes, votes.groupBy(*clue).agg(F.sum("n_votes").alias("n_total")), clue)
+    voted = join_dimension(clues, totalled.where(F.col("n_votes") >= MIN_VOTE_SHARE * F.col("n_total")), clue, "inner")
+
+    others_there = F.col("n_votes") - F.equal_null("place", "known_place").cast("int")
+    others = F.col("n_total") - F.isnotnull("known_place").cast("int")
+    # The added half makes a single voter count for less than many who agree.
+    return voted.where(others_there > 0).select(*_SIGHTING, "place", "kind", (others_there / (others + 0.5)).alias("share"))
 
 
-def _similarities(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+def _similarities(proposals: DataFrame, entries: DataFrame) -> DataFrame:
     """Per name and candidate place: how alike the name is to the closest of the place's other names, from 0 to 1."""
-    names = entries.selectExpr(f"{_PLACE} AS place", "lookup", *(f"{key} AS entry_{key}" for key in NAME_KEYS))
-    is_own_entry = "lookup = 'listings' AND " + " AND ".join(f"{key} = entry_{key}" for key in NAME_KEYS)
-    compared = join_dimension(pairs, names, ["place"], "inner").where(f"NOT ({is_own_entry})")
-    best = {
-        feature: f"max(1 - levenshtein({key}, entry_{key}) / greatest(length({key}), length(entry_{key}), 1))"
-        for feature, key in zip(EVIDENCE, NAME_KEYS)
-    }
-    return aggregate(compared, [*NAME_KEYS, "place"], **best)
+
+    def similarity(key: str) -> Column:
+        entry = F.col("entry")[key]
+        return 1 - F.levenshtein(key, entry) / F.greatest(F.length(key), F.length(entry), F.lit(1))
+
+    names = entries.select("place", "lookup", F.struct(*NAME_KEYS).alias("entry"))
+    is_own_entry = (F.col("lookup") == "listings") & all_of(F.col(key) == F.col("entry")[key] for key in NAME_KEYS)
+    compared = join_dimension(proposals, names, ["place"], "inner").where(~is_own_entry)
+    best = (F.max(similarity(key)).alias(name) for name, key in zip(SIMILARITIES, NAME_KEYS))
+    return compared.groupBy(*_PROPOSAL).agg(*best)
 
 
 def _evidence(sightings: DataFrame, entries: DataFrame) -> DataFrame:
     """One row per sighting and candidate place, with the columns of ``EVIDENCE``."""
     close = close_places(sightings.select(*NAME_KEYS).distinct(), entries, MAX_EDITS)
-    spelt = close.where("edit_distance > 0 OR lookup != 'listings'").selectExpr(*NAME_KEYS, f"{_PLACE} AS place")
-    by_spelling = join_dimension(sightings.select(*_SIGHTING), spelt.distinct(), NAME_KEYS, "inner")
-    shares = {f"{kind}_share": f"max(if(kind = '{kind}', share, 0))" for kind in ("position", "address")}
-    candidates = materialize(
-        aggregate(union_all([_voted_candidates(sightings), by_spelling]), [*_SIGHTING, "place"], **shares)
-    )
-    pair = [*NAME_KEYS, "place"]
-    return join_dimension(candidates, _similarities(candidates.select(*pair).distinct(), entries), pair).fillna(0.0)
+    spelt = close.where((F.col("edit_distance") > 0) | (F.col("lookup") != "listings")).select(*_PROPOSAL).distinct()
+    by_spelling = join_dimension(sightings.select(*_SIGHTING), spelt, NAME_KEYS, "inner")
+
+    shares = (F.max(F.when(F.col("kind") == clue, F.col("share"))).alias(f"{clue}_share") for clue in CLUES)
+    mentions = union_all([_voted_candidates(sightings), by_spelling])
+    candidates = materialize(mentions.groupBy(*_SIGHTING, "place").agg(*shares))
+    similarities = _similarities(candidates.select(*_PROPOSAL).distinct(), entries)
+    return join_dimension(candidates, similarities, _PROPOSAL).fillna(0.0)
 
 
 def match_places(listings: DataFrame, lookup_listings: DataFrame, lookup_income: DataFrame, models: Zone) -> DataFrame:
@@ -93,31 +103,31 @@ def match_places(listings: DataFrame, lookup_listings: DataFrame, lookup_income:
     """
     entries = union_labelled({"listings": gazetteer(lookup_listings), "income": gazetteer(lookup_income)}, "lookup")
     sightings = materialize(_sightings(listings, lookup_listings))
-    evidence = _evidence(sightings, materialize(entries))
-    model = fit_logistic(evidence.where("known_place IS NOT NULL"), EVIDENCE, "place = known_place")
-    save_linear_model(models, "place_matcher_terms", model)
-
-    support = aggregate(
-        evidence.where("known_place IS NULL"),
-        [*NAME_KEYS, "place"],
-        support=f"round(sum({model.probability if model else '0.5D'}), 6)",
-        **{feature: f"avg({feature})" for feature in EVIDENCE},
-    )
-    unknown = aggregate(sightings.where("known_place IS NULL"), NAME_KEYS, n_adverts="count(*)")
-    best = latest(support, NAME_KEYS, ["support", "neighborhood_similarity", "place"])
-    confidence = "coalesce(support / n_adverts, 0)"
-    return unknown.join(best, list(NAME_KEYS), "left").selectExpr(
+    evidence = _evidence(sightings, materialize(entries.withColumn("place", F.struct(*PLACE_IDS)).drop(*PLACE_IDS)))
+
+    is_unknown = F.isnull("known_place")
+    model = fit_logistic(evidence.where(~is_unknown), EVIDENCE, F.col("place") == F.col("known_place"))
+    model.save(models, "place_matcher_terms")
+
+    # Rounding keeps the order of a sum's terms from deciding between equally good places.
+    support = F.round(F.sum(model.probability()), 6).alias("support")
+    mean_evidence = (F.avg(name).alias(name) for name in EVIDENCE)
+    proposals = evidence.where(is_unknown).groupBy(*_PROPOSAL).agg(support, *mean_evidence)
+    best = latest(proposals, NAME_KEYS, ["support", "neighborhood_similarity", "place"])
+
+    names = sightings.where(is_unknown).groupBy(*NAME_KEYS).agg(F.count("*").alias("n_adverts"))
+    confidence = F.zeroifnull("support") / F.col("n_adverts")
+    return names.join(best, NAME_KEYS, "left").select(
         *NAME_KEYS,
         "n_adverts",
         "place.*",
-        f"{confidence} AS confidence",
-        f"{confidence} < {MIN_CONFIDENCE} AS needs_review",
+        confidence.alias("confidence"),
+        (confidence < MIN_CONFIDENCE).alias("needs_review"),
         *EVIDENCE,
     )
 
 
 def learned_place_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link unknown place names to ids by spelling, position and address, with a confidence for review."""
-    tables = Tables(spark, data_dir)
-    models = Zone.scratch(spark, "models")
+    tables, models = Tables(spark, data_dir), Zone.scratch(spark, "models")
     return match_places(tables["listings"], tables["lookup_listings"], tables["lookup_income"], models)

@@ -1,69 +1,67 @@
 """Predicting from an advert's first sighting whether its asking price will end up lower."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barrilake.operators.grouping import aggregate
-from barrilake.operators.regression import fit_logistic
-from barrilake.plans.market.adverts import HAS_CODE, PLACE_NAMES
-from barrilake.plans.models import hedonic, valuation
-from barrilake.plans.models.valuation import Valuation
+from barrilake.functions.columns import clamp
+from barrilake.operators.regression import LinearModel, fit_logistic
+from barrilake.plans.market.adverts import has_code
+from barrilake.plans.models.features import DETAIL_FEATURES, HOME_FEATURES, feature, is_plausible_sale, sources_of
+from barrilake.plans.models.valuation import MAX_RESIDUAL, Valuation
 from barrilake.plans.places.directory import resolve
-from barrilake.schemas import PLACE_IDS, SNAPSHOT_ORDER
+from barrilake.schemas import PLACE_IDS, PLACE_NAMES, SNAPSHOT_ORDER
 from barrilake.sources.scratch import materialize
 from barrilake.sources.tables import Tables
 from barrilake.sources.zones import Zone
 
-FIRST_TEST_DAY = "2020-09-01"
-HOME_FEATURES = {**hedonic.HOME_FEATURES, **valuation.DETAIL_FEATURES}
-CUT_FEATURES = ("overpricing", "log_size", "needs_work", "is_new", "has_lift", "exterior")
+FIRST_TEST_DAY = date(2020, 9, 1)
+PRICE_FEATURES = [*HOME_FEATURES, *DETAIL_FEATURES]
+CUT_FEATURES = ["overpricing", "log_size", "needs_work", "is_new", "has_lift", "exterior"]
 
 
-def cut_cases(listings: DataFrame, lookup: DataFrame, first_test_day: str = FIRST_TEST_DAY) -> DataFrame:
+def cut_cases(listings: DataFrame, lookup: DataFrame, first_test_day: date = FIRST_TEST_DAY) -> DataFrame:
     """Homes seen for sale on several days: the first sighting's place, price and features, and ``was_cut``."""
-    order = f"struct({', '.join(SNAPSHOT_ORDER)})"
-    sighting = f"struct({', '.join([*PLACE_NAMES, *hedonic.HOME_COLUMNS, *valuation.DETAIL_COLUMNS])})"
-    adverts = aggregate(
-        listings.where(f"{HAS_CODE} AND {hedonic.PLAUSIBLE_SALE}"),
-        ["property_code"],
-        opening=f"min_by({sighting}, {order})",
-        last_price=f"max_by(price, {order})",
-        first_seen="min(snapshot_date)",
-        last_seen="max(snapshot_date)",
+    sightings = listings.where(has_code() & is_plausible_sale())
+    ends = sightings.groupBy("property_code").agg(
+        F.min(F.struct(*SNAPSHOT_ORDER, "price", *PLACE_NAMES, *sources_of(PRICE_FEATURES))).alias("opening"),
+        F.max(F.struct(*SNAPSHOT_ORDER, "price")).alias("closing"),
     )
-    return resolve(adverts.where("first_seen < last_seen").selectExpr("*", "opening.*"), lookup).selectExpr(
+    seen_again = ends.select("*", "opening.*").where(F.col("closing.snapshot_date") > F.col("snapshot_date"))
+    return resolve(seen_again, lookup).select(
         "property_code",
         *PLACE_IDS,
         "price",
         "size",
-        *hedonic.as_features(HOME_FEATURES),
-        "last_price < price AS was_cut",
-        f"first_seen >= DATE '{first_test_day}' AS is_test",
+        *map(feature, PRICE_FEATURES),
+        (F.col("closing.price") < F.col("price")).alias("was_cut"),
+        (F.col("snapshot_date") >= first_test_day).alias("is_test"),
     )
 
 
 def _with_overpricing(cases: DataFrame, models: Zone) -> DataFrame:
     """How far the first asking price lies above what such a home usually asks there, which is the main signal."""
-    valued = Valuation.load(models).predict(cases)
-    return valued.selectExpr("*", "least(greatest(ln(price / predicted_price), -0.5D), 0.5D) AS overpricing")
+    valued = Valuation.load(models, "opening_price").predict(cases)
+    excess = F.ln(F.col("price") / F.col("predicted_price"))
+    return valued.withColumn("overpricing", clamp(excess, -MAX_RESIDUAL, MAX_RESIDUAL))
 
 
 def train_cut_model(training: DataFrame, models: Zone) -> None:
     """Fit and save a valuation of first asking prices, and a logistic regression on top of it."""
-    Valuation.fit(training, list(HOME_FEATURES)).save(models)
-    log_odds = fit_logistic(_with_overpricing(training, models), CUT_FEATURES, "was_cut")
-    hedonic.save_linear_model(models, "price_cut_terms", log_odds)
+    Valuation.fit(training, PRICE_FEATURES).save(models, "opening_price")
+    fit_logistic(_with_overpricing(training, models), CUT_FEATURES, F.col("was_cut")).save(models, "price_cut_terms")
 
 
 def score_cuts(cases: DataFrame, models: Zone) -> DataFrame:
     """Add ``cut_probability`` by the saved model; null if that had nothing to learn from."""
-    log_odds = hedonic.load_linear_model(models, "price_cut_terms")
-    probability = log_odds.probability if log_odds else "double(NULL)"
-    return _with_overpricing(cases, models).selectExpr("*", f"{probability} AS cut_probability")
+    log_odds = LinearModel.load(models, "price_cut_terms")
+    return _with_overpricing(cases, models).withColumn("cut_probability", log_odds.probability())
 
 
 def predict_price_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the adverts first seen before September 2020, and give each later one its chance of a price cut."""
     tables, models = Tables(spark, data_dir), Zone.scratch(spark, "models")
     cases = materialize(cut_cases(tables["listings"], tables["lookup_listings"]))
-    train_cut_model(cases.where("NOT is_test"), models)
-    return score_cuts(cases.where("is_test"), models).select("property_code", "was_cut", "cut_probability")
+    train_cut_model(cases.where(~F.col("is_test")), models)
+    return score_cuts(cases.where(F.col("is_test")), models).select("property_code", "was_cut", "cut_probability")

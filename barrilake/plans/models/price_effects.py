@@ -11,22 +11,21 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrilake.operators.grouping import aggregate
 from barrilake.operators.reshape import union_labelled
-from barrilake.plans.market.adverts import FOR_SALE
-from barrilake.plans.market.prices import monthly_prices
+from barrilake.plans.market.adverts import is_for_sale
+from barrilake.plans.market.prices import monthly_price_stats
 from barrilake.schemas import PLACE_IDS
 from barrilake.sources.scratch import materialize
-from barrilake.sources.tables import Tables, small_table
+from barrilake.sources.tables import small_table
 
 
 def _month_effects(places: DataFrame, n_cells: np.ndarray, residual_sums: np.ndarray) -> np.ndarray:
-    weights = f"transform(sequence(0, {len(n_cells) - 1}), m -> if(array_contains(months, m), 1 / (n_cells + 1), 0D))"
-    visits = places.selectExpr(f"{weights} AS weights", "residual_sum / (n_cells + 1) AS level", "months")
-    equations = (
-        visits.selectExpr("explode(months) AS month_no", "weights", "level")
-        .groupBy("month_no")
-        .agg(Summarizer.sum(array_to_vector("weights")), F.sum("level"))
+    shrinkage = 1 / (F.col("n_cells") + 1)
+    every_month = F.lit(list(range(len(n_cells)))).cast("array<int>")
+    weights = F.transform(every_month, lambda month: F.array_contains("months", month).cast("double") * shrinkage)
+    visits = places.withColumn("weights", weights).withColumn("month_no", F.explode("months"))
+    equations = visits.groupBy("month_no").agg(
+        Summarizer.sum(array_to_vector("weights")), F.sum(F.col("residual_sum") * shrinkage)
     )
     system, target = np.diag(n_cells + 1.0), residual_sums.copy()
     for month_no, coupling, absorbed in equations.collect():
@@ -37,36 +36,30 @@ def _month_effects(places: DataFrame, n_cells: np.ndarray, residual_sums: np.nda
 
 def two_way_effects(prices: DataFrame) -> DataFrame:
     """A ``price_factor`` for each place and each month of ``prices``, which has one ``median_m2`` per such pair."""
-    cells = materialize(prices.selectExpr(*PLACE_IDS, "month_start", "ln(median_m2) AS log_price"))
-    months = sorted(aggregate(cells, ["month_start"], n_cells="count(*)", log_sum="sum(log_price)").collect())
+    cells = materialize(prices.select(*PLACE_IDS, "month_start", F.ln("median_m2").alias("log_price")))
+    sums = [F.count("*").alias("n_cells"), F.sum("log_price").alias("log_sum")]
+    months = sorted(cells.groupBy("month_start").agg(*sums).collect())
     n_cells, log_sums = (np.array([month[name] for month in months], float) for name in ("n_cells", "log_sum"))
     mean = float(log_sums.sum() / max(n_cells.sum(), 1))
 
     calendar = F.lit([month.month_start for month in months]).cast("array<date>")
-    places = aggregate(
-        cells.withColumn("month_no", F.array_position(calendar, F.col("month_start")) - 1),
-        PLACE_IDS,
-        n_cells="count(*)",
-        residual_sum=f"sum(log_price - {mean!r}D)",
-        months="collect_list(int(month_no))",
-    )
+    month_no = F.array_position(calendar, F.col("month_start")).cast("int") - 1
+    places = cells.groupBy(*PLACE_IDS).agg(*sums, F.collect_list(month_no).alias("months"))
+    places = places.withColumn("residual_sum", F.col("log_sum") - mean * F.col("n_cells"))
     effects = _month_effects(places, n_cells, log_sums - mean * n_cells)
 
-    place_rows = places.withColumn("effects", F.lit(effects.tolist()).cast("array<double>")).selectExpr(
-        *PLACE_IDS,
-        "date(NULL) AS month_start",
-        "exp((residual_sum - aggregate(months, 0D, (total, m) -> total + effects[m])) / (n_cells + 1)) AS price_factor",
-        "n_cells",
-    )
+    effect_of = F.lit(effects.tolist()).cast("array<double>")
+    explained = F.aggregate("months", F.lit(0.0), lambda total, month: total + effect_of[month])
+    place_factor = F.exp((F.col("residual_sum") - explained) / (F.col("n_cells") + 1))
     month_rows = small_table(
         prices.sparkSession,
         [(month.month_start, factor, month.n_cells) for month, factor in zip(months, np.exp(effects))],
         "month_start date, price_factor double, n_cells bigint",
     )
-    return union_labelled({"place": place_rows, "month": month_rows}, "effect_kind")
+    kinds = {"place": places.withColumn("price_factor", place_factor), "month": month_rows}
+    return union_labelled(kinds, "effect_kind").select("effect_kind", *PLACE_IDS, *month_rows.columns)
 
 
 def place_month_price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each neighborhood's sale price level and each month's, although few places have adverts every month."""
-    tables = Tables(spark, data_dir)
-    return two_way_effects(monthly_prices(tables["listings"], tables["lookup_listings"], FOR_SALE))
+    return two_way_effects(monthly_price_stats(spark, data_dir).where(is_for_sale()))

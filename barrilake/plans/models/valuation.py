@@ -4,67 +4,62 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barrilake.operators.grouping import aggregate
+from barrilake.functions.columns import clamp
 from barrilake.operators.joins import join_dimension
 from barrilake.operators.regression import LinearModel, fit_ridge
-from barrilake.plans.models import hedonic
-from barrilake.plans.models.hedonic import LOG_PRICE, MAX_PRICE_M2, MIN_PRICE_M2, PENALTY
-from barrilake.plans.places.directory import HAS_PLACE
+from barrilake.plans.models.features import (
+    DETAIL_FEATURES,
+    MAIN_FEATURES,
+    MAX_PRICE_M2,
+    MIN_PRICE_M2,
+    read_model_inputs,
+)
+from barrilake.plans.models.hedonic import PENALTY
+from barrilake.plans.places.directory import has_place
 from barrilake.schemas import PLACE_IDS
 from barrilake.sources.scratch import materialize
 from barrilake.sources.tables import Tables
 from barrilake.sources.zones import Zone
 
-DETAIL_COLUMNS = ("property_type", "floor", "parking_space")
-DETAIL_FEATURES = {
-    "is_penthouse": "property_type <=> 'penthouse'",
-    "is_duplex": "property_type <=> 'duplex'",
-    "is_studio": "property_type <=> 'studio'",
-    "is_chalet": "property_type <=> 'chalet'",
-    "is_ground_floor": "floor <=> 'bj'",
-    "storey": "least(greatest(try_cast(floor AS int), 0), 10)",
-    "has_parking": "parking_space.is_parking_space_included_in_price IS TRUE",
-}
-FEATURES = (*hedonic.FEATURES, *DETAIL_FEATURES)
-
 # A place's premium is shrunk as if it had this many more adverts priced exactly as the regression expects.
 PRIOR_ADVERTS = 3
 # No single advert pulls a premium by more than this, in log price.
 MAX_RESIDUAL = 0.5
 
+# The features whose contribution to a price is shown by itself. All others are shown together, as amenities.
+_OWN_PART = {"log_size": "size", "log_income": "income", "unemployed_per_100": "unemployment"}
+
 
 @dataclass(frozen=True)
 class Valuation:
     """A fitted model. ``premiums`` has a row per place and stays distributed; an unseen place has no premium."""
 
-    regression: LinearModel | None
+    regression: LinearModel
     premiums: DataFrame
 
     @classmethod
-    def fit(cls, training: DataFrame, features: Sequence[str] = FEATURES) -> "Valuation":
-        regression = fit_ridge(training, features, LOG_PRICE, PENALTY)
-        residual = f"{LOG_PRICE} - {regression.prediction if regression else 0}"
-        premium = f"sum(least(greatest({residual}, -{MAX_RESIDUAL}), {MAX_RESIDUAL})) / (count(*) + {PRIOR_ADVERTS})"
-        return cls(regression, aggregate(training.where(HAS_PLACE), PLACE_IDS, premium=premium))
+    def fit(cls, training: DataFrame, features: Sequence[str]) -> "Valuation":
+        regression = fit_ridge(training, features, F.ln("price"), PENALTY)
+        residual = clamp(F.ln("price") - regression.prediction(), -MAX_RESIDUAL, MAX_RESIDUAL)
+        premium = F.sum(residual) / (F.count("*") + PRIOR_ADVERTS)
+        return cls(regression, training.where(has_place()).groupBy(*PLACE_IDS).agg(premium.alias("premium")))
 
-    def save(self, zone: Zone) -> None:
-        hedonic.save_linear_model(zone, "valuation_terms", self.regression)
-        zone.publish("valuation_premiums", self.premiums)
+    def save(self, zone: Zone, name: str = "valuation") -> None:
+        self.regression.save(zone, f"{name}_terms")
+        zone.publish(f"{name}_premiums", self.premiums)
 
     @classmethod
-    def load(cls, zone: Zone) -> "Valuation":
-        return cls(hedonic.load_linear_model(zone, "valuation_terms"), zone["valuation_premiums"])
+    def load(cls, zone: Zone, name: str = "valuation") -> "Valuation":
+        return cls(LinearModel.load(zone, f"{name}_terms"), zone[f"{name}_premiums"])
 
     def predict(self, homes: DataFrame) -> DataFrame:
         """Add ``premium`` and ``predicted_price``, which stays within plausible prices per m². Null if untrained."""
         placed = join_dimension(homes, self.premiums, PLACE_IDS).fillna({"premium": 0.0})
-        if not self.regression:
-            return placed.selectExpr("*", "double(NULL) AS predicted_price")
-        price = f"exp({self.regression.prediction} + premium)"
-        return placed.selectExpr(
-            "*", f"least(greatest({price}, {MIN_PRICE_M2} * size), {MAX_PRICE_M2} * size) AS predicted_price"
-        )
+        price = F.exp(self.regression.prediction() + F.col("premium"))
+        plausible = clamp(price, MIN_PRICE_M2 * F.col("size"), MAX_PRICE_M2 * F.col("size"))
+        return placed.withColumn("predicted_price", self.regression.if_trained(plausible))
 
     def explain(self, homes: DataFrame) -> DataFrame:
         """Split each prediction into the ``base_price`` of the average training home and amounts that add up to it.
@@ -73,43 +68,39 @@ class Valuation:
         premium, and the limit to plausible prices. In log price each is an exact Shapley value; multiplying by the
         logarithmic mean of base and predicted price turns them into money without favoring any.
         """
-        model = self.regression or LinearModel(0.0, dict.fromkeys(FEATURES, 0.0), dict.fromkeys(FEATURES, 0.0), 0)
-        named = {"size": ["log_size"], "income": ["log_income"], "unemployment": ["unemployed_per_100"]}
-        others = [name for name in model.weights if [name] not in named.values()]
-        parts = {part: model.contribution(features) for part, features in {"amenities": others, **named}.items()}
-        parts["location"] = "premium"
-        parts["limit"] = f"ln(predicted_price / exp({model.prediction} + premium))"
-
-        based = self.predict(homes).selectExpr(
-            "*", f"if(predicted_price IS NULL, NULL, exp({model.mean_prediction!r}D)) AS base_price"
-        )
-        log_mean = "coalesce(try_divide(predicted_price - base_price, ln(predicted_price / base_price)), base_price)"
-        return based.selectExpr(
+        model = self.regression
+        base, predicted = F.exp(model.mean_prediction()), F.col("predicted_price")
+        log_parts = {
+            "amenities": model.contribution(name for name in model.weights if name not in _OWN_PART),
+            **{part: model.contribution([name]) for name, part in _OWN_PART.items()},
+            "location": F.col("premium"),
+            "limit": F.ln(predicted) - model.prediction() - F.col("premium"),
+        }
+        log_mean = F.coalesce(F.try_divide(predicted - base, F.ln(predicted / base)), base)
+        return self.predict(homes).select(
             "property_code",
             *PLACE_IDS,
             "price",
             "predicted_price",
-            "base_price",
-            *(f"{log_mean} * {sql} AS {part}_contribution" for part, sql in parts.items()),
+            base.alias("base_price"),
+            *((log_mean * value).alias(f"{part}_contribution") for part, value in log_parts.items()),
         )
 
 
-def _train_and_hold_out(spark: SparkSession, data_dir: str) -> tuple[Valuation, DataFrame]:
+def _train_and_hold_out(tables: Tables) -> tuple[Valuation, DataFrame]:
     """The model as saved after training on the earlier adverts, and the later adverts."""
-    inputs = hedonic.read_model_inputs(Tables(spark, data_dir), DETAIL_COLUMNS)
-    homes = materialize(inputs.selectExpr("*", *hedonic.as_features(DETAIL_FEATURES)).drop(*DETAIL_COLUMNS))
-    models = Zone.scratch(spark, "models")
-    Valuation.fit(homes.where("NOT is_test")).save(models)
-    return Valuation.load(models), homes.where("is_test")
+    homes, models = materialize(read_model_inputs(tables, DETAIL_FEATURES)), Zone.scratch(tables.spark, "models")
+    Valuation.fit(homes.where(~F.col("is_test")), [*MAIN_FEATURES, *DETAIL_FEATURES]).save(models)
+    return Valuation.load(models), homes.where(F.col("is_test"))
 
 
 def predict_sale_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the valuation model on earlier adverts, save it, and price the later ones with the saved model."""
-    model, homes = _train_and_hold_out(spark, data_dir)
+    model, homes = _train_and_hold_out(Tables(spark, data_dir))
     return model.predict(homes).select("property_code", "price", "predicted_price")
 
 
 def explain_price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each price of ``predict_sale_price`` as a sum of what the home and its neighborhood contribute."""
-    model, homes = _train_and_hold_out(spark, data_dir)
+    model, homes = _train_and_hold_out(Tables(spark, data_dir))
     return model.explain(homes)

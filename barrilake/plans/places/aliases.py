@@ -3,16 +3,16 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barrilake.functions.measures import all_present
+from barrilake.functions.columns import all_of, all_present
 from barrilake.operators.fuzzy import edit_distance_join
 from barrilake.operators.graph import link_by_shared, with_component_totals, with_components
-from barrilake.operators.grouping import aggregate
 from barrilake.operators.joins import join_dimension
-from barrilake.operators.reshape import union_all
+from barrilake.operators.reshape import union_all, union_labelled
 from barrilake.plans.places.directory import gazetteer
-from barrilake.plans.zones.feeds import with_name_keys
-from barrilake.schemas import LOOKUP_NAMES, NAME_KEYS
+from barrilake.plans.zones.feeds import per_spelling, with_name_keys
+from barrilake.schemas import LOOKUP_NAMES, NAME_KEYS, PLACE_NAMES
 from barrilake.sources.scratch import materialize
 from barrilake.sources.tables import Tables
 
@@ -31,42 +31,41 @@ def close_places(names: DataFrame, places: DataFrame, max_edits: int) -> DataFra
 def suggest_matches(listings: DataFrame, lookup: DataFrame, max_edits: int = 2) -> DataFrame:
     """Each unresolved pair of name keys with its rows and, if one is close enough, the nearest lookup entry's place."""
     places = gazetteer(lookup)
-    names = ["district", "neighborhood"]
-    spellings = aggregate(listings.where(all_present(*names)), names, n_rows="count(*)")
-    keys = aggregate(with_name_keys(spellings), NAME_KEYS, n_rows="sum(n_rows)")
-    unresolved = materialize(keys.join(places, list(NAME_KEYS), "left_anti"))
-    suggestions = aggregate(
-        close_places(unresolved, places, max_edits),
-        NAME_KEYS,
-        best="min(struct(edit_distance, neighborhood_id, district_id))",
-    )
-    return unresolved.join(suggestions, list(NAME_KEYS), "left").selectExpr(
+    spellings = per_spelling(listings.where(all_present(*PLACE_NAMES)), n_rows=F.count("*"))
+    names = spellings.groupBy(*NAME_KEYS).agg(F.sum("n_rows").alias("n_rows"))
+    unresolved = materialize(names.join(places, NAME_KEYS, "left_anti"))
+    best = F.min(F.struct("edit_distance", "neighborhood_id", "district_id")).alias("best")
+    suggestions = close_places(unresolved, places, max_edits).groupBy(*NAME_KEYS).agg(best)
+    return unresolved.join(suggestions, NAME_KEYS, "left").select(
         *NAME_KEYS, "n_rows", "best.district_id", "best.neighborhood_id", "best.edit_distance"
     )
 
 
+def _mentions(lookups: Iterable[DataFrame], raw_feeds: Iterable[DataFrame]) -> DataFrame:
+    """Each real name with each ``tag`` that it was given; ``kind`` tells a lookup's id from the office's code."""
+    spellings = union_all(feed.select("nom_districte", "nom_barri", "codi_barri") for feed in raw_feeds).distinct()
+    coded = with_name_keys(spellings.toDF(*PLACE_NAMES, "code"))
+    tagged = {
+        "code": coded.select(*NAME_KEYS, F.nullif("code", F.lit(UNKNOWN_CODE)).alias("tag")),
+        "id": union_all(lookups).select(*NAME_KEYS, F.col("neighborhood_id").alias("tag")),
+    }
+    # Storing them first keeps Spark from moving the filter, and with it the keys, down to every feed row.
+    mentions = materialize(union_labelled(tagged, "kind").distinct())
+    return mentions.where(all_of(~F.col(key).isin("", UNKNOWN_KEY) for key in NAME_KEYS))
+
+
 def alias_groups(lookups: Iterable[DataFrame], raw_feeds: Iterable[DataFrame]) -> DataFrame:
     """Group names that share a lookup id or an official neighborhood code, through chains of any length."""
-    spellings = union_all(
-        feed.selectExpr("nom_districte AS district", "nom_barri AS neighborhood", "codi_barri") for feed in raw_feeds
-    )
-    coded = with_name_keys(spellings.distinct()).selectExpr(
-        *NAME_KEYS, "false AS is_id", f"nullif(codi_barri, '{UNKNOWN_CODE}') AS tag"
-    )
-    listed = [lookup.selectExpr(*NAME_KEYS, "true AS is_id", "neighborhood_id AS tag") for lookup in lookups]
-    mentions = materialize(union_all([coded, *listed]).distinct())
-    mentions = mentions.where(" AND ".join(f"{key} NOT IN ('', '{UNKNOWN_KEY}')" for key in NAME_KEYS))
-    mentions = mentions.selectExpr("*", "to_json(array(district_n, neighborhood_n)) AS node")
-
-    edges = link_by_shared(mentions.where("tag IS NOT NULL"), ["is_id", "tag"])
+    mentions = _mentions(lookups, raw_feeds).withColumn("node", F.to_json(F.array(*NAME_KEYS)))
+    edges = link_by_shared(mentions.where(F.isnotnull("tag")), ["kind", "tag"])
     grouped = with_component_totals(
         with_components(mentions, edges),
-        first_name="min(struct(district_n, neighborhood_n))",
-        n_names="count(DISTINCT node)",
-        n_ids="count(DISTINCT if(is_id, tag, NULL))",
+        first_name=F.min(F.struct(*NAME_KEYS)),
+        n_names=F.count_distinct("node"),
+        n_ids=F.count_distinct(F.when(F.col("kind") == "id", F.col("tag"))),
     )
-    group_keys = (f"first_name.{key} AS group_{key}" for key in NAME_KEYS)
-    return grouped.selectExpr(*NAME_KEYS, *group_keys, "n_names", "n_ids").distinct()
+    group_keys = (F.col("first_name")[key].alias(f"group_{key}") for key in NAME_KEYS)
+    return grouped.select(*NAME_KEYS, *group_keys, "n_names", "n_ids").distinct()
 
 
 def suggest_place_matches(spark: SparkSession, data_dir: str) -> DataFrame:

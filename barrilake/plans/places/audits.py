@@ -1,81 +1,85 @@
 """Where the hand-kept lookups fail the feeds: missing keys, faulty entries and the rows they multiply."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barrilake.functions.text import name_key
 from barrilake.operators import screening
-from barrilake.operators.grouping import aggregate
 from barrilake.operators.joins import join_dimension
 from barrilake.operators.matching import unmatched_keys
 from barrilake.operators.reshape import union_labelled
-from barrilake.plans.places.directory import HAS_PLACE, IS_COMPLETE_ENTRY
-from barrilake.plans.zones.exploitation import unemployment_totals
-from barrilake.plans.zones.feeds import DEFAULT_SCOPE, FEEDS, LISTINGS, UNEMPLOYMENT
-from barrilake.schemas import LOOKUP_NAMES, NAME_KEYS, PLACE_IDS
+from barrilake.plans.places.directory import complete_entries, has_place
+from barrilake.plans.zones.exploitation import read_unemployment_totals
+from barrilake.plans.zones.feeds import DEFAULT_SCOPE, FEEDS, LISTINGS, Feed, per_spelling
+from barrilake.schemas import LOOKUP_NAMES, NAME_KEYS, PLACE_IDS, PLACE_NAMES
 from barrilake.sources.tables import Tables
 
-LOOKUP_ISSUES = {
-    "null_key": "district_n IS NULL OR neighborhood_n IS NULL",
-    "null_id": f"bool_or(NOT {HAS_PLACE})",
-    "repeated_key": "sum(n_copies) > 1",
-    "conflicting_ids": f"count_if({HAS_PLACE}) > 1",
-    "shared_id": "bool_or(n_keys > 1)",
-    "stale_key": "bool_or(is_stale)",
-}
+
+def read_spellings(tables: Tables, feed: Feed) -> DataFrame:
+    """Each spelling among the archived rows that formatting keeps, with its name keys and ``n_rows``."""
+    kept = screening.accepted(tables[feed.archive], feed.rules(DEFAULT_SCOPE))
+    return per_spelling(kept.select(*map(feed.source_of, PLACE_NAMES)).toDF(*PLACE_NAMES), n_rows=F.count("*"))
 
 
 def lookup_issues(lookup: DataFrame) -> DataFrame:
-    """One row per pair of stored keys and each of ``LOOKUP_ISSUES`` that its rows have."""
+    """One row per pair of stored keys and each ``issue`` that its ``n_rows`` rows have."""
     is_stale = (lookup.district_n != name_key("district")) | (lookup.neighborhood_n != name_key("neighborhood"))
-    entries = aggregate(
-        lookup.withColumn("is_stale", is_stale), [*NAME_KEYS, *PLACE_IDS], n_copies="count(*)", is_stale="max(is_stale)"
-    )
-    shared = aggregate(entries.where(HAS_PLACE), PLACE_IDS, n_keys="count(*)").where("n_keys > 1")
-    issues = ", ".join(f"if({test}, '{issue}', NULL)" for issue, test in LOOKUP_ISSUES.items())
-    groups = aggregate(
-        join_dimension(entries, shared, PLACE_IDS), NAME_KEYS, issues=f"array({issues})", n_rows="sum(n_copies)"
-    )
-    return groups.selectExpr(*NAME_KEYS, "explode(issues) AS issue", "n_rows").where("issue IS NOT NULL")
+    by_entry = lookup.withColumn("is_stale", is_stale).groupBy(*NAME_KEYS, *PLACE_IDS)
+    entries = by_entry.agg(F.count("*").alias("n_copies"), F.bool_or("is_stale").alias("is_stale"))
+    places = entries.where(has_place()).groupBy(*PLACE_IDS).agg(F.count("*").alias("n_keys"))
+    marked = join_dimension(entries, places.where(F.col("n_keys") > 1), PLACE_IDS)
+
+    tests = {
+        "null_key": F.isnull("district_n") | F.isnull("neighborhood_n"),
+        "null_id": F.bool_or(~has_place()),
+        "repeated_key": F.sum("n_copies") > 1,
+        "conflicting_ids": F.count_if(has_place()) > 1,
+        "shared_id": F.max("n_keys") > 1,
+        "stale_key": F.bool_or("is_stale"),
+    }
+    issues = F.array(*(F.when(test, issue) for issue, test in tests.items()))
+    groups = marked.groupBy(*NAME_KEYS).agg(issues.alias("issues"), F.sum("n_copies").alias("n_rows"))
+    return groups.select(*NAME_KEYS, F.explode("issues").alias("issue"), "n_rows").where(F.isnotnull("issue"))
 
 
 def crosswalk(lookup_income: DataFrame, lookup_listings: DataFrame) -> DataFrame:
     """Per place: how many names each lookup gives it, how many they share, and the ``relation`` that follows."""
-    both = union_labelled({"income": lookup_income, "listings": lookup_listings}, "side").where(IS_COMPLETE_ENTRY)
-    names = aggregate(
-        both, [*PLACE_IDS, *NAME_KEYS], in_income="bool_or(side = 'income')", in_listings="bool_or(side = 'listings')"
+    both = complete_entries(union_labelled({"income": lookup_income, "listings": lookup_listings}, "side"))
+    names = both.groupBy(*PLACE_IDS, *NAME_KEYS).agg(
+        F.bool_or(F.col("side") == "income").alias("in_income"),
+        F.bool_or(F.col("side") == "listings").alias("in_listings"),
+    )
+    places = names.groupBy(*PLACE_IDS).agg(
+        F.count_if("in_income").alias("n_income_keys"),
+        F.count_if("in_listings").alias("n_listing_keys"),
+        F.count_if(F.col("in_income") & F.col("in_listings")).alias("n_shared_keys"),
     )
-    return aggregate(
-        names,
-        PLACE_IDS,
-        n_income_keys="count_if(in_income)",
-        n_listing_keys="count_if(in_listings)",
-        n_shared_keys="count_if(in_income AND in_listings)",
-    ).selectExpr(
-        "*",
-        """CASE WHEN n_listing_keys = 0 THEN 'income_only' WHEN n_income_keys = 0 THEN 'listings_only'
-                WHEN n_shared_keys > 0 THEN 'same_name' ELSE 'different_name' END AS relation""",
+    relation = (
+        F.when(F.col("n_listing_keys") == 0, "income_only")
+        .when(F.col("n_income_keys") == 0, "listings_only")
+        .when(F.col("n_shared_keys") > 0, "same_name")
+        .otherwise("different_name")
     )
+    return places.withColumn("relation", relation)
 
 
-def fanout(listings: DataFrame, lookup_listings: DataFrame, totals: DataFrame) -> DataFrame:
-    """The name keys whose formatted listings multiply when enriched, worked out from counts without enriching."""
-    groups = aggregate(totals, PLACE_IDS, n_groups="count(*)")
-    entries = aggregate(lookup_listings, [*NAME_KEYS, *PLACE_IDS], n_copies="count(*)")
-    factors = aggregate(
-        entries.join(groups, list(PLACE_IDS), "left"),
-        NAME_KEYS,
-        n_lookup_rows="sum(n_copies)",
-        factor="sum(n_copies * coalesce(n_groups, 1))",
+def fanout(spellings: DataFrame, lookup_listings: DataFrame, totals: DataFrame) -> DataFrame:
+    """The name keys whose listings multiply when enriched, worked out from counts without enriching them."""
+    groups = totals.groupBy(*PLACE_IDS).agg(F.count("*").alias("n_groups"))
+    entries = lookup_listings.groupBy(*NAME_KEYS, *PLACE_IDS).agg(F.count("*").alias("n_copies"))
+    by_name = entries.join(groups, PLACE_IDS, "left").fillna({"n_groups": 1}).groupBy(*NAME_KEYS)
+    factors = by_name.agg(
+        F.sum("n_copies").alias("n_lookup_rows"), F.sum(F.col("n_copies") * F.col("n_groups")).alias("factor")
     )
-    growing = aggregate(listings, NAME_KEYS, rows_in="count(*)").join(factors.where("factor > 1"), list(NAME_KEYS))
-    return growing.selectExpr(
-        *NAME_KEYS,
-        "rows_in",
-        "rows_in * factor AS rows_out",
-        "n_lookup_rows",
-        """CASE WHEN factor = n_lookup_rows THEN 'repeated_lookup_key'
-                WHEN n_lookup_rows = 1 THEN 'several_unemployment_groups' ELSE 'both' END AS cause""",
+    listed = spellings.groupBy(*NAME_KEYS).agg(F.sum("n_rows").alias("rows_in"))
+    cause = (
+        F.when(F.col("factor") == F.col("n_lookup_rows"), "repeated_lookup_key")
+        .when(F.col("n_lookup_rows") == 1, "several_unemployment_groups")
+        .otherwise("both")
     )
+    rows_out = F.col("rows_in") * F.col("factor")
+    growing = listed.join(factors.where(F.col("factor") > 1), NAME_KEYS)
+    return growing.select(*NAME_KEYS, "rows_in", rows_out.alias("rows_out"), "n_lookup_rows", cause.alias("cause"))
 
 
 def unmatched_districts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +94,7 @@ def unmatched_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every feed, the name keys that its lookup lacks and the lookup keys it never uses, with their rows."""
     tables = Tables(spark, data_dir)
     reports = {
-        name: unmatched_keys(feed.formatted(tables[feed.archive]), tables[feed.lookup], NAME_KEYS)
+        name: unmatched_keys(read_spellings(tables, feed), tables[feed.lookup], NAME_KEYS, weight="n_rows")
         for name, feed in FEEDS.items()
     }
     return union_labelled(reports, "dataset")
@@ -111,5 +115,4 @@ def lookup_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrichment_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why ``listings_with_unemployment`` has more rows than went in, place by place."""
     tables = Tables(spark, data_dir)
-    totals = unemployment_totals(UNEMPLOYMENT.formatted(tables["unemployment_records"]), tables["lookup_income"])
-    return fanout(LISTINGS.formatted(tables["listings"]), tables["lookup_listings"], totals)
+    return fanout(read_spellings(tables, LISTINGS), tables["lookup_listings"], read_unemployment_totals(tables))

@@ -3,37 +3,38 @@
 A place is a pair (``district_id``, ``neighborhood_id``).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barrilake.functions.measures import all_present
-from barrilake.operators.grouping import aggregate
+from barrilake.functions.columns import all_present
 from barrilake.operators.joins import join_dimension
 from barrilake.operators.reshape import union_labelled
 from barrilake.plans.zones.feeds import with_name_keys
 from barrilake.schemas import LOOKUP_NAMES, NAME_KEYS, PLACE_IDS
 from barrilake.sources.tables import Tables
 
-HAS_PLACE = all_present(*PLACE_IDS)
-IS_COMPLETE_ENTRY = all_present(*NAME_KEYS, *PLACE_IDS)
+
+def has_place() -> Column:
+    return all_present(*PLACE_IDS)
+
+
+def complete_entries(lookup: DataFrame) -> DataFrame:
+    """The lookup rows that have both keys and both ids."""
+    return lookup.where(all_present(*NAME_KEYS, *PLACE_IDS))
 
 
 def directory(lookup: DataFrame) -> DataFrame:
     """One place per pair of stored keys. Of ``n_rows`` competing rows, the smallest neighborhood id wins."""
-    winner = "min(struct(neighborhood_id, district_id))"
-    return aggregate(
-        lookup.where(IS_COMPLETE_ENTRY),
-        NAME_KEYS,
-        district_id=f"{winner}.district_id",
-        neighborhood_id=f"{winner}.neighborhood_id",
-        n_rows="count(*)",
-    )
+    winner = F.min(F.struct("neighborhood_id", "district_id")).alias("winner")
+    names = complete_entries(lookup).groupBy(*NAME_KEYS).agg(winner, F.count("*").alias("n_rows"))
+    return names.select(*NAME_KEYS, "winner.district_id", "winner.neighborhood_id", "n_rows")
 
 
 def gazetteer(lookup: DataFrame, *figures: DataFrame) -> DataFrame:
     """Name keys with their place and with that place's ``figures``, each of which has one row per place."""
     places = directory(lookup).drop("n_rows")
     for figure in figures:
-        places = places.join(figure, list(PLACE_IDS), "left")
+        places = places.join(figure, PLACE_IDS, "left")
     return places
 
 

@@ -1,11 +1,12 @@
 """Every spelling of a place or address in the feeds, with the key it is matched on."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barrilake.functions.text import name_key, strip_accents
-from barrilake.operators.grouping import aggregate
 from barrilake.operators.reshape import union_all
 from barrilake.plans.zones.feeds import FEEDS
+from barrilake.schemas import PLACE_NAMES
 from barrilake.sources.tables import Tables
 
 
@@ -13,19 +14,19 @@ def normalize_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct district or neighborhood spelling: without accents, as a name key, and how often it is used."""
     tables = Tables(spark, data_dir)
     cells = union_all(
-        tables[feed.archive].selectExpr(
-            f"explode(array({feed.source_of('district')}, {feed.source_of('neighborhood')})) AS raw_name"
-        )
+        tables[feed.archive].select(F.explode(F.array(*map(feed.source_of, PLACE_NAMES))).alias("raw_name"))
         for feed in FEEDS.values()
     )
-    return aggregate(cells.where("raw_name IS NOT NULL"), ["raw_name"], n_uses="count(*)").select(
+    names = cells.where(F.isnotnull("raw_name")).groupBy("raw_name").agg(F.count("*").alias("n_uses"))
+    return names.select(
         "raw_name", strip_accents("raw_name").alias("stripped"), name_key("raw_name").alias("name_key"), "n_uses"
     )
 
 
 def normalize_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct address, in any script: without accents, as a search key, and the number of adverts there."""
-    listings = Tables(spark, data_dir)["listings"].where("address IS NOT NULL")
-    return aggregate(listings, ["address"], n_properties="count(DISTINCT property_code)").select(
+    listings = Tables(spark, data_dir)["listings"].where(F.isnotnull("address"))
+    addresses = listings.groupBy("address").agg(F.count_distinct("property_code").alias("n_properties"))
+    return addresses.select(
         "address", strip_accents("address").alias("stripped"), name_key("address").alias("address_key"), "n_properties"
     )

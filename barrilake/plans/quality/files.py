@@ -8,18 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrilake.functions.casts import from_text
+from barrilake.functions.columns import is_true
 from barrilake.functions.documents import csv_fields, csv_lines, csv_width, is_blank, is_json
-from barrilake.operators.grouping import aggregate
 from barrilake.operators.joins import join_dimension
 from barrilake.operators.reshape import union_labelled
 from barrilake.schemas import INCOME_HEADER
 from barrilake.session import run_together
-from barrilake.sources.landing import ADVERT_LIST, INCOME_LINE, PAGE_RESULT, parse_pages
+from barrilake.sources.landing import advert_list, page_result, parse_pages
 from barrilake.sources.scratch import materialize
 from barrilake.sources.tables import Tables
 from barrilake.sources.zones import Zone
 
-ITEM_LISTS = {"listing_files": ADVERT_LIST, "unemployment_pages": f"{PAGE_RESULT}.records"}
+ITEM_LISTS = {"listing_files": advert_list, "unemployment_pages": lambda: page_result()["records"]}
 
 
 def check_json_files(files: DataFrame, kind: str, quarantine: Zone) -> DataFrame:
@@ -28,46 +28,52 @@ def check_json_files(files: DataFrame, kind: str, quarantine: Zone) -> DataFrame
     Files without a list of items are written to ``quarantine``. Bodies are parsed once and compared by their
     SHA-256 digests, so none of them is shuffled.
     """
-    counted = files.selectExpr("*", f"bigint(array_size({ITEM_LISTS[kind]})) AS n_items")
-    judged = materialize(
-        counted.selectExpr(
-            "file_name",
-            "landed_at",
-            "if(n_items IS NULL, body, NULL) AS body",
-            f"""CASE WHEN n_items > 0 THEN 'ok' WHEN n_items = 0 THEN 'empty' WHEN {is_blank('body')} THEN 'blank'
-                     WHEN {is_json('body')} THEN 'no_list' ELSE 'broken' END AS verdict""",
-            "n_items",
-            f"if({is_blank('body')}, NULL, sha2(body, 256)) AS digest",
-        )
+    verdict = (
+        F.when(F.col("n_items") > 0, "ok")
+        .when(F.col("n_items") == 0, "empty")
+        .when(is_blank("body"), "blank")
+        .when(is_json("body"), "no_list")
+        .otherwise("broken")
     )
-    quarantine.publish(kind, judged.where("n_items IS NULL").drop("n_items", "digest"))
+    findings = {
+        "verdict": verdict,
+        "digest": F.when(~is_blank("body"), F.sha2("body", 256)),
+        "body": F.when(F.isnull("n_items"), F.col("body")),
+    }
+    counted = files.withColumn("n_items", F.array_size(ITEM_LISTS[kind]()).cast("bigint"))
+    judged = materialize(counted.withColumns(findings))
+    quarantine.publish(kind, judged.where(F.isnull("n_items")).drop("n_items", "digest"))
 
-    bodies = aggregate(judged, ["digest"], original="min(struct(landed_at, file_name)).file_name", n_files="count(*)")
-    return join_dimension(judged, bodies.where("n_files > 1"), ["digest"]).selectExpr(
-        "file_name", "verdict", "n_items", "nullif(original, file_name) AS copy_of"
-    )
+    original = F.min_by("file_name", F.struct("landed_at", "file_name")).alias("original")
+    bodies = judged.groupBy("digest").agg(original, F.count("*").alias("n_files"))
+    traced = join_dimension(judged, bodies.where(F.col("n_files") > 1), ["digest"])
+    return traced.select("file_name", "verdict", "n_items", F.nullif("original", "file_name").alias("copy_of"))
 
 
 def check_income_files(files: DataFrame) -> DataFrame:
     """Per CSV file: whether its header is the expected one, and how many lines are too short or too long."""
-    n_fields = len(INCOME_HEADER)
-    expected = "array(" + ", ".join(f"'{name}'" for name in INCOME_HEADER.values()) + ")"
-    names = "array(" + ", ".join(f"header.{name}" for name in INCOME_HEADER) + ")"
-    measured = files.selectExpr("file_name", f"{csv_lines('body')} AS lines").selectExpr(
+    n_fields, expected = len(INCOME_HEADER), F.lit(list(INCOME_HEADER.values()))
+    measured = files.withColumn("lines", csv_lines("body")).select(
         "file_name",
-        f"{csv_fields('get(lines, 0)', INCOME_LINE)} AS header",
-        f"transform(lines, line -> {csv_width('line')}) AS widths",
+        csv_fields(F.get("lines", 0), INCOME_HEADER).alias("header"),
+        csv_width(F.get("lines", 0)).alias("header_width"),
+        F.transform(F.slice("lines", 2, F.array_size("lines")), csv_width).alias("widths"),
     )
-    return measured.selectExpr(
-        "file_name",
-        f"""CASE WHEN size(widths) = 0 THEN 'missing' WHEN widths[0] != {n_fields} THEN 'different'
-                 WHEN {names} = {expected} THEN 'expected'
-                 WHEN sort_array({names}) = sort_array({expected}) THEN 'reordered'
-                 ELSE 'different' END AS header_state""",
-        "bigint(greatest(size(widths) - 1, 0)) AS n_lines",
-        f"bigint(size(filter(widths, (width, line_no) -> line_no > 0 AND width < {n_fields}))) AS n_short",
-        f"bigint(size(filter(widths, (width, line_no) -> line_no > 0 AND width > {n_fields}))) AS n_long",
+    names = F.array(*(f"header.{name}" for name in INCOME_HEADER))
+    header_state = (
+        F.when(F.isnull("header_width"), "missing")
+        .when(F.col("header_width") != n_fields, "different")
+        .when(names == expected, "expected")
+        .when(F.sort_array(names) == F.sort_array(expected), "reordered")
+        .otherwise("different")
     )
+    widths = {
+        "n_lines": F.col("widths"),
+        "n_short": F.filter("widths", lambda width: width < n_fields),
+        "n_long": F.filter("widths", lambda width: width > n_fields),
+    }
+    counts = (F.array_size(lines).cast("bigint").alias(name) for name, lines in widths.items())
+    return measured.select("file_name", header_state.alias("header_state"), *counts)
 
 
 def _field_counts(body: str) -> Column:
@@ -98,41 +104,33 @@ def _field_counts(body: str) -> Column:
 
 def field_inventory(files: DataFrame) -> DataFrame:
     """Every field and value type in JSON-array files, declared or not, with the items and files that have it."""
-    return aggregate(
-        files.select("file_name", F.inline(_field_counts("body"))),
-        ["field_path", "json_type"],
-        n_items="sum(n_items)",
-        n_files="count(*)",
-        first_file="min(file_name)",
-        last_file="max(file_name)",
+    fields = files.select("file_name", F.inline(_field_counts("body")))
+    return fields.groupBy("field_path", "json_type").agg(
+        F.sum("n_items").alias("n_items"),
+        F.count("*").alias("n_files"),
+        F.min("file_name").alias("first_file"),
+        F.max("file_name").alias("last_file"),
     )
 
 
 def page_completeness(files: DataFrame) -> DataFrame:
     """Per API resource: the total it declares against the distinct records that its fetched pages hold."""
-    pages = parse_pages(files).where("resource_id IS NOT NULL")
-    records = pages.selectExpr("resource_id", "total", "posexplode_outer(records) AS (position, record)")
-    record_id = from_text("get_json_object(record, '$._id')", "bigint")
-    per_id = aggregate(
-        records,
-        ["resource_id", f"{record_id} AS record_id"],
-        n_pages="count_if(coalesce(position, 0) = 0)",
-        total="max(total)",
-        n_records="count(position)",
-    )
-    counts = aggregate(
-        per_id,
-        ["resource_id"],
-        n_pages="sum(n_pages)",
-        declared_total="max(total)",
-        n_records="sum(n_records)",
-        n_distinct="count(record_id)",
+    pages = parse_pages(files).where(F.isnotnull("resource_id"))
+    records = pages.select("resource_id", "total", F.posexplode_outer("records").alias("position", "record"))
+    written = records.select("*", F.json_tuple("record", "_id").alias("written_id"))
+    per_id = written.groupBy("resource_id", from_text("written_id", "bigint").alias("record_id")).agg(
+        F.count_if(F.zeroifnull("position") == 0).alias("n_pages"),
+        F.max("total").alias("total"),
+        F.count("position").alias("n_records"),
     )
-    return counts.selectExpr(
-        "*",
-        "declared_total - least(n_distinct, declared_total) AS n_missing",
-        "(n_distinct >= declared_total) IS TRUE AS is_complete",
+    counts = per_id.groupBy("resource_id").agg(
+        F.sum("n_pages").alias("n_pages"),
+        F.max("total").alias("declared_total"),
+        F.sum("n_records").alias("n_records"),
+        F.count("record_id").alias("n_distinct"),
     )
+    n_missing = F.col("declared_total") - F.least("n_distinct", "declared_total")
+    return counts.withColumns({"n_missing": n_missing, "is_complete": is_true(n_missing == 0)})
 
 
 def json_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrilake.functions.measures import all_present
+from barrilake.functions.columns import all_present
 from barrilake.operators import profiling
-from barrilake.operators.grouping import aggregate
 from barrilake.operators.reshape import union_labelled
 from barrilake.plans.zones.feeds import FEEDS
-from barrilake.schemas import LOOKUP_NAMES, ROW_ID
+from barrilake.schemas import LOOKUP_NAMES, PLACE_NAMES, ROW_ID
 from barrilake.session import run_together
 from barrilake.sources.tables import Tables
 
@@ -21,10 +20,10 @@ def frequent_spellings(listings: DataFrame, min_share: float = 0.005) -> DataFra
     The counts are exact. Spellings are far fewer than rows and are counted before the shuffle, so a sketch would
     save little.
     """
-    named = listings.where(all_present("district", "neighborhood"))
-    counts = aggregate(named, ["district", "neighborhood"], approx_rows="count(*)")
+    named = listings.where(all_present(*PLACE_NAMES))
+    counts = named.groupBy(*PLACE_NAMES).agg(F.count("*").alias("approx_rows"))
     totalled = counts.withColumn("total_rows", named.agg(F.count("*")).scalar())
-    return totalled.where(f"approx_rows >= {min_share} * total_rows")
+    return totalled.where(F.col("approx_rows") / F.col("total_rows") >= min_share)
 
 
 def profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:

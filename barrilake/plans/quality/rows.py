@@ -2,32 +2,22 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barrilake.functions.casts import safe_cast
-from barrilake.functions.geo import VALID_POSITION
-from barrilake.functions.measures import is_finite, is_positive, utc_date
+from barrilake.functions.columns import is_finite, is_positive, is_true
+from barrilake.functions.dates import utc_date
+from barrilake.functions.geo import has_valid_position
 from barrilake.operators import screening
-from barrilake.operators.grouping import aggregate
 from barrilake.operators.reshape import ColumnSpec, union_labelled
+from barrilake.plans.market.adverts import has_price_and_size, price_m2, snapshot_month
 from barrilake.plans.zones.feeds import DEFAULT_SCOPE, FEEDS, Scope
-from barrilake.schemas import ROW_ID
+from barrilake.schemas import PLACE_NAMES, ROW_ID
 from barrilake.session import run_together
 from barrilake.sources.tables import Tables
 from barrilake.sources.zones import Zone
 
-LISTING_FAULTS = {
-    "n_no_code": "property_code IS NULL",
-    "n_bad_price": f"{is_positive('price')} IS NOT TRUE",
-    "n_bad_size": f"{is_positive('size')} IS NOT TRUE",
-    "n_area_mismatch": (
-        f"{is_positive('price')} AND {is_positive('size')} AND {is_finite('price_by_area')}"
-        " AND abs(price_by_area - try_divide(price, size)) > 1"
-    ),
-    "n_bad_position": f"{VALID_POSITION} IS NOT TRUE",
-    "n_late": f"datediff({utc_date('landed_at')}, snapshot_date) > 1",
-}
-
 
 def quarantine_rows(tables: Tables, quarantine: Zone, scope: Scope = DEFAULT_SCOPE) -> dict[str, DataFrame]:
     """Write each feed's dropped rows, whole and with their ``reason``, and return what was stored."""
@@ -41,44 +31,51 @@ def quarantine_rows(tables: Tables, quarantine: Zone, scope: Scope = DEFAULT_SCO
 def cast_failures(raw: DataFrame, specs: Iterable[ColumnSpec]) -> DataFrame:
     """Per column and non-null value that its conversion turns into null: the rows and files holding it."""
     kinds = dict(raw.dtypes)
-    failing = {
-        source: f"{source} IS NOT NULL AND {safe_cast(source, kinds[source], kind)} IS NULL"
+    failing = [
+        F.when(F.isnull(safe_cast(source, kinds[source], kind)), F.col(source).cast("string")).alias(source)
         for source, _, kind in specs
         if kinds.get(source, kind) != kind
-    }
-    stacked = ", ".join(f"'{source}', if({fails}, string({source}), NULL)" for source, fails in failing.items())
-    cells = raw.selectExpr("source_file", f"stack({len(failing)}, {stacked}) AS (column_name, raw_value)")
-    return aggregate(
-        cells.where("raw_value IS NOT NULL"),
-        ["column_name", "raw_value"],
-        n_rows="count(*)",
-        n_files="count(DISTINCT source_file)",
+    ]
+    cells = raw.unpivot("source_file", failing, "column_name", "raw_value").where(F.isnotnull("raw_value"))
+    return cells.groupBy("column_name", "raw_value").agg(
+        F.count("*").alias("n_rows"), F.count_distinct("source_file").alias("n_files")
     )
 
 
+def listing_faults() -> dict[str, Column]:
+    """What can be wrong with a listing, each under the name of its count."""
+    can_compare = has_price_and_size() & is_finite("price_by_area")
+    return {
+        "n_no_code": F.isnull("property_code"),
+        "n_bad_price": ~is_true(is_positive("price")),
+        "n_bad_size": ~is_true(is_positive("size")),
+        "n_area_mismatch": can_compare & (F.abs(F.col("price_by_area") - price_m2()) > 1),
+        "n_bad_position": ~is_true(has_valid_position()),
+        "n_late": F.datediff(utc_date("landed_at"), "snapshot_date") > 1,
+    }
+
+
 def monthly_faults(listings: DataFrame) -> DataFrame:
-    """Per snapshot month: the listings, those with each of ``LISTING_FAULTS``, and those that repeat another."""
-    flags = [f"({test}) IS TRUE AS {name}" for name, test in LISTING_FAULTS.items()]
-    copies = aggregate(listings, ["trunc(snapshot_date, 'month') AS month_start", *ROW_ID, *flags], n_copies="count(*)")
-    return aggregate(
-        copies,
-        ["month_start"],
-        n_rows="sum(n_copies)",
-        **{name: f"sum(if({name}, n_copies, 0))" for name in LISTING_FAULTS},
-        n_repeated="sum(n_copies - 1)",
+    """Per snapshot month: the listings, those with each of the ``listing_faults``, and those that repeat another."""
+    faults = listing_faults()
+    flags = (is_true(test).alias(name) for name, test in faults.items())
+    copies = listings.groupBy(snapshot_month(), *ROW_ID, *flags).agg(F.count("*").alias("n_copies"))
+    return copies.groupBy("month_start").agg(
+        F.sum("n_copies").alias("n_rows"),
+        *(F.sum(F.col("n_copies") * F.col(name).cast("int")).alias(name) for name in faults),
+        F.sum(F.col("n_copies") - 1).alias("n_repeated"),
     )
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the archived rows that formatting drops, and list each with its names and reason."""
     stored = quarantine_rows(Tables(spark, data_dir), Zone.scratch(spark, "quarantine"))
-    listed = {
-        name: rows.selectExpr(
-            *ROW_ID, *(f"{FEEDS[name].source_of(place)} AS {place}" for place in ("district", "neighborhood")), "reason"
-        )
-        for name, rows in stored.items()
-    }
-    return union_labelled(listed, "dataset")
+
+    def listed(name: str) -> DataFrame:
+        names = (F.col(FEEDS[name].source_of(place)).alias(place) for place in PLACE_NAMES)
+        return stored[name].select(*ROW_ID, *names, "reason")
+
+    return union_labelled({name: listed(name) for name in stored}, "dataset")
 
 
 def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,15 @@
 """What the profiles and checks return, stated plainly in DuckDB SQL. The tests hold the jobs to it."""
 
+from barrilake.operators.reshape import leaves
 from barrilake.plans.zones.specs import CSV_LINES, HAS_NAMES, as_double, as_integer, json_items, positive
-from barrilake.schemas import INCOME_HEADER, LOOKUP_NAMES, TABLES
+from barrilake.schemas import INCOME_HEADER, LINEAGE, LOOKUP_NAMES, TABLES
 
 VALID_POSITION = "(latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND (latitude, longitude) <> (0, 0))"
 
 _COLUMNS = [
-    (table, f"{name}.{field}" if field else name, leaf_kind)
+    (table, leaf.name, leaf.kind)
     for table in ("listings", "income_rows", "unemployment_records", *LOOKUP_NAMES)
-    for name, kind in TABLES[table].items()
-    for field, leaf_kind in ({"": kind} if isinstance(kind, str) else kind).items()
+    for leaf in leaves(TABLES[table])
 ]
 
 
@@ -31,9 +31,7 @@ FROM (SELECT *, {column} AS value FROM {table}) GROUP BY value QUALIFY sample_no
 
 PROFILE_SOURCES = " UNION ALL ".join(_profile(*column) for column in _COLUMNS)
 
-PROFILE_SAMPLE_VALUES = " UNION ALL ".join(
-    _samples(*column) for column in _COLUMNS if column[1] not in ("source_file", "item_no", "snapshot_date", "landed_at")
-)
+PROFILE_SAMPLE_VALUES = " UNION ALL ".join(_samples(*column) for column in _COLUMNS if column[1] not in LINEAGE)
 
 NEIGHBORHOOD_NAME_LISTS = """
 SELECT table_name, (row_number() OVER (PARTITION BY table_name ORDER BY neighborhood NULLS FIRST))::INT AS list_no,

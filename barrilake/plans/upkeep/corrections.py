@@ -1,14 +1,15 @@
 """Applying hand corrections to the listings lookup, and to the listings already reconciled with it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barrilake.functions.measures import all_present
+from barrilake.functions.columns import all_present
 from barrilake.operators.grouping import latest
 from barrilake.operators.joins import join_dimension
 from barrilake.operators.reshape import union_all
-from barrilake.plans.market.adverts import PLACE_NAMES, observations
+from barrilake.plans.market.adverts import observations
 from barrilake.plans.places.directory import directory, resolve
-from barrilake.schemas import LOOKUP, NAME_KEYS, PLACE_IDS, ROW_ID
+from barrilake.schemas import LOOKUP, NAME_KEYS, PLACE_IDS, PLACE_NAMES, ROW_ID
 from barrilake.sources.scratch import materialize, scratch_folder
 from barrilake.sources.stores import VersionedTable
 from barrilake.sources.tables import Tables
@@ -19,19 +20,20 @@ def edited(lookup: DataFrame, edits: DataFrame) -> DataFrame:
 
     Rows that an edit wrote carry its ``edit_id``. Edits of another kind or without both keys are ignored.
     """
-    valid = edits.where(f"edit_kind IN ('put', 'delete') AND {all_present(*NAME_KEYS)}")
+    valid = edits.where(F.col("edit_kind").isin("put", "delete") & all_present(*NAME_KEYS))
     deciding = latest(valid, NAME_KEYS, ["edited_at", "edit_id"])
     untouched = join_dimension(lookup, valid.select(*NAME_KEYS).distinct(), NAME_KEYS, "left_anti")
-    return union_all([untouched, deciding.where("edit_kind = 'put'")]).selectExpr(*LOOKUP, "edit_id")
+    return union_all([untouched, deciding.where(F.col("edit_kind") == "put")]).select(*LOOKUP.names, "edit_id")
 
 
 def place_changes(old_lookup: DataFrame, new_lookup: DataFrame) -> DataFrame:
-    """The name keys that resolve differently under two lookups, with the ``old`` and the ``new`` place or null."""
+    """The name keys that resolve differently under two lookups: the ``old`` and ``new`` place, and ``change_kind``."""
     old, new = (
-        directory(lookup).selectExpr(*NAME_KEYS, f"struct(district_id, neighborhood_id) AS {side}")
+        directory(lookup).select(*NAME_KEYS, F.struct(*PLACE_IDS).alias(side))
         for side, lookup in (("old", old_lookup), ("new", new_lookup))
     )
-    return old.join(new, list(NAME_KEYS), "full").where("old IS DISTINCT FROM new")
+    kind = F.when(F.isnull("old"), "gained").when(F.isnull("new"), "lost").when(F.col("old") != F.col("new"), "moved")
+    return old.join(new, NAME_KEYS, "full").withColumn("change_kind", kind).where(F.isnotnull("change_kind"))
 
 
 def restate(reconciled: VersionedTable, old_lookup: DataFrame, new_lookup: DataFrame) -> DataFrame:
@@ -42,16 +44,12 @@ def restate(reconciled: VersionedTable, old_lookup: DataFrame, new_lookup: DataF
     changes = materialize(place_changes(old_lookup, new_lookup))
     stored = reconciled.read()
     marked = join_dimension(stored, changes, NAME_KEYS)
-    is_changed = "(old IS NOT NULL OR new IS NOT NULL)"
+    is_changed = F.isnotnull("change_kind")
     if not changes.isEmpty():
-        columns = [f"if({is_changed}, new.{c}, {c}) AS {c}" if c in PLACE_IDS else c for c in stored.columns]
-        reconciled.replace(marked.selectExpr(*columns))
-    return marked.where(is_changed).selectExpr(
-        *ROW_ID,
-        "property_code",
-        *(f"{side}.{name} AS {side}_{name}" for side in ("old", "new") for name in PLACE_IDS),
-        "CASE WHEN old IS NULL THEN 'gained' WHEN new IS NULL THEN 'lost' ELSE 'moved' END AS change_kind",
-    )
+        ids = {name: F.when(is_changed, F.col("new")[name]).otherwise(F.col(name)) for name in PLACE_IDS}
+        reconciled.replace(marked.withColumns(ids).select(*stored.columns))
+    both_places = (F.col(side)[name].alias(f"{side}_{name}") for side in ("old", "new") for name in PLACE_IDS)
+    return marked.where(is_changed).select(*ROW_ID, "property_code", *both_places, "change_kind")
 
 
 def apply_lookup_edits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Loading listing deliveries as they come, in any order and however often."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barrilake.operators.grouping import aggregate, latest
-from barrilake.plans.market.adverts import HAS_CODE, PLACE_NAMES
+from barrilake.operators.grouping import latest
+from barrilake.plans.market.adverts import has_code
 from barrilake.plans.places.directory import resolve
-from barrilake.plans.zones.feeds import DEFAULT_SCOPE, LINEAGE_COLUMNS, LISTINGS, Scope
-from barrilake.schemas import PLACE_IDS, SNAPSHOT_ORDER
+from barrilake.plans.zones.feeds import DEFAULT_SCOPE, LISTINGS, Scope
+from barrilake.schemas import LINEAGE, NAME_KEYS, PLACE_IDS, PLACE_NAMES, SNAPSHOT_ORDER
 from barrilake.sources.replay import arrival_batches
 from barrilake.sources.scratch import scratch_folder
 from barrilake.sources.stores import SnapshotLog, VersionedTable
@@ -40,28 +41,24 @@ class CurrentListings:
 
     def merge(self, listings: DataFrame) -> None:
         """Insert new codes and update known ones. A late or replayed delivery never replaces newer state."""
-        self.log.append(listings.where(HAS_CODE).selectExpr("property_code", *PLACE_NAMES, *ADVERT_STATE, *LINEAGE_COLUMNS))
-        sightings = self.log.read(after_load=self.table.version).selectExpr(
-            "property_code",
-            *PLACE_NAMES,
-            *ADVERT_STATE,
-            *SNAPSHOT_ORDER,
-            "snapshot_date AS first_seen",
-            "1L AS n_observations",
+        advert = ["property_code", *PLACE_NAMES, *ADVERT_STATE]
+        self.log.append(listings.where(has_code()).select(*advert, *LINEAGE))
+        sightings = self.log.read(after_load=self.table.version).select(
+            *advert, *SNAPSHOT_ORDER, F.col("snapshot_date").alias("first_seen"), F.lit(1).alias("n_observations")
         )
         merged = latest(
             self.table.with_rows(sightings),
             ["property_code"],
             SNAPSHOT_ORDER,
-            first_seen="min(first_seen)",
-            n_observations="sum(n_observations)",
+            first_seen=F.min("first_seen"),
+            n_observations=F.sum("n_observations"),
         )
         self.table.replace(merged, version=self.log.last_load)
 
     def read(self, lookup: DataFrame) -> DataFrame:
-        return resolve(self.table.read(), lookup).selectExpr(
-            "property_code", "first_seen", "snapshot_date AS last_seen", "n_observations", *PLACE_IDS, *ADVERT_STATE
-        )
+        """Every advert as last seen, with the place that it resolves to."""
+        adverts = resolve(self.table.read().withColumnRenamed("snapshot_date", "last_seen"), lookup)
+        return adverts.select("property_code", "first_seen", "last_seen", "n_observations", *PLACE_IDS, *ADVERT_STATE)
 
 
 def load_listings(dataset: SnapshotLog, arrived: DataFrame, scope: Scope = DEFAULT_SCOPE) -> None:
@@ -71,15 +68,14 @@ def load_listings(dataset: SnapshotLog, arrived: DataFrame, scope: Scope = DEFAU
 
 def describe_months(dataset: SnapshotLog) -> DataFrame:
     """Per month partition: rows, files, distinct pairs of name keys and the last arrival."""
-    month = ["snapshot_month AS month_start"]
-    files = aggregate(
-        dataset.ledger(),
-        month,
-        n_rows="sum(n_rows)",
-        n_files="count(DISTINCT source_file)",
-        last_landed_at="max(last_landed_at)",
+    month = F.col("snapshot_month").alias("month_start")
+    entries, rows = dataset.ledger(), dataset.read()
+    files = entries.groupBy(month).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count_distinct("source_file").alias("n_files"),
+        F.max("last_landed_at").alias("last_landed_at"),
     )
-    names = aggregate(dataset.read(), month, n_key_pairs="count(DISTINCT district_n, neighborhood_n)")
+    names = rows.groupBy(month).agg(F.count_distinct(*NAME_KEYS).alias("n_key_pairs"))
     return files.join(names, "month_start").select("month_start", "n_rows", "n_files", "n_key_pairs", "last_landed_at")
 
 

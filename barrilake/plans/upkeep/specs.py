@@ -57,7 +57,7 @@ WITH deciding AS (
     WHERE edit_kind IN ('put', 'delete') AND district_n IS NOT NULL AND neighborhood_n IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY district_n, neighborhood_n ORDER BY edited_at DESC, edit_id DESC) = 1)
 SELECT *, NULL::BIGINT AS edit_id FROM lookup_listings ANTI JOIN deciding USING (district_n, neighborhood_n)
-UNION ALL SELECT {", ".join(LOOKUP)}, edit_id FROM deciding WHERE edit_kind = 'put'"""
+UNION ALL SELECT {", ".join(LOOKUP.names)}, edit_id FROM deciding WHERE edit_kind = 'put'"""
 
 RESTATE_AFTER_LOOKUP_EDITS = f"""
 SELECT source_file, item_no, property_code,

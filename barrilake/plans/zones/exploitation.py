@@ -8,31 +8,32 @@ two unemployment totals. ``enrichment_fanout_audit`` shows where that happens.
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barrilake.operators.grouping import aggregate
 from barrilake.operators.joins import join_dimension
-from barrilake.operators.reshape import union_labelled
-from barrilake.plans.zones.feeds import DEFAULT_SCOPE, LINEAGE_COLUMNS, Scope
+from barrilake.operators.reshape import columns_first, union_labelled
+from barrilake.plans.zones.feeds import DEFAULT_SCOPE, UNEMPLOYMENT, Scope, per_spelling
 from barrilake.plans.zones.formatting import backfill, format_landing
-from barrilake.schemas import DISPLAY_NAMES, NAME_KEYS, PLACE_IDS
+from barrilake.schemas import DISPLAY_NAMES, LINEAGE, NAME_KEYS, PLACE_IDS
 from barrilake.session import run_together
 from barrilake.sources.landing import Landing
 from barrilake.sources.replay import restore_landing
 from barrilake.sources.tables import Tables
 from barrilake.sources.zones import Zone
 
-LOOKUP_ENTRY = (*NAME_KEYS, *DISPLAY_NAMES, *PLACE_IDS)
-UNEMPLOYMENT_GROUP = (*PLACE_IDS, *NAME_KEYS, *DISPLAY_NAMES)
+LOOKUP_ENTRY = [*NAME_KEYS, *DISPLAY_NAMES, *PLACE_IDS]
+UNEMPLOYMENT_GROUP = [*PLACE_IDS, *NAME_KEYS, *DISPLAY_NAMES]
 
 
 def reconcile(formatted: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add display names and ids from every lookup row with the same keys. A row without one stays, with nulls."""
-    return join_dimension(formatted.drop(*LINEAGE_COLUMNS), lookup.selectExpr(*LOOKUP_ENTRY), NAME_KEYS)
+    return join_dimension(formatted.drop(*LINEAGE), lookup.select(*LOOKUP_ENTRY), NAME_KEYS)
 
 
 def totals_by_name(unemployment: DataFrame) -> DataFrame:
     """Head counts summed per pair of name keys, over all years, months, sexes and demand types."""
-    return aggregate(unemployment, NAME_KEYS, annual_unemployment="sum(count)", n_rows="count(*)")
+    by_name = unemployment.groupBy(*NAME_KEYS)
+    return by_name.agg(F.sum("count").alias("annual_unemployment"), F.count("*").alias("n_rows"))
 
 
 def reconcile_totals(totals: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -40,12 +41,10 @@ def reconcile_totals(totals: DataFrame, lookup: DataFrame) -> DataFrame:
 
     This equals reconciling every record and summing afterwards, but joins one row per name instead.
     """
-    entries = aggregate(lookup, LOOKUP_ENTRY, n_copies="count(*)")
-    return totals.join(entries, list(NAME_KEYS), "left").selectExpr(
-        *UNEMPLOYMENT_GROUP,
-        "annual_unemployment * coalesce(n_copies, 1) AS annual_unemployment",
-        "n_rows * coalesce(n_copies, 1) AS n_rows",
-    )
+    entries = lookup.groupBy(*LOOKUP_ENTRY).agg(F.count("*").alias("n_copies"))
+    n_copies = F.coalesce("n_copies", F.lit(1))
+    sums = [(F.col(name) * n_copies).alias(name) for name in ("annual_unemployment", "n_rows")]
+    return totals.join(entries, NAME_KEYS, "left").select(*UNEMPLOYMENT_GROUP, *sums)
 
 
 def unemployment_totals(unemployment: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -53,29 +52,30 @@ def unemployment_totals(unemployment: DataFrame, lookup: DataFrame) -> DataFrame
     return reconcile_totals(totals_by_name(unemployment), lookup).drop("n_rows")
 
 
+def read_unemployment_totals(tables: Tables) -> DataFrame:
+    """``unemployment_totals`` straight from the archive."""
+    spellings = per_spelling(UNEMPLOYMENT.formatted(tables["unemployment_records"]), count=F.sum("count"))
+    return unemployment_totals(spellings, tables["lookup_income"])
+
+
 def enrich(listings: DataFrame, lookup: DataFrame, *figures: DataFrame) -> DataFrame:
     """Reconcile formatted listings and left-join each of ``figures`` to them by place ids.
 
     The ids come from the lookup, so the figures are joined to the lookup first. The listings, by far the largest
     and widest side, then go through one join however many figures there are.
     """
-    places = lookup.selectExpr(*LOOKUP_ENTRY)
+    places = lookup.select(*LOOKUP_ENTRY)
     for figure in figures:
-        places = places.join(figure, list(PLACE_IDS), "left")
-    enriched = join_dimension(listings.drop(*LINEAGE_COLUMNS), places, NAME_KEYS)
-    return enriched.selectExpr(*PLACE_IDS, f"* EXCEPT ({', '.join(PLACE_IDS)})")
+        places = places.join(figure, PLACE_IDS, "left")
+    return columns_first(join_dimension(listings.drop(*LINEAGE), places, NAME_KEYS), *PLACE_IDS)
 
 
 def add_unemployment(
-    listings: DataFrame,
-    lookup_listings: DataFrame,
-    unemployment: DataFrame,
-    lookup_income: DataFrame,
-    *other_figures: DataFrame,
+    listings: DataFrame, lookup_listings: DataFrame, unemployment: DataFrame, lookup_income: DataFrame
 ) -> DataFrame:
     """Every formatted listing with its place's ids, display names and unemployment total."""
-    totals = unemployment_totals(unemployment, lookup_income).selectExpr(*PLACE_IDS, "annual_unemployment")
-    return enrich(listings, lookup_listings, totals, *other_figures)
+    totals = unemployment_totals(unemployment, lookup_income)
+    return enrich(listings, lookup_listings, totals.select(*PLACE_IDS, "annual_unemployment"))
 
 
 # Each exploitation dataset: the function that builds it and the formatted datasets it is given.
@@ -104,14 +104,16 @@ def refresh_zones(landing: Landing, formatted: Zone, exploitation: Zone, scope:
 def summarize_zone(exploitation: Zone) -> DataFrame:
     """Rows, places and the sum of the main measure per exploitation dataset and district."""
     measures = {"income_extended": "population", "listings_with_unemployment": "annual_unemployment"}
-    rows = {name: exploitation[name].selectExpr(*PLACE_IDS, f"{sql} AS measure") for name, sql in measures.items()}
-    return aggregate(
-        union_labelled(rows, "dataset"),
-        ["dataset", "district_id"],
-        n_rows="count(*)",
-        n_places="count(DISTINCT neighborhood_id)",
-        n_measured="count(measure)",
-        measure_sum="sum(measure)",
+    rows = {
+        dataset: exploitation[dataset].select(*PLACE_IDS, F.col(measure).alias("measure"))
+        for dataset, measure in measures.items()
+    }
+    by_district = union_labelled(rows, "dataset").groupBy("dataset", "district_id")
+    return by_district.agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("neighborhood_id").alias("n_places"),
+        F.count("measure").alias("n_measured"),
+        F.sum("measure").alias("measure_sum"),
     )
 
 
@@ -145,5 +147,5 @@ def landing_to_exploitation(spark: SparkSession, data_dir: str) -> DataFrame:
         "income_extended": ("year", "average_family_income", "population"),
         "listings_with_unemployment": ("property_code", "price", "annual_unemployment"),
     }
-    rows = {name: exploitation[name].selectExpr(*NAME_KEYS, *PLACE_IDS, *columns) for name, columns in shown.items()}
+    rows = {name: exploitation[name].select(*NAME_KEYS, *PLACE_IDS, *columns) for name, columns in shown.items()}
     return union_labelled(rows, "dataset")

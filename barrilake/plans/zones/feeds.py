@@ -3,18 +3,17 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barrilake.functions.columns import named
 from barrilake.functions.text import name_key
 from barrilake.operators import screening
 from barrilake.operators.reshape import ColumnSpec, standardize
 from barrilake.operators.screening import Rule
-from barrilake.schemas import ADVERT, type_name
+from barrilake.schemas import ADVERT, LINEAGE, PLACE_NAMES
 from barrilake.sources import landing
 
-LINEAGE_COLUMNS = ("source_file", "item_no", "snapshot_date", "landed_at")
-PLAUSIBLE_YEAR = "year >= 1900 AND year <= 2100"
-
 
 @dataclass(frozen=True)
 class Scope:
@@ -39,6 +38,15 @@ def with_name_keys(frame: DataFrame) -> DataFrame:
     return frame.withColumns({"district_n": name_key("district"), "neighborhood_n": name_key("neighborhood")})
 
 
+def per_spelling(rows: DataFrame, /, **measures: Column) -> DataFrame:
+    """``measures`` per raw pair of names, with its keys. A spelling is thus normalized once, not once per row."""
+    return with_name_keys(rows.groupBy(*PLACE_NAMES).agg(*named(measures)))
+
+
+def has_plausible_year() -> Column:
+    return F.col("year").between(1900, 2100)
+
+
 @dataclass(frozen=True)
 class Feed:
     """A feed's dataset name, archive table and lookup, its columns and row rules, and the reader of its files."""
@@ -58,7 +66,7 @@ class Feed:
         """Every raw row, renamed and converted, with whatever lineage it has. The office's own codes are dropped."""
         present = raw.columns
         specs = [spec for spec in self.columns if spec.source in present]
-        return standardize(raw, specs, keep=[*carried, *(name for name in LINEAGE_COLUMNS if name in present)])
+        return standardize(raw, specs, keep=[*carried, *(name for name in LINEAGE if name in present)])
 
     def formatted(self, raw: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
         """The raw rows that pass the feed's rules, typed and with name keys. Repeats stay."""
@@ -76,9 +84,9 @@ LISTINGS = Feed(
     name="listings",
     archive="listings",
     lookup="lookup_listings",
-    columns=tuple(ColumnSpec(name, name, type_name(kind)) for name, kind in ADVERT.items()),
+    columns=tuple(ColumnSpec(field.name, field.name, field.dataType.simpleString()) for field in ADVERT),
     rules=lambda scope: [*scope.listing_rules(), *_has_place("district", "neighborhood")],
-    read_landed=lambda spark, folder, scope: landing.parse_adverts(landing.read_files(spark, folder, scope.file_prefix)),
+    read_landed=lambda spark, path, scope: landing.parse_adverts(landing.read_files(spark, path, scope.file_prefix)),
 )
 
 # Income keeps the lines of the unknown place: their population is part of the city's.
@@ -94,7 +102,7 @@ INCOME = Feed(
         ColumnSpec("poblacio", "population", "int"),
     ),
     rules=lambda scope: _has_place("nom_districte", "nom_barri"),
-    read_landed=lambda spark, folder, scope: landing.read_income(spark, folder),
+    read_landed=lambda spark, path, scope: landing.read_income(spark, path),
 )
 
 UNEMPLOYMENT = Feed(
@@ -115,7 +123,7 @@ UNEMPLOYMENT = Feed(
         screening.is_not("nom_districte", scope.unknown_place, "unknown_place"),
         screening.is_not("nom_barri", scope.unknown_place, "unknown_place"),
     ],
-    read_landed=lambda spark, folder, scope: landing.parse_unemployment(landing.read_files(spark, folder)),
+    read_landed=lambda spark, path, scope: landing.parse_unemployment(landing.read_files(spark, path)),
 )
 
 FEEDS = {feed.name: feed for feed in (LISTINGS, INCOME, UNEMPLOYMENT)}

@@ -8,7 +8,6 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from barrilake.operators.grouping import aggregate
 from barrilake.operators.joins import join_dimension
 from barrilake.operators.matching import inner_join_size
 from barrilake.operators.reshape import flatten, union_all, union_labelled
@@ -28,10 +27,10 @@ def _publish(read_raw: Callable[[str], DataFrame], zone: Zone, datasets: Iterabl
 
     def publish(dataset: str) -> None:
         read, written = Observation(), Observation()
-        rows = read_raw(dataset).observe(read, F.expr("count(*) AS rows_read"))
+        rows = read_raw(dataset).observe(read, F.count("*").alias("rows_read"))
         if dataset in FEEDS:
             rows = FEEDS[dataset].formatted(rows, scope).drop("item_no", "snapshot_date", "landed_at")
-        zone.publish(dataset, rows.observe(written, F.expr("count(*) AS rows_written")), counters=[read, written])
+        zone.publish(dataset, rows.observe(written, F.count("*").alias("rows_written")), counters=[read, written])
 
     run_together(zone.spark, publish, [name for name in datasets if not zone.is_done(name)])
 
@@ -65,22 +64,21 @@ def audit_zone(formatted: Zone) -> DataFrame:
             matches = inner_join_size(formatted[dataset], formatted[FEEDS[dataset].lookup], NAME_KEYS)
         else:
             matches = small_table(formatted.spark, [(None,)], "rows_matched bigint")
-        counts = [f"bigint({receipt[counter]}) AS {counter}" for counter in ("rows_read", "rows_written")]
-        return matches.selectExpr(*counts, "rows_matched")
+        counts = [F.lit(receipt[counter]).cast("bigint").alias(counter) for counter in ("rows_read", "rows_written")]
+        return matches.select(*counts, "rows_matched")
 
     return union_labelled({dataset: audit(dataset) for dataset in FORMATTED_DATASETS}, "dataset")
 
 
 def audit_files(raw: DataFrame, written: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per source file of one feed: rows read, rows written, and written rows whose keys the lookup has."""
-    known = lookup.selectExpr(*NAME_KEYS, "true AS is_known").distinct()
-    marked = join_dimension(written.selectExpr("source_file", *NAME_KEYS, "true AS is_written"), known, NAME_KEYS)
-    return aggregate(
-        union_all([raw.selectExpr("source_file", "false AS is_written"), marked.drop(*NAME_KEYS)]),
-        ["source_file"],
-        rows_read="count_if(NOT is_written)",
-        rows_written="count_if(is_written)",
-        rows_matched="count(is_known)",
+    known = lookup.select(*NAME_KEYS, F.lit(True).alias("is_known")).distinct()
+    marked = join_dimension(written.select("source_file", *NAME_KEYS), known, NAME_KEYS).drop(*NAME_KEYS)
+    stages = union_labelled({"read": raw.select("source_file"), "written": marked}, "stage")
+    return stages.groupBy("source_file").agg(
+        F.count_if(F.col("stage") == "read").alias("rows_read"),
+        F.count_if(F.col("stage") == "written").alias("rows_written"),
+        F.count("is_known").alias("rows_matched"),
     )
 
 
@@ -141,7 +139,7 @@ def union_listing_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     stacked = stack_deliveries(tables["listings"], tables["listing_files"])
     published = Zone.scratch(spark, "formatted").publish("listing_deliveries", stacked)
-    return published.selectExpr(
+    return published.select(
         "origin",
         "source_file",
         "snapshot_date",

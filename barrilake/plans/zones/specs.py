@@ -1,6 +1,8 @@
 """What the zone jobs return, stated plainly in DuckDB SQL over the source tables. The tests hold the jobs to it."""
 
-from barrilake.schemas import ADVERT, Schema
+from pyspark.sql.types import StructField, StructType
+
+from barrilake.schemas import ADVERT
 
 
 def name_key(text: str) -> str:
@@ -21,15 +23,16 @@ def positive(number: str) -> str:
     return f"(isfinite({number}) AND {number} > 0)"
 
 
-def _advert_field(path: str, name: str, kind: "str | Schema") -> str:
-    first, *others = name.split("_")
+def _advert_field(path: str, field: StructField) -> str:
+    first, *others = field.name.split("_")
     path = f"{path}.{first}{''.join(word.title() for word in others)}"
-    if not isinstance(kind, str):
-        fields = ", ".join(f"{inner} := {_advert_field(path, inner, kind[inner])}" for inner in kind)
+    if isinstance(field.dataType, StructType):
+        fields = ", ".join(f"{inner.name} := {_advert_field(path, inner)}" for inner in field.dataType)
         return f"CASE WHEN json_type(item, '{path}') = 'OBJECT' THEN struct_pack({fields}) END"
     text = f"json_extract_string(item, '{path}')"
     flag = f"CASE WHEN {text} IN ('true', 'false') THEN {text} = 'true' END"
-    return {"string": text, "int": as_integer(text), "double": as_double(text), "boolean": flag}[kind]
+    conversions = {"string": text, "int": as_integer(text), "double": as_double(text), "boolean": flag}
+    return conversions[field.dataType.simpleString()]
 
 
 def json_items(table: str, path: str) -> str:
@@ -48,7 +51,7 @@ LINEAGE = "source_file, item_no, landed_at"
 
 LANDED_ADVERTS = f"""
 SELECT *, {NAME_KEYS} FROM (
-    SELECT {", ".join(f"{_advert_field('$', name, kind)} AS {name}" for name, kind in ADVERT.items())}, {LINEAGE}
+    SELECT {", ".join(f"{_advert_field('$', field)} AS {field.name}" for field in ADVERT)}, {LINEAGE}
     FROM ({json_items("listing_files", "$")}) WHERE json_type(item) = 'OBJECT')"""
 
 CSV_LINES = r"""

@@ -7,19 +7,17 @@ the column names and lineage of the archives.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from barrilake.functions.casts import from_text
 from barrilake.functions.documents import csv_fields, csv_lines, parse_json
-from barrilake.schemas import ADVERT, INCOME_HEADER, LINEAGE, LOOKUP, UNEMPLOYMENT_FIELDS, Schema, ddl
+from barrilake.operators.sizing import pack_small_files
+from barrilake.schemas import ADVERT, INCOME_HEADER, INCOME_LINE, LOOKUP, ROW_ID, UNEMPLOYMENT_FIELDS, all_text
+from barrilake.sources.tables import ANY_FILE_AGE
 
-INCOME_LINE = ddl(dict.fromkeys(INCOME_HEADER, "string"))
-
-# The list of items in a body, each item still as JSON text, so that one odd item cannot spoil the others.
-ADVERT_LIST = parse_json("body", "array<string>")
-PAGE_RESULT = (
-    parse_json("body", "struct<result:struct<resource_id:string,total:string,records:array<string>>>") + ".result"
-)
+_LINEAGE = [*ROW_ID, "landed_at"]
 
 # With a null marker that never occurs, an empty field reads as null while "" stays empty text.
 _LOOKUP_CSV = {"header": True, "escape": '"', "multiLine": True, "nullValue": "\0", "enforceSchema": False}
@@ -40,44 +38,60 @@ class Landing:
         return f"{self.root}/{getattr(self, dataset)}"
 
 
+def _file_name() -> Column:
+    """The name of a row's file. Spark reports it with percent escapes, but leaves plus signs as they are."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
 def _as_files(texts: DataFrame) -> DataFrame:
-    return texts.selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "_metadata.file_modification_time AS landed_at",
-        "value AS body",
-    )
+    return texts.select(_file_name(), "_metadata.file_modification_time", "value").toDF("file_name", "landed_at", "body")
 
 
 def read_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
     """One row per file in ``folder`` whose name starts with ``prefix``. Other files are never opened."""
-    return _as_files(spark.read.text(folder, wholetext=True, pathGlobFilter=f"{prefix}*"))
+    return pack_small_files(_as_files(spark.read.text(folder, wholetext=True, pathGlobFilter=f"{prefix}*")))
 
 
-def stream_files(spark: SparkSession, folder: str, prefix: str = "", files_per_batch: int = 100_000) -> DataFrame:
+def stream_files(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
     """``read_files`` as a stream. A backlog is worked off ``files_per_batch`` at a time."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _as_files(reader.text(folder, wholetext=True, pathGlobFilter=f"{prefix}*"))
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    return _as_files(reader.text(folder, wholetext=True))
 
 
 def read_income(spark: SparkSession, folder: str) -> DataFrame:
     """The data lines of all ``.csv`` files in ``folder``, as text bound by position. Large files are split."""
     lines = spark.read.csv(folder, schema=INCOME_LINE, header=True, escape='"', pathGlobFilter="*.csv")
-    return lines.selectExpr("*", "url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file")
+    return pack_small_files(lines.withColumn("source_file", _file_name()))
 
 
 def read_lookup(spark: SparkSession, path: str) -> DataFrame:
     """A lookup from CSV, all text and unchanged. A header other than the lookup's columns fails the job."""
-    return spark.read.csv(path, schema=ddl(LOOKUP), **_LOOKUP_CSV)
+    return spark.read.csv(path, schema=LOOKUP, **_LOOKUP_CSV)
+
+
+def advert_list() -> Column:
+    """The items of a snapshot file's ``body``, each still as JSON text so that an odd one cannot spoil the others."""
+    return parse_json("body", "array<string>")
+
 
+def page_result() -> Column:
+    """The ``resource_id``, ``total`` and ``records`` of an API response's ``body``, each record still as JSON text."""
+    return parse_json("body", "struct<result:struct<resource_id:string,total:string,records:array<string>>>")["result"]
 
-def _objects(lists: DataFrame, items: str, schema: Schema, *carried: str) -> DataFrame:
-    """One row per JSON object in the array ``items``: the struct ``item``, and lineage counting every element."""
-    elements = lists.selectExpr("file_name", "landed_at", *carried, f"posexplode_outer({items}) AS (position, text)")
-    return elements.where("startswith(text, '{')").selectExpr(
-        f"from_json(text, '{ddl(schema)}') AS item",
+
+def _fields_of(parsed: Column) -> Column:
+    """A parsed struct as columns. Spark moves no filter through a generator, so none of them parses it again."""
+    return F.inline_outer(F.array(parsed))
+
+
+def _objects(files: DataFrame, items: Column, schema: StructType, *carried: str) -> DataFrame:
+    """One row per JSON object in the array ``items``, with lineage that counts every element."""
+    elements = files.select("file_name", "landed_at", *carried, F.posexplode(items).alias("position", "text"))
+    return elements.where(F.col("text").startswith("{")).select(
+        _fields_of(F.from_json("text", schema)),
         *carried,
-        "file_name AS source_file",
-        "bigint(position) + 1 AS item_no",
+        F.col("file_name").alias("source_file"),
+        (F.col("position") + 1).cast("bigint").alias("item_no"),
         "landed_at",
     )
 
@@ -87,20 +101,20 @@ def _camel_case(name: str) -> str:
     return first + "".join(word.title() for word in others)
 
 
-def _as_written(schema: Schema) -> Schema:
-    """``schema`` as the portal writes it: names in camel case, and values that may be of any type."""
-    return {_camel_case(name): "string" if isinstance(kind, str) else _as_written(kind) for name, kind in schema.items()}
+def _as_written(field: StructField) -> StructField:
+    """A field as the portal writes it: named in camel case, with a value that may be of any type."""
+    is_struct = isinstance(field.dataType, StructType)
+    kind = StructType([_as_written(inner) for inner in field.dataType]) if is_struct else StringType()
+    return StructField(_camel_case(field.name), kind)
 
 
-def _typed_fields(struct: str, schema: Schema) -> list[str]:
-    fields = []
-    for name, kind in schema.items():
-        source = f"{struct}.{_camel_case(name)}"
-        if isinstance(kind, str):
-            fields.append(f"{from_text(source, kind)} AS {name}")
-        else:
-            fields.append(f"if({source} IS NULL, NULL, struct({', '.join(_typed_fields(source, kind))})) AS {name}")
-    return fields
+def _typed(field: StructField, parent: str = "") -> Column:
+    """The value of a field that was read ``_as_written``."""
+    source = parent + _camel_case(field.name)
+    if not isinstance(field.dataType, StructType):
+        return from_text(source, field.dataType.simpleString())
+    values = [_typed(inner, f"{source}.").alias(inner.name) for inner in field.dataType]
+    return F.when(F.isnotnull(source), F.struct(*values))
 
 
 def parse_adverts(files: DataFrame) -> DataFrame:
@@ -109,32 +123,29 @@ def parse_adverts(files: DataFrame) -> DataFrame:
     All files go through one declared schema, so fields line up by name and missing ones are null. A bad value
     becomes null without losing its advert; a file that is not one complete array gives no rows.
     """
-    return _objects(files, ADVERT_LIST, _as_written(ADVERT)).selectExpr(*_typed_fields("item", ADVERT), *LINEAGE)
+    written = _objects(files, advert_list(), StructType([_as_written(field) for field in ADVERT]))
+    return written.select(*map(_typed, ADVERT), *_LINEAGE).toDF(*ADVERT.names, *_LINEAGE)
 
 
 def parse_pages(files: DataFrame) -> DataFrame:
     """One row per API response: ``resource_id``, ``total`` and ``records``, all null for a failed or broken one."""
-    results = files.selectExpr("file_name", "landed_at", f"inline_outer(array({PAGE_RESULT}))")
-    return results.selectExpr(
-        "file_name", "landed_at", "resource_id", f"{from_text('total', 'bigint')} AS total", "records"
-    )
+    results = files.select("file_name", "landed_at", _fields_of(page_result()))
+    return results.withColumn("total", from_text("total", "bigint"))
 
 
 def parse_unemployment(files: DataFrame) -> DataFrame:
     """One raw row per record in the API responses."""
-    record = dict.fromkeys(["_id", *UNEMPLOYMENT_FIELDS.values()], "string")
-    return _objects(parse_pages(files), "records", record, "resource_id").selectExpr(
-        f"{from_text('item._id', 'bigint')} AS record_id",
-        *(f"item.{field} AS {name}" for name, field in UNEMPLOYMENT_FIELDS.items()),
-        "resource_id",
-        *LINEAGE,
-    )
+    fields = UNEMPLOYMENT_FIELDS.values()
+    written = _objects(parse_pages(files), F.col("records"), all_text(["_id", *fields]), "resource_id")
+    records = written.select(from_text("_id", "bigint"), *fields, "resource_id", *_LINEAGE)
+    return records.toDF("record_id", *UNEMPLOYMENT_FIELDS, "resource_id", *_LINEAGE)
 
 
 def parse_income(files: DataFrame) -> DataFrame:
     """The rows of ``read_income`` from whole files, for jobs that need each line's position and arrival time."""
-    lines = files.where("endswith(file_name, '.csv')").selectExpr(
-        "file_name AS source_file", "landed_at", f"posexplode_outer({csv_lines('body')}) AS (item_no, line)"
+    lines = files.where(F.col("file_name").endswith(".csv")).select(
+        F.col("file_name").alias("source_file"), "landed_at", F.posexplode(csv_lines("body")).alias("item_no", "line")
+    )
+    return lines.where(F.col("item_no") > 0).select(
+        _fields_of(csv_fields("line", INCOME_HEADER)), "source_file", F.col("item_no").cast("bigint"), "landed_at"
     )
-    fields = lines.where("item_no > 0").selectExpr(f"{csv_fields('line', INCOME_LINE)} AS fields", *LINEAGE)
-    return fields.selectExpr("fields.*", "source_file", "bigint(item_no) AS item_no", "landed_at")

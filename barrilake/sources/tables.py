@@ -8,7 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from barrilake.schemas import TABLES, ddl
+from barrilake.schemas import TABLES
+
+# A file stream would otherwise skip files that are a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int = 2**38) -> DataFrame:
+    """The rows of Parquet files as they are put under ``path``. A backlog is worked off in batches, oldest first."""
+    reader = spark.readStream.options(maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=bytes_per_batch)
+    return reader.schema(schema).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -19,14 +28,15 @@ class Tables:
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(ddl(TABLES[name])).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def pick(self, names: Iterable[str]) -> dict[str, DataFrame]:
         return {name: self[name] for name in names}
 
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return small_table(spark, [], schema)
+    def stream(self, name: str) -> DataFrame:
+        """The table as a stream: the files that it has, then each file that is added to it."""
+        # A plain path would have to be a folder. As a pattern it also matches a table that is a single file.
+        return stream_parquet(self.spark, f"{self.folder}/{{{name}.parquet}}", TABLES[name])
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -34,3 +44,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return small_table(spark, [], schema)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 from barrilake.sources import filesystem
 from barrilake.sources.scratch import scratch_folder
@@ -19,7 +20,7 @@ class UnfinishedDataset(RuntimeError):
 
 @dataclass(frozen=True)
 class Zone:
-    """Each published dataset ends with a receipt that names the run which wrote it.
+    """Each published dataset ends with a receipt that holds its schema and names the run which wrote it.
 
     A job started again under the same ``run_id`` skips what that run has finished. Without one, every run is new.
     """
@@ -40,9 +41,11 @@ class Zone:
     ) -> DataFrame:
         """Overwrite ``dataset`` and return what was stored. ``counters`` observed on ``frame`` go on the receipt."""
         path = self.path(dataset)
-        frame.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+        writer = frame.write.option("partitionOverwriteMode", "static")
+        writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
         counts = {name: value for counter in counters for name, value in counter.get.items()}
-        filesystem.write_text(self.spark, f"{path}/{RECEIPT}", json.dumps({"run_id": self.run_id, **counts}))
+        receipt = {"run_id": self.run_id, **counts, "schema": frame.schema.jsonValue()}
+        filesystem.write_text(self.spark, f"{path}/{RECEIPT}", json.dumps(receipt))
         return self.spark.read.schema(frame.schema).parquet(path)
 
     def receipt(self, dataset: str) -> dict:
@@ -60,8 +63,10 @@ class Zone:
         return self.receipt(dataset).get("run_id") == self.run_id
 
     def __getitem__(self, dataset: str) -> DataFrame:
-        """Read a dataset, refusing one that was only partly written."""
+        """Read a dataset, be it from a plain Spark job, but refuse one that was only partly written."""
         path = self.path(dataset)
-        if not any(filesystem.exists(self.spark, f"{path}/{marker}") for marker in (RECEIPT, "_SUCCESS")):
-            raise UnfinishedDataset(path)
-        return self.spark.read.parquet(path)
+        if receipt := self.receipt(dataset):
+            return self.spark.read.schema(StructType.fromJson(receipt["schema"])).parquet(path)
+        if filesystem.exists(self.spark, f"{path}/_SUCCESS"):
+            return self.spark.read.parquet(path)
+        raise UnfinishedDataset(path)

@@ -1,61 +1,53 @@
-"""The zone jobs as streams over arriving JSON files."""
+"""The zone jobs over a stream of landed JSON files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from barrilake.plans.zones.exploitation import UNEMPLOYMENT_GROUP, reconcile_totals, totals_by_name
+from barrilake.plans.zones.exploitation import reconcile_totals, totals_by_name
 from barrilake.plans.zones.feeds import DEFAULT_SCOPE, LISTINGS, UNEMPLOYMENT, Scope
-from barrilake.schemas import NAME_KEYS
-from barrilake.sources.landing import parse_adverts, parse_unemployment, stream_files
+from barrilake.schemas import NAME_KEYS, ROW_ID
+from barrilake.sources.landing import parse_adverts, parse_unemployment
 from barrilake.sources.scratch import scratch_folder
 from barrilake.sources.stores import VersionedTable
 from barrilake.sources.tables import Tables, no_rows
-from barrilake.streaming.running import replay_files, resumable
+from barrilake.streaming.running import as_arriving_files, catch_up, resumable
 
 
-def format_arriving_listings(
-    spark: SparkSession, inbox: str, output: str, scope: Scope = DEFAULT_SCOPE
-) -> DataStreamWriter:
+def format_arriving_listings(files: DataFrame, output: str, scope: Scope = DEFAULT_SCOPE) -> DataStreamWriter:
     """Append the formatted adverts of each arriving snapshot file, exactly once, to ``<output>/listings``."""
-    adverts = LISTINGS.formatted(parse_adverts(stream_files(spark, inbox, scope.file_prefix)), scope)
+    adverts = LISTINGS.formatted(parse_adverts(files), scope)
     return resumable(adverts, output).format("parquet").option("path", f"{output}/listings")
 
 
 def total_arriving_unemployment(
-    spark: SparkSession, inbox: str, output: str, lookup: DataFrame, scope: Scope = DEFAULT_SCOPE
+    pages: DataFrame, output: str, lookup: DataFrame, scope: Scope = DEFAULT_SCOPE
 ) -> DataStreamWriter:
     """Keep the versioned table ``<output>/totals`` at the unemployment totals of all pages so far.
 
-    Spark's state holds one running sum per name. A batch yields the new sums of the names it touched, which replace
-    the stored ones, so writing a batch twice does no harm.
+    Spark's state holds one running sum per name, and each batch stores them all, so storing a batch twice does no
+    harm. The lookup is applied on storing: restarted with a corrected one, the job corrects the old totals too.
     """
-    table = VersionedTable(spark, f"{output}/totals")
-    totals = totals_by_name(UNEMPLOYMENT.formatted(parse_unemployment(stream_files(spark, inbox)), scope))
-    table.create(reconcile_totals(no_rows(spark, totals.schema), lookup).schema)
+    totals = totals_by_name(UNEMPLOYMENT.formatted(parse_unemployment(pages), scope))
+    table = VersionedTable(pages.sparkSession, f"{output}/totals")
+    table.create(reconcile_totals(no_rows(pages.sparkSession, totals.schema), lookup).schema)
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        changed.persist()
-        try:
-            untouched = table.read().join(changed, list(NAME_KEYS), "left_anti")
-            table.replace(reconcile_totals(changed, lookup).unionByName(untouched))
-        finally:
-            changed.unpersist()
+    def store(sums: DataFrame, batch_id: int) -> None:
+        table.replace(reconcile_totals(sums, lookup))
 
-    return resumable(totals, output).outputMode("update").foreachBatch(store)
+    return resumable(totals, output).outputMode("complete").foreachBatch(store)
 
 
 def stream_format_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format listing snapshot files as they land, and show the main columns of what was appended."""
     files, output = Tables(spark, data_dir)["listing_files"], scratch_folder(spark, "formatted")
-    replay_files(files, lambda inbox: format_arriving_listings(spark, inbox, output))
+    catch_up(format_arriving_listings(as_arriving_files(files), output))
     stored = spark.read.schema(LISTINGS.formatted(parse_adverts(files)).schema).parquet(f"{output}/listings")
-    return stored.selectExpr("source_file", "item_no", "property_code", "price", "size", "rooms", *NAME_KEYS)
+    return stored.select(*ROW_ID, "property_code", "price", "size", "rooms", *NAME_KEYS)
 
 
 def stream_unemployment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the per-place unemployment totals up to date as API pages arrive, and show them at the end."""
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "exploitation")
-    lookup = tables["lookup_income"]
-    replay_files(tables["unemployment_pages"], lambda inbox: total_arriving_unemployment(spark, inbox, output, lookup))
-    totals = VersionedTable(spark, f"{output}/totals").read()
-    return totals.selectExpr(*UNEMPLOYMENT_GROUP, "annual_unemployment", "n_rows")
+    pages = as_arriving_files(tables["unemployment_pages"])
+    catch_up(total_arriving_unemployment(pages, output, tables["lookup_income"]))
+    return VersionedTable(spark, f"{output}/totals").read()

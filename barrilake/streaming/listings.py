@@ -1,29 +1,27 @@
-"""Jobs over the stream of raw listing rows.
+"""Jobs that keep datasets current from the stream of raw listing rows, in whatever order those arrive.
 
 Files land up to months late and none may be dropped, so there is no watermark. State that grows with the places
-lives in Spark's state store. State that grows with the rows or the adverts lives in Parquet tables, where it takes
-no executor memory.
+lives in Spark's state store. State that grows with the rows lives in Parquet tables, where it takes no executor
+memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from barrilake.functions.measures import all_present
-from barrilake.operators.grouping import aggregate, latest
-from barrilake.operators.reshape import union_all
+from barrilake.functions.columns import all_present
 from barrilake.plans.indicators.income import newest_income, read_yearly_figures
 from barrilake.plans.indicators.unemployment import newest_unemployment, read_monthly_series
-from barrilake.plans.market.adverts import HAS_CODE, HAS_PRICE, HAS_PRICE_AND_SIZE, PLACE_NAMES
+from barrilake.plans.market.adverts import has_price_and_size
 from barrilake.plans.places.directory import gazetteer, look_up, resolve
-from barrilake.plans.zones.feeds import DEFAULT_SCOPE, LINEAGE_COLUMNS, Scope, with_name_keys
-from barrilake.schemas import NAME_KEYS, PLACE_IDS, ROW_ID
+from barrilake.plans.zones.feeds import DEFAULT_SCOPE, Scope, with_name_keys
+from barrilake.schemas import LINEAGE, NAME_KEYS, PLACE_IDS, PLACE_NAMES, ROW_ID
 from barrilake.sources.scratch import materialize, scratch_folder, scratch_scope
 from barrilake.sources.stores import SnapshotLog, VersionedTable
 from barrilake.sources.tables import Tables
-from barrilake.streaming.running import listing_stream, replay_listings, resumable
+from barrilake.streaming.running import catch_up, resumable
 
-WEEK = ("week_start", "district_id", "operation")
+WEEK = ["week_start", "district_id", "operation"]
 
 
 def read_newest_figures(tables: Tables) -> DataFrame:
@@ -33,152 +31,101 @@ def read_newest_figures(tables: Tables) -> DataFrame:
 
 
 def enrich_arriving_listings(
-    spark: SparkSession, inbox: str, output: str, places: DataFrame, scope: Scope = DEFAULT_SCOPE
+    listings: DataFrame, output: str, places: DataFrame, scope: Scope = DEFAULT_SCOPE
 ) -> DataStreamWriter:
     """Append the city's listings, each once and with the columns of a gazetteer, to the log ``<output>/listings``."""
-    log = SnapshotLog(spark, f"{output}/listings")
+    log = SnapshotLog(listings.sparkSession, f"{output}/listings")
 
     @scratch_scope()
     def store(batch: DataFrame, batch_id: int) -> None:
         log.append(look_up(batch, places))
 
-    in_city = listing_stream(spark, inbox).where(F.col("municipality") == scope.municipality)
-    return resumable(in_city, output).foreachBatch(store)
+    return resumable(listings.where(F.col("municipality") == scope.municipality), output).foreachBatch(store)
 
 
-def total_arriving_weeks(spark: SparkSession, inbox: str, output: str, lookup: DataFrame) -> DataStreamWriter:
-    """Keep the versioned table ``<output>/weeks`` at the counts and price levels per week, district and operation."""
-    log, weeks = SnapshotLog(spark, f"{output}/observations"), VersionedTable(spark, f"{output}/weeks")
-
-    @scratch_scope()
-    def store(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch)
-        unseen = resolve(log.read(after_load=weeks.version), lookup).selectExpr(
-            "trunc(snapshot_date, 'week') AS week_start",
-            "district_id",
-            "operation",
-            "1L AS n_observations",
-            "price AS min_price",
-            "price AS max_price",
-            "price AS price_sum",
-            "size AS size_sum",
-        )
-        merged = aggregate(
-            weeks.with_rows(unseen),
-            WEEK,
-            n_observations="sum(n_observations)",
-            price_m2="sum(price_sum) / sum(size_sum)",
-            min_price="min(min_price)",
-            max_price="max(max_price)",
-            price_sum="sum(price_sum)",
-            size_sum="sum(size_sum)",
-        )
-        weeks.replace(merged, version=log.last_load)
-
-    priced = listing_stream(spark, inbox).where(HAS_PRICE_AND_SIZE)
-    return resumable(priced.select("operation", "price", "size", *PLACE_NAMES, *LINEAGE_COLUMNS), output).foreachBatch(store)
-
-
-def accepted_sightings(known: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows of ``batch`` dated later than everything that arrived before them, each with the one accepted before.
-
-    ``known`` holds each advert's last accepted ``snapshot_date`` and ``price`` from earlier batches. Only the first
-    arrival for a day can be accepted, so the windows see one row per advert and day at most.
-    """
-    firsts = aggregate(
-        batch, ["property_code", "snapshot_date"], arrival="min(struct(landed_at, source_file, item_no, price))"
+def _weekly_terms(observations: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Each observation in the form of a stored week that holds nothing else."""
+    return resolve(observations, lookup).select(
+        F.trunc("snapshot_date", "week").alias("week_start"),
+        "district_id",
+        "operation",
+        F.lit(1).alias("n_observations"),
+        *(F.col("price").alias(name) for name in ("min_price", "max_price", "price_sum")),
+        F.col("size").alias("size_sum"),
     )
-    # Known rows have no arrival, which sorts them first.
-    sightings = union_all([firsts.selectExpr("*", "arrival.price"), known])
-    by_arrival = "PARTITION BY property_code ORDER BY arrival"
-    newest_before = f"max(snapshot_date) OVER ({by_arrival} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    marked = sightings.selectExpr("*", f"(snapshot_date > {newest_before}) IS NOT FALSE AS is_accepted")
-    return marked.where("is_accepted").selectExpr(
-        "property_code",
-        "snapshot_date",
-        "price",
-        f"lag(snapshot_date) OVER ({by_arrival}) AS previous_date",
-        f"lag(price) OVER ({by_arrival}) AS previous_price",
-        f"lead(snapshot_date) OVER ({by_arrival}) IS NULL AS is_newest",
+
+
+def _combine_weeks(terms: DataFrame) -> DataFrame:
+    return terms.groupBy(*WEEK).agg(
+        F.sum("n_observations").alias("n_observations"),
+        (F.sum("price_sum") / F.sum("size_sum")).alias("price_m2"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+        F.sum("price_sum").alias("price_sum"),
+        F.sum("size_sum").alias("size_sum"),
     )
 
 
-def alert_on_price_drops(spark: SparkSession, inbox: str, output: str) -> DataStreamWriter:
-    """Append to ``<output>/alerts`` each sighting that is cheaper than the advert's last known price.
+def total_arriving_weeks(listings: DataFrame, output: str, lookup: DataFrame) -> DataStreamWriter:
+    """Keep the versioned table ``<output>/weeks`` at the counts and price levels per week, district and operation.
 
-    Files must enter the inbox in the order they landed. A batch's alerts go to a folder of their own and the last
-    prices are committed after them under the batch's number, so a repeated batch rewrites the same alerts.
+    Rows first go into a log that drops replayed ones; the table then takes in the loads it has not seen.
     """
-    priced = listing_stream(spark, inbox).where(f"{HAS_CODE} AND {HAS_PRICE}")
-    state = ["property_code", "snapshot_date", "price"]
-    last_prices = VersionedTable(spark, f"{output}/last_prices")
-    last_prices.create(priced.select(*state).schema)
+    spark = listings.sparkSession
+    log, weeks = SnapshotLog(spark, f"{output}/observations"), VersionedTable(spark, f"{output}/weeks")
 
     @scratch_scope()
     def store(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= last_prices.version:
-            return
-        accepted = materialize(accepted_sightings(last_prices.read(), batch))
-        drops = accepted.where("price < previous_price").drop("is_newest")
-        drops.write.parquet(f"{output}/alerts/batch_id={batch_id}", mode="overwrite")
-        last_prices.replace(accepted.where("is_newest").select(*state), version=batch_id)
+        log.append(batch)
+        unseen = _weekly_terms(log.read(after_load=weeks.version), lookup)
+        weeks.replace(_combine_weeks(weeks.with_rows(unseen)), version=log.last_load)
 
-    return resumable(priced.select("property_code", "price", *LINEAGE_COLUMNS), output).foreachBatch(store)
+    priced = listings.where(has_price_and_size()).select("operation", "price", "size", *PLACE_NAMES, *LINEAGE)
+    return resumable(priced, output).foreachBatch(store)
 
 
 def watch_unmatched_places(
-    spark: SparkSession, inbox: str, output: str, lookup: DataFrame, scope: Scope = DEFAULT_SCOPE
+    listings: DataFrame, output: str, lookup: DataFrame, scope: Scope = DEFAULT_SCOPE
 ) -> DataStreamWriter:
     """Keep the versioned table ``<output>/worklist`` at the city's name keys that ``lookup`` lacks.
 
     Spark's state counts every name, and the lookup is applied on storing. Once the job is restarted with a lookup
     that has a name, the next batch takes it off the list.
     """
-    in_city = listing_stream(spark, inbox).where(F.col("municipality") == scope.municipality)
-    names = aggregate(
-        with_name_keys(in_city.where(all_present(*PLACE_NAMES))),
-        NAME_KEYS,
-        n_rows="count(*)",
-        first_landed_at="min(landed_at)",
-        last_landed_at="max(landed_at)",
-        example_name="min(neighborhood)",
+    in_city = listings.where((F.col("municipality") == scope.municipality) & all_present(*PLACE_NAMES))
+    by_name = with_name_keys(in_city).groupBy(*NAME_KEYS)
+    names = by_name.agg(
+        F.count("*").alias("n_rows"),
+        F.min("landed_at").alias("first_landed_at"),
+        F.max("landed_at").alias("last_landed_at"),
+        F.min("neighborhood").alias("example_name"),
     )
-    worklist = VersionedTable(spark, f"{output}/worklist")
+    worklist = VersionedTable(listings.sparkSession, f"{output}/worklist")
+    worklist.create(names.schema)
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        current = latest(worklist.with_rows(changed), NAME_KEYS, ["n_rows"])
-        worklist.replace(current.join(lookup.select(*NAME_KEYS).distinct(), list(NAME_KEYS), "left_anti"))
+    def store(seen: DataFrame, batch_id: int) -> None:
+        worklist.replace(seen.join(lookup.select(*NAME_KEYS).distinct(), NAME_KEYS, "left_anti"))
 
-    return resumable(names, output).outputMode("update").foreachBatch(store)
+    return resumable(names, output).outputMode("complete").foreachBatch(store)
 
 
 def stream_enrich_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach place ids and the newest income and unemployment to listings as they arrive, dropping replayed rows."""
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "exploitation")
-    places = read_newest_figures(tables)
-    replay_listings(tables["listings"], lambda inbox: enrich_arriving_listings(spark, inbox, output, places))
+    catch_up(enrich_arriving_listings(tables.stream("listings"), output, read_newest_figures(tables)))
     stored = SnapshotLog(spark, f"{output}/listings").read()
-    return stored.selectExpr(*ROW_ID, "property_code", "price", *PLACE_IDS, "average_family_income", "registered")
+    return stored.select(*ROW_ID, "property_code", "price", *PLACE_IDS, "average_family_income", "registered")
 
 
 def stream_weekly_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain weekly advert counts and price levels per district from the listing stream, late files included."""
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "exploitation")
-    lookup = tables["lookup_listings"]
-    replay_listings(tables["listings"], lambda inbox: total_arriving_weeks(spark, inbox, output, lookup))
+    catch_up(total_arriving_weeks(tables.stream("listings"), output, tables["lookup_listings"]))
     return VersionedTable(spark, f"{output}/weeks").read().drop("price_sum", "size_sum")
 
 
-def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert whenever an arriving snapshot shows an advert cheaper than its last known price."""
-    output = scratch_folder(spark, "alerts")
-    replay_listings(Tables(spark, data_dir)["listings"], lambda inbox: alert_on_price_drops(spark, inbox, output))
-    return spark.read.parquet(f"{output}/alerts").drop("batch_id")
-
-
 def stream_unmatched_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch arriving listings for place names that the lookup lacks, as a live worklist for its keepers."""
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "worklist")
-    lookup = tables["lookup_listings"]
-    replay_listings(tables["listings"], lambda inbox: watch_unmatched_places(spark, inbox, output, lookup))
+    catch_up(watch_unmatched_places(tables.stream("listings"), output, tables["lookup_listings"]))
     return VersionedTable(spark, f"{output}/worklist").read()

@@ -1,22 +1,18 @@
 """Running streaming jobs, and feeding them stored deliveries.
 
-A job is a function from an inbox folder and an output folder to a configured stream writer. The caller picks the
+A job takes a streaming DataFrame and an output folder, and returns a configured stream writer. The caller picks the
 trigger: ``catch_up`` for a scheduled run, or ``.trigger(processingTime=...).start()`` to keep it going.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from barrilake.schemas import TABLES, ddl
+from barrilake.sources.landing import stream_files
 from barrilake.sources.replay import arrival_batches, restore_files
 from barrilake.sources.scratch import scratch_folder
-
-
-def listing_stream(spark: SparkSession, inbox: str) -> DataFrame:
-    """Raw listing rows from Parquet files as they are put into ``inbox``. No file is too old to be read."""
-    return spark.readStream.schema(ddl(TABLES["listings"])).option("maxFileAge", "36500d").parquet(inbox)
+from barrilake.sources.tables import stream_parquet
 
 
 def resumable(stream: DataFrame, output: str) -> DataStreamWriter:
@@ -33,19 +29,17 @@ def catch_up(job: DataStreamWriter) -> None:
         query.stop()
 
 
-def replay_listings(listings: DataFrame, job: Callable[[str], DataStreamWriter]) -> None:
-    """Put listings into a new inbox in batches by arrival, and run the job from its checkpoint after each."""
-    inbox = scratch_folder(listings.sparkSession, "inbox")
-    writer = job(inbox)
-    for batch in arrival_batches(listings):
-        batch.write.parquet(inbox, mode="append")
-        catch_up(writer)
+def as_arriving_files(files: DataFrame) -> DataFrame:
+    """Put stored files back into a new landing folder, and read that as a stream."""
+    inbox = scratch_folder(files.sparkSession, "inbox")
+    restore_files(files, inbox)
+    return stream_files(files.sparkSession, inbox)
 
 
-def replay_files(files: DataFrame, job: Callable[[str], DataStreamWriter]) -> None:
-    """Put landed files into a new inbox in batches by arrival, and run the job from its checkpoint after each."""
-    inbox = scratch_folder(files.sparkSession, "inbox")
-    writer = job(inbox)
-    for batch in arrival_batches(files):
-        restore_files(batch, inbox)
+def replay_in_arrival_order(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter]) -> None:
+    """Feed archived rows to a job in batches by arrival, running it from its checkpoint after each."""
+    inbox = scratch_folder(rows.sparkSession, "inbox")
+    writer = job(stream_parquet(rows.sparkSession, inbox, rows.schema))
+    for batch in arrival_batches(rows):
+        batch.write.parquet(inbox, mode="append")
         catch_up(writer)

@@ -12,6 +12,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from barrilake.schemas import INCOME_HEADER, TABLES, UNEMPLOYMENT_FIELDS
 from tests.support import plain_key
@@ -27,24 +28,11 @@ BAD_NUMBERS = [None, "", "-", "n/d", "84,5", "12.5", "1e2", " 7 ", "+7", "-3", "
 BAD_DOUBLES = [None, 0.0, -0.0, -1.0, math.nan, math.inf, -math.inf]
 CSV_HEADER = ",".join(f'"{name}"' for name in INCOME_HEADER.values())
 
-_ARROW_TYPES = {
-    "string": pa.string(),
-    "bigint": pa.int64(),
-    "double": pa.float64(),
-    "boolean": pa.bool_(),
-    "date": pa.date32(),
-    "timestamp": pa.timestamp("us", "UTC"),
-}
-
-
-def _arrow_type(kind) -> pa.DataType:
-    return _ARROW_TYPES[kind] if isinstance(kind, str) else pa.struct({k: _arrow_type(v) for k, v in kind.items()})
-
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write all source tables into ``folder``. Tables and columns that are not given are empty and null."""
     for name, schema in TABLES.items():
-        table = pa.Table.from_pylist(tables.get(name, []), pa.schema(_arrow_type(schema)))
+        table = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema))
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
