@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterable, Mapping
 from functools import reduce
-from operator import add, and_
+from operator import add, and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +24,10 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions)
+
+
 def sum_of(terms: Iterable[Column]) -> Column:
     return reduce(add, terms)
 

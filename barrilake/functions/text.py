@@ -16,11 +16,6 @@ from barrilake.functions.columns import ColumnOrName, as_column
 
 # What separates the words of a name, besides spaces: hyphens, straight and curly apostrophes, ASCII white space.
 WORD_BREAKS = "-'’\t\n\v\f\r"
-_BREAKS_AS_SPACES = dict.fromkeys(WORD_BREAKS, " ")
-
-# Nearly every name is tidy: words of these Latin characters, with a single break between them.
-_LATIN = range(0x21, 0x250)
-_IS_TIDY = r"\A[!-&(-,.-\u024F]++(?:[ '’-][!-&(-,.-\u024F]++)*+\z"
 
 # Unicode has no marks or decomposable characters outside these ranges.
 _MARKED_RANGES = (range(0x80, 0x30000), range(0xE0100, 0xE01F0))
@@ -50,7 +45,7 @@ def _plain_forms() -> dict[str, str]:
 
 def _translate(text: Column, forms: Mapping[str, str]) -> Column:
     """Replace each character whose form is one other character, and delete each whose form is empty."""
-    replaced = {character: form for character, form in forms.items() if len(form) == 1 and form != character}
+    replaced = {character: form for character, form in forms.items() if len(form) == 1}
     deleted = [character for character, form in forms.items() if not form]
     return F.translate(text, "".join([*replaced, *deleted]), "".join(replaced.values()))
 
@@ -79,12 +74,10 @@ def strip_accents(text: ColumnOrName) -> Column:
 def name_key(name: ColumnOrName) -> Column:
     """The key of a name: no accents, lower case, single spaces between words. ``-`` gives the empty key."""
     name = as_column(name)
-    plain_lower = {character: _plain_forms().get(character, character).lower() for character in map(chr, _LATIN)}
-    tidy_key = F.when(name.rlike(_IS_TIDY), _translate(name, plain_lower | _BREAKS_AS_SPACES))
-    spaced = _translate(_split_compounds(name), _plain_forms() | _BREAKS_AS_SPACES)
-    any_key = F.trim(F.lower(F.regexp_replace(spaced, "  +", " ")))
+    spaced = _translate(_split_compounds(name), _plain_forms() | dict.fromkeys(WORD_BREAKS, " "))
+    key = F.trim(F.lower(F.regexp_replace(spaced, "  +", " ")))
     # The closing literal tells Spark that only a null name has a null key, so a test for null skips computing it.
-    return F.when(F.isnotnull(name), F.coalesce(tidy_key, any_key, F.lit("")))
+    return F.when(F.isnotnull(name), F.coalesce(key, F.lit("")))
 
 
 def equals_ignoring_ascii_case(text: ColumnOrName, label: str) -> Column:

@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from barrilake.functions.columns import ColumnOrName, named
 
 
-def latest(frame: DataFrame, keys: Sequence[str], order: Sequence[str], /, **measures: Column) -> DataFrame:
-    """Each key's last row by the ``order`` columns, whole and with its nulls, plus ``measures`` over all its rows."""
-    others = [name for name in frame.columns if name not in (*keys, *order, *measures)]
-    last_row = F.max(F.struct(*order, *others)).alias("_last")
-    return frame.groupBy(*keys).agg(last_row, *named(measures)).select(*keys, "_last.*", *measures)
-
-
 def first_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:
     """Each key's first ``count`` rows. Spark applies a limit of this form before the shuffle as well as after."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return frame.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
 
 
-def without_copies(frame: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """One of each set of identical rows. For wide rows this costs half of what ``dropDuplicates`` does."""
-    return first_rows(frame, identity, identity[-1:], 1)
+def latest(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's last row by the ``order`` columns, whole and with its nulls."""
+    return first_rows(frame, keys, [F.desc(name) for name in order], 1)
+
+
+def latest_with(frame: DataFrame, keys: Sequence[str], order: Sequence[str], /, **measures: Column) -> DataFrame:
+    """The ``latest`` rows, plus ``measures`` over all rows of their keys. A measure replaces a column of its name."""
+    others = [name for name in frame.columns if name not in (*keys, *order, *measures)]
+    last_row = F.max(F.struct(*order, *others)).alias("_last")
+    return frame.groupBy(*keys).agg(last_row, *named(measures)).select(*keys, "_last.*", *measures)

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barrilake.operators.sizing import fits_broadcast
-from barrilake.sources.scratch import materialize
+from barrilake.operators.sizing import fits_broadcast, measured
 
 # A key is hot once it has more rows than this, and is then spread over one salt for each such portion.
 ROWS_PER_SALT = 10_000
@@ -19,15 +18,13 @@ _ONE_SIDED_JOINS = ("inner", "left", "left_semi", "left_anti")
 def join_dimension(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """``facts.join(dimension, keys, how)`` for facts that may be skewed and a dimension that may be large.
 
-    A small dimension is broadcast, and the facts are not shuffled at all. Spark's estimate is far too high after
-    joins and aggregates, so a dimension that looks large is stored and measured first. One that really is large goes
+    A dimension that is found to be small is broadcast, and the facts are not shuffled at all. A large one goes
     through ``salted_join``.
     """
-    if not fits_broadcast(dimension):
-        dimension = materialize(dimension)
-        if not fits_broadcast(dimension):
-            return salted_join(facts, dimension, keys, how)
-    return facts.join(F.broadcast(dimension), list(keys), how)
+    dimension = measured(dimension)
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), list(keys), how)
+    return salted_join(facts, dimension, keys, how)
 
 
 def _hot_keys(facts: DataFrame, key_hash: Column, rows_per_salt: int) -> DataFrame:

@@ -2,15 +2,16 @@
 
 from collections.abc import Iterable, Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barrilake.functions.columns import ColumnOrName
+from barrilake.functions.columns import ColumnOrName, all_of, any_of
 from barrilake.operators.reshape import Leaf, leaves, union_all
-from barrilake.sources.scratch import materialize
 
 _FLOATS = ("float", "double")
 _INTEGERS = ("boolean", "tinyint", "smallint", "int", "bigint")
+_SAMPLE_SLOTS = {"text_value": "string", "number_value": "double"}
 
 # 2^14 registers give a standard error of 0.8 percent in at most 16 KB per sketch.
 SKETCH_PRECISION = 14
@@ -88,43 +89,53 @@ def approx_profile(frame: DataFrame) -> DataFrame:
     return summaries.select(F.inline("summaries")).toDF("column_name", "n_rows", "n_null", "approx_distinct")
 
 
-def _first_values(frame: DataFrame, columns: Sequence[Leaf], order: Sequence[str], n_values: int) -> DataFrame:
-    slots = {"text_value": "string", "number_value": "double"}
-    values = [
-        ("number_value" if leaf.kind in _FLOATS + _INTEGERS else "text_value", F.col(leaf.reference))
-        for leaf in columns
-    ]
-    cells, cell = frame.select(_cells(values, slots), *order), ["column_no", *slots]
-    if order:
-        # The least number is found by hashing, which leaves few rows for the sort that the least struct needs.
-        *outer, inner = order
-        firsts = cells.groupBy(*cell, *outer).agg(F.min(inner).alias(inner))
-        distinct = firsts.groupBy(*cell).agg(F.min(F.struct(*order)).alias("position"))
-    else:
-        distinct = cells.distinct().withColumn("position", F.struct(*slots))
-    numbered = distinct.select(
-        _per_column(leaf.name for leaf in columns).alias("column_name"),
-        F.row_number().over(Window.partitionBy("column_no").orderBy("position")).alias("sample_no"),
-        *slots,
-    )
-    return numbered.where(F.col("sample_no") <= n_values)
+def _sample_slot(leaf: Leaf) -> tuple[str, Column]:
+    slot = "number_value" if leaf.kind in _FLOATS + _INTEGERS else "text_value"
+    return slot, F.col(leaf.reference).cast(_SAMPLE_SLOTS[slot])
+
+
+def _sample_cells(frame: DataFrame, columns: Sequence[Leaf], order: Sequence[str]) -> DataFrame:
+    """One row per row and column: ``column_name``, the value, and the ``position`` by which it is ordered."""
+    cells = frame.select(_cells(map(_sample_slot, columns), _SAMPLE_SLOTS), *order)
+    name, position = _per_column(leaf.name for leaf in columns), F.struct(*(order or _SAMPLE_SLOTS))
+    return cells.select(name.alias("column_name"), *_SAMPLE_SLOTS, position.alias("position"))
+
+
+def _earliest(cells: DataFrame, n_values: int) -> DataFrame:
+    values = cells.groupBy("column_name", *_SAMPLE_SLOTS).agg(F.min("position").alias("position"))
+    number = F.row_number().over(Window.partitionBy("column_name").orderBy("position"))
+    return values.withColumn("sample_no", number).where(F.col("sample_no") <= n_values)
+
+
+def _leading_rows(frame: DataFrame, order: Sequence[str], n_rows: int) -> DataFrame:
+    """The first rows by ``order``. Finding where they end from one column spares sorting the whole wide table."""
+    major = F.col(order[0])
+    end = frame.select(major).orderBy(major).limit(n_rows).agg(F.max(major)).first()[0]
+    return frame.where(major.isNull() | (major <= end)).orderBy(*order).limit(n_rows)
+
+
+def _is_other_than(leaf: Leaf, samples: Sequence[dict]) -> Column:
+    slot, value = _sample_slot(leaf)
+    return all_of([F.lit(True), *(~value.eqNullSafe(sample[slot]) for sample in samples)])
 
 
 def first_values(frame: DataFrame, order: Sequence[str] = (), n_values: int = 10, lead_rows: int = 1000) -> DataFrame:
     """Each column's first ``n_values`` distinct values, null included: as they appear by ``order``, else ascending.
 
-    A column that shows that many values within the leading rows is settled by them. Every other column is searched
-    through the whole table. The result is exact, and columns full of unique text are never shuffled.
+    A column that shows that many values within the leading rows is settled by them. For all others, the whole table
+    is searched for rows with a value not seen yet. The result is exact, and hardly anything is shuffled.
     """
     columns = [leaf for leaf in leaves(frame.schema) if leaf.name not in order]
-    if not order:
-        return _first_values(frame, columns, order, n_values)
-    early = materialize(_first_values(frame.orderBy(*order).limit(lead_rows), columns, order, n_values))
-    settled = [row.column_name for row in early.where(F.col("sample_no") == n_values).select("column_name").collect()]
-    unsettled = [leaf for leaf in columns if leaf.name not in settled]
-    if not unsettled:
-        return early
-    return early.where(F.col("column_name").isin(settled)).unionByName(_first_values(frame, unsettled, order, n_values))
+    if order:
+        early = _earliest(_sample_cells(_leading_rows(frame, order, lead_rows), columns, order), n_values).toArrow()
+        seen = {leaf: early.filter(pc.field("column_name") == leaf.name).to_pylist() for leaf in columns}
+        cells = frame.sparkSession.createDataFrame(early)
+        if unsettled := [leaf for leaf in columns if len(seen[leaf]) < n_values]:
+            novel = frame.where(any_of(_is_other_than(leaf, seen[leaf]) for leaf in unsettled))
+            cells = union_all([cells, _sample_cells(novel, unsettled, order)])
+    else:
+        cells = _sample_cells(frame, columns, order)
+    return _earliest(cells, n_values).select("column_name", "sample_no", *_SAMPLE_SLOTS)
 
 
 def smallest_values(frame: DataFrame, column: str, n_values: int) -> DataFrame:

@@ -8,6 +8,13 @@ import math
 
 from pyspark.sql import DataFrame
 
+from barrilake.sources.scratch import materialize
+
+# Tasks differ in size, so each core needs a few of them to stay busy to the end.
+_TASKS_PER_CORE = 3
+# Rewriting this much Parquet takes longer than starting a task for it.
+_WORTH_A_TASK_BYTES = 2**19
+
 
 def _estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -22,10 +29,23 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return _estimated_bytes(frame) <= _settings(frame).autoBroadcastJoinThreshold()
 
 
+def measured(frame: DataFrame) -> DataFrame:
+    """The frame, stored first if it looks too large to broadcast. After a join, estimates are far too high."""
+    return frame if fits_broadcast(frame) else materialize(frame)
+
+
 def pack_small_files(scan: DataFrame) -> DataFrame:
     """Give each task of a file scan a full share of bytes, as long as that leaves no core idle.
 
     Spark puts at most 32 files into a task, however small they are, and each task writes its own output file.
     """
     full_tasks = math.ceil(_estimated_bytes(scan) / _settings(scan).filesMaxPartitionBytes())
-    return scan.coalesce(max(full_tasks, scan.sparkSession.sparkContext.defaultParallelism))
+    return scan.coalesce(max(full_tasks, _TASKS_PER_CORE * scan.sparkSession.sparkContext.defaultParallelism))
+
+
+def spread_if_small(frame: DataFrame, key: str) -> DataFrame:
+    """Share out an input so small that Spark would rewrite it on one or two cores. A large one is not shuffled."""
+    size, n_cores = _estimated_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
+    n_scanning = math.ceil(size / max(_settings(frame).filesOpenCostInBytes(), 1))
+    n_useful = min(size // _WORTH_A_TASK_BYTES, n_cores)
+    return frame.repartition(n_useful, key) if n_useful > 2 * n_scanning else frame

@@ -12,8 +12,8 @@ from barrilake.functions.dates import month_number_of, month_start
 from barrilake.operators.grouping import latest
 from barrilake.operators.series import fill_gaps
 from barrilake.plans.market.adverts import has_code, last_of_month
-from barrilake.plans.places.directory import has_place, resolve
-from barrilake.schemas import PLACE_NAMES, ROW_ID, SNAPSHOT_ORDER
+from barrilake.plans.places.directory import has_place, resolve_spellings
+from barrilake.schemas import ROW_ID, SNAPSHOT_ORDER
 from barrilake.sources.scratch import materialize
 from barrilake.sources.tables import Tables
 from barrilake.sources.zones import Zone
@@ -65,9 +65,8 @@ def market_spells(listings: DataFrame, max_gap_days: int = 45) -> DataFrame:
 
 def stock_flow(listings: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per district and month of the whole period: adverts on offer, newly there, there for the first time, and gone."""
-    month = month_number_of("snapshot_date").alias("month")
-    placed = resolve(listings.where(has_code()).select("property_code", month, *PLACE_NAMES), lookup).where(has_place())
-    presence = placed.select("district_id", "property_code", "month").distinct()
+    placed = resolve_spellings(listings.where(has_code()), lookup, listings).where(has_place())
+    presence = placed.select("district_id", "property_code", month_number_of("snapshot_date").alias("month")).distinct()
 
     advert_months = Window.partitionBy("district_id", "property_code").orderBy("month")
     steps = presence.withColumn("months_since", F.col("month") - F.lag("month").over(advert_months))

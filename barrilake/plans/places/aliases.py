@@ -10,9 +10,9 @@ from barrilake.operators.fuzzy import edit_distance_join
 from barrilake.operators.graph import link_by_shared, with_component_totals, with_components
 from barrilake.operators.joins import join_dimension
 from barrilake.operators.reshape import union_all, union_labelled
-from barrilake.plans.places.directory import gazetteer
+from barrilake.plans.places.directory import gazetteer, has_place
 from barrilake.plans.zones.feeds import per_spelling, with_name_keys
-from barrilake.schemas import LOOKUP_NAMES, NAME_KEYS, PLACE_NAMES
+from barrilake.schemas import LOOKUP_NAMES, NAME_KEYS, PLACE_IDS, PLACE_NAMES
 from barrilake.sources.scratch import materialize
 from barrilake.sources.tables import Tables
 
@@ -33,7 +33,8 @@ def suggest_matches(listings: DataFrame, lookup: DataFrame, max_edits: int = 2)
     places = gazetteer(lookup)
     spellings = per_spelling(listings.where(all_present(*PLACE_NAMES)), n_rows=F.count("*"))
     names = spellings.groupBy(*NAME_KEYS).agg(F.sum("n_rows").alias("n_rows"))
-    unresolved = materialize(names.join(places, NAME_KEYS, "left_anti"))
+    # Spark would move an anti join below the counting, and so compute keys for every listing.
+    unresolved = materialize(names.join(places, NAME_KEYS, "left").where(~has_place()).drop(*PLACE_IDS))
     best = F.min(F.struct("edit_distance", "neighborhood_id", "district_id")).alias("best")
     suggestions = close_places(unresolved, places, max_edits).groupBy(*NAME_KEYS).agg(best)
     return unresolved.join(suggestions, NAME_KEYS, "left").select(
@@ -50,7 +51,7 @@ def _mentions(lookups: Iterable[DataFrame], raw_feeds: Iterable[DataFrame]) -> D
         "id": union_all(lookups).select(*NAME_KEYS, F.col("neighborhood_id").alias("tag")),
     }
     # Storing them first keeps Spark from moving the filter, and with it the keys, down to every feed row.
-    mentions = materialize(union_labelled(tagged, "kind").distinct())
+    mentions = materialize(union_labelled(tagged, "kind"))
     return mentions.where(all_of(~F.col(key).isin("", UNKNOWN_KEY) for key in NAME_KEYS))
 
 

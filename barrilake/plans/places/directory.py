@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from barrilake.functions.columns import all_present
 from barrilake.operators.joins import join_dimension
 from barrilake.operators.reshape import union_labelled
+from barrilake.operators.sizing import fits_broadcast
 from barrilake.plans.zones.feeds import with_name_keys
-from barrilake.schemas import LOOKUP_NAMES, NAME_KEYS, PLACE_IDS
+from barrilake.schemas import LOOKUP_NAMES, NAME_KEYS, PLACE_IDS, PLACE_NAMES
 from barrilake.sources.tables import Tables
 
 
@@ -48,6 +49,17 @@ def resolve(rows: DataFrame, lookup: DataFrame, *figures: DataFrame) -> DataFram
     return look_up(rows, gazetteer(lookup, *figures))
 
 
+def resolve_spellings(rows: DataFrame, lookup: DataFrame, spelt_as_in: DataFrame) -> DataFrame:
+    """``resolve`` for rows that far outnumber their spellings, each of which is normalized only once.
+
+    ``spelt_as_in`` holds every spelling of ``rows`` and is cheap to read: usually the scan that they came from. If it
+    is small, the extra pass is not worth it.
+    """
+    if fits_broadcast(spelt_as_in):
+        return resolve(rows, lookup)
+    return join_dimension(rows, resolve(spelt_as_in.select(*PLACE_NAMES).distinct(), lookup), PLACE_NAMES)
+
+
 def place_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both lookups with one place per name key."""
     lookups = Tables(spark, data_dir).pick(LOOKUP_NAMES)

@@ -8,7 +8,7 @@ from barrilake.operators.grouping import latest
 from barrilake.operators.joins import join_dimension
 from barrilake.operators.reshape import union_all
 from barrilake.plans.market.adverts import observations
-from barrilake.plans.places.directory import directory, resolve
+from barrilake.plans.places.directory import directory, resolve_spellings
 from barrilake.schemas import LOOKUP, NAME_KEYS, PLACE_IDS, PLACE_NAMES, ROW_ID
 from barrilake.sources.scratch import materialize, scratch_folder
 from barrilake.sources.stores import VersionedTable
@@ -63,6 +63,6 @@ def apply_lookup_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 def restate_after_lookup_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the reconciled listings, repair them after the lookup corrections, and report those that changed place."""
     tables, stored = Tables(spark, data_dir), VersionedTable(spark, scratch_folder(spark, "reconciled"))
-    lookup = tables["lookup_listings"]
-    stored.replace(resolve(observations(tables["listings"], ["property_code", *PLACE_NAMES]), lookup))
+    listings, lookup = tables["listings"], tables["lookup_listings"]
+    stored.replace(resolve_spellings(observations(listings, ["property_code", *PLACE_NAMES]), lookup, listings))
     return restate(stored, lookup, edited(lookup, tables["lookup_edits"]))

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrilake.operators.grouping import latest
+from barrilake.operators.grouping import latest_with
 from barrilake.plans.market.adverts import has_code
 from barrilake.plans.places.directory import resolve
 from barrilake.plans.zones.feeds import DEFAULT_SCOPE, LISTINGS, Scope
-from barrilake.schemas import LINEAGE, NAME_KEYS, PLACE_IDS, PLACE_NAMES, SNAPSHOT_ORDER
+from barrilake.schemas import NAME_KEYS, PLACE_IDS, PLACE_NAMES, SNAPSHOT_ORDER
+from barrilake.sources.ledger import Ledger
 from barrilake.sources.replay import arrival_batches
 from barrilake.sources.scratch import scratch_folder
 from barrilake.sources.stores import SnapshotLog, VersionedTable
@@ -31,29 +32,26 @@ ADVERT_STATE = (
 class CurrentListings:
     """A stored table with the newest state of every advert.
 
-    Deliveries first go into a log that drops replayed rows; the table then takes in the loads it has not seen.
     Names are stored raw and resolved on reading, so a corrected lookup needs no rewrite.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.log = SnapshotLog(spark, f"{path}/observations")
+        self.ledger = Ledger(spark, f"{path}/ledger")
         self.table = VersionedTable(spark, f"{path}/adverts")
 
     def merge(self, listings: DataFrame) -> None:
         """Insert new codes and update known ones. A late or replayed delivery never replaces newer state."""
-        advert = ["property_code", *PLACE_NAMES, *ADVERT_STATE]
-        self.log.append(listings.where(has_code()).select(*advert, *LINEAGE))
-        sightings = self.log.read(after_load=self.table.version).select(
-            *advert, *SNAPSHOT_ORDER, F.col("snapshot_date").alias("first_seen"), F.lit(1).alias("n_observations")
-        )
-        merged = latest(
+        rows = listings.where(has_code()).select("property_code", *PLACE_NAMES, *ADVERT_STATE, *SNAPSHOT_ORDER)
+        unseen = self.ledger.admit(rows, load_no=self.table.version + 1)
+        sightings = unseen.withColumns({"first_seen": F.col("snapshot_date"), "n_observations": F.lit(1)})
+        merged = latest_with(
             self.table.with_rows(sightings),
             ["property_code"],
             SNAPSHOT_ORDER,
             first_seen=F.min("first_seen"),
             n_observations=F.sum("n_observations"),
         )
-        self.table.replace(merged, version=self.log.last_load)
+        self.table.replace(merged)
 
     def read(self, lookup: DataFrame) -> DataFrame:
         """Every advert as last seen, with the place that it resolves to."""
@@ -68,15 +66,13 @@ def load_listings(dataset: SnapshotLog, arrived: DataFrame, scope: Scope = DEFAU
 
 def describe_months(dataset: SnapshotLog) -> DataFrame:
     """Per month partition: rows, files, distinct pairs of name keys and the last arrival."""
-    month = F.col("snapshot_month").alias("month_start")
-    entries, rows = dataset.ledger(), dataset.read()
-    files = entries.groupBy(month).agg(
-        F.sum("n_rows").alias("n_rows"),
+    by_month = dataset.read().groupBy(F.col("snapshot_month").alias("month_start"))
+    return by_month.agg(
+        F.count("*").alias("n_rows"),
         F.count_distinct("source_file").alias("n_files"),
-        F.max("last_landed_at").alias("last_landed_at"),
+        F.count_distinct(*NAME_KEYS).alias("n_key_pairs"),
+        F.max("landed_at").alias("last_landed_at"),
     )
-    names = rows.groupBy(month).agg(F.count_distinct(*NAME_KEYS).alias("n_key_pairs"))
-    return files.join(names, "month_start").select("month_start", "n_rows", "n_files", "n_key_pairs", "last_landed_at")
 
 
 def current_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,7 +92,7 @@ def exploit(formatted: Zone, exploitation: Zone, datasets: Iterable[str] = tuple
         build, inputs = RECIPES[dataset]
         exploitation.publish(dataset, build(*(formatted[name] for name in inputs)))
 
-    run_together(exploitation.spark, publish, [name for name in datasets if not exploitation.is_done(name)])
+    run_together(exploitation.spark, publish, exploitation.pending(datasets))
 
 
 def refresh_zones(landing: Landing, formatted: Zone, exploitation: Zone, scope: Scope = DEFAULT_SCOPE) -> None:

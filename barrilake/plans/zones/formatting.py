@@ -1,9 +1,9 @@
 """From landed files, or from the archives, to the formatted zone.
 
-Every dataset is written in one pass without a shuffle. The feeds keep the name of their file in ``source_file``.
+Every dataset is written in one pass. The feeds keep the name of their file in ``source_file``.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,37 +22,41 @@ from barrilake.sources.zones import Zone
 FORMATTED_DATASETS = (*FEEDS, *LOOKUP_NAMES)
 
 
-def _publish(read_raw: Callable[[str], DataFrame], zone: Zone, datasets: Iterable[str], scope: Scope) -> None:
-    """Format and write the datasets that this run has not finished, counting rows on the way."""
-
-    def publish(dataset: str) -> None:
-        read, written = Observation(), Observation()
-        rows = read_raw(dataset).observe(read, F.count("*").alias("rows_read"))
-        if dataset in FEEDS:
-            rows = FEEDS[dataset].formatted(rows, scope).drop("item_no", "snapshot_date", "landed_at")
-        zone.publish(dataset, rows.observe(written, F.count("*").alias("rows_written")), counters=[read, written])
-
-    run_together(zone.spark, publish, [name for name in datasets if not zone.is_done(name)])
+def _formatted(dataset: str, raw: DataFrame, scope: Scope) -> DataFrame:
+    """What the zone stores of a dataset's raw rows. A lookup is stored as it is."""
+    if dataset not in FEEDS:
+        return raw
+    return FEEDS[dataset].formatted(raw, scope).drop("item_no", "snapshot_date", "landed_at")
 
 
 def format_landing(
     landing: Landing, formatted: Zone, datasets: Iterable[str] = FORMATTED_DATASETS, scope: Scope = DEFAULT_SCOPE
 ) -> None:
-    """The first job: overwrite the formatted zone with the feeds and lookups found in the landing zone."""
+    """The first job: overwrite the formatted zone with the feeds and lookups found in the landing zone.
 
-    def read_raw(dataset: str) -> DataFrame:
-        if dataset in FEEDS:
-            return FEEDS[dataset].read_landed(formatted.spark, landing.path(dataset), scope)
-        return read_lookup(formatted.spark, landing.path(dataset))
+    Rows are counted on their way through, so the audit parses no file again.
+    """
 
-    _publish(read_raw, formatted, datasets, scope)
+    def publish(dataset: str) -> None:
+        spark, path = formatted.spark, landing.path(dataset)
+        raw = FEEDS[dataset].read_landed(spark, path, scope) if dataset in FEEDS else read_lookup(spark, path)
+        read, written = Observation(), Observation()
+        rows = _formatted(dataset, raw.observe(read, F.count("*").alias("rows_read")), scope)
+        formatted.publish(dataset, rows.observe(written, F.count("*").alias("rows_written")), counters=[read, written])
+
+    run_together(formatted.spark, publish, formatted.pending(datasets))
 
 
 def backfill(
     tables: Tables, formatted: Zone, datasets: Iterable[str] = FORMATTED_DATASETS, scope: Scope = DEFAULT_SCOPE
 ) -> None:
     """Overwrite the formatted zone from the archived raw rows, by the rules that landed files go through."""
-    _publish(lambda name: tables[FEEDS[name].archive if name in FEEDS else name], formatted, datasets, scope)
+
+    def publish(dataset: str) -> None:
+        raw = tables.for_rewrite(FEEDS[dataset].archive) if dataset in FEEDS else tables[dataset]
+        formatted.publish(dataset, _formatted(dataset, raw, scope))
+
+    run_together(formatted.spark, publish, formatted.pending(datasets))
 
 
 def audit_zone(formatted: Zone) -> DataFrame:
@@ -82,6 +86,14 @@ def audit_files(raw: DataFrame, written: DataFrame, lookup: DataFrame) -> DataFr
     )
 
 
+def audit_backfill(tables: Tables, formatted: Zone) -> DataFrame:
+    """``audit_files`` for every feed of a backfilled zone."""
+    audits = {
+        name: audit_files(tables[feed.archive], formatted[name], formatted[feed.lookup]) for name, feed in FEEDS.items()
+    }
+    return union_labelled(audits, "dataset")
+
+
 def stack_deliveries(archived: DataFrame, files: DataFrame) -> DataFrame:
     """Archived listings and the adverts of landed files in one dataset, with all columns of both and an ``origin``."""
     return union_labelled({"archive": archived, "landed": parse_adverts(files)}, "origin")
@@ -123,10 +135,7 @@ def format_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the formatted zone from the archives, and count rows read, written and matched per source file."""
     tables, formatted = Tables(spark, data_dir), Zone.scratch(spark, "formatted")
     backfill(tables, formatted)
-    audits = {
-        name: audit_files(tables[feed.archive], formatted[name], formatted[feed.lookup]) for name, feed in FEEDS.items()
-    }
-    return union_labelled(audits, "dataset")
+    return audit_backfill(tables, formatted)
 
 
 def flatten_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +146,7 @@ def flatten_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_listing_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish archived and newly landed adverts as one dataset, and show the columns in which the two differ."""
     tables = Tables(spark, data_dir)
-    stacked = stack_deliveries(tables["listings"], tables["listing_files"])
+    stacked = stack_deliveries(tables.for_rewrite("listings"), tables["listing_files"])
     published = Zone.scratch(spark, "formatted").publish("listing_deliveries", stacked)
     return published.select(
         "origin",

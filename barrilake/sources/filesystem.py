@@ -19,11 +19,6 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
-def any_matching(spark: SparkSession, pattern: str) -> bool:
-    system, location = _resolve(spark, pattern)
-    return bool(system.globStatus(location))
-
-
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder unless it exists, and return its full URI."""
     system, location = _resolve(spark, path)

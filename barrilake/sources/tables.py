@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from barrilake.operators.sizing import spread_if_small
 from barrilake.schemas import TABLES
 
 # A file stream would otherwise skip files that are a week older than the newest it has seen.
@@ -33,6 +34,10 @@ class Tables:
     def pick(self, names: Iterable[str]) -> dict[str, DataFrame]:
         return {name: self[name] for name in names}
 
+    def for_rewrite(self, archive: str) -> DataFrame:
+        """An archive whose rows will be written out whole, which keeps all cores busy even if it is small."""
+        return spread_if_small(self[archive], "source_file")
+
     def stream(self, name: str) -> DataFrame:
         """The table as a stream: the files that it has, then each file that is added to it."""
         # A plain path would have to be a folder. As a pattern it also matches a table that is a single file.

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -58,9 +58,9 @@ class Zone:
         except json.JSONDecodeError:
             return {}
 
-    def is_done(self, dataset: str) -> bool:
-        """Whether this very run has published ``dataset``."""
-        return self.receipt(dataset).get("run_id") == self.run_id
+    def pending(self, datasets: Iterable[str]) -> list[str]:
+        """Those of the datasets that this very run has not published yet."""
+        return [dataset for dataset in datasets if self.receipt(dataset).get("run_id") != self.run_id]
 
     def __getitem__(self, dataset: str) -> DataFrame:
         """Read a dataset, be it from a plain Spark job, but refuse one that was only partly written."""

@@ -10,7 +10,7 @@ from barrilake.sources.landing import parse_adverts, parse_unemployment
 from barrilake.sources.scratch import scratch_folder
 from barrilake.sources.stores import VersionedTable
 from barrilake.sources.tables import Tables, no_rows
-from barrilake.streaming.running import as_arriving_files, catch_up, resumable
+from barrilake.streaming.running import catch_up, resumable
 
 
 def format_arriving_listings(files: DataFrame, output: str, scope: Scope = DEFAULT_SCOPE) -> DataStreamWriter:
@@ -39,8 +39,8 @@ def total_arriving_unemployment(
 
 def stream_format_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format listing snapshot files as they land, and show the main columns of what was appended."""
-    files, output = Tables(spark, data_dir)["listing_files"], scratch_folder(spark, "formatted")
-    catch_up(format_arriving_listings(as_arriving_files(files), output))
+    files, output = Tables(spark, data_dir).stream("listing_files"), scratch_folder(spark, "formatted")
+    catch_up(format_arriving_listings(files, output))
     stored = spark.read.schema(LISTINGS.formatted(parse_adverts(files)).schema).parquet(f"{output}/listings")
     return stored.select(*ROW_ID, "property_code", "price", "size", "rooms", *NAME_KEYS)
 
@@ -48,6 +48,5 @@ def stream_format_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_unemployment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the per-place unemployment totals up to date as API pages arrive, and show them at the end."""
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "exploitation")
-    pages = as_arriving_files(tables["unemployment_pages"])
-    catch_up(total_arriving_unemployment(pages, output, tables["lookup_income"]))
+    catch_up(total_arriving_unemployment(tables.stream("unemployment_pages"), output, tables["lookup_income"]))
     return VersionedTable(spark, f"{output}/totals").read()

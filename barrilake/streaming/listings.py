@@ -1,8 +1,7 @@
 """Jobs that keep datasets current from the stream of raw listing rows, in whatever order those arrive.
 
 Files land up to months late and none may be dropped, so there is no watermark. State that grows with the places
-lives in Spark's state store. State that grows with the rows lives in Parquet tables, where it takes no executor
-memory.
+lives in Spark's state store. Which rows were seen is kept in a ledger on disk, where it takes no executor memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +12,10 @@ from barrilake.functions.columns import all_present
 from barrilake.plans.indicators.income import newest_income, read_yearly_figures
 from barrilake.plans.indicators.unemployment import newest_unemployment, read_monthly_series
 from barrilake.plans.market.adverts import has_price_and_size
-from barrilake.plans.places.directory import gazetteer, look_up, resolve
+from barrilake.plans.places.directory import gazetteer, look_up, resolve_spellings
 from barrilake.plans.zones.feeds import DEFAULT_SCOPE, Scope, with_name_keys
-from barrilake.schemas import LINEAGE, NAME_KEYS, PLACE_IDS, PLACE_NAMES, ROW_ID
+from barrilake.schemas import NAME_KEYS, PLACE_IDS, PLACE_NAMES, ROW_ID, SNAPSHOT_ORDER
+from barrilake.sources.ledger import Ledger
 from barrilake.sources.scratch import materialize, scratch_folder, scratch_scope
 from barrilake.sources.stores import SnapshotLog, VersionedTable
 from barrilake.sources.tables import Tables
@@ -38,14 +38,14 @@ def enrich_arriving_listings(
 
     @scratch_scope()
     def store(batch: DataFrame, batch_id: int) -> None:
-        log.append(look_up(batch, places))
+        log.append(batch, prepare=lambda rows: look_up(rows, places))
 
     return resumable(listings.where(F.col("municipality") == scope.municipality), output).foreachBatch(store)
 
 
-def _weekly_terms(observations: DataFrame, lookup: DataFrame) -> DataFrame:
+def _weekly_terms(observations: DataFrame) -> DataFrame:
     """Each observation in the form of a stored week that holds nothing else."""
-    return resolve(observations, lookup).select(
+    return observations.select(
         F.trunc("snapshot_date", "week").alias("week_start"),
         "district_id",
         "operation",
@@ -67,20 +67,18 @@ def _combine_weeks(terms: DataFrame) -> DataFrame:
 
 
 def total_arriving_weeks(listings: DataFrame, output: str, lookup: DataFrame) -> DataStreamWriter:
-    """Keep the versioned table ``<output>/weeks`` at the counts and price levels per week, district and operation.
-
-    Rows first go into a log that drops replayed ones; the table then takes in the loads it has not seen.
-    """
+    """Keep the versioned table ``<output>/weeks`` at the counts and price levels per week, district and operation."""
     spark = listings.sparkSession
-    log, weeks = SnapshotLog(spark, f"{output}/observations"), VersionedTable(spark, f"{output}/weeks")
+    ledger, weeks = Ledger(spark, f"{output}/ledger"), VersionedTable(spark, f"{output}/weeks")
 
     @scratch_scope()
     def store(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch)
-        unseen = _weekly_terms(log.read(after_load=weeks.version), lookup)
-        weeks.replace(_combine_weeks(weeks.with_rows(unseen)), version=log.last_load)
+        unseen = ledger.admit(batch, load_no=weeks.version + 1)
+        placed = resolve_spellings(unseen, lookup, spelt_as_in=batch)
+        weeks.replace(_combine_weeks(weeks.with_rows(_weekly_terms(placed))))
 
-    priced = listings.where(has_price_and_size()).select("operation", "price", "size", *PLACE_NAMES, *LINEAGE)
+    columns = ["operation", "price", "size", *PLACE_NAMES, *SNAPSHOT_ORDER]
+    priced = listings.where(has_price_and_size()).select(*columns)
     return resumable(priced, output).foreachBatch(store)
 
 
