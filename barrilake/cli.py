@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from barrilake.catalog import all_queries, purpose
 from barrilake.plans.zones.exploitation import exploit, refresh_zones
 from barrilake.plans.zones.feeds import DEFAULT_SCOPE, Scope
-from barrilake.plans.zones.formatting import FORMATTED_DATASETS, audit_zone, backfill, format_landing
+from barrilake.plans.zones.formatting import FORMATTED_DATASETS, audit_backfill, audit_zone, backfill, format_landing
 from barrilake.schemas import TABLES
 from barrilake.session import build_session
 from barrilake.sources.landing import Landing, stream_files
@@ -48,9 +48,9 @@ def _format(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
-    formatted = Zone(spark, options.formatted, options.run_id)
-    backfill(Tables(spark, options.tables), formatted, scope=_scope(options))
-    audit_zone(formatted).show(truncate=False)
+    tables, formatted = Tables(spark, options.tables), Zone(spark, options.formatted, options.run_id)
+    backfill(tables, formatted, scope=_scope(options))
+    audit_backfill(tables, formatted).groupBy("dataset").sum().show(truncate=False)
 
 
 def _exploit(spark: SparkSession, options: argparse.Namespace) -> None:

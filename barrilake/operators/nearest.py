@@ -47,10 +47,9 @@ def _in_cubes(targets: DataFrame) -> DataFrame:
 
 def _count_both(sites: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key: ``n_sites`` and ``n_targets``."""
-    both = union_labelled({"site": sites.select(*keys), "target": targets.select(*keys)}, "kind")
-    return both.groupBy(*keys).agg(
-        F.count_if(F.col("kind") == "site").alias("n_sites"), F.count_if(F.col("kind") == "target").alias("n_targets")
-    )
+    sides = {"n_sites": sites.select(*keys), "n_targets": targets.select(*keys)}
+    counts = (F.count_if(F.col("_side") == side).alias(side) for side in sides)
+    return union_labelled(sides, "_side").groupBy(*keys).agg(*counts)
 
 
 def _search_radii(rows: DataFrame, targets: DataFrame, groups: Sequence[str], count: int, limit: float) -> DataFrame:

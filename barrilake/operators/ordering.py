@@ -13,7 +13,7 @@ from barrilake.functions.columns import named
 from barrilake.operators.joins import join_dimension
 from barrilake.sources.scratch import materialize
 
-# A group of up to this many values is handed to Spark's own ``percentile``, which holds them all in memory.
+# A group of up to this many values is sorted in memory.
 MAX_UNSLICED_ROWS = 50_000
 
 
@@ -55,13 +55,19 @@ def with_standing(frame: DataFrame, groups: Sequence[str], value: str) -> DataFr
     return join_dimension(frame, distribution(frame, groups, [value]), [*groups, value])
 
 
+def _between(lower: Column, upper: Column, fraction: Column) -> Column:
+    return F.when(lower == upper, lower).otherwise(lower * (1 - fraction) + upper * fraction)
+
+
 def _quantiles_in_memory(frame: DataFrame, groups: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
-    points = F.percentile(value, list(shares.values()))
-    return frame.groupBy(*groups).agg(
-        F.count("*").alias("n_values"),
-        F.avg(value).alias("mean"),
-        *(points[position].alias(name) for position, name in enumerate(shares)),
+    def quantile(share: float) -> Column:
+        position = share * (F.col("n_values") - 1)
+        return _between(F.col("_sorted")[F.floor(position)], F.col("_sorted")[F.ceil(position)], position % 1)
+
+    listed = frame.groupBy(*groups).agg(
+        F.count("*").alias("n_values"), F.avg(value).alias("mean"), F.sort_array(F.collect_list(value)).alias("_sorted")
     )
+    return listed.withColumns({name: quantile(share) for name, share in shares.items()}).drop("_sorted")
 
 
 def _quantiles_by_slices(frame: DataFrame, groups: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
@@ -70,8 +76,7 @@ def _quantiles_by_slices(frame: DataFrame, groups: Sequence[str], value: str, sh
 
     def quantile(share: float) -> Column:
         position = share * (F.col("n_total") - 1)
-        lower, upper, fraction = value_at(F.floor(position)), value_at(F.ceil(position)), F.max(position % 1)
-        return F.when(lower == upper, lower).otherwise(lower * (1 - fraction) + upper * fraction)
+        return _between(value_at(F.floor(position)), value_at(F.ceil(position)), F.max(position % 1))
 
     by_group = distribution(frame, groups, [value]).groupBy(*groups)
     return by_group.agg(

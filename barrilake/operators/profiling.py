@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barrilake.functions.columns import ColumnOrName, all_of, any_of
+from barrilake.functions.columns import ColumnOrName, any_of, is_true
 from barrilake.operators.reshape import Leaf, leaves, union_all
 
 _FLOATS = ("float", "double")
@@ -116,7 +116,8 @@ def _leading_rows(frame: DataFrame, order: Sequence[str], n_rows: int) -> DataFr
 
 def _is_other_than(leaf: Leaf, samples: Sequence[dict]) -> Column:
     slot, value = _sample_slot(leaf)
-    return all_of([F.lit(True), *(~value.eqNullSafe(sample[slot]) for sample in samples)])
+    known = [sample[slot] for sample in samples]
+    return F.when(value.isNull(), None not in known).otherwise(~is_true(value.isin(known)))
 
 
 def first_values(frame: DataFrame, order: Sequence[str] = (), n_values: int = 10, lead_rows: int = 1000) -> DataFrame:

@@ -1,16 +1,20 @@
 """Income, unemployment and asking prices side by side, one row per neighborhood."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barrilake.functions.columns import all_present
+from barrilake.functions.dates import month_number, month_start
 from barrilake.operators.ordering import distribution, medians, with_standing
-from barrilake.operators.reshape import union_all
+from barrilake.operators.reshape import union_all, union_labelled
 from barrilake.plans.indicators.income import LISTING_YEAR, newest_income, read_yearly_figures
 from barrilake.plans.indicators.unemployment import read_monthly_series
 from barrilake.plans.market.adverts import is_for_sale, priced_adverts
 from barrilake.plans.places.directory import directory, has_place
 from barrilake.schemas import LOOKUP_NAMES, PLACE_IDS
+from barrilake.session import run_together
 from barrilake.sources.scratch import materialize
 from barrilake.sources.tables import Tables, small_table
 from barrilake.sources.zones import Zone
@@ -37,11 +41,16 @@ def sale_prices(listings: DataFrame, lookup: DataFrame) -> DataFrame:
     return medians(prices, PLACE_IDS, "price_m2", "median_price_m2").withColumnRenamed("n_values", "n_for_sale")
 
 
+def known_places(lookups: Iterable[DataFrame]) -> DataFrame:
+    """The places that a name can resolve to through any of the lookups."""
+    return union_all(directory(lookup).select(*PLACE_IDS) for lookup in lookups).distinct()
+
+
 def read_indicators(tables: Tables) -> DataFrame:
     """Every place of either lookup with its ``living_conditions`` and ``sale_prices``."""
-    places = union_all(directory(tables[name]).select(*PLACE_IDS) for name in LOOKUP_NAMES).distinct()
     return (
-        places.join(read_living_conditions(tables), PLACE_IDS, "left")
+        known_places(tables.pick(LOOKUP_NAMES).values())
+        .join(read_living_conditions(tables), PLACE_IDS, "left")
         .join(sale_prices(tables["listings"], tables["lookup_listings"]), PLACE_IDS, "left")
         .fillna({"n_for_sale": 0})
     )
@@ -88,6 +97,20 @@ def affordability(prices: DataFrame, yearly_income: DataFrame) -> DataFrame:
     )
 
 
+def series_gaps(series: DataFrame, lookups: Iterable[DataFrame], period: Column) -> DataFrame:
+    """For every known place, each run of periods that ``series`` lacks within the span of the whole series.
+
+    ``period`` numbers a row's year or month; a run goes from ``first`` to ``last``.
+    """
+    present = materialize(series.select(*PLACE_IDS, period.alias("period")))
+    # With a fence just outside each end of the span, the gaps at the ends are found like all others.
+    ends = present.agg(F.array(F.min("period") - 1, F.max("period") + 1)).scalar()
+    fences = known_places(lookups).withColumn("ends", ends).select(*PLACE_IDS, F.explode("ends").alias("period"))
+    following = F.lead("period").over(Window.partitionBy(*PLACE_IDS).orderBy("period"))
+    runs = present.unionByName(fences).select(*PLACE_IDS, F.col("period") + 1, following - 1)
+    return runs.toDF(*PLACE_IDS, "first", "last").where(F.col("first") <= F.col("last"))
+
+
 def place_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one row per neighborhood that combines income, unemployment and asking prices."""
     return Zone.scratch(spark, "exploitation").publish("place_indicators", read_indicators(Tables(spark, data_dir)))
@@ -102,3 +125,24 @@ def affordability_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighborhoods ranked by how dear their homes are for their residents' income."""
     tables = Tables(spark, data_dir)
     return affordability(sale_prices(tables["listings"], tables["lookup_listings"]), read_yearly_figures(tables))
+
+
+def statistics_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of time for which a place has no usable income or unemployment figure: what to ask the office for."""
+    tables = Tables(spark, data_dir)
+    # Each feed's clean series, the number of a row's period, and the months in a period.
+    feeds = {
+        "income": (read_yearly_figures, F.col("year"), 12),
+        "unemployment": (read_monthly_series, month_number("year", "month"), 1),
+    }
+
+    def gaps(dataset: str) -> DataFrame:
+        read_series, period, n_months = feeds[dataset]
+        return series_gaps(read_series(tables), tables.pick(LOOKUP_NAMES).values(), period).select(
+            *PLACE_IDS,
+            month_start(F.col("first") * n_months).alias("first_day"),
+            F.date_sub(month_start((F.col("last") + 1) * n_months), 1).alias("last_day"),
+            (F.col("last") - F.col("first") + 1).alias("n_periods"),
+        )
+
+    return union_labelled(run_together(spark, gaps, feeds), "dataset")

@@ -143,3 +143,21 @@ ASOF LEFT JOIN ({YEARLY_FIGURES}) AS income
 ASOF LEFT JOIN (SELECT *, make_date(year, month, 1) AS unemployment_month FROM ({UNEMPLOYMENT_MONTHLY})) AS jobless
      ON listing.district_id = jobless.district_id AND listing.neighborhood_id = jobless.neighborhood_id
      AND date_trunc('month', snapshot_date)::DATE > unemployment_month"""
+
+
+def _gaps(dataset: str, series: str, start: str, step: str) -> str:
+    return f"""(
+WITH present AS (SELECT {PLACE}, {start} AS day FROM ({series})),
+     calendar AS (SELECT day, row_number() OVER (ORDER BY day) AS period_no
+                  FROM (SELECT unnest(generate_series(min(day), max(day), {step}))::DATE AS day FROM present)),
+     missing AS (SELECT *, period_no - row_number() OVER (PARTITION BY {PLACE} ORDER BY day) AS run
+                 FROM (SELECT DISTINCT {PLACE}, calendar.* FROM ({PLACE_DIRECTORY}), calendar)
+                 ANTI JOIN present USING ({PLACE}, day))
+SELECT '{dataset}' AS dataset, {PLACE}, min(day) AS first_day, (max(day) + {step})::DATE - 1 AS last_day,
+       count(*)::INT AS n_periods
+FROM missing GROUP BY {PLACE}, run)"""
+
+
+STATISTICS_GAPS = f"""
+{_gaps("income", YEARLY_FIGURES, "make_date(year, 1, 1)", "INTERVAL 1 YEAR")}
+UNION ALL {_gaps("unemployment", UNEMPLOYMENT_MONTHLY, "make_date(year, month, 1)", "INTERVAL 1 MONTH")}"""

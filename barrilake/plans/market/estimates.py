@@ -30,10 +30,10 @@ def price_quantiles(listings: DataFrame, accuracy: int = 1000) -> DataFrame:
 
 def advert_sketches(listings: DataFrame) -> DataFrame:
     """Per district key and month: the rows, and a ``sketch`` of their distinct codes."""
-    rows = listings.where(all_present("property_code", "district")).withColumn("district_n", name_key("district"))
-    return rows.groupBy("district_n", snapshot_month()).agg(
-        F.count("*").alias("n_rows"), distinct_sketch("property_code").alias("sketch")
-    )
+    by_spelling = listings.where(all_present("property_code", "district")).groupBy("district", snapshot_month())
+    spellings = by_spelling.agg(F.count("*").alias("n_rows"), distinct_sketch("property_code").alias("sketch"))
+    by_key = spellings.withColumn("district_n", name_key("district")).groupBy("district_n", "month_start")
+    return by_key.agg(F.sum("n_rows").alias("n_rows"), F.hll_union_agg("sketch").alias("sketch"))
 
 
 def advert_totals(sketches: DataFrame) -> DataFrame:

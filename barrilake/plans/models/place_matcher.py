@@ -17,8 +17,7 @@ from barrilake.operators.joins import join_dimension
 from barrilake.operators.regression import fit_logistic
 from barrilake.operators.reshape import union_all, union_labelled
 from barrilake.plans.places.aliases import close_places
-from barrilake.plans.places.directory import gazetteer, has_place
-from barrilake.plans.zones.feeds import with_name_keys
+from barrilake.plans.places.directory import gazetteer, has_place, resolve_spellings
 from barrilake.schemas import NAME_KEYS, PLACE_IDS, PLACE_NAMES, SNAPSHOT_ORDER
 from barrilake.sources.scratch import materialize
 from barrilake.sources.tables import Tables
@@ -40,9 +39,8 @@ _PROPOSAL = [*NAME_KEYS, "place"]
 
 def _sightings(listings: DataFrame, lookup: DataFrame) -> DataFrame:
     """Each sighting as last seen: its ``known_place``, if any, and hashes of its map cell and its street."""
-    named = with_name_keys(listings.where(all_present(*PLACE_NAMES)))
-    rows = named.select(*NAME_KEYS, "property_code", *POSITION, "address", *SNAPSHOT_ORDER)
-    placed = join_dimension(latest(rows, [*NAME_KEYS, "property_code"], SNAPSHOT_ORDER), gazetteer(lookup), NAME_KEYS)
+    named = resolve_spellings(listings.where(all_present(*PLACE_NAMES)), lookup, listings)
+    placed = latest(named, [*NAME_KEYS, "property_code"], SNAPSHOT_ORDER)
     cell = (grid_index(degrees, CELLS_PER_DEGREE) for degrees in POSITION)
     return placed.withColumn("street", name_key(F.trim(F.regexp_replace("address", "[0-9,]+", " ")))).select(
         *NAME_KEYS,
@@ -65,7 +63,8 @@ def _voted_candidates(sightings: DataFrame) -> DataFrame:
     others_there = F.col("n_votes") - F.equal_null("place", "known_place").cast("int")
     others = F.col("n_total") - F.isnotnull("known_place").cast("int")
     # The added half makes a single voter count for less than many who agree.
-    return voted.where(others_there > 0).select(*_SIGHTING, "place", "kind", (others_there / (others + 0.5)).alias("share"))
+    share = others_there / (others + 0.5)
+    return voted.where(others_there > 0).select(*_SIGHTING, "place", "kind", share.alias("share"))
 
 
 def _similarities(proposals: DataFrame, entries: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ from barrilake.operators.fuzzy import edit_distance_join
 from barrilake.operators.graph import link_by_shared, with_component_totals, with_components
 from barrilake.operators.joins import join_dimension
 from barrilake.operators.reshape import union_all, union_labelled
-from barrilake.plans.places.directory import gazetteer, has_place
+from barrilake.plans.places.directory import complete_entries, gazetteer, has_place
 from barrilake.plans.zones.feeds import per_spelling, with_name_keys
-from barrilake.schemas import LOOKUP_NAMES, NAME_KEYS, PLACE_IDS, PLACE_NAMES
+from barrilake.schemas import DISPLAY_NAMES, LOOKUP, LOOKUP_NAMES, NAME_KEYS, PLACE_IDS, PLACE_NAMES
 from barrilake.sources.scratch import materialize
 from barrilake.sources.tables import Tables
 
@@ -28,13 +28,19 @@ def close_places(names: DataFrame, places: DataFrame, max_edits: int) -> DataFra
     return join_dimension(pairs, places.withColumnsRenamed(matched), list(matched.values())).drop(*matched.values())
 
 
+def unresolved_names(listings: DataFrame, places: DataFrame) -> DataFrame:
+    """The pairs of name keys that a gazetteer lacks, with their ``n_rows`` and their ``commonest`` spelling."""
+    spellings = per_spelling(listings.where(all_present(*PLACE_NAMES)), n_rows=F.count("*"))
+    commonest = F.max(F.struct("n_rows", *PLACE_NAMES)).alias("commonest")
+    names = spellings.groupBy(*NAME_KEYS).agg(F.sum("n_rows").alias("n_rows"), commonest)
+    # Spark would move an anti join below the counting, and so compute keys for every listing.
+    return materialize(names.join(places, NAME_KEYS, "left").where(~has_place()).select(*names.columns))
+
+
 def suggest_matches(listings: DataFrame, lookup: DataFrame, max_edits: int = 2) -> DataFrame:
     """Each unresolved pair of name keys with its rows and, if one is close enough, the nearest lookup entry's place."""
     places = gazetteer(lookup)
-    spellings = per_spelling(listings.where(all_present(*PLACE_NAMES)), n_rows=F.count("*"))
-    names = spellings.groupBy(*NAME_KEYS).agg(F.sum("n_rows").alias("n_rows"))
-    # Spark would move an anti join below the counting, and so compute keys for every listing.
-    unresolved = materialize(names.join(places, NAME_KEYS, "left").where(~has_place()).drop(*PLACE_IDS))
+    unresolved = unresolved_names(listings, places)
     best = F.min(F.struct("edit_distance", "neighborhood_id", "district_id")).alias("best")
     suggestions = close_places(unresolved, places, max_edits).groupBy(*NAME_KEYS).agg(best)
     return unresolved.join(suggestions, NAME_KEYS, "left").select(
@@ -42,6 +48,22 @@ def suggest_matches(listings: DataFrame, lookup: DataFrame, max_edits: int = 2)
     )
 
 
+def draft_entries(listings: DataFrame, lookup: DataFrame, max_edits: int = 2) -> DataFrame:
+    """New lookup rows for the unresolved names that are close to just one place, with the ``n_rows`` each recovers.
+
+    A name that could mean two places is left to a person, even if one of them is closer.
+    """
+    places = gazetteer(lookup)
+    unresolved, place = unresolved_names(listings, places), F.struct(*PLACE_IDS)
+    by_name = close_places(unresolved, places, max_edits).groupBy(*NAME_KEYS)
+    options = by_name.agg(F.min(place).alias("place"), (F.min(place) == F.max(place)).alias("is_only"))
+    drafts = unresolved.join(options.where(F.col("is_only")), NAME_KEYS).select("*", "place.*")
+
+    shown = complete_entries(lookup).groupBy(*PLACE_IDS).agg(F.max(F.struct(*DISPLAY_NAMES)).alias("shown"))
+    filled = join_dimension(drafts, shown, PLACE_IDS)
+    return filled.select("*", "shown.*", "commonest.district", "commonest.neighborhood").select(*LOOKUP.names, "n_rows")
+
+
 def _mentions(lookups: Iterable[DataFrame], raw_feeds: Iterable[DataFrame]) -> DataFrame:
     """Each real name with each ``tag`` that it was given; ``kind`` tells a lookup's id from the office's code."""
     spellings = union_all(feed.select("nom_districte", "nom_barri", "codi_barri") for feed in raw_feeds).distinct()
@@ -75,6 +97,12 @@ def suggest_place_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_matches(tables["listings"], tables["lookup_listings"])
 
 
+def draft_lookup_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows ready to add to the listings lookup, for the misspelt names that can mean only one place."""
+    tables = Tables(spark, data_dir)
+    return draft_entries(tables["listings"], tables["lookup_listings"])
+
+
 def place_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """All names of one place, across renamings, typos and both lookups."""
     tables = Tables(spark, data_dir)

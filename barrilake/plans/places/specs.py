@@ -86,7 +86,7 @@ NATURAL JOIN (SELECT district_n, neighborhood_n, count(*) AS rows_out
 NATURAL JOIN (SELECT district_n, neighborhood_n, count(*) AS n_lookup_rows FROM lookup_listings GROUP BY ALL)
 WHERE rows_out > rows_in"""
 
-SUGGEST_PLACE_MATCHES = f"""
+_WITH_DISTANCES = f"""
 WITH unresolved AS (SELECT district_n, neighborhood_n, count(*) AS n_rows
                     FROM ({resolved(zones.ARCHIVED_LISTINGS, "lookup_listings")})
                     WHERE {HAS_NAMES} AND district_id IS NULL GROUP BY ALL),
@@ -103,11 +103,26 @@ WITH unresolved AS (SELECT district_n, neighborhood_n, count(*) AS n_rows
                                       translate(entry.district_n, letters, bytes))
                           + levenshtein(translate(name.neighborhood_n, letters, bytes),
                                         translate(entry.neighborhood_n, letters, bytes)))::INT AS edit_distance
-                  FROM unresolved AS name, entries AS entry, alphabet)
+                  FROM unresolved AS name, entries AS entry, alphabet)"""
+
+SUGGEST_PLACE_MATCHES = f"""{_WITH_DISTANCES}
 SELECT * FROM unresolved LEFT JOIN (SELECT * FROM measured WHERE edit_distance <= 2) USING (district_n, neighborhood_n)
 QUALIFY row_number() OVER (PARTITION BY district_n, neighborhood_n
                            ORDER BY edit_distance, neighborhood_id, district_id) = 1"""
 
+DRAFT_LOOKUP_ENTRIES = f"""{_WITH_DISTANCES}
+SELECT district, neighborhood, district_n_reconciled, district_n, district_id, neighborhood_n_reconciled,
+       neighborhood_n, neighborhood_id, n_rows
+FROM unresolved
+NATURAL JOIN (SELECT * FROM (SELECT DISTINCT * EXCLUDE (edit_distance) FROM measured WHERE edit_distance <= 2)
+              QUALIFY count(*) OVER (PARTITION BY district_n, neighborhood_n) = 1)
+NATURAL JOIN (SELECT DISTINCT ON (district_n, neighborhood_n) district_n, neighborhood_n, district, neighborhood
+              FROM ({zones.ARCHIVED_LISTINGS}) GROUP BY ALL ORDER BY count(*) DESC, district DESC, neighborhood DESC)
+NATURAL JOIN (SELECT DISTINCT ON (district_id, neighborhood_id)
+                     district_id, neighborhood_id, district_n_reconciled, neighborhood_n_reconciled
+              FROM lookup_listings WHERE {_IS_COMPLETE}
+              ORDER BY district_n_reconciled DESC, neighborhood_n_reconciled DESC)"""
+
 PLACE_ALIAS_GROUPS = f"""
 WITH RECURSIVE
      mentions AS (

@@ -22,6 +22,14 @@ from barrilake.sources.zones import Zone
 ITEM_LISTS = {"listing_files": advert_list, "unemployment_pages": lambda: page_result()["records"]}
 
 
+def with_original(files: DataFrame, name: str, content: str) -> DataFrame:
+    """Add ``copy_of``: the ``name`` of the first file to land with the same ``content``, null for that one itself."""
+    original = F.min_by(name, F.struct("landed_at", name)).alias("original")
+    contents = files.groupBy(content).agg(original, F.count("*").alias("n_files"))
+    traced = join_dimension(files, contents.where(F.col("n_files") > 1), [content])
+    return traced.select(*files.columns, F.nullif("original", name).alias("copy_of"))
+
+
 def check_json_files(files: DataFrame, kind: str, quarantine: Zone) -> DataFrame:
     """A ``verdict`` for each file of a kind in ``ITEM_LISTS``, and the earlier file that it is a ``copy_of``.
 
@@ -43,11 +51,7 @@ def check_json_files(files: DataFrame, kind: str, quarantine: Zone) -> DataFrame
     counted = files.withColumn("n_items", F.array_size(ITEM_LISTS[kind]()).cast("bigint"))
     judged = materialize(counted.withColumns(findings))
     quarantine.publish(kind, judged.where(F.isnull("n_items")).drop("n_items", "digest"))
-
-    original = F.min_by("file_name", F.struct("landed_at", "file_name")).alias("original")
-    bodies = judged.groupBy("digest").agg(original, F.count("*").alias("n_files"))
-    traced = join_dimension(judged, bodies.where(F.col("n_files") > 1), ["digest"])
-    return traced.select("file_name", "verdict", "n_items", F.nullif("original", "file_name").alias("copy_of"))
+    return with_original(judged, "file_name", "digest").select("file_name", "verdict", "n_items", "copy_of")
 
 
 def check_income_files(files: DataFrame) -> DataFrame:

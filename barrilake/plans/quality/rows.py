@@ -1,4 +1,4 @@
-"""What formatting drops or blanks without a word, and values that look wrong."""
+"""What formatting drops or blanks without a word, values that look wrong, and rows delivered twice."""
 
 from collections.abc import Iterable
 
@@ -12,9 +12,11 @@ from barrilake.functions.geo import has_valid_position
 from barrilake.operators import screening
 from barrilake.operators.reshape import ColumnSpec, union_labelled
 from barrilake.plans.market.adverts import has_price_and_size, price_m2, snapshot_month
+from barrilake.plans.quality.files import with_original
 from barrilake.plans.zones.feeds import DEFAULT_SCOPE, FEEDS, Scope
-from barrilake.schemas import PLACE_NAMES, ROW_ID
+from barrilake.schemas import LINEAGE, PLACE_NAMES, ROW_ID
 from barrilake.session import run_together
+from barrilake.sources.scratch import materialize
 from barrilake.sources.tables import Tables
 from barrilake.sources.zones import Zone
 
@@ -67,6 +69,26 @@ def monthly_faults(listings: DataFrame) -> DataFrame:
     )
 
 
+def resent_files(archive: DataFrame) -> DataFrame:
+    """The files of an archive that hold the same rows, in the same positions, as an earlier one: their ``copy_of``.
+
+    A file's fingerprint is 120 bits of its rows' digests, combined in any order. So only digests are shuffled, and a
+    large file is never brought to one task.
+    """
+    content = F.to_json(F.struct("item_no", *(name for name in archive.columns if name not in LINEAGE)))
+    digests = archive.select("source_file", "landed_at", F.md5(content).alias("digest")).distinct()
+    halves = (F.conv(F.substring("digest", start, 15), 16, 10).cast("bigint") for start in (1, 16))
+    files = materialize(
+        digests.groupBy("source_file").agg(
+            F.min("landed_at").alias("landed_at"),
+            F.count("*").alias("n_items"),
+            F.array(*map(F.bit_xor, halves)).alias("fingerprint"),
+        )
+    )
+    traced = with_original(files, "source_file", "fingerprint")
+    return traced.where(F.isnotnull("copy_of")).select("source_file", "copy_of", "n_items")
+
+
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the archived rows that formatting drops, and list each with its names and reason."""
     stored = quarantine_rows(Tables(spark, data_dir), Zone.scratch(spark, "quarantine"))
@@ -88,3 +110,9 @@ def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Implausible values, late deliveries and repeats in the listings, month by month."""
     return monthly_faults(Tables(spark, data_dir)["listings"])
+
+
+def resent_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived files that only repeat an earlier file under a new name, and so count twice in the zones."""
+    archives = Tables(spark, data_dir).pick(feed.archive for feed in FEEDS.values())
+    return union_labelled(run_together(spark, lambda name: resent_files(archives[name]), archives), "table_name")

@@ -88,6 +88,20 @@ SELECT date_trunc('month', snapshot_date)::DATE AS month_start, count(*) AS n_ro
 FROM listings GROUP BY month_start"""
 
 
+def _resent_files(table: str) -> str:
+    content = ", ".join(name for name in TABLES[table].names if name not in LINEAGE)
+    return f"""
+SELECT '{table}' AS table_name, source_file,
+       first_value(source_file) OVER (PARTITION BY items ORDER BY landed_at, source_file) AS copy_of,
+       len(items) AS n_items
+FROM (SELECT source_file, min(landed_at) AS landed_at, list((item_no, {content}) ORDER BY item_no) AS items
+      FROM (SELECT DISTINCT * FROM {table}) GROUP BY source_file)
+QUALIFY copy_of <> source_file"""
+
+
+RESENT_ARCHIVE_FILES = " UNION ALL ".join(map(_resent_files, ("listings", "income_rows", "unemployment_records")))
+
+
 def _json_checks(table: str, path: str) -> str:
     return rf"""
 SELECT '{table}' AS table_name, file_name,

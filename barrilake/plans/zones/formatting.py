@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barrilake.operators.joins import join_dimension
 from barrilake.operators.matching import inner_join_size
-from barrilake.operators.reshape import flatten, union_all, union_labelled
+from barrilake.operators.reshape import flatten, union_labelled
 from barrilake.plans.zones.feeds import DEFAULT_SCOPE, FEEDS, Scope
 from barrilake.schemas import LOOKUP_NAMES, NAME_KEYS
 from barrilake.session import run_together

@@ -14,7 +14,16 @@ from pyspark.sql.types import StringType, StructField, StructType
 from barrilake.functions.casts import from_text
 from barrilake.functions.documents import csv_fields, csv_lines, parse_json
 from barrilake.operators.sizing import pack_small_files
-from barrilake.schemas import ADVERT, INCOME_HEADER, INCOME_LINE, LOOKUP, ROW_ID, UNEMPLOYMENT_FIELDS, all_text
+from barrilake.schemas import (
+    ADVERT,
+    INCOME_HEADER,
+    INCOME_LINE,
+    LANDED_FILE,
+    LOOKUP,
+    ROW_ID,
+    UNEMPLOYMENT_FIELDS,
+    all_text,
+)
 from barrilake.sources.tables import ANY_FILE_AGE
 
 _LINEAGE = [*ROW_ID, "landed_at"]
@@ -44,7 +53,7 @@ def _file_name() -> Column:
 
 
 def _as_files(texts: DataFrame) -> DataFrame:
-    return texts.select(_file_name(), "_metadata.file_modification_time", "value").toDF("file_name", "landed_at", "body")
+    return texts.select(_file_name(), "_metadata.file_modification_time", "value").toDF(*LANDED_FILE.names)
 
 
 def read_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:

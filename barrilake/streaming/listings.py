@@ -82,29 +82,36 @@ def total_arriving_weeks(listings: DataFrame, output: str, lookup: DataFrame) ->
     return resumable(priced, output).foreachBatch(store)
 
 
+def _unmatched(spellings: DataFrame, lookup: DataFrame) -> DataFrame:
+    unknown = with_name_keys(spellings).join(lookup.select(*NAME_KEYS).distinct(), NAME_KEYS, "left_anti")
+    return unknown.groupBy(*NAME_KEYS).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.min("first_landed_at").alias("first_landed_at"),
+        F.max("last_landed_at").alias("last_landed_at"),
+        F.min("neighborhood").alias("example_name"),
+    )
+
+
 def watch_unmatched_places(
     listings: DataFrame, output: str, lookup: DataFrame, scope: Scope = DEFAULT_SCOPE
 ) -> DataStreamWriter:
     """Keep the versioned table ``<output>/worklist`` at the city's name keys that ``lookup`` lacks.
 
-    Spark's state counts every name, and the lookup is applied on storing. Once the job is restarted with a lookup
+    Spark's state counts every spelling, and the lookup is applied on storing. Once the job is restarted with a lookup
     that has a name, the next batch takes it off the list.
     """
     in_city = listings.where((F.col("municipality") == scope.municipality) & all_present(*PLACE_NAMES))
-    by_name = with_name_keys(in_city).groupBy(*NAME_KEYS)
-    names = by_name.agg(
+    spellings = in_city.groupBy(*PLACE_NAMES).agg(
         F.count("*").alias("n_rows"),
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),
-        F.min("neighborhood").alias("example_name"),
     )
     worklist = VersionedTable(listings.sparkSession, f"{output}/worklist")
-    worklist.create(names.schema)
 
     def store(seen: DataFrame, batch_id: int) -> None:
-        worklist.replace(seen.join(lookup.select(*NAME_KEYS).distinct(), NAME_KEYS, "left_anti"))
+        worklist.replace(_unmatched(seen, lookup))
 
-    return resumable(names, output).outputMode("complete").foreachBatch(store)
+    return resumable(spellings, output).outputMode("complete").foreachBatch(store)
 
 
 def stream_enrich_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -165,7 +165,9 @@ def _listings(dice: _Dice) -> list[dict]:
                 parking_space=dice.choice([None, {}, {"has_parking_space": True, "parking_space_price": 9000.0}]),
             )
             rows += [row] * dice.mostly(1, [2, 3])
-    return rows + rows[100:101] * 300
+    last_file = [row for row in rows if row["source_file"] == rows[-1]["source_file"]]
+    resent = [{**row, "source_file": "2021_01_03_listings_99.json"} for row in last_file]
+    return rows + resent + rows[100:101] * 300
 
 
 def _income_rows(dice: _Dice) -> list[dict]:
@@ -207,7 +209,7 @@ def _unemployment_records(dice: _Dice) -> list[dict]:
         for fetch in range(2):
             for item_no, place in enumerate(PLACES[: 4 if fetch else -2] * 2, 1):
                 row = _record(dice, month * 100 + item_no, year, month, place)
-                row |= {"resource_id": f"res-{year}", "source_file": f"{year}_{month}_v{fetch}.json", "item_no": item_no}
+                row.update(resource_id=f"res-{year}", source_file=f"{year}_{month}_v{fetch}.json", item_no=item_no)
                 rows += [{**row, "landed_at": moment(date(2021, 1, 1 + fetch * (month % 2)))}] * dice.mostly(1, [0, 2])
     return rows
 
@@ -235,7 +237,8 @@ def _listing_files() -> list[dict]:
         {},
     ]
     whole = json.dumps(adverts)
-    bodies = [whole, whole, json.dumps(adverts, indent=2, ensure_ascii=False) + "\n", json.dumps([1, None, advert, "x", []])]
+    bodies = [whole, whole, json.dumps(adverts, indent=2, ensure_ascii=False) + "\n"]
+    bodies += [json.dumps([1, None, advert, "x", []])]
     bodies += ["[]", " [ ] ", "[]", None, "", " \n", whole[:-1], whole[:200], whole + " x", whole + whole, "null", "7"]
     bodies += [json.dumps(advert), "<html>Try again later</html>", "[{'propertyCode': 'f2'}]"]
     named = {f"2020_03_01_listings_{number}.json": body for number, body in enumerate(bodies)}
@@ -249,7 +252,8 @@ def _income_files() -> list[dict]:
 
     plain = [line(2016, place) for place in PLACES[:6]]
     odd = [line(2018, PLACES[n], f'"{number}"', f'"{number}"') for n, number in enumerate(BAD_NUMBERS[1:])]
-    ragged = ['2018,1,"Riuet"', '2018,1,"Riuet",2,"Can Pi"', line(2015, PLACES[0]) + ',"x",', ",,,,,,", '2018,1,"",2,"a",1,1']
+    ragged = ['2018,1,"Riuet"', '2018,1,"Riuet",2,"Can Pi"', line(2015, PLACES[0]) + ',"x",', ",,,,,,"]
+    ragged += ['2018,1,"",2,"a",1,1']
     ragged += ['2018,99,"No consta",99,"No consta",5,"-"', "   ", "", line("", PLACES[0]), '2018,1," a\\",2,b ,1,1']
     swapped = ",".join(reversed(CSV_HEADER.split(",")))
     bodies = {

@@ -4,14 +4,20 @@ from pathlib import Path
 import pytest
 
 from barrilake.session import build_session
+from barrilake.sources.tables import Tables
 from tests.awkward_city import write_awkward_city, write_tables
 from tests.support import LIKE_A_CLUSTER
 
 
 @pytest.fixture(scope="session")
-def spark():
+def shared_dir(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("shared")
+
+
+@pytest.fixture(scope="session")
+def spark(shared_dir):
     settings = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    session = build_session("tests", settings)
+    session = build_session("tests", {**settings, "spark.checkpoint.dir": str(shared_dir)})
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -35,6 +41,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_city(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def awkward(spark, awkward_dir) -> Tables:
+    return Tables(spark, awkward_dir)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

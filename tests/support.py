@@ -4,15 +4,21 @@ import io
 import math
 import re
 import unicodedata
+from collections.abc import Callable, Iterable
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from barrilake.schemas import TABLES
+from barrilake.sources import filesystem
+from barrilake.sources.scratch import materialize
+from barrilake.sources.tables import small_table
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -27,7 +33,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def _sort_key(row: tuple) -> tuple:
     exact = repr([value for value in row if not isinstance(value, float)])
-    return exact, [(math.isnan(value), 0.0 if math.isnan(value) else value) for value in row if isinstance(value, float)]
+    numbers = [value for value in row if isinstance(value, float)]
+    return exact, [(math.isnan(value), 0.0 if math.isnan(value) else value) for value in numbers]
 
 
 def _same(actual, expected) -> bool:
@@ -57,16 +64,31 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def applied(spark: SparkSession, function: Callable[[str], Column], texts: Iterable[str | None]) -> list:
+    """What a column function gives for each of the texts, in their order."""
+    stored = materialize(small_table(spark, enumerate(texts), "position int, text string").coalesce(1))
+    return [value for _, value in sorted(stored.select("position", function("text")).collect())]
+
+
+def files_in(folder: Path) -> dict[Path, int]:
+    """Each file under a folder, which must have some, with the time it was written."""
+    files = {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+    assert files
+    return files
+
+
 @contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
+def stopped_before_writing(marker: str):
+    """Let the job inside fail as if it were killed just before it writes a file whose path ends in ``marker``."""
+    write_text = filesystem.write_text
+
+    def write_or_stop(spark: SparkSession, path: str, text: str) -> None:
+        if path.endswith(marker):
+            raise RuntimeError("stopped by the test")
+        write_text(spark, path, text)
+
+    with patch.object(filesystem, "write_text", write_or_stop), pytest.raises(Exception, match="stopped by the test"):
         yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
 
 
 # Makes small data take the paths of large data: nothing is broadcast and shuffles stay spread over many tasks.
