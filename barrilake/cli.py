@@ -1,6 +1,7 @@
 """Run the zone jobs, the streams and the queries. Start it with ``python -m barrilake`` or ``spark-submit``."""
 
 import argparse
+import logging
 import uuid
 from collections.abc import Sequence
 from functools import partial
@@ -15,6 +16,7 @@ from barrilake.plans.zones.formatting import FORMATTED_DATASETS, audit_backfill,
 from barrilake.schemas import TABLES
 from barrilake.session import build_session
 from barrilake.sources.landing import Landing, stream_files
+from barrilake.sources.scratch import OUTPUT_SETTING
 from barrilake.sources.tables import Tables, stream_parquet
 from barrilake.sources.zones import Zone
 from barrilake.streaming import alerts, feeds, listings
@@ -50,7 +52,8 @@ def _format(spark: SparkSession, options: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     tables, formatted = Tables(spark, options.tables), Zone(spark, options.formatted, options.run_id)
     backfill(tables, formatted, scope=_scope(options))
-    audit_backfill(tables, formatted).groupBy("dataset").sum().show(truncate=False)
+    files = audit_backfill(tables, formatted)
+    files.groupBy("dataset").sum().toDF(*files.drop("source_file").columns).show(truncate=False)
 
 
 def _exploit(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -74,11 +77,13 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = all_queries()[options.name](spark, options.tables)
+    query = all_queries()[options.name]
     if options.output:
-        Zone(spark, options.output).publish(options.name, result)
+        session = spark.newSession()
+        session.conf.set(OUTPUT_SETTING, options.output)
+        Zone.named(session, "reports").publish(options.name, query(session, options.tables))
     else:
-        result.show(truncate=40)
+        query(spark, options.tables).show(truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -117,7 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     query.set_defaults(action=_query)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--tables", required=True, metavar="FOLDER")
-    query.add_argument("--output", metavar="FOLDER", help="publish the result there instead of showing its first rows")
+    query.add_argument("--output", metavar="FOLDER", help="keep the result there, with all that the query stores")
 
     commands.add_parser("list", help="list the queries")
     return parser
@@ -129,4 +134,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in sorted(all_queries().items()):
             print(f"{name}: {purpose(query)}")
     else:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("barrilake").setLevel(logging.INFO)
         options.action(build_session(f"barrilake {options.command}"), options)

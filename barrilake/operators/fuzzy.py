@@ -95,9 +95,9 @@ def edit_distance_join(
     ``matched_<field>``, and their ``edit_distance``.
     """
     # A short name turns into many rows, so Spark's own sizing of tasks by input bytes would leave too few.
-    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = left.sparkSession.sparkContext.defaultParallelism
     names = left.select(*fields, F.lit(True).alias("is_left")).union(right.select(*fields, F.lit(False)))
-    blocks = materialize(_piece_blocks(names.repartition(n_tasks, *fields), fields, max_edits))
+    blocks = materialize(_piece_blocks(names.repartition(n_tasks), fields, max_edits))
 
     n_pairs = F.count_if("is_left").cast("double") * F.count_if(~F.col("is_left"))
     sizes = blocks.groupBy("block").agg(n_pairs.alias("n_pairs")).where(F.col("n_pairs") > 0)
@@ -106,7 +106,7 @@ def edit_distance_join(
     is_common = F.col("n_pairs") > pairs_per_piece
     candidates = _pairs(shared.where(~is_common), fields)
     if not shared.where(is_common).isEmpty():
-        crowded = shared.where(is_common).select(*fields, "is_left").distinct().repartition(n_tasks, *fields)
+        crowded = shared.where(is_common).select(*fields, "is_left").distinct().repartition(n_tasks)
         candidates = candidates.unionByName(_pairs(_deletion_blocks(crowded, fields, max_edits), fields))
 
     # With a bound, levenshtein() stops early and gives -1.

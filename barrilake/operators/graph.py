@@ -19,14 +19,17 @@ from barrilake.functions.columns import named
 from barrilake.operators.joins import join_dimension
 from barrilake.sources.scratch import materialize
 
+# A task holds its share of edges in memory. It gets fewer only if cores would stand idle, and not fewer than a tenth.
 EDGES_PER_TASK = 250_000
 
 
 def link_by_shared(members: DataFrame, traits: Sequence[str]) -> DataFrame:
     """Edges (``node``, ``other``) that connect the nodes sharing a trait: one per member, not one per pair."""
     members = materialize(members.select("node", *traits).distinct())
-    hubs = members.groupBy(*traits).agg(F.min("node").alias("other"), F.count("*").alias("n_members"))
-    shared = hubs.where(F.col("n_members") > 1).drop("n_members")
+    # The least text is found by sorting, which is much faster when the keys start with a number.
+    by_trait = members.groupBy(F.hash(*traits), *traits)
+    hubs = by_trait.agg(F.min("node").alias("other"), F.count("*").alias("n_members"))
+    shared = hubs.where(F.col("n_members") > 1).select(*traits, "other")
     return join_dimension(members, shared, traits, "inner").select("node", "other")
 
 
@@ -74,10 +77,12 @@ def with_components(nodes: DataFrame, edges: DataFrame, edges_per_task: int = ED
 
     ``nodes.node`` and the ends of the edges (``node``, ``other``) are non-null text or numbers.
     """
+    n_cores = nodes.sparkSession.sparkContext.defaultParallelism
     levels = [nodes.withColumn("component", F.col("node"))]
     for seed in map(F.lit, itertools.count()):
         edges = materialize(edges.where(F.col("node") != F.col("other")))
-        n_tasks = math.ceil(2 * edges.count() / edges_per_task)
+        full_shares = 2 * edges.count() / edges_per_task
+        n_tasks = math.ceil(max(full_shares, min(10 * full_shares, n_cores)))
         if n_tasks == 0:
             break
         roots = materialize(_local_roots(edges, n_tasks, seed))

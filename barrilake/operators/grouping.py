@@ -1,4 +1,4 @@
-"""Picking rows per key. Rows are reduced before the shuffle, so a hot key sends only a few of them from each task."""
+"""Working key by key. Rows are reduced before the shuffle, so a hot key sends only a few of them from each task."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barrilake.functions.columns import ColumnOrName, named
+from barrilake.operators.joins import join_dimension
+from barrilake.sources.scratch import materialize
 
 
 def first_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:
@@ -24,3 +26,16 @@ def latest_with(frame: DataFrame, keys: Sequence[str], order: Sequence[str], /,
     others = [name for name in frame.columns if name not in (*keys, *order, *measures)]
     last_row = F.max(F.struct(*order, *others)).alias("_last")
     return frame.groupBy(*keys).agg(last_row, *named(measures)).select(*keys, "_last.*", *measures)
+
+
+def large_groups(frame: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
+    """The keys that have more than ``max_rows`` rows, stored as the struct ``_key``, in which null equals null."""
+    sizes = frame.groupBy(*keys).agg(F.count("*").alias("_n_rows"))
+    return materialize(sizes.where(F.col("_n_rows") > max_rows).select(F.struct(*keys).alias("_key")))
+
+
+def split_by_group(frame: DataFrame, large: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows outside and the rows inside the ``large_groups``, so that each part can go the way that suits it."""
+    keyed = frame.withColumn("_key", F.struct(*large.schema["_key"].dataType.names))
+    outside, inside = (join_dimension(keyed, large, ["_key"], how).drop("_key") for how in ("left_anti", "left_semi"))
+    return outside, inside

@@ -8,46 +8,53 @@ from pyspark.sql import functions as F
 from barrilake.operators.sizing import fits_broadcast, measured
 
 # A key is hot once it has more rows than this, and is then spread over one salt for each such portion.
-ROWS_PER_SALT = 10_000
-# At most this many keys are spread, each over at most this many salts.
+ROWS_PER_SALT = 1_000
+# At most this many keys are spread, each over at most this many salts. All other keys are joined as they are.
 MAX_SPREAD = 10_000
 
 _ONE_SIDED_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
-def join_dimension(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def join_dimension(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", source: DataFrame | None = None
+) -> DataFrame:
     """``facts.join(dimension, keys, how)`` for facts that may be skewed and a dimension that may be large.
 
     A dimension that is found to be small is broadcast, and the facts are not shuffled at all. A large one goes
-    through ``salted_join``.
+    through ``salted_join``, which see for ``source``.
     """
     dimension = measured(dimension)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
-    return salted_join(facts, dimension, keys, how)
+    return salted_join(facts, dimension, keys, how, source)
 
 
-def _hot_keys(facts: DataFrame, key_hash: Column, rows_per_salt: int) -> DataFrame:
+def _hot_keys(rows: DataFrame, key_hash: Column, rows_per_salt: int) -> DataFrame:
     """The hashes of the largest keys, with their number of salts. Any other key holds too small a share to matter."""
-    counts = facts.groupBy(key_hash.alias("_hot_key")).count().where(F.col("count") > rows_per_salt)
+    counts = rows.groupBy(key_hash.alias("_hot_key")).count().where(F.col("count") > rows_per_salt)
     n_salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SPREAD)).cast("int")
     return counts.orderBy(F.desc("count"), "_hot_key").limit(MAX_SPREAD).select("_hot_key", n_salts.alias("_n_salts"))
 
 
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", rows_per_salt: int = ROWS_PER_SALT
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    source: DataFrame | None = None,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """A shuffled join that spreads each hot key of ``facts``, null included, over several tasks.
 
-    Only the dimension rows of hot keys are copied. The keys are counted within the same query, so a shuffle that
-    produced the facts can serve both the count and the join. A row's salt comes from its input partition: that
-    separates even identical rows, and unlike a random number it is the same when a lost task runs again.
+    Only the dimension rows of hot keys are copied. Finding those keys reads the facts once more; if that is costly,
+    they are counted in the ``source`` that the facts were made from instead. A row's salt comes from its input
+    partition: that separates even identical rows, and unlike a random number it is the same when a task runs again.
     """
     if how not in _ONE_SIDED_JOINS:
         raise ValueError(f"A salted join must be one of {_ONE_SIDED_JOINS}, not {how!r}.")
     kinds = dict(dimension.dtypes)
     key_hash = F.xxhash64(*(F.col(key).try_cast(kinds[key]) for key in keys))
-    hot = F.broadcast(_hot_keys(facts, key_hash, rows_per_salt))
+    hot = F.broadcast(_hot_keys(facts if source is None else source, key_hash, rows_per_salt))
     n_salts = F.coalesce("_n_salts", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:

@@ -7,6 +7,8 @@ A site is a position that searches, a target a row that may be found, and a prob
    "Efficient parallel kNN joins for large data in MapReduce", 2012).
 3. Each site probes the few cubes that cover its radius, on a grid as fine as that radius allows.
 4. A cube with many probes and many targets is split, and the probes' radii tightened, until none such is left.
+
+Groups with only a few targets skip all this.
 """
 
 from collections.abc import Sequence
@@ -16,13 +18,13 @@ from pyspark.sql import functions as F
 
 from barrilake.functions.columns import sum_of
 from barrilake.functions.geo import EARTH_RADIUS_M, POSITION, cartesian, metres_to, z_order
-from barrilake.operators.grouping import first_rows
+from barrilake.operators.grouping import first_rows, large_groups, split_by_group
 from barrilake.operators.joins import join_dimension
 from barrilake.operators.reshape import union_all, union_labelled
 from barrilake.sources.scratch import materialize
 
-# A cube is split if it has more probes and more targets than this.
-CROWD = 256
+# Rows are measured against all targets of a group or a cube only while one side has no more than this many.
+CROWD = 128
 
 _AXES = ["x", "y", "z"]
 # A cube of level n has sides of 2^n metres.
@@ -138,6 +140,30 @@ def _candidates(probes: DataFrame, targets: DataFrame, groups: Sequence[str], co
         probes, targets = _split(probes, targets, groups, count)
 
 
+def _search_space(
+    rows: DataFrame, targets: DataFrame, groups: Sequence[str], count: int, within_m: float, crowd: int
+) -> DataFrame:
+    site = [*groups, *POSITION]
+    targets = materialize(first_rows(targets, site, ["target"], count))
+    probes = materialize(_probes(_search_radii(rows, targets, groups, count, within_m)))
+
+    located = _at_probed_levels(targets.withColumns(cartesian()), probes, groups)
+    pairs = _candidates(probes, located, groups, count, crowd).withColumn("distance_m", metres_to("target"))
+    close = pairs.where(F.col("distance_m") <= F.least(_reach(), F.lit(within_m)))
+
+    closest = first_rows(close.select(*site, "distance_m", "target"), site, ["distance_m", "target"], count)
+    nearest = F.sort_array(F.collect_list(F.struct("distance_m", "target")))
+    return join_dimension(rows, closest.groupBy(*site).agg(nearest.alias("nearest")), site)
+
+
+def _search_lists(rows: DataFrame, targets: DataFrame, groups: Sequence[str], count: int, within_m: float) -> DataFrame:
+    """For groups with so few targets that going through their list costs a row less than probing for them."""
+    lists = targets.groupBy(*groups).agg(F.collect_list("target").alias("nearest"))
+    measured = F.transform("nearest", lambda one: F.struct(metres_to(one).alias("distance_m"), one.alias("target")))
+    close = F.filter(measured, lambda one: one["distance_m"] <= within_m)
+    return join_dimension(rows, lists, groups).withColumn("nearest", F.slice(F.sort_array(close), 1, count))
+
+
 def with_nearest(
     rows: DataFrame,
     targets: DataFrame,
@@ -147,21 +173,17 @@ def with_nearest(
     within_m: float = _ANYWHERE_M,
     crowd: int = CROWD,
 ) -> DataFrame:
-    """Add ``nearest`` to ``rows``: the ``count`` closest targets of the same group, or null if there are none.
+    """Add ``nearest`` to ``rows``: the ``count`` closest targets of the same group; empty or null if there are none.
 
-    Each element holds ``distance_m`` and the target's columns; they ascend by distance, then by the unique
-    ``target_id``. Both sides need valid positions and non-null groups, and ``rows`` is read twice.
+    Each element holds ``distance_m`` and the struct ``target``; they ascend by distance, then by the unique
+    ``target_id``. Both sides need valid positions and non-null groups, and are read more than once.
     """
-    site = [*groups, *POSITION]
     details = [target_id, *(name for name in targets.columns if name not in (*groups, target_id))]
-    targets = materialize(first_rows(targets, site, [target_id], count))
-    probes = materialize(_probes(_search_radii(rows, targets, groups, count, within_m)))
-
-    located = targets.select(*site, F.struct(*details).alias("target")).withColumns(cartesian())
-    pairs = _candidates(probes, _at_probed_levels(located, probes, groups), groups, count, crowd)
-    measured = pairs.withColumn("distance_m", metres_to("target"))
-    close = measured.where(F.col("distance_m") <= F.least(_reach(), F.lit(within_m)))
-
-    closest = first_rows(close.select(*site, "distance_m", "target"), site, ["distance_m", "target"], count)
-    nearest = F.sort_array(F.collect_list(F.struct("distance_m", "target.*")))
-    return join_dimension(rows, closest.groupBy(*site).agg(nearest.alias("nearest")), site)
+    targets = targets.select(*groups, *POSITION, F.struct(*details).alias("target"))
+    if not groups:
+        return _search_space(rows, targets, groups, count, within_m, crowd)
+
+    large = large_groups(targets, groups, crowd)
+    in_small, in_large = zip(split_by_group(rows, large), split_by_group(targets, large))
+    found = _search_lists(*in_small, groups, count, within_m)
+    return found if large.isEmpty() else union_all([found, _search_space(*in_large, groups, count, within_m, crowd)])

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barrilake.functions.columns import named
+from barrilake.operators.grouping import large_groups, split_by_group
 from barrilake.operators.joins import join_dimension
 from barrilake.sources.scratch import materialize
 
@@ -102,13 +103,10 @@ def quantiles(
     if not groups:
         return _quantiles_by_slices(values, groups, value, shares)
 
-    values = values.select(*groups, value, F.xxhash64(*groups).alias("_group_hash"))
-    large = values.groupBy("_group_hash").count().where(F.col("count") > max_unsliced_rows).drop("count")
+    large = large_groups(values, groups, max_unsliced_rows)
     if large.isEmpty():
         return _quantiles_in_memory(values, groups, value, shares)
-
-    large = materialize(large)
-    in_small, in_large = (join_dimension(values, large, ["_group_hash"], how) for how in ("left_anti", "left_semi"))
+    in_small, in_large = split_by_group(values, large)
     return _quantiles_in_memory(in_small, groups, value, shares).unionByName(
         _quantiles_by_slices(in_large, groups, value, shares)
     )

@@ -1,12 +1,12 @@
 """Column profiles of any table. Structs are replaced by their fields, named with a dot."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barrilake.functions.columns import ColumnOrName, any_of, is_true
+from barrilake.functions.columns import ColumnOrName, is_true
 from barrilake.operators.reshape import Leaf, leaves, union_all
 
 _FLOATS = ("float", "double")
@@ -24,18 +24,18 @@ def distinct_sketch(value: ColumnOrName) -> Column:
 
 def _known_value(leaf: Leaf) -> Column:
     """The leaf's value, with NaN read as null."""
-    return F.nanvl(leaf.reference, F.lit(None)) if leaf.kind in _FLOATS else F.col(leaf.reference)
+    return F.nanvl(leaf.selector, F.lit(None)) if leaf.kind in _FLOATS else F.col(leaf.selector)
 
 
-def _cells(values: Iterable[tuple[str, Column]], slots: dict[str, str]) -> Column:
+def _cells(values: Iterable[Mapping[str, Column]], slots: Mapping[str, str]) -> Column:
     """Turn a row into one row per value, numbered in ``column_no``.
 
-    Values differ in type, so each names the one of the typed ``slots`` that it fills. The others are null.
+    Values differ in type, so each says which of the typed ``slots`` it fills. The others are null.
     """
     blank = {slot: F.lit(None).cast(kind) for slot, kind in slots.items()}
     rows = [
-        [F.lit(number), *(blank | {slot: value.cast(slots[slot])}).values()]
-        for number, (slot, value) in enumerate(values)
+        [F.lit(number), *(filled[slot].cast(kind) if slot in filled else blank[slot] for slot, kind in slots.items())]
+        for number, filled in enumerate(values)
     ]
     return F.stack(F.lit(len(rows)), *(cell for row in rows for cell in row)).alias("column_no", *slots)
 
@@ -44,15 +44,15 @@ def _per_column(labels: Iterable[str]) -> Column:
     return F.lit(list(labels))[F.col("column_no")]
 
 
-def _exact_slot(leaf: Leaf) -> tuple[str, Column]:
+def _exact_slot(leaf: Leaf) -> dict[str, Column]:
     """A slot that holds the value without rounding it and without formatting a number as text."""
     if leaf.kind == "date":
-        return "whole", F.unix_date(leaf.reference)
+        return {"whole": F.unix_date(leaf.selector)}
     if leaf.kind == "timestamp":
-        return "whole", F.unix_micros(leaf.reference)
+        return {"whole": F.unix_micros(leaf.selector)}
     if leaf.kind in _FLOATS:
-        return "real", _known_value(leaf)
-    return "whole" if leaf.kind in _INTEGERS else "text", F.col(leaf.reference)
+        return {"real": _known_value(leaf)}
+    return {"whole" if leaf.kind in _INTEGERS else "text": F.col(leaf.selector)}
 
 
 def profile(frame: DataFrame) -> DataFrame:
@@ -89,54 +89,56 @@ def approx_profile(frame: DataFrame) -> DataFrame:
     return summaries.select(F.inline("summaries")).toDF("column_name", "n_rows", "n_null", "approx_distinct")
 
 
-def _sample_slot(leaf: Leaf) -> tuple[str, Column]:
-    slot = "number_value" if leaf.kind in _FLOATS + _INTEGERS else "text_value"
-    return slot, F.col(leaf.reference).cast(_SAMPLE_SLOTS[slot])
+def _sample_cells(frame: DataFrame, known: Mapping[Leaf, Sequence[dict]], order: Sequence[str]) -> DataFrame:
+    """The cells of the columns in ``known``, other than those that equal one of the column's known samples."""
 
+    def cell(leaf: Leaf) -> dict[str, Column]:
+        slot = "number_value" if leaf.kind in _FLOATS + _INTEGERS else "text_value"
+        value, values = F.col(leaf.selector).cast(_SAMPLE_SLOTS[slot]), [sample[slot] for sample in known[leaf]]
+        is_known = F.when(value.isNull(), None in values).otherwise(value.isin(values)) if values else F.lit(False)
+        return {slot: value, "is_known": is_known}
 
-def _sample_cells(frame: DataFrame, columns: Sequence[Leaf], order: Sequence[str]) -> DataFrame:
-    """One row per row and column: ``column_name``, the value, and the ``position`` by which it is ordered."""
-    cells = frame.select(_cells(map(_sample_slot, columns), _SAMPLE_SLOTS), *order)
-    name, position = _per_column(leaf.name for leaf in columns), F.struct(*(order or _SAMPLE_SLOTS))
-    return cells.select(name.alias("column_name"), *_SAMPLE_SLOTS, position.alias("position"))
+    cells = frame.select(_cells(map(cell, known), {**_SAMPLE_SLOTS, "is_known": "boolean"}), *order)
+    name = _per_column(leaf.name for leaf in known).alias("column_name")
+    return cells.where(~is_true("is_known")).select(name, *_SAMPLE_SLOTS, *order)
 
 
-def _earliest(cells: DataFrame, n_values: int) -> DataFrame:
-    values = cells.groupBy("column_name", *_SAMPLE_SLOTS).agg(F.min("position").alias("position"))
-    number = F.row_number().over(Window.partitionBy("column_name").orderBy("position"))
-    return values.withColumn("sample_no", number).where(F.col("sample_no") <= n_values)
+def _earliest(cells: DataFrame, order: Sequence[str], n_values: int) -> DataFrame:
+    """Each column's first distinct values with their ``sample_no``, and where in ``order`` they first appear."""
+    value = ["column_name", *_SAMPLE_SLOTS]
+    if order:
+        # The least number is found by hashing, which leaves few rows for the sort that the least struct needs.
+        *outer, inner = order
+        firsts = cells.groupBy(*value, *outer).agg(F.min(inner).alias(inner))
+        distinct = firsts.groupBy(*value).agg(F.min(F.struct(*order)).alias("first")).select(*value, "first.*")
+    else:
+        distinct = cells.distinct()
+    number = F.row_number().over(Window.partitionBy("column_name").orderBy(*(order or _SAMPLE_SLOTS)))
+    return distinct.withColumn("sample_no", number).where(F.col("sample_no") <= n_values)
 
 
 def _leading_rows(frame: DataFrame, order: Sequence[str], n_rows: int) -> DataFrame:
-    """The first rows by ``order``. Finding where they end from one column spares sorting the whole wide table."""
+    """The first rows by ``order``. Finding where they end from one column spares reading the whole wide table."""
     major = F.col(order[0])
     end = frame.select(major).orderBy(major).limit(n_rows).agg(F.max(major)).first()[0]
     return frame.where(major.isNull() | (major <= end)).orderBy(*order).limit(n_rows)
 
 
-def _is_other_than(leaf: Leaf, samples: Sequence[dict]) -> Column:
-    slot, value = _sample_slot(leaf)
-    known = [sample[slot] for sample in samples]
-    return F.when(value.isNull(), None not in known).otherwise(~is_true(value.isin(known)))
-
-
 def first_values(frame: DataFrame, order: Sequence[str] = (), n_values: int = 10, lead_rows: int = 1000) -> DataFrame:
     """Each column's first ``n_values`` distinct values, null included: as they appear by ``order``, else ascending.
 
     A column that shows that many values within the leading rows is settled by them. For all others, the whole table
-    is searched for rows with a value not seen yet. The result is exact, and hardly anything is shuffled.
+    is searched for values not seen yet. The result is exact, and columns full of unique text are never shuffled.
     """
-    columns = [leaf for leaf in leaves(frame.schema) if leaf.name not in order]
+    nothing_known = {leaf: [] for leaf in leaves(frame.schema) if leaf.name not in order}
+    cells = _sample_cells(_leading_rows(frame, order, lead_rows) if order else frame, nothing_known, order)
     if order:
-        early = _earliest(_sample_cells(_leading_rows(frame, order, lead_rows), columns, order), n_values).toArrow()
-        seen = {leaf: early.filter(pc.field("column_name") == leaf.name).to_pylist() for leaf in columns}
-        cells = frame.sparkSession.createDataFrame(early)
-        if unsettled := [leaf for leaf in columns if len(seen[leaf]) < n_values]:
-            novel = frame.where(any_of(_is_other_than(leaf, seen[leaf]) for leaf in unsettled))
-            cells = union_all([cells, _sample_cells(novel, unsettled, order)])
-    else:
-        cells = _sample_cells(frame, columns, order)
-    return _earliest(cells, n_values).select("column_name", "sample_no", *_SAMPLE_SLOTS)
+        early = _earliest(cells, order, n_values).toArrow()
+        known = {leaf: early.filter(pc.field("column_name") == leaf.name).to_pylist() for leaf in nothing_known}
+        unsettled = {leaf: samples for leaf, samples in known.items() if len(samples) < n_values}
+        late = [_sample_cells(frame, unsettled, order)] if unsettled else []
+        cells = union_all([frame.sparkSession.createDataFrame(early), *late])
+    return _earliest(cells, order, n_values).select("column_name", "sample_no", *_SAMPLE_SLOTS)
 
 
 def smallest_values(frame: DataFrame, column: str, n_values: int) -> DataFrame:

@@ -30,7 +30,7 @@ class Leaf(NamedTuple):
         return ".".join(self.path)
 
     @property
-    def reference(self) -> str:
+    def selector(self) -> str:
         """How to select it, whatever characters its names hold."""
         return ".".join(map(_quoted, self.path))
 
@@ -67,7 +67,7 @@ def leaves(schema: StructType, parent: tuple[str, ...] = ()) -> list[Leaf]:
 def flatten(frame: DataFrame, separator: str = "_") -> DataFrame:
     """Replace every struct by one column per field. A null struct gives null in all of them."""
     columns = leaves(frame.schema)
-    return frame.select(*(leaf.reference for leaf in columns)).toDF(*(separator.join(leaf.path) for leaf in columns))
+    return frame.select(*(leaf.selector for leaf in columns)).toDF(*(separator.join(leaf.path) for leaf in columns))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

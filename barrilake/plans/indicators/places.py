@@ -113,7 +113,7 @@ def series_gaps(series: DataFrame, lookups: Iterable[DataFrame], period: Column)
 
 def place_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one row per neighborhood that combines income, unemployment and asking prices."""
-    return Zone.scratch(spark, "exploitation").publish("place_indicators", read_indicators(Tables(spark, data_dir)))
+    return Zone.named(spark, "exploitation").publish("place_indicators", read_indicators(Tables(spark, data_dir)))
 
 
 def price_indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ FROM totals GROUP BY ALL"""
 UNEMPLOYMENT_TRENDS = f"""
 WITH monthly AS (SELECT {PLACE}, make_date(year, month, 1) AS month_start, registered FROM ({UNEMPLOYMENT_MONTHLY})),
      calendar AS (SELECT {PLACE},
-                         unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
+                         unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE
+                             AS month_start
                   FROM monthly GROUP BY {PLACE})
 SELECT *, registered - lag(registered) OVER series AS month_change,
        registered / nullif(lag(registered, 12) OVER series, 0) AS year_ratio,
@@ -99,7 +100,8 @@ PRICE_INDICATOR_CORRELATIONS = f"""
 WITH points AS (SELECT unnest(['average_family_income', 'unemployed_per_100', 'population']) AS indicator,
                        unnest([average_family_income, unemployed_per_100, population]) AS x, median_price_m2 AS y
                 FROM ({PLACE_INDICATORS})),
-     ranked AS (SELECT *, rank() OVER by_x + count(*) OVER by_x AS x_rank, rank() OVER by_y + count(*) OVER by_y AS y_rank
+     ranked AS (SELECT *, rank() OVER by_x + count(*) OVER by_x AS x_rank,
+                       rank() OVER by_y + count(*) OVER by_y AS y_rank
                 FROM points WHERE x IS NOT NULL AND y IS NOT NULL
                 WINDOW by_x AS (PARTITION BY indicator ORDER BY x), by_y AS (PARTITION BY indicator ORDER BY y))
 SELECT indicator, count(x) AS n_places,

@@ -8,7 +8,7 @@ from barrilake.functions.dates import month_number, month_start
 from barrilake.functions.text import equals_ignoring_ascii_case
 from barrilake.operators.grouping import latest
 from barrilake.operators.series import fill_gaps
-from barrilake.plans.places.directory import has_place, resolve_spellings
+from barrilake.plans.places.directory import has_place, resolve
 from barrilake.plans.zones.feeds import UNEMPLOYMENT, has_plausible_year
 from barrilake.schemas import ARRIVAL_ORDER, PLACE_IDS, RECORD_KEY
 from barrilake.sources.tables import Tables
@@ -22,7 +22,7 @@ def monthly_series(records: DataFrame, lookup: DataFrame) -> DataFrame:
     versions = UNEMPLOYMENT.typed(records, *RECORD_KEY)
     newest = latest(versions, RECORD_KEY, ARRIVAL_ORDER)
     usable = newest.where(has_plausible_year() & F.col("month").between(1, 12) & (F.col("count") >= 0))
-    placed = resolve_spellings(usable, lookup, versions).where(has_place())
+    placed = resolve(usable, lookup, source=versions).where(has_place())
 
     def heads(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))

@@ -48,11 +48,10 @@ def current_adverts(
 ) -> DataFrame:
     """The ``last_observations`` that satisfy ``where``, with their place and its ``figures``.
 
-    These are the rows of the stored table of current listings, computed in one pass. Names are normalized after
-    the reduction, once per advert.
+    These are the rows of the stored table of current listings, computed in one pass.
     """
     adverts = last_observations(listings, [*PLACE_NAMES, *columns]).where(where)
-    return resolve(adverts, lookup, *figures).drop(*PLACE_NAMES, *NAME_KEYS)
+    return resolve(adverts, lookup, *figures, source=listings).drop(*PLACE_NAMES, *NAME_KEYS)
 
 
 def priced_adverts(listings: DataFrame, lookup: DataFrame, where: Column, columns: Sequence[str] = ()) -> DataFrame:

@@ -51,4 +51,4 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of the adverts per district and month, and estimate all totals from the stored sketches."""
     sketches = advert_sketches(Tables(spark, data_dir)["listings"])
-    return advert_totals(Zone.scratch(spark, "exploitation").publish("advert_sketches", sketches))
+    return advert_totals(Zone.named(spark, "exploitation").publish("advert_sketches", sketches))

@@ -25,9 +25,9 @@ def place_donors(listings: DataFrame, lookup: DataFrame, within_m: float = 250.0
     found = with_nearest(unplaced, placed, "property_code", count=1, within_m=within_m)
     return found.withColumn("donor", F.get("nearest", 0)).select(
         "property_code",
-        F.col("donor.property_code").alias("donor_code"),
-        "donor.district_id",
-        "donor.neighborhood_id",
+        F.col("donor.target.property_code").alias("donor_code"),
+        "donor.target.district_id",
+        "donor.target.neighborhood_id",
         "donor.distance_m",
     )
 
@@ -40,13 +40,13 @@ def comparables(listings: DataFrame, lookup: DataFrame, count: int = 5) -> DataF
     adverts = materialize(placed.select("property_code", *peers, *POSITION, "price_m2"))
     # One more than needed is fetched, because an advert is usually among those nearest to its own position.
     found = with_nearest(adverts, adverts, "property_code", count + 1, peers)
-    others = F.slice(F.filter("nearest", lambda other: other["property_code"] != F.col("property_code")), 1, count)
-    return found.select("property_code", F.posexplode(others).alias("position", "other")).select(
+    others = F.filter("nearest", lambda other: other["target"]["property_code"] != F.col("property_code"))
+    return found.select("property_code", F.posexplode(F.slice(others, 1, count)).alias("position", "other")).select(
         "property_code",
         (F.col("position") + 1).alias("neighbor_no"),
-        F.col("other.property_code").alias("comparable_code"),
+        F.col("other.target.property_code").alias("comparable_code"),
         "other.distance_m",
-        F.col("other.price_m2").alias("comparable_m2"),
+        F.col("other.target.price_m2").alias("comparable_m2"),
     )
 
 

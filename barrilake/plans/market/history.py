@@ -12,7 +12,7 @@ from barrilake.functions.dates import month_number_of, month_start
 from barrilake.operators.grouping import latest
 from barrilake.operators.series import fill_gaps
 from barrilake.plans.market.adverts import has_code, last_of_month
-from barrilake.plans.places.directory import has_place, resolve_spellings
+from barrilake.plans.places.directory import has_place, resolve
 from barrilake.schemas import ROW_ID, SNAPSHOT_ORDER
 from barrilake.sources.scratch import materialize
 from barrilake.sources.tables import Tables
@@ -65,7 +65,7 @@ def market_spells(listings: DataFrame, max_gap_days: int = 45) -> DataFrame:
 
 def stock_flow(listings: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per district and month of the whole period: adverts on offer, newly there, there for the first time, and gone."""
-    placed = resolve_spellings(listings.where(has_code()), lookup, listings).where(has_place())
+    placed = resolve(listings.where(has_code()), lookup, source=listings).where(has_place())
     presence = placed.select("district_id", "property_code", month_number_of("snapshot_date").alias("month")).distinct()
 
     advert_months = Window.partitionBy("district_id", "property_code").orderBy("month")
@@ -119,7 +119,7 @@ def chained_index(listings: DataFrame) -> DataFrame:
 def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each advert's price history with validity periods."""
     history = price_versions(Tables(spark, data_dir)["listings"])
-    return Zone.scratch(spark, "exploitation").publish("listing_price_history", history)
+    return Zone.named(spark, "exploitation").publish("listing_price_history", history)
 
 
 def time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from barrilake.plans.market.adverts import (
     price_m2,
     priced_adverts,
 )
-from barrilake.plans.places.directory import has_place, resolve_spellings
+from barrilake.plans.places.directory import has_place, resolve
 from barrilake.schemas import PLACE_IDS
 from barrilake.sources.scratch import materialize
 from barrilake.sources.tables import Tables
@@ -31,7 +31,7 @@ MAD_TO_SIGMA = 0.6745
 def monthly_prices(listings: DataFrame, lookup: DataFrame) -> DataFrame:
     """Mean and exact quartiles of the price per m² by place, operation and month, each advert counted once."""
     usable = listings.where(has_code() & F.isnotnull("operation") & has_price_and_size())
-    placed = resolve_spellings(usable.withColumn("price_m2", price_m2()), lookup, listings).where(has_place())
+    placed = resolve(usable.withColumn("price_m2", price_m2()), lookup, source=listings).where(has_place())
     kept = materialize(last_of_month(placed, ["property_code"], [*MARKET, "price_m2"]).drop("property_code"))
     quartiles = {"p25_m2": 0.25, "median_m2": 0.5, "p75_m2": 0.75}
     return quantiles(kept, [*MARKET, "month_start"], "price_m2", quartiles).withColumnsRenamed(

@@ -60,7 +60,8 @@ FROM changes WINDOW versions AS (PARTITION BY property_code ORDER BY snapshot_da
 
 TIME_ON_MARKET = """
 WITH days AS (SELECT DISTINCT property_code, snapshot_date FROM listings WHERE property_code IS NOT NULL),
-     gaps AS (SELECT *, snapshot_date - lag(snapshot_date) OVER (PARTITION BY property_code ORDER BY snapshot_date) AS gap
+     gaps AS (SELECT *,
+                     snapshot_date - lag(snapshot_date) OVER (PARTITION BY property_code ORDER BY snapshot_date) AS gap
               FROM days),
      spells AS (SELECT *, (sum(if(gap <= 45, 0, 1)) OVER (PARTITION BY property_code ORDER BY snapshot_date))::INT
                           AS spell_no FROM gaps)
@@ -87,7 +88,8 @@ REPEAT_LISTING_INDEX = f"""
 WITH prices AS (SELECT operation, property_code, {MONTH} AS month_start, price FROM listings
                 WHERE property_code IS NOT NULL AND operation IS NOT NULL AND {positive("price")}
                 QUALIFY row_number() OVER (PARTITION BY operation, property_code, {MONTH} {NEWEST_FIRST}) = 1),
-     links AS (SELECT operation, later.month_start, count(*) AS pairs, exp(avg(ln(later.price / earlier.price))) AS ratio
+     links AS (SELECT operation, later.month_start, count(*) AS pairs,
+                      exp(avg(ln(later.price / earlier.price))) AS ratio
                FROM prices AS later JOIN prices AS earlier USING (operation, property_code)
                WHERE later.month_start = earlier.month_start + INTERVAL 1 MONTH GROUP BY ALL),
      calendar AS (SELECT operation, {_EVERY_MONTH} AS month_start FROM prices GROUP BY operation)
@@ -117,7 +119,8 @@ WITH RECURSIVE
      layouts AS (SELECT DISTINCT property_code, latitude, longitude, size, rooms FROM coded
                  WHERE {VALID_POSITION} AND {positive("size")}),
      photos AS (SELECT DISTINCT property_code, thumbnail FROM coded WHERE thumbnail <> ''),
-     links AS (SELECT a.property_code AS via, b.property_code AS other FROM photos AS a JOIN photos AS b USING (thumbnail)
+     links AS (SELECT a.property_code AS via, b.property_code AS other
+               FROM photos AS a JOIN photos AS b USING (thumbnail)
                UNION SELECT a.property_code, b.property_code
                      FROM layouts AS a JOIN layouts AS b USING (latitude, longitude, size, rooms)),
      reach AS (SELECT property_code, property_code AS via FROM coded

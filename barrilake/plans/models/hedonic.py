@@ -41,7 +41,7 @@ def hedonic_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the model, and show by what factor one unit of each feature multiplies the price."""
     training = price_model_inputs(spark, data_dir).where(~F.col("is_test"))
     model = fit_ridge(training, MAIN_FEATURES, F.ln("price"), PENALTY)
-    terms = model.save(Zone.scratch(spark, "models"), "hedonic_terms").where(F.col("n_train") > 0)
+    terms = model.save(Zone.named(spark, "models"), "hedonic_terms").where(F.col("n_train") > 0)
     return terms.select("term", F.exp("coefficient").alias("price_factor"), "n_train")
 
 

@@ -17,7 +17,7 @@ from barrilake.operators.joins import join_dimension
 from barrilake.operators.regression import fit_logistic
 from barrilake.operators.reshape import union_all, union_labelled
 from barrilake.plans.places.aliases import close_places
-from barrilake.plans.places.directory import gazetteer, has_place, resolve_spellings
+from barrilake.plans.places.directory import gazetteer, has_place, resolve
 from barrilake.schemas import NAME_KEYS, PLACE_IDS, PLACE_NAMES, SNAPSHOT_ORDER
 from barrilake.sources.scratch import materialize
 from barrilake.sources.tables import Tables
@@ -39,7 +39,7 @@ _PROPOSAL = [*NAME_KEYS, "place"]
 
 def _sightings(listings: DataFrame, lookup: DataFrame) -> DataFrame:
     """Each sighting as last seen: its ``known_place``, if any, and hashes of its map cell and its street."""
-    named = resolve_spellings(listings.where(all_present(*PLACE_NAMES)), lookup, listings)
+    named = resolve(listings.where(all_present(*PLACE_NAMES)), lookup)
     placed = latest(named, [*NAME_KEYS, "property_code"], SNAPSHOT_ORDER)
     cell = (grid_index(degrees, CELLS_PER_DEGREE) for degrees in POSITION)
     return placed.withColumn("street", name_key(F.trim(F.regexp_replace("address", "[0-9,]+", " ")))).select(
@@ -128,5 +128,5 @@ def match_places(listings: DataFrame, lookup_listings: DataFrame, lookup_income:
 
 def learned_place_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link unknown place names to ids by spelling, position and address, with a confidence for review."""
-    tables, models = Tables(spark, data_dir), Zone.scratch(spark, "models")
+    tables, models = Tables(spark, data_dir), Zone.named(spark, "models")
     return match_places(tables["listings"], tables["lookup_listings"], tables["lookup_income"], models)

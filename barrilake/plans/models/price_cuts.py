@@ -29,7 +29,7 @@ def cut_cases(listings: DataFrame, lookup: DataFrame, first_test_day: date = FIR
         F.max(F.struct(*SNAPSHOT_ORDER, "price")).alias("closing"),
     )
     seen_again = ends.select("*", "opening.*").where(F.col("closing.snapshot_date") > F.col("snapshot_date"))
-    return resolve(seen_again, lookup).select(
+    return resolve(seen_again, lookup, source=listings).select(
         "property_code",
         *PLACE_IDS,
         "price",
@@ -61,7 +61,7 @@ def score_cuts(cases: DataFrame, models: Zone) -> DataFrame:
 
 def predict_price_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the adverts first seen before September 2020, and give each later one its chance of a price cut."""
-    tables, models = Tables(spark, data_dir), Zone.scratch(spark, "models")
+    tables, models = Tables(spark, data_dir), Zone.named(spark, "models")
     cases = materialize(cut_cases(tables["listings"], tables["lookup_listings"]))
     train_cut_model(cases.where(~F.col("is_test")), models)
     return score_cuts(cases.where(F.col("is_test")), models).select("property_code", "was_cut", "cut_probability")

@@ -89,7 +89,7 @@ class Valuation:
 
 def _train_and_hold_out(tables: Tables) -> tuple[Valuation, DataFrame]:
     """The model as saved after training on the earlier adverts, and the later adverts."""
-    homes, models = materialize(read_model_inputs(tables, DETAIL_FEATURES)), Zone.scratch(tables.spark, "models")
+    homes, models = materialize(read_model_inputs(tables, DETAIL_FEATURES)), Zone.named(tables.spark, "models")
     Valuation.fit(homes.where(~F.col("is_test")), [*MAIN_FEATURES, *DETAIL_FEATURES]).save(models)
     return Valuation.load(models), homes.where(F.col("is_test"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barrilake.functions.columns import all_present
 from barrilake.operators.joins import join_dimension
 from barrilake.operators.reshape import union_labelled
-from barrilake.operators.sizing import fits_broadcast
+from barrilake.operators.sizing import fits_broadcast, measured
 from barrilake.plans.zones.feeds import with_name_keys
 from barrilake.schemas import LOOKUP_NAMES, NAME_KEYS, PLACE_IDS, PLACE_NAMES
 from barrilake.sources.tables import Tables
@@ -44,20 +44,19 @@ def look_up(rows: DataFrame, places: DataFrame) -> DataFrame:
     return join_dimension(with_name_keys(rows), places, NAME_KEYS)
 
 
-def resolve(rows: DataFrame, lookup: DataFrame, *figures: DataFrame) -> DataFrame:
-    """Give each row its place and that place's ``figures``. Unresolved rows stay, with nulls."""
-    return look_up(rows, gazetteer(lookup, *figures))
+def resolve(rows: DataFrame, lookup: DataFrame, *figures: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Give each row its name keys, its place and that place's ``figures``. Unresolved rows stay, with nulls.
 
-
-def resolve_spellings(rows: DataFrame, lookup: DataFrame, spelt_as_in: DataFrame) -> DataFrame:
-    """``resolve`` for rows that far outnumber their spellings, each of which is normalized only once.
-
-    ``spelt_as_in`` holds every spelling of ``rows`` and is cheap to read: usually the scan that they came from. If it
-    is small, the extra pass is not worth it.
+    A gazetteer that can be broadcast takes one pass over the rows. A larger one needs a second pass to find the hot
+    names, and then it pays to normalize each spelling once and to join on raw names. If ``rows`` is costly to
+    compute, name as ``source`` the scan that it was made from, and the spellings are listed and counted there.
     """
-    if fits_broadcast(spelt_as_in):
-        return resolve(rows, lookup)
-    return join_dimension(rows, resolve(spelt_as_in.select(*PLACE_NAMES).distinct(), lookup), PLACE_NAMES)
+    places = measured(gazetteer(lookup, *figures))
+    if fits_broadcast(places):
+        return look_up(rows, places)
+    source = rows if source is None else source
+    spellings = with_name_keys(source.select(*PLACE_NAMES).distinct()).join(places, NAME_KEYS, "left")
+    return join_dimension(rows, spellings, PLACE_NAMES, source=source)
 
 
 def place_directory(spark: SparkSession, data_dir: str) -> DataFrame:

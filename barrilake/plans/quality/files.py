@@ -49,9 +49,9 @@ def check_json_files(files: DataFrame, kind: str, quarantine: Zone) -> DataFrame
         "body": F.when(F.isnull("n_items"), F.col("body")),
     }
     counted = files.withColumn("n_items", F.array_size(ITEM_LISTS[kind]()).cast("bigint"))
-    judged = materialize(counted.withColumns(findings))
-    quarantine.publish(kind, judged.where(F.isnull("n_items")).drop("n_items", "digest"))
-    return with_original(judged, "file_name", "digest").select("file_name", "verdict", "n_items", "copy_of")
+    checked = materialize(counted.withColumns(findings))
+    quarantine.publish(kind, checked.where(F.isnull("n_items")).drop("n_items", "digest"))
+    return with_original(checked, "file_name", "digest").select("file_name", "verdict", "n_items", "copy_of")
 
 
 def check_income_files(files: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ def page_completeness(files: DataFrame) -> DataFrame:
 
 def json_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find blank, broken, failed, empty and twice-sent JSON files, and quarantine the unreadable ones."""
-    tables, quarantine = Tables(spark, data_dir), Zone.scratch(spark, "quarantine")
+    tables, quarantine = Tables(spark, data_dir), Zone.named(spark, "quarantine")
     checks = run_together(spark, lambda kind: check_json_files(tables[kind], kind, quarantine), ITEM_LISTS)
     return union_labelled(checks, "table_name")
 

@@ -91,7 +91,7 @@ def resent_files(archive: DataFrame) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the archived rows that formatting drops, and list each with its names and reason."""
-    stored = quarantine_rows(Tables(spark, data_dir), Zone.scratch(spark, "quarantine"))
+    stored = quarantine_rows(Tables(spark, data_dir), Zone.named(spark, "quarantine"))
 
     def listed(name: str) -> DataFrame:
         names = (F.col(FEEDS[name].source_of(place)).alias(place) for place in PLACE_NAMES)

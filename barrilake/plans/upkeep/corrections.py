@@ -8,9 +8,9 @@ from barrilake.operators.grouping import latest
 from barrilake.operators.joins import join_dimension
 from barrilake.operators.reshape import union_all
 from barrilake.plans.market.adverts import observations
-from barrilake.plans.places.directory import directory, resolve_spellings
+from barrilake.plans.places.directory import directory, resolve
 from barrilake.schemas import LOOKUP, NAME_KEYS, PLACE_IDS, PLACE_NAMES, ROW_ID
-from barrilake.sources.scratch import materialize, scratch_folder
+from barrilake.sources.scratch import materialize, output_folder
 from barrilake.sources.stores import VersionedTable
 from barrilake.sources.tables import Tables
 
@@ -54,7 +54,7 @@ def restate(reconciled: VersionedTable, old_lookup: DataFrame, new_lookup: DataF
 
 def apply_lookup_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log of hand corrections into a stored copy of the listings lookup."""
-    tables, stored = Tables(spark, data_dir), VersionedTable(spark, scratch_folder(spark, "lookup"))
+    tables, stored = Tables(spark, data_dir), VersionedTable(spark, output_folder(spark, "edited_lookup"))
     stored.replace(tables["lookup_listings"])
     stored.replace(edited(stored.read(), tables["lookup_edits"]))
     return stored.read()
@@ -62,7 +62,7 @@ def apply_lookup_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restate_after_lookup_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the reconciled listings, repair them after the lookup corrections, and report those that changed place."""
-    tables, stored = Tables(spark, data_dir), VersionedTable(spark, scratch_folder(spark, "reconciled"))
+    tables, stored = Tables(spark, data_dir), VersionedTable(spark, output_folder(spark, "reconciled_listings"))
     listings, lookup = tables["listings"], tables["lookup_listings"]
-    stored.replace(resolve_spellings(observations(listings, ["property_code", *PLACE_NAMES]), lookup, listings))
+    stored.replace(resolve(observations(listings, ["property_code", *PLACE_NAMES]), lookup, source=listings))
     return restate(stored, lookup, edited(lookup, tables["lookup_edits"]))

@@ -10,7 +10,7 @@ from barrilake.plans.zones.feeds import DEFAULT_SCOPE, LISTINGS, Scope
 from barrilake.schemas import NAME_KEYS, PLACE_IDS, PLACE_NAMES, SNAPSHOT_ORDER
 from barrilake.sources.ledger import Ledger
 from barrilake.sources.replay import arrival_batches
-from barrilake.sources.scratch import scratch_folder
+from barrilake.sources.scratch import output_folder
 from barrilake.sources.stores import SnapshotLog, VersionedTable
 from barrilake.sources.tables import Tables
 
@@ -77,7 +77,7 @@ def describe_months(dataset: SnapshotLog) -> DataFrame:
 
 def current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries, batch by batch as they arrived, into a table of every advert's newest state."""
-    tables, current = Tables(spark, data_dir), CurrentListings(spark, scratch_folder(spark, "current"))
+    tables, current = Tables(spark, data_dir), CurrentListings(spark, output_folder(spark, "current_listings"))
     for batch in arrival_batches(tables["listings"]):
         current.merge(batch)
     return current.read(tables["lookup_listings"])
@@ -85,7 +85,7 @@ def current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_listing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the deliveries, batch by batch, into a month-partitioned formatted dataset and describe its partitions."""
-    dataset = SnapshotLog(spark, scratch_folder(spark, "formatted"))
+    dataset = SnapshotLog(spark, output_folder(spark, "monthly_listings"))
     for batch in arrival_batches(Tables(spark, data_dir)["listings"]):
         load_listings(dataset, batch)
     return describe_months(dataset)

@@ -118,7 +118,7 @@ def summarize_zone(exploitation: Zone) -> DataFrame:
 
 
 def _exploit_archive(spark: SparkSession, data_dir: str, *datasets: str) -> Zone:
-    formatted, exploitation = Zone.scratch(spark, "formatted"), Zone.scratch(spark, "exploitation")
+    formatted, exploitation = Zone.named(spark, "formatted"), Zone.named(spark, "exploitation")
     backfill(Tables(spark, data_dir), formatted, {name for dataset in datasets for name in RECIPES[dataset][1]})
     exploit(formatted, exploitation, datasets)
     return exploitation
@@ -141,8 +141,8 @@ def formatted_to_exploitation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_to_exploitation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry landed files through all three zones, and show the main columns of every published row."""
-    exploitation = Zone.scratch(spark, "exploitation")
-    refresh_zones(restore_landing(Tables(spark, data_dir)), Zone.scratch(spark, "formatted"), exploitation)
+    exploitation = Zone.named(spark, "exploitation")
+    refresh_zones(restore_landing(Tables(spark, data_dir)), Zone.named(spark, "formatted"), exploitation)
     shown = {
         "income_extended": ("year", "average_family_income", "population"),
         "listings_with_unemployment": ("property_code", "price", "annual_unemployment"),

@@ -100,7 +100,7 @@ def stack_deliveries(archived: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _format_stored_files(spark: SparkSession, data_dir: str, *datasets: str) -> Zone:
-    formatted = Zone.scratch(spark, "formatted")
+    formatted = Zone.named(spark, "formatted")
     format_landing(restore_landing(Tables(spark, data_dir), datasets), formatted, datasets)
     return formatted
 
@@ -133,7 +133,7 @@ def format_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the formatted zone from the archives, and count rows read, written and matched per source file."""
-    tables, formatted = Tables(spark, data_dir), Zone.scratch(spark, "formatted")
+    tables, formatted = Tables(spark, data_dir), Zone.named(spark, "formatted")
     backfill(tables, formatted)
     return audit_backfill(tables, formatted)
 
@@ -147,7 +147,7 @@ def union_listing_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish archived and newly landed adverts as one dataset, and show the columns in which the two differ."""
     tables = Tables(spark, data_dir)
     stacked = stack_deliveries(tables.for_rewrite("listings"), tables["listing_files"])
-    published = Zone.scratch(spark, "formatted").publish("listing_deliveries", stacked)
+    published = Zone.named(spark, "formatted").publish("listing_deliveries", stacked)
     return published.select(
         "origin",
         "source_file",

@@ -115,8 +115,6 @@ ARCHIVED_ADVERT = record(
     if field.name != "new_development_finished"
 )
 
-INCOME_LINE = all_text(INCOME_HEADER)
-
 LOOKUP = all_text(
     [
         "district",
@@ -136,7 +134,7 @@ _POSITION_IN_FILE = record(source_file=StringType(), item_no=LongType())
 
 TABLES = {
     "listings": record(ARCHIVED_ADVERT, _POSITION_IN_FILE, snapshot_date=DateType(), landed_at=TimestampType()),
-    "income_rows": record(INCOME_LINE, _POSITION_IN_FILE, landed_at=TimestampType()),
+    "income_rows": record(all_text(INCOME_HEADER), _POSITION_IN_FILE, landed_at=TimestampType()),
     "unemployment_records": record(
         record(record_id=LongType()),
         all_text([*UNEMPLOYMENT_FIELDS, "resource_id"]),

@@ -14,16 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from barrilake.functions.casts import from_text
 from barrilake.functions.documents import csv_fields, csv_lines, parse_json
 from barrilake.operators.sizing import pack_small_files
-from barrilake.schemas import (
-    ADVERT,
-    INCOME_HEADER,
-    INCOME_LINE,
-    LANDED_FILE,
-    LOOKUP,
-    ROW_ID,
-    UNEMPLOYMENT_FIELDS,
-    all_text,
-)
+from barrilake.schemas import ADVERT, INCOME_HEADER, LANDED_FILE, LOOKUP, ROW_ID, UNEMPLOYMENT_FIELDS, all_text
 from barrilake.sources.tables import ANY_FILE_AGE
 
 _LINEAGE = [*ROW_ID, "landed_at"]
@@ -68,9 +59,13 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int = 100_00
 
 
 def read_income(spark: SparkSession, folder: str) -> DataFrame:
-    """The data lines of all ``.csv`` files in ``folder``, as text bound by position. Large files are split."""
-    lines = spark.read.csv(folder, schema=INCOME_LINE, header=True, escape='"', pathGlobFilter="*.csv")
-    return pack_small_files(lines.withColumn("source_file", _file_name()))
+    """The data lines of all ``.csv`` files in ``folder``, as text bound by position. Large files are split.
+
+    Spark logs a warning for each file whose header is not the usual one.
+    """
+    as_written = all_text(INCOME_HEADER.values())
+    lines = spark.read.csv(folder, schema=as_written, header=True, escape='"', pathGlobFilter="*.csv")
+    return pack_small_files(lines.select("*", _file_name()).toDF(*INCOME_HEADER, "source_file"))
 
 
 def read_lookup(spark: SparkSession, path: str) -> DataFrame:

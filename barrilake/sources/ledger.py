@@ -32,30 +32,33 @@ class Ledger:
     def record(self, rows: DataFrame, load_no: int) -> DataFrame:
         """Note ``rows`` as what a load brought, and return its entries."""
         folder = f"{self.path}/load_no={load_no}"
-        blocks = rows.groupBy("source_file", F.shiftright("item_no", 6).alias("block")).agg(
-            F.bit_or(F.expr("shiftleft(1L, int(item_no & 63))")).alias("items"), F.count("*").alias("n_rows")
-        )
+        items = F.bit_or(F.expr("shiftleft(1L, int(item_no & 63))"))
+        blocks = _with_block(rows).groupBy(*_BLOCK).agg(items.alias("items"), F.count("*").alias("n_rows"))
         blocks.write.parquet(folder, mode="overwrite")
         return self.spark.read.schema(_ENTRY).parquet(folder)
 
     def admit(self, batch: DataFrame, load_no: int) -> DataFrame:
         """Record a batch, and return one of each of its rows that no load with a lower number brought.
 
-        Nearly all files come once and whole. Only the rows of the others are shuffled, unless those are too many
+        Nearly all blocks come once and whole. Only the rows of the others are shuffled, unless those are too many
         to name to every task.
         """
         arrived = self.record(batch, load_no)
         earlier = self.entries().where(F.col("load_no") < load_no)
         known = join_dimension(earlier, arrived.select(*_BLOCK), _BLOCK, "left_semi")
         with_copies = arrived.where(F.col("n_rows") > F.bit_count("items"))
-        repeated_files = measured(union_all([known, with_copies]).select("source_file"))
-        if not fits_broadcast(repeated_files):
+        doubtful = measured(union_all([known, with_copies]).select(*_BLOCK))
+        if not fits_broadcast(doubtful):
             return _without_repeats(batch, known)
-        fresh = batch.join(F.broadcast(repeated_files), "source_file", "left_anti")
-        repeated = batch.join(F.broadcast(repeated_files), "source_file", "left_semi")
+        fresh = _with_block(batch).join(F.broadcast(doubtful), _BLOCK, "left_anti")
+        repeated = _with_block(batch).join(F.broadcast(doubtful), _BLOCK, "left_semi")
         return union_all([fresh, _without_repeats(repeated, known)]).select(*batch.columns)
 
 
+def _with_block(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("block", F.shiftright("item_no", 6))
+
+
 def _without_repeats(rows: DataFrame, known: DataFrame) -> DataFrame:
     """One of each row that the entries ``known`` lack. Each known row takes part as a stand-in, which wins."""
     bits = known.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63)))).where(F.bit_get("items", "bit") == 1)

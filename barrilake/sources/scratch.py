@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barrilake.sources import filesystem
 
+OUTPUT_SETTING = "spark.barrilake.output.dir"
+
 _scoped: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("scratch folders of the open scope")
 
 
@@ -30,6 +32,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def output_folder(spark: SparkSession, name: str) -> str:
+    """Where a query keeps the zone or table ``name``: under ``OUTPUT_SETTING`` if that is set, else in scratch."""
+    root = spark.conf.get(OUTPUT_SETTING, None)
+    return f"{root.rstrip('/')}/{name}" if root else scratch_folder(spark, name)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """On leaving, remove the scratch folders made inside, so that a job which runs for weeks does not pile them up."""

@@ -1,6 +1,7 @@
 """A zone: a folder of named Parquet datasets, each replaced as a whole."""
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
@@ -9,7 +10,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from barrilake.sources import filesystem
-from barrilake.sources.scratch import scratch_folder
+from barrilake.sources.scratch import output_folder
+
+logger = logging.getLogger(__name__)
 
 RECEIPT = "_RECEIPT"
 
@@ -30,8 +33,9 @@ class Zone:
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     @classmethod
-    def scratch(cls, spark: SparkSession, purpose: str) -> "Zone":
-        return cls(spark, scratch_folder(spark, purpose))
+    def named(cls, spark: SparkSession, name: str) -> "Zone":
+        """The zone in the ``output_folder`` of this name."""
+        return cls(spark, output_folder(spark, name))
 
     def path(self, dataset: str) -> str:
         return f"{self.root}/{dataset}.parquet"
@@ -46,6 +50,7 @@ class Zone:
         counts = {name: value for counter in counters for name, value in counter.get.items()}
         receipt = {"run_id": self.run_id, **counts, "schema": frame.schema.jsonValue()}
         filesystem.write_text(self.spark, f"{path}/{RECEIPT}", json.dumps(receipt))
+        logger.info("Published %s in run %s", path, self.run_id)
         return self.spark.read.schema(frame.schema).parquet(path)
 
     def receipt(self, dataset: str) -> dict:
@@ -69,4 +74,4 @@ class Zone:
             return self.spark.read.schema(StructType.fromJson(receipt["schema"])).parquet(path)
         if filesystem.exists(self.spark, f"{path}/_SUCCESS"):
             return self.spark.read.parquet(path)
-        raise UnfinishedDataset(path)
+        raise UnfinishedDataset(f"{path} is missing or was not written to the end.")

@@ -12,7 +12,7 @@ from barrilake.functions.columns import is_positive, is_true
 from barrilake.operators.reshape import union_all
 from barrilake.plans.market.adverts import has_code
 from barrilake.schemas import ARRIVAL_ORDER
-from barrilake.sources.scratch import materialize, scratch_folder, scratch_scope
+from barrilake.sources.scratch import materialize, output_folder, scratch_scope
 from barrilake.sources.stores import VersionedTable
 from barrilake.sources.tables import Tables
 from barrilake.streaming.running import replay_in_arrival_order, resumable
@@ -67,6 +67,6 @@ def alert_on_price_drops(listings: DataFrame, output: str) -> DataStreamWriter:
 def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert whenever an arriving snapshot shows an advert cheaper than its last known price."""
     sightings = Tables(spark, data_dir)["listings"].select(*SIGHTING, *ARRIVAL_ORDER)
-    output = scratch_folder(spark, "alerts")
+    output = output_folder(spark, "live_price_drops")
     replay_in_arrival_order(sightings, lambda arriving: alert_on_price_drops(arriving, output))
     return spark.read.parquet(f"{output}/alerts").drop("batch_id")

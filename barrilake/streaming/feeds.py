@@ -7,7 +7,7 @@ from barrilake.plans.zones.exploitation import reconcile_totals, totals_by_name
 from barrilake.plans.zones.feeds import DEFAULT_SCOPE, LISTINGS, UNEMPLOYMENT, Scope
 from barrilake.schemas import NAME_KEYS, ROW_ID
 from barrilake.sources.landing import parse_adverts, parse_unemployment
-from barrilake.sources.scratch import scratch_folder
+from barrilake.sources.scratch import output_folder
 from barrilake.sources.stores import VersionedTable
 from barrilake.sources.tables import Tables, no_rows
 from barrilake.streaming.running import catch_up, resumable
@@ -39,7 +39,7 @@ def total_arriving_unemployment(
 
 def stream_format_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format listing snapshot files as they land, and show the main columns of what was appended."""
-    files, output = Tables(spark, data_dir).stream("listing_files"), scratch_folder(spark, "formatted")
+    files, output = Tables(spark, data_dir).stream("listing_files"), output_folder(spark, "live_listings")
     catch_up(format_arriving_listings(files, output))
     stored = spark.read.schema(LISTINGS.formatted(parse_adverts(files)).schema).parquet(f"{output}/listings")
     return stored.select(*ROW_ID, "property_code", "price", "size", "rooms", *NAME_KEYS)
@@ -47,6 +47,6 @@ def stream_format_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_unemployment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the per-place unemployment totals up to date as API pages arrive, and show them at the end."""
-    tables, output = Tables(spark, data_dir), scratch_folder(spark, "exploitation")
+    tables, output = Tables(spark, data_dir), output_folder(spark, "live_unemployment")
     catch_up(total_arriving_unemployment(tables.stream("unemployment_pages"), output, tables["lookup_income"]))
     return VersionedTable(spark, f"{output}/totals").read()

@@ -12,11 +12,11 @@ from barrilake.functions.columns import all_present
 from barrilake.plans.indicators.income import newest_income, read_yearly_figures
 from barrilake.plans.indicators.unemployment import newest_unemployment, read_monthly_series
 from barrilake.plans.market.adverts import has_price_and_size
-from barrilake.plans.places.directory import gazetteer, look_up, resolve_spellings
+from barrilake.plans.places.directory import gazetteer, look_up, resolve
 from barrilake.plans.zones.feeds import DEFAULT_SCOPE, Scope, with_name_keys
 from barrilake.schemas import NAME_KEYS, PLACE_IDS, PLACE_NAMES, ROW_ID, SNAPSHOT_ORDER
 from barrilake.sources.ledger import Ledger
-from barrilake.sources.scratch import materialize, scratch_folder, scratch_scope
+from barrilake.sources.scratch import materialize, output_folder, scratch_scope
 from barrilake.sources.stores import SnapshotLog, VersionedTable
 from barrilake.sources.tables import Tables
 from barrilake.streaming.running import catch_up, resumable
@@ -74,7 +74,7 @@ def total_arriving_weeks(listings: DataFrame, output: str, lookup: DataFrame) ->
     @scratch_scope()
     def store(batch: DataFrame, batch_id: int) -> None:
         unseen = ledger.admit(batch, load_no=weeks.version + 1)
-        placed = resolve_spellings(unseen, lookup, spelt_as_in=batch)
+        placed = resolve(unseen, lookup, source=batch)
         weeks.replace(_combine_weeks(weeks.with_rows(_weekly_terms(placed))))
 
     columns = ["operation", "price", "size", *PLACE_NAMES, *SNAPSHOT_ORDER]
@@ -116,7 +116,7 @@ def watch_unmatched_places(
 
 def stream_enrich_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach place ids and the newest income and unemployment to listings as they arrive, dropping replayed rows."""
-    tables, output = Tables(spark, data_dir), scratch_folder(spark, "exploitation")
+    tables, output = Tables(spark, data_dir), output_folder(spark, "live_enriched_listings")
     catch_up(enrich_arriving_listings(tables.stream("listings"), output, read_newest_figures(tables)))
     stored = SnapshotLog(spark, f"{output}/listings").read()
     return stored.select(*ROW_ID, "property_code", "price", *PLACE_IDS, "average_family_income", "registered")
@@ -124,13 +124,13 @@ def stream_enrich_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_weekly_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain weekly advert counts and price levels per district from the listing stream, late files included."""
-    tables, output = Tables(spark, data_dir), scratch_folder(spark, "exploitation")
+    tables, output = Tables(spark, data_dir), output_folder(spark, "live_weekly_market")
     catch_up(total_arriving_weeks(tables.stream("listings"), output, tables["lookup_listings"]))
     return VersionedTable(spark, f"{output}/weeks").read().drop("price_sum", "size_sum")
 
 
 def stream_unmatched_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch arriving listings for place names that the lookup lacks, as a live worklist for its keepers."""
-    tables, output = Tables(spark, data_dir), scratch_folder(spark, "worklist")
+    tables, output = Tables(spark, data_dir), output_folder(spark, "live_unmatched_places")
     catch_up(watch_unmatched_places(tables.stream("listings"), output, tables["lookup_listings"]))
     return VersionedTable(spark, f"{output}/worklist").read()

@@ -280,7 +280,8 @@ def _unemployment_pages(dice: _Dice) -> list[dict]:
     first = page("res-2020", records(101), total=60)
     unquoted = {"Any": 2021, "Mes": 1, "Nombre": 12, "Nom_Districte": PLACES[0][0], "Nom_Barri": PLACES[0][1]}
     bodies = [first, page("res-2020", records(201), total=50), page("res-2020", records(801)), first]
-    bodies += [page("res-2021", [{**unquoted, "_id": 1}, {**unquoted, "_id": 1, "Nombre": 13}, unquoted, None], total=1)]
+    repeated = [{**unquoted, "_id": 1}, {**unquoted, "_id": 1, "Nombre": 13}, unquoted, None]
+    bodies += [page("res-2021", repeated, total=1)]
     bodies += [page(None, records(1)), page("res-a", []), page("res-b", None, total=0), page("res-c", "none", total=4)]
     bodies += [first[:-1], first[:300], None, "", "[]", json.dumps({"success": False}), json.dumps({"result": 3})]
     return _files({f"page_{number}.json": body for number, body in enumerate(bodies)}, date(2021, 1, 1))

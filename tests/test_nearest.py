@@ -29,7 +29,8 @@ def metres(point, other) -> float:
 
 
 @pytest.mark.parametrize(
-    ("count", "groups", "within_m", "crowd"), [(4, ["kind"], 3e7, 1000), (4, ["kind"], 3e7, 40), (1, [], 250.0, 20)]
+    ("count", "groups", "within_m", "crowd"),
+    [(4, ["kind"], 3e7, 1000), (4, ["kind"], 300.0, 150), (4, ["kind"], 3e7, 40), (1, [], 250.0, 20)],
 )
 def test_neighbors_equal_those_of_comparing_all_pairs(spark, count, groups, within_m, crowd):
     points, targets = scattered_points(1), scattered_points(2)
@@ -39,4 +40,4 @@ def test_neighbors_equal_those_of_comparing_all_pairs(spark, count, groups, with
     for point, (_, nearest) in zip(sorted(points), sorted(found)):
         peers = sorted((metres(point, other), other[0]) for other in targets if not groups or other[1] == point[1])
         expected = [(pytest.approx(distance, abs=1e-6), code) for distance, code in peers if distance <= within_m]
-        assert [(other.distance_m, other.code) for other in nearest or []] == expected[:count]
+        assert [(other.distance_m, other.target.code) for other in nearest or []] == expected[:count]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barrilake.schemas import TABLES
 from barrilake.sources.landing import stream_files
 from barrilake.sources.replay import arrival_batches, restore_files
+from barrilake.sources.scratch import OUTPUT_SETTING
 from barrilake.sources.stores import SnapshotLog, VersionedTable
 from barrilake.sources.tables import stream_parquet
 from barrilake.streaming import alerts, feeds, listings, specs
@@ -90,6 +91,15 @@ def test_worklist_follows_a_lookup_that_grew_between_runs(spark, awkward, inbox,
     assert_as_specified(VersionedTable(spark, f"{output}/worklist").read(), specs.STREAM_UNMATCHED_PLACES, awkward)
 
 
+def test_a_query_with_an_output_folder_takes_in_only_the_files_added_since(spark, awkward, inbox, output):
+    session = spark.newSession()
+    session.conf.set(OUTPUT_SETTING, output)
+    for batch in newest_first(awkward["listing_files"]):
+        put_rows(batch, f"{inbox}/listing_files.parquet")
+        stored = feeds.stream_format_listings(session, inbox)
+    assert_as_specified(stored, specs.STREAM_FORMAT_LISTINGS, awkward)
+
+
 def test_each_price_drop_is_alerted_once(spark, awkward, inbox, arriving, output):
     batches = arrival_batches(awkward["listings"], 2)
     run_with_a_stop(lambda: alerts.alert_on_price_drops(arriving, output), inbox, *batches)

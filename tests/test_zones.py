@@ -3,12 +3,14 @@
 import pytest
 
 from barrilake.cli import main
+from barrilake.plans.upkeep.specs import MERGE_INCOME_REVISIONS
 from barrilake.plans.zones import specs
 from barrilake.plans.zones.exploitation import exploit, refresh_zones
 from barrilake.plans.zones.feeds import Scope
 from barrilake.plans.zones.formatting import format_landing
 from barrilake.sources.landing import read_lookup
 from barrilake.sources.replay import restore_landing
+from barrilake.sources.stores import VersionedTable
 from barrilake.sources.tables import Tables
 from barrilake.sources.zones import UnfinishedDataset, Zone
 from tests.support import assert_same_table, files_in, rows, run_sql, stopped_before_writing
@@ -50,6 +52,13 @@ def test_a_new_run_replaces_the_dataset_and_may_have_another_scope(spark, landin
     assert rows(listings.select("municipality", "source_file")) == [("barcelona", "2019_12_01_listings_1.json")]
 
 
+def test_publishing_again_leaves_no_partition_of_the_earlier_dataset(spark, tmp_path):
+    zone = Zone(spark, str(tmp_path))
+    for year in (2016, 2017):
+        zone.publish("income", spark.sql(f"SELECT 5 AS population, {year} AS year"), partition_by=["year"])
+    assert rows(zone["income"]) == [(5, 2017)]
+
+
 def test_a_lookup_with_other_columns_fails_instead_of_shifting_values(spark, tmp_path):
     (tmp_path / "lookup.csv").write_text("a,b,c,d,e,f,g,h\n1,2,3,4,5,6,7,8\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
@@ -64,10 +73,12 @@ def test_command_line_carries_files_through_the_zones(spark, landing, awkward_di
     assert_whole(Zone(spark, exploitation), awkward_dir)
 
 
-def test_command_line_publishes_a_query(spark, awkward_dir, tmp_path):
-    main(["query", "income_extended", "--tables", awkward_dir, "--output", str(tmp_path)])
-    published = Zone(spark, str(tmp_path))["income_extended"]
-    assert_same_table(published.toArrow(), run_sql(specs.INCOME_EXTENDED, awkward_dir))
+def test_command_line_keeps_what_a_query_stores_and_may_run_again(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        main(["query", "merge_income_revisions", "--tables", awkward_dir, "--output", str(tmp_path)])
+    report = Zone(spark, str(tmp_path / "reports"))["merge_income_revisions"]
+    assert_same_table(report.toArrow(), run_sql(MERGE_INCOME_REVISIONS, awkward_dir))
+    assert VersionedTable(spark, str(tmp_path / "income_figures")).read().count() == report.count()
 
 
 def test_command_line_streams_a_folder_once(spark, landing, awkward_dir, tmp_path):
