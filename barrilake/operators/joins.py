@@ -21,7 +21,7 @@ def join_dimension(
     """``facts.join(dimension, keys, how)`` for facts that may be skewed and a dimension that may be large.
 
     A dimension that is found to be small is broadcast, and the facts are not shuffled at all. A large one goes
-    through ``salted_join``, which see for ``source``.
+    through ``salted_join``, as does ``source``.
     """
     dimension = measured(dimension)
     if fits_broadcast(dimension):

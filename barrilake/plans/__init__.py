@@ -1,5 +1,5 @@
 """The batch jobs and reports, by subject.
 
 Each module holds transformations from DataFrames to DataFrames, followed by the queries that run them on a folder
-of tables. A query takes ``(spark, data_dir)``; what it publishes goes to a new scratch folder.
+of tables. A query takes ``(spark, data_dir)``; what it stores goes to an ``output_folder``.
 """

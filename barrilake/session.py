@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python line behind every expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Fused into one method, the code for a whole listing runs several times slower until the JVM has compiled it.
+    "spark.sql.codegen.maxFields": "30",
 }
 
 

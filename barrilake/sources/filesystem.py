@@ -26,15 +26,6 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when the application ends. An existing path is refused."""
-    system, location = _resolve(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     system, location = _resolve(spark, path)
     stream = system.create(location, True)
@@ -53,8 +44,18 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder. Call it only for one that the running job created."""
-    system, location = _resolve(spark, path)
-    system.delete(location, True)
-    system.cancelDeleteOnExit(location)
+class OwnFolder:
+    """A folder that this run creates, which is the only kind that can be removed. An existing path is refused."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._system, self._location = _resolve(spark, path)
+        if self._system.exists(self._location):
+            raise FileExistsError(path)
+        self._system.mkdirs(self._location)
+
+    def remove_when_the_application_ends(self) -> None:
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

@@ -48,7 +48,7 @@ def _as_files(texts: DataFrame) -> DataFrame:
 
 
 def read_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
-    """One row per file in ``folder`` whose name starts with ``prefix``. Other files are never opened."""
+    """One row per non-empty file in ``folder`` whose name starts with ``prefix``. Other files are never opened."""
     return pack_small_files(_as_files(spark.read.text(folder, wholetext=True, pathGlobFilter=f"{prefix}*")))
 
 

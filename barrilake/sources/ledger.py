@@ -26,9 +26,6 @@ class Ledger:
     spark: SparkSession
     path: str
 
-    def entries(self) -> DataFrame:
-        return self.spark.read.schema(f"{_ENTRY}, load_no int").parquet(self.path)
-
     def record(self, rows: DataFrame, load_no: int) -> DataFrame:
         """Note ``rows`` as what a load brought, and return its entries."""
         folder = f"{self.path}/load_no={load_no}"
@@ -44,8 +41,7 @@ class Ledger:
         to name to every task.
         """
         arrived = self.record(batch, load_no)
-        earlier = self.entries().where(F.col("load_no") < load_no)
-        known = join_dimension(earlier, arrived.select(*_BLOCK), _BLOCK, "left_semi")
+        known = self._earlier_entries(arrived, load_no)
         with_copies = arrived.where(F.col("n_rows") > F.bit_count("items"))
         doubtful = measured(union_all([known, with_copies]).select(*_BLOCK))
         if not fits_broadcast(doubtful):
@@ -54,6 +50,16 @@ class Ledger:
         repeated = _with_block(batch).join(F.broadcast(doubtful), _BLOCK, "left_semi")
         return union_all([fresh, _without_repeats(repeated, known)]).select(*batch.columns)
 
+    def _earlier_entries(self, arrived: DataFrame, load_no: int) -> DataFrame:
+        """What the loads before this one recorded for the blocks that have arrived."""
+        if load_no == 0:
+            return arrived.limit(0)
+        # File names start with their date, so their range lets the scan skip all but the recent loads.
+        first, last = arrived.agg(F.min("source_file"), F.max("source_file")).first()
+        entries = self.spark.read.schema(f"{_ENTRY}, load_no int").parquet(self.path)
+        earlier = entries.where((F.col("load_no") < load_no) & F.col("source_file").between(first, last))
+        return measured(join_dimension(earlier, arrived.select(*_BLOCK), _BLOCK, "left_semi"))
+
 
 def _with_block(rows: DataFrame) -> DataFrame:
     return rows.withColumn("block", F.shiftright("item_no", 6))

@@ -8,11 +8,11 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barrilake.sources import filesystem
+from barrilake.sources.filesystem import OwnFolder
 
 OUTPUT_SETTING = "spark.barrilake.output.dir"
 
-_scoped: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("scratch folders of the open scope")
+_scoped: ContextVar[list[OwnFolder]] = ContextVar("scratch folders of the open scope")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -27,8 +27,9 @@ def _shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create an empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
     path = f"{_shared_folder(spark).rstrip('/')}/barrilake-{purpose}-{uuid.uuid4().hex}"
-    filesystem.make_temporary_folder(spark, path)
-    _scoped.get([]).append((spark, path))
+    folder = OwnFolder(spark, path)
+    folder.remove_when_the_application_ends()
+    _scoped.get([]).append(folder)
     return path
 
 
@@ -41,14 +42,14 @@ def output_folder(spark: SparkSession, name: str) -> str:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """On leaving, remove the scratch folders made inside, so that a job which runs for weeks does not pile them up."""
-    made: list[tuple[SparkSession, str]] = []
+    made: list[OwnFolder] = []
     token = _scoped.set(made)
     try:
         yield
     finally:
         _scoped.reset(token)
-        for spark, path in made:
-            filesystem.remove_folder(spark, path)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(frame: DataFrame) -> DataFrame:

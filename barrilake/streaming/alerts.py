@@ -68,5 +68,5 @@ def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert whenever an arriving snapshot shows an advert cheaper than its last known price."""
     sightings = Tables(spark, data_dir)["listings"].select(*SIGHTING, *ARRIVAL_ORDER)
     output = output_folder(spark, "live_price_drops")
-    replay_in_arrival_order(sightings, lambda arriving: alert_on_price_drops(arriving, output))
+    replay_in_arrival_order(sightings, f"{output}/inbox", lambda arriving: alert_on_price_drops(arriving, output))
     return spark.read.parquet(f"{output}/alerts").drop("batch_id")

@@ -9,8 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from barrilake.sources.filesystem import make_folder
 from barrilake.sources.replay import arrival_batches
-from barrilake.sources.scratch import scratch_folder
 from barrilake.sources.tables import stream_parquet
 
 
@@ -28,9 +28,9 @@ def catch_up(job: DataStreamWriter) -> None:
         query.stop()
 
 
-def replay_in_arrival_order(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter]) -> None:
-    """Feed archived rows to a job in batches by arrival, running it from its checkpoint after each."""
-    inbox = scratch_folder(rows.sparkSession, "inbox")
+def replay_in_arrival_order(rows: DataFrame, inbox: str, job: Callable[[DataFrame], DataStreamWriter]) -> None:
+    """Put archived rows into a job's inbox in batches by arrival, running it from its checkpoint after each."""
+    make_folder(rows.sparkSession, inbox)
     writer = job(stream_parquet(rows.sparkSession, inbox, rows.schema))
     for batch in arrival_batches(rows):
         batch.write.parquet(inbox, mode="append")

@@ -16,7 +16,8 @@ def shared_dir(tmp_path_factory) -> Path:
 
 @pytest.fixture(scope="session")
 def spark(shared_dir):
-    settings = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    """A session that, like a cluster, runs a failed task again."""
+    settings = {"spark.master": "local[*,2]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
     session = build_session("tests", {**settings, "spark.checkpoint.dir": str(shared_dir)})
     session.sparkContext.setLogLevel("OFF")
     return session

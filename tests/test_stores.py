@@ -5,6 +5,7 @@ import pytest
 from pyspark import SparkContext
 
 from barrilake.schemas import ROW_ID
+from barrilake.sources.filesystem import OwnFolder
 from barrilake.sources.ledger import Ledger
 from barrilake.sources.scratch import materialize, scratch_folder, scratch_scope
 from barrilake.sources.stores import SnapshotLog, VersionedTable
@@ -80,6 +81,11 @@ def test_scratch_tables_go_to_the_shared_folder_and_leave_with_their_scope(spark
     assert kept.count() == 3 and all(str(shared_dir) in path for path in kept.inputFiles())
 
 
+def test_a_folder_that_already_exists_cannot_be_owned(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        OwnFolder(spark, str(tmp_path))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(SparkContext, "getCheckpointDir", lambda _: None)

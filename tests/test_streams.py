@@ -104,3 +104,11 @@ def test_each_price_drop_is_alerted_once(spark, awkward, inbox, arriving, output
     batches = arrival_batches(awkward["listings"], 2)
     run_with_a_stop(lambda: alerts.alert_on_price_drops(arriving, output), inbox, *batches)
     assert_as_specified(spark.read.parquet(f"{output}/alerts"), specs.STREAM_PRICE_DROP_ALERTS, awkward)
+
+
+def test_replaying_the_archive_raises_no_alert_again(spark, awkward, output):
+    session = spark.newSession()
+    session.conf.set(OUTPUT_SETTING, output)
+    for _ in range(2):
+        stored = alerts.stream_price_drop_alerts(session, awkward.folder)
+    assert_as_specified(stored, specs.STREAM_PRICE_DROP_ALERTS, awkward)
