@@ -123,21 +123,29 @@ def _split(probes: DataFrame, targets: DataFrame, groups: Sequence[str], count:
 
 
 def _candidates(probes: DataFrame, targets: DataFrame, groups: Sequence[str], count: int, crowd: int) -> DataFrame:
-    """Pair probes and targets only in cubes where one side has at most ``crowd`` rows, which keeps pairs linear."""
+    """Pair probes and targets only in cubes where one side has at most ``crowd`` rows, which keeps pairs linear.
+
+    That side is the dimension of the join, so the other may be of any size.
+    """
     cube, found = [*groups, *_CUBE], []
-    is_crowded = (F.least("n_sites", "n_targets") > crowd) & (F.col("level") > _FINEST_LEVEL)
+    is_busy = (F.col("n_sites") > crowd) & (F.col("n_targets") > 0)
+    is_crowded = (F.col("n_targets") > crowd) & (F.col("level") > _FINEST_LEVEL)
 
-    def pair(searching: DataFrame, searched: DataFrame) -> DataFrame:
-        visits = searching.select(*cube, *POSITION, "radius")
-        return join_dimension(searched.select(*cube, "target"), visits, cube, "inner")
+    def inside(side: DataFrame, cubes: DataFrame) -> DataFrame:
+        return join_dimension(side, cubes, cube, "left_semi")
 
     while True:
-        crowded = materialize(_count_both(probes, targets, cube).where(is_crowded).select(*cube))
+        visits, stays = probes.select(*cube, *POSITION, "radius"), targets.select(*cube, "target")
+        busy = materialize(_count_both(probes, targets, cube).where(is_busy))
+        if busy.isEmpty():
+            return union_all([*found, join_dimension(stays, visits, cube, "inner")])
+
+        crowded, few_targets = busy.where(is_crowded), busy.where(~is_crowded)
+        found.append(join_dimension(stays, join_dimension(visits, busy, cube, "left_anti"), cube, "inner"))
+        found.append(join_dimension(inside(visits, few_targets), inside(stays, few_targets), cube, "inner"))
         if crowded.isEmpty():
-            return union_all([*found, pair(probes, targets)])
-        found.append(pair(join_dimension(probes, crowded, cube, "left_anti"), targets))
-        probes, targets = (join_dimension(side, crowded, cube, "left_semi") for side in (probes, targets))
-        probes, targets = _split(probes, targets, groups, count)
+            return union_all(found)
+        probes, targets = _split(inside(probes, crowded), inside(targets, crowded), groups, count)
 
 
 def _search_space(

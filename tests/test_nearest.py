@@ -29,11 +29,17 @@ def metres(point, other) -> float:
 
 
 @pytest.mark.parametrize(
-    ("count", "groups", "within_m", "crowd"),
-    [(4, ["kind"], 3e7, 1000), (4, ["kind"], 300.0, 150), (4, ["kind"], 3e7, 40), (1, [], 250.0, 20)],
+    ("count", "groups", "within_m", "crowd", "target_step"),
+    [
+        pytest.param(4, ["kind"], 3e7, 1000, 1, id="small groups"),
+        pytest.param(4, ["kind"], 300.0, 150, 1, id="large groups"),
+        pytest.param(4, ["kind"], 3e7, 40, 1, id="crowded cubes"),
+        pytest.param(1, [], 250.0, 20, 1, id="no groups"),
+        pytest.param(2, [], 3e7, 20, 25, id="few targets"),
+    ],
 )
-def test_neighbors_equal_those_of_comparing_all_pairs(spark, count, groups, within_m, crowd):
-    points, targets = scattered_points(1), scattered_points(2)
+def test_neighbors_equal_those_of_comparing_all_pairs(spark, count, groups, within_m, crowd, target_step):
+    points, targets = scattered_points(1), scattered_points(2)[::target_step]
     frames = (small_table(spark, side, SCHEMA) for side in (points, targets))
     found = with_nearest(*frames, "code", count, groups, within_m, crowd).select("code", "nearest").collect()
     assert len(found) == len(points)

@@ -13,7 +13,7 @@ KEYS = {
     "Can Pi - Parc d’Amunt": "can pi parc d amunt",
     "Sant Roc, la Creu": "sant roc, la creu",
     " Til·lers\t\r\nÇà ": "til·lers ca",
-    "Molí": "moli",
+    "Moli\u0301": "moli",
     "a–b": "a–b",
     "\xa0a\xa0": "\xa0a\xa0",
     "Øß Łİ": "øß łi",
@@ -36,7 +36,7 @@ def test_every_assigned_character_agrees_with_the_unicode_database(spark, functi
 
 
 @settings(max_examples=5, deadline=None, database=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.text(" -'’\t\nAaÉéç·̧́Σά한글ガো🏠"), min_size=100, max_size=100))
+@given(st.lists(st.text(" -'’\t\nAaÉéç·\u0301\u0327Σά한글ガ\u09cb🏠"), min_size=100, max_size=100))
 def test_mixed_scripts_agree_with_the_unicode_database(spark, texts):
     assert applied(spark, name_key, texts) == list(map(plain_key, texts))
 
@@ -46,6 +46,6 @@ def test_a_long_text_is_processed_whole(spark):
 
 
 def test_labels_ignore_ascii_case_only(spark):
-    labels = ["Kilo", "KILO", "Kilo", "Kilo ", None]
+    labels = ["Kilo", "KILO", "\u212ailo", "Kilo ", None]
     matches = applied(spark, lambda text: equals_ignoring_ascii_case(text, "kilo"), labels)
     assert matches == [True, True, False, False, None]

@@ -38,7 +38,7 @@ def test_a_cut_off_array_gives_none_of_its_items(spark):
 
 
 def test_csv_lines_and_widths(spark):
-    assert applied(spark, csv_lines, ["﻿a\r\n\n \nb\n", None]) == [["a", "b"], []]
+    assert applied(spark, csv_lines, ["\ufeffa\r\n\n \nb\n", None]) == [["a", "b"], []]
     assert applied(spark, csv_width, ["a", ",,", '"a,b",c', '"a"",b",c', 'a"b,c']) == [1, 3, 2, 2, 2]
 
 
