@@ -78,8 +78,10 @@ def _reestimated(words: DataFrame, vocabulary: Vocabulary, chances: dict[str, np
     expected = words.mapInArrow(partial(_count_pieces, vocabulary, chances), "lang string, piece long, uses double")
     totals = expected.groupBy("lang", "piece").agg(F.sum("uses").alias("uses")).toArrow().to_pandas()
     improved = {lang: np.full(vocabulary.n_pieces, _SMOOTHING / vocabulary.n_pieces) for lang in chances}
-    for lang, own in totals.groupby("lang"):
-        improved[lang][own["piece"]] += (1 - _SMOOTHING) * own["uses"].to_numpy() / own["uses"].sum()
+    for lang, own in totals.sort_values("piece").groupby("lang"):
+        # The last digits depend on the order in which Spark added them up.
+        uses = own["uses"].to_numpy(np.float32).astype(float)
+        improved[lang][own["piece"]] += (1 - _SMOOTHING) * uses / uses.sum()
     return improved
 
 
