@@ -83,7 +83,7 @@ def _deletion_blocks(names: DataFrame, fields: Sequence[str], max_edits: int) ->
 def _pairs(blocks: DataFrame, fields: Sequence[str]) -> DataFrame:
     left = blocks.where(F.col("is_left")).select("block", *fields)
     right = blocks.where(~F.col("is_left")).select("block", *(F.col(name).alias(f"matched_{name}") for name in fields))
-    return left.join(right, "block").drop("block")
+    return join_dimension(left, right, ["block"], "inner").drop("block")
 
 
 def edit_distance_join(

@@ -63,4 +63,5 @@ def salted_join(
 
     salted = with_salt(facts, F.spark_partition_id() % n_salts)
     copied = with_salt(dimension, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    # Left to itself, Spark would broadcast whatever is small on disk.
+    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -14,9 +14,11 @@ from barrilake.sources.scratch import materialize
 _TASKS_PER_CORE = 3
 # Rewriting this much Parquet takes longer than starting a task for it.
 _WORTH_A_TASK_BYTES = 2**19
+# What even the narrowest row takes in a broadcast table, however well it was compressed on disk.
+_MIN_ROW_BYTES = 32
 
 
-def _estimated_bytes(frame: DataFrame) -> int:
+def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
@@ -24,14 +26,18 @@ def _settings(frame: DataFrame):
     return frame.sparkSession._jsparkSession.sessionState().conf()
 
 
+def _looks_small(frame: DataFrame) -> bool:
+    return estimated_bytes(frame) <= _settings(frame).autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _estimated_bytes(frame) <= _settings(frame).autoBroadcastJoinThreshold()
+    """Whether the frame is within ``spark.sql.autoBroadcastJoinThreshold``, by its estimated size and by its rows."""
+    return _looks_small(frame) and frame.count() * _MIN_ROW_BYTES <= _settings(frame).autoBroadcastJoinThreshold()
 
 
 def measured(frame: DataFrame) -> DataFrame:
     """The frame, stored first if it looks too large to broadcast. After a join, estimates are far too high."""
-    return frame if fits_broadcast(frame) else materialize(frame)
+    return frame if _looks_small(frame) else materialize(frame)
 
 
 def pack_small_files(scan: DataFrame) -> DataFrame:
@@ -39,13 +45,13 @@ def pack_small_files(scan: DataFrame) -> DataFrame:
 
     Spark puts at most 32 files into a task, however small they are, and each task writes its own output file.
     """
-    full_tasks = math.ceil(_estimated_bytes(scan) / _settings(scan).filesMaxPartitionBytes())
+    full_tasks = math.ceil(estimated_bytes(scan) / _settings(scan).filesMaxPartitionBytes())
     return scan.coalesce(max(full_tasks, _TASKS_PER_CORE * scan.sparkSession.sparkContext.defaultParallelism))
 
 
 def spread_if_small(frame: DataFrame, key: str) -> DataFrame:
     """Share out an input so small that Spark would rewrite it on one or two cores. A large one is not shuffled."""
-    size, n_cores = _estimated_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
+    size, n_cores = estimated_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
     n_scanning = math.ceil(size / max(_settings(frame).filesOpenCostInBytes(), 1))
     n_useful = min(size // _WORTH_A_TASK_BYTES, n_cores)
     return frame.repartition(n_useful, key) if n_useful > 2 * n_scanning else frame

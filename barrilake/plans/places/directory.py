@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barrilake.functions.columns import all_present
 from barrilake.operators.joins import join_dimension
-from barrilake.operators.reshape import union_labelled
+from barrilake.operators.reshape import columns_first, union_labelled
 from barrilake.operators.sizing import fits_broadcast, measured
 from barrilake.plans.zones.feeds import with_name_keys
 from barrilake.schemas import LOOKUP_NAMES, NAME_KEYS, PLACE_IDS, PLACE_NAMES
@@ -40,7 +40,7 @@ def gazetteer(lookup: DataFrame, *figures: DataFrame) -> DataFrame:
 
 
 def look_up(rows: DataFrame, places: DataFrame) -> DataFrame:
-    """Add name keys and the columns of a ``gazetteer`` to rows with a ``district`` and a ``neighborhood``."""
+    """Put name keys before, and the columns of a ``gazetteer`` after, rows with ``district`` and ``neighborhood``."""
     return join_dimension(with_name_keys(rows), places, NAME_KEYS)
 
 
@@ -54,9 +54,11 @@ def resolve(rows: DataFrame, lookup: DataFrame, *figures: DataFrame, source: Dat
     places = measured(gazetteer(lookup, *figures))
     if fits_broadcast(places):
         return look_up(rows, places)
-    source = rows if source is None else source
-    spellings = with_name_keys(source.select(*PLACE_NAMES).distinct()).join(places, NAME_KEYS, "left")
-    return join_dimension(rows, spellings, PLACE_NAMES, source=source)
+    # As a struct, a spelling finds itself even if one of its names is null, and so keeps the key of the other.
+    spelt, spelt_source = (side.withColumn("_spelling", F.struct(*PLACE_NAMES)) for side in (rows, source or rows))
+    spellings = with_name_keys(spelt_source.select(*PLACE_NAMES).distinct()).join(places, NAME_KEYS, "left")
+    known = spellings.withColumn("_spelling", F.struct(*PLACE_NAMES)).drop(*PLACE_NAMES)
+    return columns_first(join_dimension(spelt, known, ["_spelling"], source=spelt_source).drop("_spelling"), *NAME_KEYS)
 
 
 def place_directory(spark: SparkSession, data_dir: str) -> DataFrame:

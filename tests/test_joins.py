@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from barrilake.operators.joins import join_dimension, salted_join
 from barrilake.operators.matching import inner_join_size, unmatched_keys
+from barrilake.sources.scratch import materialize
 from barrilake.sources.tables import small_table
 from tests.support import plan_of, rows
 
@@ -39,6 +40,11 @@ def test_only_a_small_dimension_is_broadcast(spark, cluster):
     assert "SortMergeJoin" in plan_of(join_dimension(skewed_facts(cluster), dimension(cluster), ["key"]))
 
 
+def test_a_dimension_that_only_compresses_well_is_not_broadcast(spark):
+    repeated = materialize(spark.range(10_000_000).selectExpr("0 AS key", "'a' AS label"))
+    assert "SortMergeJoin" in plan_of(join_dimension(skewed_facts(spark), repeated, ["key"]))
+
+
 def test_match_reports_treat_null_as_equal_to_nothing(spark):
     feed = small_table(spark, zip([0, 0, 0, 2, None]), "key int")
     assert rows(inner_join_size(feed, dimension(spark), ["key"])) == [(6,)]
