@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from barrilake.functions.columns import ColumnOrName, as_column
 
-# What separates the words of a name, besides spaces: hyphens, straight and curly apostrophes, ASCII white space.
-WORD_BREAKS = "-'’\t\n\v\f\r"
+# What separates the words of a name: hyphens, straight and curly apostrophes, ASCII white space.
+_WORD_BREAK = r"[-'’\x20\x09-\x0D]++"
 
 # Unicode has no marks or decomposable characters outside these ranges.
 _MARKED_RANGES = (range(0x80, 0x30000), range(0xE0100, 0xE01F0))
 
 # A compound is a character that decomposes into several letters. The European and Middle Eastern scripts and the
-# punctuation, which this pattern accepts, have none.
+# punctuation, which this pattern accepts, have none, and no spacing marks that would have to be put in order.
 _HAS_NO_COMPOUND = r"\A[\x00-\u08FF\u1E00-\u206F]*+\z"
 
 # Hangul syllables are numbered through all combinations of a leading consonant, a vowel and an optional tail.
@@ -51,7 +51,7 @@ def _translate(text: Column, forms: Mapping[str, str]) -> Column:
 
 
 def _split_compounds(text: Column) -> Column:
-    """Replace each compound by its letters. Only text that may hold one is gone through character by character."""
+    """Replace each compound by its letters."""
     compounds = ",".join(f"{character}:{form}" for character, form in _plain_forms().items() if len(form) > 1)
     syllable_no = f"(ascii(c) - {_SYLLABLES.start})"
     letters_of = F.expr(
@@ -62,20 +62,45 @@ def _split_compounds(text: Column) -> Column:
                 trim(substring('{_TAILS}', {syllable_no} % {len(_TAILS)} + 1, 1)))
             ELSE coalesce(str_to_map('{compounds}')[c], c) END"""
     )
-    split = F.array_join(F.call_function("transform", F.split(text, ""), letters_of), "")
-    return F.when(text.rlike(_HAS_NO_COMPOUND), text).otherwise(split)
+    return F.array_join(F.call_function("transform", F.split(text, ""), letters_of), "")
+
+
+@cache
+def _movable_marks() -> tuple[str, str]:
+    """The nonspacing and the spacing marks that canonical order may move: those with a combining class."""
+    marks = [mark for mark in map(chr, chain(*_MARKED_RANGES)) if unicodedata.category(mark) in ("Mn", "Mc")]
+    movable = [mark for mark in marks if all(map(unicodedata.combining, unicodedata.normalize("NFD", mark)))]
+    return tuple("".join(mark for mark in movable if unicodedata.category(mark) == kind) for kind in ("Mn", "Mc"))
+
+
+def _order_marks(text: Column) -> Column:
+    """Sort each run of movable marks by combining class. The nonspacing ones would be deleted later, and go now."""
+    nonspacing, spacing = _movable_marks()
+    classes = ",".join(f"{mark}:{unicodedata.combining(mark):03}" for mark in spacing)
+    in_order = F.expr(
+        f"""run -> if(instr('{spacing}', left(run, 1)) = 0, run, array_join(
+            array_sort(transform(split(run, ''), (c, i) -> struct(str_to_map('{classes}')[c], i, c AS c))).c, ''))"""
+    )
+    remaining = F.translate(text, nonspacing, "")
+    runs = F.regexp_extract_all(remaining, F.lit(f"[{spacing}]++|[^{spacing}]++"), 0)
+    return F.array_join(F.call_function("transform", runs, in_order), "")
+
+
+def _decomposed(text: Column) -> Column:
+    """All of NFD that ``translate`` cannot do. Only text that may need it is gone through character by character."""
+    return F.when(text.rlike(_HAS_NO_COMPOUND), text).otherwise(_order_marks(_split_compounds(text)))
 
 
 def strip_accents(text: ColumnOrName) -> Column:
-    """Each character's canonical decomposition (NFD) without its nonspacing marks, in any script."""
-    return _translate(_split_compounds(as_column(text)), _plain_forms())
+    """The canonical decomposition (NFD) without its nonspacing marks, in any script."""
+    return _translate(_decomposed(as_column(text)), _plain_forms())
 
 
 def name_key(name: ColumnOrName) -> Column:
     """The key of a name: no accents, lower case, single spaces between words. ``-`` gives the empty key."""
     name = as_column(name)
-    spaced = _translate(_split_compounds(name), _plain_forms() | dict.fromkeys(WORD_BREAKS, " "))
-    key = F.trim(F.lower(F.regexp_replace(spaced, "  +", " ")))
+    plain = F.when(F.octet_length(name) == F.length(name), name).otherwise(strip_accents(name))
+    key = F.trim(F.lower(F.regexp_replace(plain, _WORD_BREAK, " ")))
     # The closing literal tells Spark that only a null name has a null key, so a test for null skips computing it.
     return F.when(F.isnotnull(name), F.coalesce(key, F.lit("")))
 

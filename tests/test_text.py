@@ -1,3 +1,4 @@
+import itertools
 import sys
 
 import pytest
@@ -41,6 +42,12 @@ def test_mixed_scripts_agree_with_the_unicode_database(spark, texts):
     assert applied(spark, name_key, texts) == list(map(plain_key, texts))
 
 
+def test_adjacent_spacing_marks_are_put_in_canonical_order(spark):
+    marks = "\U0001d16d", "\U0001d165", "\U0001d16e", "\u0301", "\u034f", "\u0f73", "\u302e", "\U0001d160", "a"
+    texts = list(map("".join, itertools.product(marks, repeat=3)))
+    assert applied(spark, strip_accents, texts) == list(map(plain_stripped, texts))
+
+
 def test_a_long_text_is_processed_whole(spark):
     assert applied(spark, name_key, ["É–" * 100_000 + " 길"]) == ["e–" * 100_000 + " " + plain_stripped("길")]
 
