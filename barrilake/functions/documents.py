@@ -1,6 +1,6 @@
 """Expressions over the whole text of a JSON or CSV file."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from barrilake.functions.columns import ColumnOrName, as_column, is_true
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A field's unquoted number that has a fraction or an exponent. Only a name's closing quote can follow a letter.
+_BARE_DECIMAL = r'("(?<=\w")\s*+:\s*+)(-?\d++[.eE][-+.eE\d]*+)'
+# The start of a string in an array that begins like an object.
+_STRING_LIKE_OBJECT = r'([\[,]\s*+")(?=\{|\\u007[bB])'
+_UP_TO_STRING_VALUE = r'\G((?:[^"]++|"(?:[^"\\]++|\\.)*+"\s*+:)*+")'
+_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+")'
 _QUOTED_CSV_FIELD = r'(\A|,)"(?:[^"]++|"")*+(?:"|\z)'
 
 
@@ -16,25 +22,95 @@ def is_blank(text: ColumnOrName) -> Column:
     return ~is_true(as_column(text).rlike(r"\S"))
 
 
-def _parse_enclosed(body: ColumnOrName, schema: str) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _parse_enclosed(body: Column, schema: str, opening: str = "", closing: str = "") -> Column:
     """Parse the body as the field ``value`` of an object whose last field is the flag ``complete``.
 
-    Spark's parser stops after the first value and keeps what it read before an error. It reaches the flag only
-    when the body is one complete value, with nothing cut off and nothing trailing.
+    Spark's parser stops after the first value and keeps what it read before an error, so only the flag shows that
+    nothing was cut off. Trailing text can pass for more fields, or within brackets for more elements, never for both.
     """
-    return F.from_json(F.concat(F.lit('{"value":'), body, F.lit(',"complete":true}')), schema, _STRICT_JSON)
+    enclosed = F.concat(F.lit('{"value":' + opening), body, F.lit(closing + ',"complete":true}'))
+    return F.from_json(enclosed, schema, _STRICT_JSON)
+
+
+def _reaches_end(body: ColumnOrName, *brackets: str) -> Column:
+    return _parse_enclosed(as_column(body), "complete boolean", *brackets)["complete"].isNotNull()
 
 
 def is_json(body: ColumnOrName) -> Column:
-    """True when the body is one complete JSON value, else false."""
-    return _parse_enclosed(body, "complete boolean")["complete"].isNotNull()
+    """True when the body is one complete JSON value, else false. Spark's parser reads up to 1,000 levels of nesting."""
+    return _reaches_end(body) & _reaches_end(body, "[", "]")
+
+
+def as_written(body: Column) -> Column:
+    """JSON prepared so that reading values as text neither reformats a number nor takes a string for an object."""
+    has_lookalike = body.contains('"{') | body.contains(r'"\u007')
+    apart = F.when(has_lookalike, F.regexp_replace(body, _STRING_LIKE_OBJECT, "$1 ")).otherwise(body)
+    return F.regexp_replace(apart, _BARE_DECIMAL, '$1"$2"')
+
+
+def with_types(body: Column) -> Column:
+    """JSON with an apostrophe before each string value. Read as text, any value then shows its type at once."""
+    return F.regexp_replace(body, _UP_TO_STRING_VALUE + _REST_OF_STRING, "$1'$2")
+
+
+def parse_json(body: ColumnOrName, kind: str, prepare: Callable[[Column], Column] = as_written) -> Column:
+    """The prepared body as the DDL type ``kind``; null unless it is one complete JSON value of that shape."""
+    document = _parse_enclosed(prepare(as_column(body)), f"value {kind}, complete boolean")
+    value = _once(document, lambda parsed: F.when(parsed["complete"], parsed["value"]))
+    return F.when(_reaches_end(body, "[", "]"), value)
+
+
+def last_per_path(fields: Column) -> Column:
+    """Of the fields that share a ``field_path``, only the last."""
+
+    def without_repeats(listed: Column) -> Column:
+        paths, size = listed["field_path"], F.size(listed)
+        lasts = F.filter(listed, lambda own, at: at + F.array_position(F.reverse(paths), own["field_path"]) == size)
+        return F.when(F.size(F.array_distinct(paths)) == size, listed).otherwise(lasts)
+
+    return _once(fields, without_repeats)
+
+
+def _described(field: Column) -> Column:
+    text = field["text"]
+    marks = F.str_to_map(F.lit("':string,{:object,[:array,t:boolean,f:boolean"))
+    json_type = F.when(text.isNull(), "null").otherwise(F.coalesce(marks[text.substr(1, 1)], F.lit("number")))
+    plain = (
+        F.when(text.startswith("'"), F.substr(text, F.lit(2)))
+        .when(text.startswith("["), F.regexp_replace(text, f"{_UP_TO_STRING_VALUE}'{_REST_OF_STRING}", "$1$2"))
+        .when(~text.startswith("{"), F.replace(text, F.lit("Infinity"), F.lit("1e999")))
+    )
+    return F.struct(field["field_path"].alias("field_path"), json_type.alias("json_type"), plain.alias("text"))
+
+
+def json_fields(item: Column) -> Column:
+    """All fields of an object given ``with_types``, and of the objects in them. Arrays are not entered.
+
+    Each has its ``field_path``, joined with dots, its ``json_type``, and its ``text``: a string itself, nothing for
+    null or an object, and JSON otherwise. If an object has a name twice, the last counts.
+    """
+
+    def members(text: Column, prefix: Column) -> Column:
+        def field(entry: Column) -> Column:
+            return F.struct(F.concat(prefix, entry["key"]).alias("field_path"), entry["value"].alias("text"))
+
+        return last_per_path(F.transform(F.map_entries(F.from_json(text, "map<string, string>")), field))
 
+    def descend(state: Column, _: Column) -> Column:
+        objects = F.filter(state["level"], lambda field: field["text"].startswith("{"))
+        inner = F.transform(objects, lambda field: members(field["text"], F.concat(field["field_path"], F.lit("."))))
+        return F.struct(F.concat(state["above"], state["level"]).alias("above"), F.flatten(inner).alias("level"))
 
-def parse_json(body: ColumnOrName, kind: str) -> Column:
-    """The body as the DDL type ``kind``; null unless it is one complete JSON value of that shape."""
-    document = _parse_enclosed(body, f"value {kind}, complete boolean")
-    # Testing the flag with when() would parse the body once for the test and once more for the value.
-    return F.get(F.filter(F.array(document), lambda parsed: parsed["complete"]), 0)["value"]
+    nothing = F.array().cast("array<struct<field_path: string, text: string>>")
+    top = F.struct(nothing.alias("above"), members(item, F.lit("")).alias("level"))
+    # There cannot be more levels than opening braces.
+    n_braces = F.octet_length(item) - F.octet_length(F.replace(item, F.lit("{")))
+    return F.transform(F.aggregate(F.array_repeat(F.lit(0), n_braces), top, descend)["above"], _described)
 
 
 def csv_lines(body: ColumnOrName) -> Column:

@@ -1,10 +1,6 @@
 """Checks of landed files, to run before loading them. All take rows of (``file_name``, ``landed_at``, ``body``)."""
 
-import json
-from collections import Counter
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrilake.functions.casts import from_text
@@ -14,12 +10,12 @@ from barrilake.operators.joins import join_dimension
 from barrilake.operators.reshape import union_labelled
 from barrilake.schemas import INCOME_HEADER
 from barrilake.session import run_together
-from barrilake.sources.landing import advert_list, page_result, parse_pages
+from barrilake.sources.landing import advert_list, item_fields, parse_pages, record_list
 from barrilake.sources.scratch import materialize
 from barrilake.sources.tables import Tables
 from barrilake.sources.zones import Zone
 
-ITEM_LISTS = {"listing_files": advert_list, "unemployment_pages": lambda: page_result()["records"]}
+ITEM_LISTS = {"listing_files": advert_list, "unemployment_pages": record_list}
 
 
 def with_original(files: DataFrame, name: str, content: str) -> DataFrame:
@@ -80,36 +76,13 @@ def check_income_files(files: DataFrame) -> DataFrame:
     return measured.select("file_name", header_state.alias("header_state"), *counts)
 
 
-def _field_counts(body: str) -> Column:
-    """How many objects of one JSON array have each field with each type. Objects nest to any depth, hence Python."""
-    json_types = {str: "string", float: "number", bool: "boolean", dict: "object", list: "array", type(None): "null"}
-    counts = pa.list_(pa.struct({"field_path": pa.string(), "json_type": pa.string(), "n_items": pa.int64()}))
-
-    def fields(item: dict, prefix: str = "") -> set[tuple[str, str]]:
-        found = {(prefix + name, json_types[type(value)]) for name, value in item.items()}
-        return found.union(*(fields(v, f"{prefix}{name}.") for name, v in item.items() if isinstance(v, dict)))
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def count(text: str | None) -> list[tuple[str, str, int]]:
-        try:
-            items = json.loads(text or "", parse_int=float, parse_constant=refuse)
-        except (ValueError, RecursionError):
-            return []
-        objects = [item for item in items if isinstance(item, dict)] if isinstance(items, list) else []
-        return [(*field, n) for field, n in Counter(field for item in objects for field in fields(item)).items()]
-
-    def count_all(texts: pa.Array) -> pa.Array:
-        return pa.array([count(text.as_py()) for text in texts], counts)
-
-    return F.arrow_udf(count_all, "array<struct<field_path:string,json_type:string,n_items:bigint>>")(body)
-
-
 def field_inventory(files: DataFrame) -> DataFrame:
     """Every field and value type in JSON-array files, declared or not, with the items and files that have it."""
-    fields = files.select("file_name", F.inline(_field_counts("body")))
-    return fields.groupBy("field_path", "json_type").agg(
+    adverts = files.select("file_name", F.explode(item_fields(advert_list)).alias("fields"))
+    kinds = F.array_distinct(F.arrays_zip("fields.field_path", "fields.json_type"))
+    fields = adverts.select("file_name", F.inline(kinds))
+    per_file = fields.groupBy(*fields.columns).agg(F.count("*").alias("n_items"))
+    return per_file.groupBy("field_path", "json_type").agg(
         F.sum("n_items").alias("n_items"),
         F.count("*").alias("n_files"),
         F.min("file_name").alias("first_file"),

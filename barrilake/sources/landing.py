@@ -5,20 +5,33 @@ parsed in parallel. The parsers take such rows from a folder, a stream or a tabl
 the column names and lineage of the archives.
 """
 
+import logging
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from barrilake.functions.casts import from_text
-from barrilake.functions.documents import csv_fields, csv_lines, parse_json
+from barrilake.functions.columns import named
+from barrilake.functions.documents import as_written, csv_fields, csv_lines, json_fields, parse_json, with_types
 from barrilake.operators.sizing import pack_small_files
 from barrilake.schemas import ADVERT, INCOME_HEADER, LANDED_FILE, LOOKUP, ROW_ID, UNEMPLOYMENT_FIELDS, all_text
+from barrilake.sources import filesystem
 from barrilake.sources.tables import ANY_FILE_AGE
 
+logger = logging.getLogger(__name__)
+
 _LINEAGE = [*ROW_ID, "landed_at"]
 
+# What makes Spark's readers skip a file, fail on its name or unpack it. Such characters land escaped, as in %~3A.
+_ESCAPE = "%~"
+_SPECIAL_ENDINGS = "_COPYING_|gz|gzip|bz2|deflate|lz4|snappy|zst|zstd"
+_UNREADABLE_IN_NAME = re.compile(rf"\A[_.]|[:/\\\x00-\x1f]|%(?=~)|\.(?=(?:{_SPECIAL_ENDINGS})\Z)")
+
 # With a null marker that never occurs, an empty field reads as null while "" stays empty text.
 _LOOKUP_CSV = {"header": True, "escape": '"', "multiLine": True, "nullValue": "\0", "enforceSchema": False}
 
@@ -38,9 +51,20 @@ class Landing:
         return f"{self.root}/{getattr(self, dataset)}"
 
 
+def name_escaper() -> Callable[[str], str]:
+    """Gives the name under which a file must land for the readers here to see it, and to report its true name."""
+    return partial(_UNREADABLE_IN_NAME.sub, lambda found: f"{_ESCAPE}{ord(found[0]):02X}")
+
+
 def _file_name() -> Column:
     """The name of a row's file. Spark reports it with percent escapes, but leaves plus signs as they are."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    escaped = F.replace("_metadata.file_name", F.lit(_ESCAPE.replace("%", "%25")), F.lit("%"))
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
+
+def _report_hidden(spark: SparkSession, folder: str, extension: str) -> None:
+    for path in filesystem.matching(spark, f"{folder}/[_.]*{extension}"):
+        logger.warning("Spark skips %s. Name it %s to have it read.", path, name_escaper()(path.rpartition("/")[2]))
 
 
 def _as_files(texts: DataFrame) -> DataFrame:
@@ -49,6 +73,7 @@ def _as_files(texts: DataFrame) -> DataFrame:
 
 def read_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
     """One row per non-empty file in ``folder`` whose name starts with ``prefix``. Other files are never opened."""
+    _report_hidden(spark, folder, ".json")
     return pack_small_files(_as_files(spark.read.text(folder, wholetext=True, pathGlobFilter=f"{prefix}*")))
 
 
@@ -63,8 +88,9 @@ def read_income(spark: SparkSession, folder: str) -> DataFrame:
 
     Spark logs a warning for each file whose header is not the usual one.
     """
-    as_written = all_text(INCOME_HEADER.values())
-    lines = spark.read.csv(folder, schema=as_written, header=True, escape='"', pathGlobFilter="*.csv")
+    _report_hidden(spark, folder, ".csv")
+    header = all_text(INCOME_HEADER.values())
+    lines = spark.read.csv(folder, schema=header, header=True, escape='"', pathGlobFilter="*.csv")
     return pack_small_files(lines.select("*", _file_name()).toDF(*INCOME_HEADER, "source_file"))
 
 
@@ -73,14 +99,24 @@ def read_lookup(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, schema=LOOKUP, **_LOOKUP_CSV)
 
 
-def advert_list() -> Column:
+def advert_list(prepare: Callable[[Column], Column] = as_written) -> Column:
     """The items of a snapshot file's ``body``, each still as JSON text so that an odd one cannot spoil the others."""
-    return parse_json("body", "array<string>")
+    return parse_json("body", "array<string>", prepare)
 
 
-def page_result() -> Column:
+def page_result(prepare: Callable[[Column], Column] = as_written) -> Column:
     """The ``resource_id``, ``total`` and ``records`` of an API response's ``body``, each record still as JSON text."""
-    return parse_json("body", "struct<result:struct<resource_id:string,total:string,records:array<string>>>")["result"]
+    envelope = "struct<result:struct<resource_id:string,total:string,records:array<string>>>"
+    return parse_json("body", envelope, prepare)["result"]
+
+
+def record_list(prepare: Callable[[Column], Column] = as_written) -> Column:
+    return page_result(prepare)["records"]
+
+
+def item_fields(item_list: Callable[..., Column]) -> Column:
+    """For each item of ``advert_list`` or ``record_list``, its ``json_fields``, declared or not; null if no object."""
+    return F.transform(item_list(with_types), lambda item: F.when(item.startswith("{"), json_fields(item)))
 
 
 def _fields_of(parsed: Column) -> Column:
@@ -88,11 +124,13 @@ def _fields_of(parsed: Column) -> Column:
     return F.inline_outer(F.array(parsed))
 
 
-def _objects(files: DataFrame, items: Column, schema: StructType, *carried: str) -> DataFrame:
+def _objects(files: DataFrame, items: Column, schema: StructType, *carried: str, **per_item: Column) -> DataFrame:
     """One row per JSON object in the array ``items``, with lineage that counts every element."""
-    elements = files.select("file_name", "landed_at", *carried, F.posexplode(items).alias("position", "text"))
-    return elements.where(F.col("text").startswith("{")).select(
-        _fields_of(F.from_json("text", schema)),
+    zipped = F.arrays_zip(items.alias("text"), *named(per_item))
+    elements = files.select("file_name", "landed_at", *carried, F.posexplode(zipped).alias("position", "item"))
+    return elements.where(F.col("item.text").startswith("{")).select(
+        _fields_of(F.from_json("item.text", schema)),
+        *(f"item.{name}" for name in per_item),
         *carried,
         F.col("file_name").alias("source_file"),
         (F.col("position") + 1).cast("bigint").alias("item_no"),
@@ -105,15 +143,15 @@ def _camel_case(name: str) -> str:
     return first + "".join(word.title() for word in others)
 
 
-def _as_written(field: StructField) -> StructField:
+def portal_field(field: StructField) -> StructField:
     """A field as the portal writes it: named in camel case, with a value that may be of any type."""
     is_struct = isinstance(field.dataType, StructType)
-    kind = StructType([_as_written(inner) for inner in field.dataType]) if is_struct else StringType()
+    kind = StructType([portal_field(inner) for inner in field.dataType]) if is_struct else StringType()
     return StructField(_camel_case(field.name), kind)
 
 
 def _typed(field: StructField, parent: str = "") -> Column:
-    """The value of a field that was read ``_as_written``."""
+    """The value of a field that was read as a ``portal_field``."""
     source = parent + _camel_case(field.name)
     if not isinstance(field.dataType, StructType):
         return from_text(source, field.dataType.simpleString())
@@ -121,14 +159,15 @@ def _typed(field: StructField, parent: str = "") -> Column:
     return F.when(F.isnotnull(source), F.struct(*values))
 
 
-def parse_adverts(files: DataFrame) -> DataFrame:
+def parse_adverts(files: DataFrame, /, **per_item: Column) -> DataFrame:
     """One typed row per advert in JSON-array files.
 
     All files go through one declared schema, so fields line up by name and missing ones are null. A bad value
-    becomes null without losing its advert; a file that is not one complete array gives no rows.
+    becomes null without losing its advert; a file that is not one complete array gives no rows. ``per_item`` are
+    arrays as long as the file's, whose elements become further columns.
     """
-    written = _objects(files, advert_list(), StructType([_as_written(field) for field in ADVERT]))
-    return written.select(*map(_typed, ADVERT), *_LINEAGE).toDF(*ADVERT.names, *_LINEAGE)
+    written = _objects(files, advert_list(), StructType([portal_field(field) for field in ADVERT]), **per_item)
+    return written.select(*map(_typed, ADVERT), *per_item, *_LINEAGE).toDF(*ADVERT.names, *per_item, *_LINEAGE)
 
 
 def parse_pages(files: DataFrame) -> DataFrame:

@@ -13,11 +13,17 @@ from barrilake.schemas import TABLES
 
 # A file stream would otherwise skip files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
+BYTES_PER_BATCH = 2**38
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int = 2**38) -> DataFrame:
-    """The rows of Parquet files as they are put under ``path``. A backlog is worked off in batches, oldest first."""
-    reader = spark.readStream.options(maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=bytes_per_batch)
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, ordered: bool = False) -> DataFrame:
+    """The rows of Parquet files as they are put under ``path``. A backlog is worked off in batches.
+
+    File times do not tell in which order rows arrived. So a job that needs them ``ordered`` gets all waiting files as
+    one batch, which it sorts itself, and whoever delivers the files decides how large that is.
+    """
+    limit = {} if ordered else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    reader = spark.readStream.options(maxFileAge=ANY_FILE_AGE, **limit)
     return reader.schema(schema).parquet(path)
 
 

@@ -31,7 +31,7 @@ def catch_up(job: DataStreamWriter) -> None:
 def replay_in_arrival_order(rows: DataFrame, inbox: str, job: Callable[[DataFrame], DataStreamWriter]) -> None:
     """Put archived rows into a job's inbox in batches by arrival, running it from its checkpoint after each."""
     make_folder(rows.sparkSession, inbox)
-    writer = job(stream_parquet(rows.sparkSession, inbox, rows.schema))
+    writer = job(stream_parquet(rows.sparkSession, inbox, rows.schema, ordered=True))
     for batch in arrival_batches(rows):
         batch.write.parquet(inbox, mode="append")
         catch_up(writer)

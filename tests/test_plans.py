@@ -18,7 +18,8 @@ def test_formatting_is_one_pass_in_the_jvm_with_its_filters_at_the_scan(awkward)
 
 
 def test_no_filter_makes_a_file_or_an_advert_be_parsed_again(awkward):
-    assert plan_of(LISTINGS.formatted(parse_adverts(awkward["listing_files"]))).count("from_json(") == 2
+    """A file is checked once and split once, and each advert is read once."""
+    assert plan_of(LISTINGS.formatted(parse_adverts(awkward["listing_files"]))).count("from_json(") == 3
 
 
 def test_listings_are_enriched_by_one_join_without_a_shuffle(awkward):

@@ -28,7 +28,7 @@ def test_bad_text_becomes_null(spark, kind, ansi):
 
 def test_only_one_complete_value_is_json(spark):
     bodies = {"[1]": True, " null\n": True, "{}": True, "[1": False, "[1] x": False, "[1][2]": False, "['a']": False}
-    bodies |= {"[NaN]": False, "": False, None: False}
+    bodies |= {"[NaN]": False, "": False, None: False, '[1],"a":2': False, "[1],2": False, '1],"a":[2': False}
     assert applied(spark, is_json, bodies) == list(bodies.values())
 
 
