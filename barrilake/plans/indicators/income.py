@@ -15,12 +15,16 @@ INCOME_FIGURES = ["average_family_income", "population"]
 LISTING_YEAR = 2020
 
 
-def yearly_figures(income_rows: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Income and population per place and year from the newest usable row; a bad revision displaces nothing."""
+def usable_figures(income_rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The rows that have a place, a plausible year and positive figures, with their arrival."""
     is_usable = has_plausible_year() & (F.col("population") > 0) & is_positive("average_family_income")
     placed = resolve(INCOME.typed(income_rows).where(is_usable), lookup).where(has_place())
-    versions = placed.select(*PLACE_IDS, "year", *INCOME_FIGURES, *ARRIVAL_ORDER)
-    return latest(versions, [*PLACE_IDS, "year"], ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
+    return placed.select(*PLACE_IDS, "year", *INCOME_FIGURES, *ARRIVAL_ORDER)
+
+
+def yearly_figures(income_rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Income and population per place and year from the newest usable row; a bad revision displaces nothing."""
+    return latest(usable_figures(income_rows, lookup), [*PLACE_IDS, "year"], ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
 
 
 def read_yearly_figures(tables: Tables) -> DataFrame:

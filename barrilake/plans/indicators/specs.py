@@ -123,9 +123,13 @@ FROM ({zones.unemployment_groups(zones.KEPT_RECORDS)}) AS totals
 LEFT JOIN ({zones.INCOME_EXTENDED}) USING ({PLACE})"""
 
 LISTINGS_WITH_INCOME_HISTORY = f"""
-SELECT property_code, price, size, {PLACE}, annual_unemployment, year, average_family_income, population
-FROM ({zones.reconciled(zones.KEPT_LISTINGS, "lookup_listings")})
-LEFT JOIN ({UNEMPLOYMENT_WITH_INCOME}) USING ({PLACE})"""
+SELECT source_file, item_no, property_code, price, size, {PLACE}, annual_unemployment, year, average_family_income,
+       population
+FROM ({PLACED_OBSERVATIONS})
+LEFT JOIN (SELECT {PLACE}, sum(count)::BIGINT AS annual_unemployment
+           FROM ({resolved(zones.KEPT_RECORDS, "lookup_income")}) GROUP BY ALL) USING ({PLACE})
+LEFT JOIN ({YEARLY_FIGURES}) USING ({PLACE})
+WHERE {zones.KEEP_LISTING}"""
 
 LISTINGS_WITH_LATEST_INCOME = f"""
 SELECT property_code, price, size, {PLACE}, annual_unemployment, income_year, average_family_income, population
