@@ -55,7 +55,8 @@ def restate(reconciled: VersionedTable, old_lookup: DataFrame, new_lookup: DataF
 def apply_lookup_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log of hand corrections into a stored copy of the listings lookup."""
     tables, stored = Tables(spark, data_dir), VersionedTable(spark, output_folder(spark, "edited_lookup"))
-    stored.replace(tables["lookup_listings"])
+    if stored.version < 0:
+        stored.replace(tables["lookup_listings"])
     stored.replace(edited(stored.read(), tables["lookup_edits"]))
     return stored.read()
 

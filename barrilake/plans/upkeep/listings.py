@@ -11,7 +11,7 @@ from barrilake.schemas import NAME_KEYS, PLACE_IDS, PLACE_NAMES, SNAPSHOT_ORDER
 from barrilake.sources.ledger import Ledger
 from barrilake.sources.replay import arrival_batches
 from barrilake.sources.scratch import output_folder
-from barrilake.sources.stores import SnapshotLog, VersionedTable
+from barrilake.sources.stores import MergedTable, SnapshotLog
 from barrilake.sources.tables import Tables
 
 ADVERT_STATE = (
@@ -29,6 +29,11 @@ ADVERT_STATE = (
 )
 
 
+def _newest_state(sightings: DataFrame) -> DataFrame:
+    history = {"first_seen": F.min("first_seen"), "n_observations": F.sum("n_observations")}
+    return latest_with(sightings, ["property_code"], SNAPSHOT_ORDER, **history)
+
+
 class CurrentListings:
     """A stored table with the newest state of every advert.
 
@@ -37,21 +42,13 @@ class CurrentListings:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.ledger = Ledger(spark, f"{path}/ledger")
-        self.table = VersionedTable(spark, f"{path}/adverts")
+        self.table = MergedTable(spark, f"{path}/adverts", ["property_code"], _newest_state)
 
     def merge(self, listings: DataFrame) -> None:
         """Insert new codes and update known ones. A late or replayed delivery never replaces newer state."""
         rows = listings.where(has_code()).select("property_code", *PLACE_NAMES, *ADVERT_STATE, *SNAPSHOT_ORDER)
         unseen = self.ledger.admit(rows, load_no=self.table.version + 1)
-        sightings = unseen.withColumns({"first_seen": F.col("snapshot_date"), "n_observations": F.lit(1)})
-        merged = latest_with(
-            self.table.with_rows(sightings),
-            ["property_code"],
-            SNAPSHOT_ORDER,
-            first_seen=F.min("first_seen"),
-            n_observations=F.sum("n_observations"),
-        )
-        self.table.replace(merged)
+        self.table.merge(unseen.withColumns({"first_seen": F.col("snapshot_date"), "n_observations": F.lit(1)}))
 
     def read(self, lookup: DataFrame) -> DataFrame:
         """Every advert as last seen, with the place that it resolves to."""

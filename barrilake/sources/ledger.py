@@ -13,6 +13,8 @@ from barrilake.schemas import ROW_ID
 
 _BLOCK = ["source_file", "block"]
 _ENTRY = "source_file string, block bigint, items bigint, n_rows bigint"
+# A longer list of names would cost the scan more than it saves.
+_MAX_NAMED_FILES = 1_000
 
 
 @dataclass(frozen=True)
@@ -37,8 +39,8 @@ class Ledger:
     def admit(self, batch: DataFrame, load_no: int) -> DataFrame:
         """Record a batch, and return one of each of its rows that no load with a lower number brought.
 
-        Nearly all blocks come once and whole. Only the rows of the others are shuffled, unless those are too many
-        to name to every task.
+        Nearly all blocks come once and whole. Only the files of the others are read again, and only their rows are
+        shuffled, unless those blocks are too many to name to every task.
         """
         arrived = self.record(batch, load_no)
         known = self._earlier_entries(arrived, load_no)
@@ -46,8 +48,12 @@ class Ledger:
         doubtful = measured(union_all([known, with_copies]).select(*_BLOCK))
         if not fits_broadcast(doubtful):
             return _without_repeats(batch, known)
+        files = [name for (name,) in doubtful.select("source_file").distinct().take(_MAX_NAMED_FILES + 1)]
+        if not files:
+            return batch
+        reread = batch.where(F.col("source_file").isin(files)) if len(files) <= _MAX_NAMED_FILES else batch
         fresh = _with_block(batch).join(F.broadcast(doubtful), _BLOCK, "left_anti")
-        repeated = _with_block(batch).join(F.broadcast(doubtful), _BLOCK, "left_semi")
+        repeated = _with_block(reread).join(F.broadcast(doubtful), _BLOCK, "left_semi")
         return union_all([fresh, _without_repeats(repeated, known)]).select(*batch.columns)
 
     def _earlier_entries(self, arrived: DataFrame, load_no: int) -> DataFrame:

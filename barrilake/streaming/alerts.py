@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barrilake.functions.columns import is_positive, is_true
+from barrilake.operators.grouping import latest
 from barrilake.operators.reshape import union_all
 from barrilake.plans.market.adverts import has_code
 from barrilake.schemas import ARRIVAL_ORDER
 from barrilake.sources.scratch import materialize, output_folder, scratch_scope
-from barrilake.sources.stores import VersionedTable
+from barrilake.sources.stores import MergedTable
 from barrilake.sources.tables import Tables
 from barrilake.streaming.running import replay_in_arrival_order, resumable
 
@@ -38,28 +39,33 @@ def accepted_sightings(known: DataFrame, batch: DataFrame) -> DataFrame:
         *SIGHTING,
         F.lag("snapshot_date").over(by_arrival).alias("previous_date"),
         F.lag("price").over(by_arrival).alias("previous_price"),
-        F.isnull(F.lead("snapshot_date").over(by_arrival)).alias("is_newest"),
+        (F.isnotnull("arrival") & F.isnull(F.lead("snapshot_date").over(by_arrival))).alias("is_new_last"),
     )
 
 
+def _last_sightings(sightings: DataFrame) -> DataFrame:
+    return latest(sightings, ["property_code"], ["snapshot_date"])
+
+
 def alert_on_price_drops(listings: DataFrame, output: str) -> DataStreamWriter:
     """Append to ``<output>/alerts`` each sighting that is cheaper than the advert's last known price.
 
-    A batch's alerts go to a folder of their own and the last prices are committed after them under the batch's
-    number, so a repeated batch rewrites the same alerts.
+    ``listings`` must be read ``ordered``. A batch's alerts go to a folder of their own, and the last prices that it
+    changes are committed after them under the batch's number, so a repeated batch rewrites the same alerts.
     """
     priced = listings.where(has_code() & is_positive("price")).select(*SIGHTING, *ARRIVAL_ORDER)
-    last_prices = VersionedTable(listings.sparkSession, f"{output}/last_prices")
+    last_prices = MergedTable(listings.sparkSession, f"{output}/last_prices", ["property_code"], _last_sightings)
     last_prices.create(priced.select(*SIGHTING).schema)
 
     @scratch_scope()
     def store(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= last_prices.version:
             return
-        accepted = materialize(accepted_sightings(last_prices.read(), batch))
-        drops = accepted.where(F.col("price") < F.col("previous_price")).drop("is_newest")
+        known = last_prices.look_up(batch.select("property_code").distinct())
+        accepted = materialize(accepted_sightings(known, batch))
+        drops = accepted.where(F.col("price") < F.col("previous_price")).drop("is_new_last")
         drops.write.parquet(f"{output}/alerts/batch_id={batch_id}", mode="overwrite")
-        last_prices.replace(accepted.where(F.col("is_newest")).select(*SIGHTING), version=batch_id)
+        last_prices.merge(accepted.where(F.col("is_new_last")).select(*SIGHTING), version=batch_id)
 
     return resumable(priced, output).foreachBatch(store)
 

@@ -1,6 +1,7 @@
 """The zone jobs over a stream of landed JSON files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barrilake.plans.zones.exploitation import reconcile_totals, totals_by_name
@@ -8,8 +9,8 @@ from barrilake.plans.zones.feeds import DEFAULT_SCOPE, LISTINGS, UNEMPLOYMENT, S
 from barrilake.schemas import NAME_KEYS, ROW_ID
 from barrilake.sources.landing import parse_adverts, parse_unemployment
 from barrilake.sources.scratch import output_folder
-from barrilake.sources.stores import VersionedTable
-from barrilake.sources.tables import Tables, no_rows
+from barrilake.sources.stores import MergedTable
+from barrilake.sources.tables import Tables
 from barrilake.streaming.running import catch_up, resumable
 
 
@@ -19,22 +20,25 @@ def format_arriving_listings(files: DataFrame, output: str, scope: Scope = DEFAU
     return resumable(adverts, output).format("parquet").option("path", f"{output}/listings")
 
 
-def total_arriving_unemployment(
-    pages: DataFrame, output: str, lookup: DataFrame, scope: Scope = DEFAULT_SCOPE
-) -> DataStreamWriter:
-    """Keep the versioned table ``<output>/totals`` at the unemployment totals of all pages so far.
+def _totals_table(spark: SparkSession, output: str) -> MergedTable:
+    sums = [F.sum(name).alias(name) for name in ("annual_unemployment", "n_rows")]
+    return MergedTable(spark, f"{output}/totals", NAME_KEYS, lambda totals: totals.groupBy(*NAME_KEYS).agg(*sums))
 
-    Spark's state holds one running sum per name, and each batch stores them all, so storing a batch twice does no
-    harm. The lookup is applied on storing: restarted with a corrected one, the job corrects the old totals too.
+
+def total_arriving_unemployment(pages: DataFrame, output: str, scope: Scope = DEFAULT_SCOPE) -> DataStreamWriter:
+    """Keep the table ``<output>/totals`` at the unemployment totals per name of all pages so far.
+
+    A batch adds the sums of its own names under its number, so a repeated batch counts once. Executors hold no state.
     """
-    totals = totals_by_name(UNEMPLOYMENT.formatted(parse_unemployment(pages), scope))
-    table = VersionedTable(pages.sparkSession, f"{output}/totals")
-    table.create(reconcile_totals(no_rows(pages.sparkSession, totals.schema), lookup).schema)
+    records = UNEMPLOYMENT.formatted(parse_unemployment(pages), scope).select(*NAME_KEYS, "count")
+    table = _totals_table(pages.sparkSession, output)
+    table.create(totals_by_name(records).schema)
+    return resumable(records, output).foreachBatch(lambda batch, number: table.merge(totals_by_name(batch), number))
 
-    def store(sums: DataFrame, batch_id: int) -> None:
-        table.replace(reconcile_totals(sums, lookup))
 
-    return resumable(totals, output).outputMode("complete").foreachBatch(store)
+def read_totals(output: str, lookup: DataFrame) -> DataFrame:
+    """The stored totals per lookup entry. The lookup is applied on reading, so a corrected one corrects them all."""
+    return reconcile_totals(_totals_table(lookup.sparkSession, output).read(), lookup)
 
 
 def stream_format_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,5 +52,5 @@ def stream_format_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_unemployment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the per-place unemployment totals up to date as API pages arrive, and show them at the end."""
     tables, output = Tables(spark, data_dir), output_folder(spark, "live_unemployment")
-    catch_up(total_arriving_unemployment(tables.stream("unemployment_pages"), output, tables["lookup_income"]))
-    return VersionedTable(spark, f"{output}/totals").read()
+    catch_up(total_arriving_unemployment(tables.stream("unemployment_pages"), output))
+    return read_totals(output, tables["lookup_income"])

@@ -1,7 +1,7 @@
 """Jobs that keep datasets current from the stream of raw listing rows, in whatever order those arrive.
 
-Files land up to months late and none may be dropped, so there is no watermark. State that grows with the places
-lives in Spark's state store. Which rows were seen is kept in a ledger on disk, where it takes no executor memory.
+Files land up to months late and none may be dropped, so there is no watermark. Totals grow with the places, and
+the rows that were seen with all the data, so both are kept in tables on disk, where they take no executor memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +13,12 @@ from barrilake.plans.indicators.income import newest_income, read_yearly_figures
 from barrilake.plans.indicators.unemployment import newest_unemployment, read_monthly_series
 from barrilake.plans.market.adverts import has_price_and_size
 from barrilake.plans.places.directory import gazetteer, look_up, resolve
-from barrilake.plans.zones.feeds import DEFAULT_SCOPE, Scope, with_name_keys
+from barrilake.plans.zones.feeds import DEFAULT_SCOPE, Scope, per_spelling
 from barrilake.schemas import NAME_KEYS, PLACE_IDS, PLACE_NAMES, ROW_ID, SNAPSHOT_ORDER
 from barrilake.sources.ledger import Ledger
 from barrilake.sources.scratch import materialize, output_folder, scratch_scope
-from barrilake.sources.stores import SnapshotLog, VersionedTable
-from barrilake.sources.tables import Tables
+from barrilake.sources.stores import MergedTable, SnapshotLog
+from barrilake.sources.tables import Tables, no_rows
 from barrilake.streaming.running import catch_up, resumable
 
 WEEK = ["week_start", "district_id", "operation"]
@@ -35,6 +35,7 @@ def enrich_arriving_listings(
 ) -> DataStreamWriter:
     """Append the city's listings, each once and with the columns of a gazetteer, to the log ``<output>/listings``."""
     log = SnapshotLog(listings.sparkSession, f"{output}/listings")
+    log.create(look_up(no_rows(listings.sparkSession, listings.schema), places).schema)
 
     @scratch_scope()
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -66,52 +67,63 @@ def _combine_weeks(terms: DataFrame) -> DataFrame:
     )
 
 
+def week_table(spark: SparkSession, output: str) -> MergedTable:
+    return MergedTable(spark, f"{output}/weeks", WEEK, _combine_weeks)
+
+
 def total_arriving_weeks(listings: DataFrame, output: str, lookup: DataFrame) -> DataStreamWriter:
-    """Keep the versioned table ``<output>/weeks`` at the counts and price levels per week, district and operation."""
+    """Keep the table ``<output>/weeks`` at the counts and price levels per week, district and operation."""
     spark = listings.sparkSession
-    ledger, weeks = Ledger(spark, f"{output}/ledger"), VersionedTable(spark, f"{output}/weeks")
+    priced = listings.where(has_price_and_size()).select("operation", "price", "size", *PLACE_NAMES, *SNAPSHOT_ORDER)
+    ledger, weeks = Ledger(spark, f"{output}/ledger"), week_table(spark, output)
+    weeks.create(_combine_weeks(_weekly_terms(priced.withColumn("district_id", F.lit("")))).schema)
 
     @scratch_scope()
     def store(batch: DataFrame, batch_id: int) -> None:
         unseen = ledger.admit(batch, load_no=weeks.version + 1)
-        placed = resolve(unseen, lookup, source=batch)
-        weeks.replace(_combine_weeks(weeks.with_rows(_weekly_terms(placed))))
+        weeks.merge(_weekly_terms(resolve(unseen, lookup, source=batch)))
 
-    columns = ["operation", "price", "size", *PLACE_NAMES, *SNAPSHOT_ORDER]
-    priced = listings.where(has_price_and_size()).select(*columns)
     return resumable(priced, output).foreachBatch(store)
 
 
-def _unmatched(spellings: DataFrame, lookup: DataFrame) -> DataFrame:
-    unknown = with_name_keys(spellings).join(lookup.select(*NAME_KEYS).distinct(), NAME_KEYS, "left_anti")
-    return unknown.groupBy(*NAME_KEYS).agg(
+def _combine_names(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*NAME_KEYS).agg(
         F.sum("n_rows").alias("n_rows"),
         F.min("first_landed_at").alias("first_landed_at"),
         F.max("last_landed_at").alias("last_landed_at"),
-        F.min("neighborhood").alias("example_name"),
+        F.min("example_name").alias("example_name"),
     )
 
 
+def _worklist(spark: SparkSession, output: str) -> MergedTable:
+    return MergedTable(spark, f"{output}/worklist", NAME_KEYS, _combine_names)
+
+
+def _unknown_to(lookup: DataFrame, names: DataFrame) -> DataFrame:
+    # Spark would move an anti join below the counting, and so compute keys for every listing.
+    known = lookup.select(*NAME_KEYS, F.lit(True).alias("is_known")).distinct()
+    return names.join(known, NAME_KEYS, "left").where(F.isnull("is_known")).drop("is_known")
+
+
 def watch_unmatched_places(
     listings: DataFrame, output: str, lookup: DataFrame, scope: Scope = DEFAULT_SCOPE
 ) -> DataStreamWriter:
-    """Keep the versioned table ``<output>/worklist`` at the city's name keys that ``lookup`` lacks.
+    """Add to the table ``<output>/worklist`` the city's arriving name keys that ``lookup`` lacks."""
+
+    def unmatched(rows: DataFrame) -> DataFrame:
+        arrivals = {"first_landed_at": F.min("landed_at"), "last_landed_at": F.max("landed_at")}
+        spellings = per_spelling(rows, n_rows=F.count("*"), **arrivals)
+        return _unknown_to(lookup, spellings.withColumnRenamed("neighborhood", "example_name"))
 
-    Spark's state counts every spelling, and the lookup is applied on storing. Once the job is restarted with a lookup
-    that has a name, the next batch takes it off the list.
-    """
     in_city = listings.where((F.col("municipality") == scope.municipality) & all_present(*PLACE_NAMES))
-    spellings = in_city.groupBy(*PLACE_NAMES).agg(
-        F.count("*").alias("n_rows"),
-        F.min("landed_at").alias("first_landed_at"),
-        F.max("landed_at").alias("last_landed_at"),
-    )
-    worklist = VersionedTable(listings.sparkSession, f"{output}/worklist")
+    names, worklist = in_city.select(*PLACE_NAMES, "landed_at"), _worklist(listings.sparkSession, output)
+    worklist.create(_combine_names(unmatched(names)).schema)
+    return resumable(names, output).foreachBatch(lambda batch, number: worklist.merge(unmatched(batch), number))
 
-    def store(seen: DataFrame, batch_id: int) -> None:
-        worklist.replace(_unmatched(seen, lookup))
 
-    return resumable(spellings, output).outputMode("complete").foreachBatch(store)
+def read_worklist(output: str, lookup: DataFrame) -> DataFrame:
+    """The stored worklist, without the names that ``lookup`` has gained since they were put on it."""
+    return _unknown_to(lookup, _worklist(lookup.sparkSession, output).read())
 
 
 def stream_enrich_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,11 +138,11 @@ def stream_weekly_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain weekly advert counts and price levels per district from the listing stream, late files included."""
     tables, output = Tables(spark, data_dir), output_folder(spark, "live_weekly_market")
     catch_up(total_arriving_weeks(tables.stream("listings"), output, tables["lookup_listings"]))
-    return VersionedTable(spark, f"{output}/weeks").read().drop("price_sum", "size_sum")
+    return week_table(spark, output).read().drop("price_sum", "size_sum")
 
 
 def stream_unmatched_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch arriving listings for place names that the lookup lacks, as a live worklist for its keepers."""
     tables, output = Tables(spark, data_dir), output_folder(spark, "live_unmatched_places")
     catch_up(watch_unmatched_places(tables.stream("listings"), output, tables["lookup_listings"]))
-    return VersionedTable(spark, f"{output}/worklist").read()
+    return read_worklist(output, tables["lookup_listings"])

@@ -8,9 +8,9 @@ from barrilake.schemas import ROW_ID
 from barrilake.sources.filesystem import OwnFolder
 from barrilake.sources.ledger import Ledger
 from barrilake.sources.scratch import materialize, scratch_folder, scratch_scope
-from barrilake.sources.stores import SnapshotLog, VersionedTable
+from barrilake.sources.stores import MAX_PARTS, MergedTable, SnapshotLog, VersionedTable
 from barrilake.sources.tables import small_table
-from tests.support import files_in, rows, stopped_before_writing
+from tests.support import files_in, plan_of, rows, stopped_before_writing
 
 JANUARY, MARCH = date(2020, 1, 9), date(2020, 3, 9)
 
@@ -34,6 +34,13 @@ def test_the_ledger_admits_each_row_once(request, session, tmp_path):
     assert admitted(2, -1, 2, 5, 64) == [5]
 
 
+def test_the_ledger_reads_again_only_the_files_with_repeats(spark, tmp_path):
+    ledger, clean = Ledger(spark, str(tmp_path)), delivery(spark, "a", JANUARY, [1, 2])
+    assert plan_of(ledger.admit(materialize(clean), 0)).count("ReadSchema") == 1
+    mixed = materialize(clean.union(delivery(spark, "b", MARCH, [1, 1])))
+    assert "EqualTo(source_file,b)" in plan_of(ledger.admit(mixed, 0))
+
+
 def test_a_load_leaves_stored_files_alone(spark, tmp_path):
     log = SnapshotLog(spark, str(tmp_path))
     log.append(delivery(spark, "a", JANUARY, [1, 2]))
@@ -70,6 +77,26 @@ def test_a_table_removes_only_old_states_that_it_wrote_itself(spark, tmp_path):
     for size in range(3):
         later_run.replace(spark.range(size))
     assert sorted(folder.name for folder in tmp_path.iterdir()) == ["version=0", "version=2", "version=3"]
+    assert later_run.obsolete() == [f"{tmp_path}/version=0"]
+
+
+def counts_table(spark, folder) -> MergedTable:
+    return MergedTable(spark, str(folder), ["id"], lambda counts: counts.groupBy("id").sum("n").toDF("id", "n"))
+
+
+@pytest.mark.parametrize("session", ["spark", "cluster"])
+def test_small_merges_leave_the_stored_files_alone(request, session, tmp_path):
+    spark = request.getfixturevalue(session)
+    table, n_merges = counts_table(spark, tmp_path), MAX_PARTS + 2
+    table.merge(spark.range(50_000).selectExpr("id", "1L AS n"))
+    stored = files_in(tmp_path / "version=0")
+    for version in [*range(1, n_merges + 1), n_merges]:
+        table.merge(small_table(spark, [(7, 1), (None, 1)], "id long, n long"), version)
+    assert files_in(tmp_path / "version=0") == stored and len(list(tmp_path.iterdir())) < MAX_PARTS
+    assert rows(table.read().where("n > 1")) == [(None, n_merges), (7, n_merges + 1)] and table.read().count() == 50_001
+    assert rows(table.look_up(spark.range(6, 8))) == [(6, 1), (7, n_merges + 1)]
+    with pytest.raises(TypeError, match="several parts"):
+        VersionedTable(spark, str(tmp_path)).read()
 
 
 def test_scratch_tables_go_to_the_shared_folder_and_leave_with_their_scope(spark, shared_dir):

@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from barrilake.catalog import all_queries
 from barrilake.schemas import TABLES
 from barrilake.sources.landing import stream_files
 from barrilake.sources.replay import arrival_batches, restore_files
 from barrilake.sources.scratch import OUTPUT_SETTING
-from barrilake.sources.stores import SnapshotLog, VersionedTable
+from barrilake.sources.stores import SnapshotLog
 from barrilake.sources.tables import stream_parquet
 from barrilake.streaming import alerts, feeds, listings, specs
 from barrilake.streaming.running import catch_up
@@ -65,10 +66,10 @@ def test_formatting_files(spark, awkward, inbox, output):
 
 def test_unemployment_totals(spark, awkward, inbox, output):
     def job():
-        return feeds.total_arriving_unemployment(stream_files(spark, inbox), output, awkward["lookup_income"])
+        return feeds.total_arriving_unemployment(stream_files(spark, inbox), output)
 
     run_with_a_stop(job, inbox, *newest_first(awkward["unemployment_pages"]), deliver=restore_files)
-    assert_as_specified(VersionedTable(spark, f"{output}/totals").read(), specs.STREAM_UNEMPLOYMENT_TOTALS, awkward)
+    assert_as_specified(feeds.read_totals(output, awkward["lookup_income"]), specs.STREAM_UNEMPLOYMENT_TOTALS, awkward)
 
 
 def test_enrichment_drops_rows_replayed_in_a_later_batch(spark, awkward, inbox, arriving, output):
@@ -80,7 +81,7 @@ def test_enrichment_drops_rows_replayed_in_a_later_batch(spark, awkward, inbox,
 def test_weeks_count_replayed_rows_once(spark, awkward, inbox, arriving, output):
     lookup, batches = awkward["lookup_listings"], half_then_all(awkward["listings"])
     run_with_a_stop(lambda: listings.total_arriving_weeks(arriving, output, lookup), inbox, *batches)
-    assert_as_specified(VersionedTable(spark, f"{output}/weeks").read(), specs.STREAM_WEEKLY_MARKET, awkward)
+    assert_as_specified(listings.week_table(spark, output).read(), specs.STREAM_WEEKLY_MARKET, awkward)
 
 
 def test_worklist_follows_a_lookup_that_grew_between_runs(spark, awkward, inbox, arriving, output):
@@ -88,7 +89,7 @@ def test_worklist_follows_a_lookup_that_grew_between_runs(spark, awkward, inbox,
     for batch, known in zip(newest_first(awkward["listings"]), [lookup.limit(0), lookup]):
         put_rows(batch, inbox)
         catch_up(listings.watch_unmatched_places(arriving, output, known))
-    assert_as_specified(VersionedTable(spark, f"{output}/worklist").read(), specs.STREAM_UNMATCHED_PLACES, awkward)
+    assert_as_specified(listings.read_worklist(output, lookup), specs.STREAM_UNMATCHED_PLACES, awkward)
 
 
 def test_a_query_with_an_output_folder_takes_in_only_the_files_added_since(spark, awkward, inbox, output):
@@ -100,7 +101,27 @@ def test_a_query_with_an_output_folder_takes_in_only_the_files_added_since(spark
     assert_as_specified(stored, specs.STREAM_FORMAT_LISTINGS, awkward)
 
 
-def test_each_price_drop_is_alerted_once(spark, awkward, inbox, arriving, output):
+@pytest.mark.parametrize("name", [name for name in all_queries() if name.startswith("stream_")])
+def test_a_stream_has_its_columns_before_the_first_file(spark, empty_dir, tmp_path, name):
+    for table in TABLES:
+        (tmp_path / f"{table}.parquet").mkdir()
+    expected = run_sql(getattr(specs, name.upper()), empty_dir)
+    assert_same_table(all_queries()[name](spark, str(tmp_path)).toArrow(), expected)
+
+
+def test_no_batch_size_splits_the_files_of_one_delivery_of_prices(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr("barrilake.sources.tables.BYTES_PER_BATCH", 1)
+    put_rows(awkward["listings"].repartition(4), f"{tmp_path}/listings.parquet")
+    assert_as_specified(alerts.stream_price_drop_alerts(spark, str(tmp_path)), specs.STREAM_PRICE_DROP_ALERTS, awkward)
+
+
+def test_a_larger_archive_is_replayed_in_more_batches(awkward):
+    sizes = [batch.count() for batch in arrival_batches(awkward["listings"], bytes_per_batch=4_000)]
+    assert len(sizes) > 3 and sum(sizes) == awkward["listings"].count()
+
+
+def test_each_price_drop_is_alerted_once(spark, awkward, inbox, output):
+    arriving = stream_parquet(spark, inbox, TABLES["listings"], ordered=True)
     batches = arrival_batches(awkward["listings"], 2)
     run_with_a_stop(lambda: alerts.alert_on_price_drops(arriving, output), inbox, *batches)
     assert_as_specified(spark.read.parquet(f"{output}/alerts"), specs.STREAM_PRICE_DROP_ALERTS, awkward)
