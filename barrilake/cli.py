@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from functools import partial
 from operator import itemgetter
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from barrilake.catalog import all_queries, purpose
-from barrilake.plans.zones.exploitation import exploit, refresh_zones
+from barrilake.plans.places.diagnosis import diagnose, publish_name_lists
+from barrilake.plans.quality.landed import profile_landing
+from barrilake.plans.zones.exploitation import exploit
 from barrilake.plans.zones.feeds import DEFAULT_SCOPE, Scope
 from barrilake.plans.zones.formatting import FORMATTED_DATASETS, audit_backfill, audit_zone, backfill, format_landing
 from barrilake.schemas import TABLES
@@ -22,16 +24,19 @@ from barrilake.sources.zones import Zone
 from barrilake.streaming import alerts, feeds, listings
 from barrilake.streaming.running import catch_up
 
+# Reports are printed up to this many rows. Given a folder, they are stored whole.
+SHOWN_ROWS = 200
+
 stream_listings = partial(stream_parquet, schema=TABLES["listings"])
 
 # Each stream: the reader of its inbox, its job, and the reader of the table that stands still beside it.
 STREAMS = {
     "format-listings": (stream_files, feeds.format_arriving_listings, None),
-    "unemployment-totals": (stream_files, feeds.total_arriving_unemployment, itemgetter("lookup_income")),
+    "unemployment-totals": (stream_files, feeds.total_arriving_unemployment, None),
     "enrich-listings": (stream_listings, listings.enrich_arriving_listings, listings.read_newest_figures),
     "weekly-market": (stream_listings, listings.total_arriving_weeks, itemgetter("lookup_listings")),
     "unmatched-places": (stream_listings, listings.watch_unmatched_places, itemgetter("lookup_listings")),
-    "price-drops": (stream_listings, alerts.alert_on_price_drops, None),
+    "price-drops": (partial(stream_listings, ordered=True), alerts.alert_on_price_drops, None),
 }
 
 
@@ -43,9 +48,27 @@ def _scope(options: argparse.Namespace) -> Scope:
     return Scope(options.municipality, options.file_prefix)
 
 
+def _report(name: str, findings: DataFrame, options: argparse.Namespace) -> None:
+    if options.reports:
+        findings = Zone(findings.sparkSession, options.reports).publish(name, findings)
+    findings.orderBy(*findings.columns).show(SHOWN_ROWS, truncate=60)
+
+
+def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
+    scope = Scope(file_prefix=options.file_prefix)
+    _report("landing_profile", profile_landing(spark, _landing(options), scope), options)
+
+
+def _diagnose(spark: SparkSession, options: argparse.Namespace) -> None:
+    formatted = Zone(spark, options.formatted)
+    _report("unmatched_keys", diagnose(formatted), options)
+    if options.reports:
+        publish_name_lists(formatted, Zone(spark, options.reports))
+
+
 def _format(spark: SparkSession, options: argparse.Namespace) -> None:
     formatted = Zone(spark, options.formatted, options.run_id)
-    format_landing(_landing(options), formatted, scope=_scope(options))
+    format_landing(_landing(options), formatted, scope=_scope(options), keep_new_fields=options.keep_new_fields)
     audit_zone(formatted).show(truncate=False)
 
 
@@ -61,9 +84,8 @@ def _exploit(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    formatted, exploitation = (Zone(spark, root, options.run_id) for root in (options.formatted, options.exploitation))
-    refresh_zones(_landing(options), formatted, exploitation, _scope(options))
-    audit_zone(formatted).show(truncate=False)
+    _format(spark, options)
+    _exploit(spark, options)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -90,24 +112,37 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barrilake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add_zone_job(name: str, action, summary: str, *folders: str) -> None:
+    def add_command(name: str, action, summary: str, *folders: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary)
         command.set_defaults(action=action)
         for folder in folders:
             command.add_argument(f"--{folder}", required=True, metavar="FOLDER")
-        command.add_argument("--run-id", default=uuid.uuid4().hex, help="give it again to resume a stopped run")
-        if name != "exploit":
-            command.add_argument("--municipality", default=DEFAULT_SCOPE.municipality)
+        if folders[0] != "formatted":
             command.add_argument("--file-prefix", default=DEFAULT_SCOPE.file_prefix, help="selects the listing files")
         if "landing" in folders:
             for dataset in FORMATTED_DATASETS:
                 flag, default = "--" + dataset.replace("_", "-"), getattr(Landing, dataset)
                 command.add_argument(flag, default=default, metavar="PATH", help=f"in the landing folder ({default})")
+        return command
+
+    def add_zone_job(name: str, action, summary: str, *folders: str) -> None:
+        command = add_command(name, action, summary, *folders)
+        command.add_argument("--run-id", default=uuid.uuid4().hex, help="give it again to resume a stopped run")
+        if name != "exploit":
+            command.add_argument("--municipality", default=DEFAULT_SCOPE.municipality)
+        if "landing" in folders:
+            command.add_argument("--keep-new-fields", action="store_true", help="store undeclared listing fields too")
+
+    def add_report(name: str, action, summary: str, folder: str) -> None:
+        command = add_command(name, action, summary, folder)
+        command.add_argument("--reports", metavar="FOLDER", help="store all findings there")
 
     add_zone_job("format", _format, "landed files to the formatted zone", "landing", "formatted")
     add_zone_job("backfill", _backfill, "archived rows to the formatted zone", "tables", "formatted")
     add_zone_job("exploit", _exploit, "formatted zone to exploitation zone", "formatted", "exploitation")
     add_zone_job("refresh", _refresh, "format, then exploit", "landing", "formatted", "exploitation")
+    add_report("profile", _profile, "what the landed files hold", "landing")
+    add_report("diagnose", _diagnose, "the keys of a formatted zone that fail to match", "formatted")
 
     stream = commands.add_parser("stream", help="run a streaming job")
     stream.set_defaults(action=_stream)

@@ -140,3 +140,24 @@ WITH RECURSIVE
 SELECT name[1] AS district_n, name[2] AS neighborhood_n, label[1] AS group_district_n,
        label[2] AS group_neighborhood_n, n_names, n_ids
 FROM labels JOIN sizes USING (label)"""
+
+
+def _one_sided_keys(dataset: str, rows: str, lookup: str) -> str:
+    return " UNION ALL ".join(
+        f"""
+SELECT '{dataset}' AS dataset, '{level}' AS key_level, '{side}' AS side, district_n, {second} AS neighborhood_n,
+       count(*) AS n_rows, count(DISTINCT {name}) AS n_spellings, min({name}) AS example_name
+FROM {here} ANTI JOIN {there} USING ({keys}) GROUP BY {keys}"""
+        for level, keys, second, name in (
+            ("district", "district_n", "NULL::VARCHAR", "district"),
+            ("place", "district_n, neighborhood_n", "neighborhood_n", "neighborhood"),
+        )
+        for side, here, there in (("feed_only", rows, lookup), ("lookup_only", lookup, rows))
+    )
+
+
+DIAGNOSE_FORMATTED_ZONE = f"""
+WITH adverts AS ({zones.FORMAT_LISTINGS}), income AS ({zones.FORMAT_INCOME}), records AS ({zones.FORMAT_UNEMPLOYMENT})
+{_one_sided_keys("listings", "adverts", "lookup_listings")}
+UNION ALL {_one_sided_keys("income", "income", "lookup_income")}
+UNION ALL {_one_sided_keys("unemployment", "records", "lookup_income")}"""

@@ -68,9 +68,9 @@ class Feed:
         specs = [spec for spec in self.columns if spec.source in present]
         return standardize(raw, specs, keep=[*carried, *(name for name in LINEAGE if name in present)])
 
-    def formatted(self, raw: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    def formatted(self, raw: DataFrame, scope: Scope = DEFAULT_SCOPE, *carried: str) -> DataFrame:
         """The raw rows that pass the feed's rules, typed and with name keys. Repeats stay."""
-        return with_name_keys(self.typed(screening.accepted(raw, self.rules(scope))))
+        return with_name_keys(self.typed(screening.accepted(raw, self.rules(scope)), *carried))
 
 
 def _has_place(district: str, neighborhood: str) -> list[Rule]:

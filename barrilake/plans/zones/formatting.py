@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from barrilake.operators.joins import join_dimension
 from barrilake.operators.matching import inner_join_size
 from barrilake.operators.reshape import flatten, union_labelled
-from barrilake.plans.zones.feeds import DEFAULT_SCOPE, FEEDS, Scope
+from barrilake.plans.zones.feeds import DEFAULT_SCOPE, FEEDS, LISTINGS, Scope
+from barrilake.plans.zones.new_fields import new_field_values, parse_open_adverts, with_new_fields
 from barrilake.schemas import LOOKUP_NAMES, NAME_KEYS
 from barrilake.session import run_together
-from barrilake.sources.landing import Landing, parse_adverts, read_lookup
+from barrilake.sources.landing import Landing, parse_adverts, read_files, read_lookup
 from barrilake.sources.replay import restore_landing
 from barrilake.sources.tables import Tables, small_table
 from barrilake.sources.zones import Zone
@@ -30,18 +31,27 @@ def _formatted(dataset: str, raw: DataFrame, scope: Scope) -> DataFrame:
 
 
 def format_landing(
-    landing: Landing, formatted: Zone, datasets: Iterable[str] = FORMATTED_DATASETS, scope: Scope = DEFAULT_SCOPE
+    landing: Landing,
+    formatted: Zone,
+    datasets: Iterable[str] = FORMATTED_DATASETS,
+    scope: Scope = DEFAULT_SCOPE,
+    keep_new_fields: bool = False,
 ) -> None:
     """The first job: overwrite the formatted zone with the feeds and lookups found in the landing zone.
 
-    Rows are counted on their way through, so the audit parses no file again.
+    Rows are counted on their way through, so the audit parses no file again. With ``keep_new_fields``, listings also
+    keep their ``item_no`` and, in ``new_fields``, every field that has not been declared.
     """
 
     def publish(dataset: str) -> None:
         spark, path = formatted.spark, landing.path(dataset)
-        raw = FEEDS[dataset].read_landed(spark, path, scope) if dataset in FEEDS else read_lookup(spark, path)
-        read, written = Observation(), Observation()
-        rows = _formatted(dataset, raw.observe(read, F.count("*").alias("rows_read")), scope)
+        read, written, n_read = Observation(), Observation(), F.count("*").alias("rows_read")
+        if keep_new_fields and dataset == LISTINGS.name:
+            raw = parse_open_adverts(read_files(spark, path, scope.file_prefix))
+            rows = with_new_fields(LISTINGS.formatted(raw.observe(read, n_read), scope, "unlisted").drop("landed_at"))
+        else:
+            raw = FEEDS[dataset].read_landed(spark, path, scope) if dataset in FEEDS else read_lookup(spark, path)
+            rows = _formatted(dataset, raw.observe(read, n_read), scope)
         formatted.publish(dataset, rows.observe(written, F.count("*").alias("rows_written")), counters=[read, written])
 
     run_together(formatted.spark, publish, formatted.pending(datasets))
@@ -99,35 +109,42 @@ def stack_deliveries(archived: DataFrame, files: DataFrame) -> DataFrame:
     return union_labelled({"archive": archived, "landed": parse_adverts(files)}, "origin")
 
 
-def _format_stored_files(spark: SparkSession, data_dir: str, *datasets: str) -> Zone:
+def format_stored_files(spark: SparkSession, data_dir: str, *datasets: str, keep_new_fields: bool = False) -> Zone:
+    """Put the files that the tables hold into a landing zone, and format them from there."""
     formatted = Zone.named(spark, "formatted")
-    format_landing(restore_landing(Tables(spark, data_dir), datasets), formatted, datasets)
+    landing = restore_landing(Tables(spark, data_dir), datasets)
+    format_landing(landing, formatted, datasets, keep_new_fields=keep_new_fields)
     return formatted
 
 
 def landing_to_formatted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all five formatted datasets from landed files, and count rows read, written and matched."""
-    return audit_zone(_format_stored_files(spark, data_dir, *FORMATTED_DATASETS))
+    return audit_zone(format_stored_files(spark, data_dir, *FORMATTED_DATASETS))
 
 
 def format_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the city's adverts from snapshot files whose fields drift, typed and with name keys."""
-    return _format_stored_files(spark, data_dir, "listings")["listings"].drop("source_file")
+    return format_stored_files(spark, data_dir, "listings")["listings"].drop("source_file")
+
+
+def carry_new_listing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the city's adverts with every field that the files hold, and show the values of the undeclared ones."""
+    return new_field_values(format_stored_files(spark, data_dir, "listings", keep_new_fields=True)["listings"])
 
 
 def format_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the yearly income CSV files, renamed, typed and with name keys."""
-    return _format_stored_files(spark, data_dir, "income")["income"].drop("source_file")
+    return format_stored_files(spark, data_dir, "income")["income"].drop("source_file")
 
 
 def format_unemployment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the records of the paged API responses, typed, with name keys and without unknown places."""
-    return _format_stored_files(spark, data_dir, "unemployment")["unemployment"].drop("source_file")
+    return format_stored_files(spark, data_dir, "unemployment")["unemployment"].drop("source_file")
 
 
 def format_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both lookups from CSV exactly as they are."""
-    formatted = _format_stored_files(spark, data_dir, *LOOKUP_NAMES)
+    formatted = format_stored_files(spark, data_dir, *LOOKUP_NAMES)
     return union_labelled({name: formatted[name] for name in LOOKUP_NAMES}, "lookup_name")
 
 

@@ -130,7 +130,7 @@ def _listings(dice: _Dice) -> list[dict]:
     for file_no, day in enumerate(days * 2):
         for item_no in range(1, 46):
             code = dice.mostly(f"c{dice.randrange(330)}", ["hot"] * 12 + [None, "", "Ç"], 0.4)
-            home = _Dice(code)
+            home = _Dice(f"{file_no} {item_no}" if code is None else code)
             district, neighborhood, _, _ = home.mostly(home.choice(PLACES), PLACES[:1], 0.3)
             position = (41 + home.random() / 150, (home.random() - 0.5) / 150)
             latitude, longitude = dice.mostly(home.mostly(position, [(41.001, 0.001)], 0.25), spots, 0.15)

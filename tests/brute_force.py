@@ -3,16 +3,23 @@
 Each takes the query's result and the folder it ran on.
 """
 
+import json
+from collections import defaultdict
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from barrilake.plans.indicators.specs import PLACE_INDICATORS, UNEMPLOYMENT_MONTHLY
-from barrilake.plans.market.specs import IS_PRICED, MONTH, MONTHLY_PRICE_STATS
+from barrilake.plans.indicators.specs import LISTINGS_AS_OF_INDICATORS, PLACE_INDICATORS, UNEMPLOYMENT_MONTHLY
+from barrilake.plans.market.specs import IS_PRICED, LOCATE_UNRESOLVED_LISTINGS, MONTH, MONTHLY_PRICE_STATS
 from barrilake.plans.models.specs import PRICE_MODEL_INPUTS
 from barrilake.plans.places.specs import SUGGEST_PLACE_MATCHES
 from barrilake.plans.quality.specs import PROFILE_SOURCES
+from barrilake.plans.upkeep.specs import PLACED_OBSERVATIONS
+from barrilake.plans.zones import specs as zones
 from barrilake.plans.zones.specs import ARCHIVED_LISTINGS, positive
+from barrilake.schemas import ARCHIVED_ADVERT, INCOME_HEADER, LOOKUP_NAMES
 from tests.support import plain_key, plain_stripped, run_sql
 
 PLACE = ["district_id", "neighborhood_id"]
@@ -189,3 +196,99 @@ def check_learned_place_matcher(result, folder):
     typos = both[both.edit_distance.notna()]
     if len(typos) >= 100:
         assert (typos.neighborhood_id == typos.neighborhood_id_true).mean() >= 0.95
+
+
+def _tuples(frame: pd.DataFrame) -> list[tuple]:
+    """The rows in a fixed order, with None for every kind of null."""
+    ordered = frame.sort_values(list(frame.columns)).astype(object)
+    return list(ordered.where(ordered.notna(), None).itertuples(index=False, name=None))
+
+
+def _json_values(item: dict, prefix: str = "") -> Iterator[tuple]:
+    for name, value in item.items():
+        yield from _json_values(value, f"{prefix}{name}.") if isinstance(value, dict) else [(prefix + name, value)]
+
+
+def _json_objects(table: str, path: str, folder: str, prefix: str = "") -> dict[tuple, dict]:
+    sql = f"SELECT source_file, item_no, item FROM ({zones.json_items(table, path)}) WHERE json_type(item) = 'OBJECT'"
+    items = zip(*run_sql(sql, folder).to_pydict().values())
+    return {(name, at): dict(_json_values(json.loads(item))) for name, at, item in items if name.startswith(prefix)}
+
+
+def check_carry_new_listing_fields(result, folder):
+    known = {name.replace("_", "") for name in ARCHIVED_ADVERT.names}
+    for struct in ("detailed_type", "suggested_texts", "parking_space"):
+        known |= {f"{struct}.{name}".replace("_", "") for name in ARCHIVED_ADVERT[struct].dataType.names}
+    objects = _json_objects("listing_files", "$", folder)
+    kept = _frame(f"SELECT source_file, item_no FROM ({zones.LANDED_ADVERTS}) WHERE {zones.KEEP_LISTING}", folder)
+    expected = {}
+    for advert in _tuples(kept):
+        given = {path: value for path, value in objects[advert].items() if value is not None}
+        new = {path: value for path, value in given.items() if path.lower() not in known}
+        expected |= {(*advert, path): value for path, value in (new or {None: None}).items()}
+    assert len(result) == len(expected)
+    for name, item_no, _, path, text, number in _tuples(result):
+        value = expected[name, item_no, path]
+        assert value == (number if text is None else text if isinstance(value, str) else json.loads(text))
+
+
+def check_profile_landing_zone(result, folder):
+    lines = f"SELECT fields FROM ({zones.CSV_LINES}) WHERE line_no > 0 AND file_name LIKE '%.csv'"
+    datasets = {
+        "listings": _json_objects("listing_files", "$", folder, "2020").values(),
+        "unemployment": _json_objects("unemployment_pages", "$.result.records", folder).values(),
+        "income": [dict(zip(INCOME_HEADER.values(), fields)) for fields in run_sql(lines, folder)[0].to_pylist()],
+        **{name: run_sql(f"FROM {name}", folder).to_pylist() for name in LOOKUP_NAMES},
+    }
+
+    def comparable(value) -> str:
+        return json.dumps(json.loads(json.dumps(value), parse_int=float), sort_keys=True)
+
+    values = defaultdict(list)
+    for dataset, rows in datasets.items():
+        for column, value in (cell for row in rows for cell in row.items()):
+            values[dataset, column] += [] if value is None else [comparable(value)]
+    assert values.keys() <= set(zip(result.dataset, result.column_name))
+    for dataset, column, _, n_rows, n_null, n_distinct, samples in _tuples(result):
+        own, shown = values[dataset, column], set(map(comparable, json.loads(samples)))
+        assert (n_rows, n_rows - n_null, n_distinct) == (len(datasets[dataset]), len(own), len(set(own)))
+        assert shown <= set(own) and len(shown) == min(10, n_distinct)
+
+
+def check_score_place_recovery(result, folder):
+    keys = ["district_n", "neighborhood_n"]
+    seen = _frame(PLACED_OBSERVATIONS, folder).dropna(subset="property_code")
+    last = seen.sort_values(["snapshot_date", "source_file", "item_no"]).groupby("property_code").tail(1)
+    known = seen[["property_code", *PLACE]].dropna().drop_duplicates().drop_duplicates("property_code", keep=False)
+    cases = last[last.district_id.isna()][["property_code", *keys]].merge(known)
+    cases["miss_kind"] = np.where((cases[keys].fillna("") == "").any(axis=1), "missing_name", "unknown_name")
+    methods = {"position": (LOCATE_UNRESOLVED_LISTINGS, "property_code"), "spelling": (SUGGEST_PLACE_MATCHES, keys)}
+    expected = []
+    for method, (sql, on) in methods.items():
+        for kind, own in cases.merge(_frame(sql, folder), "left", on, suffixes=("_known", "")).groupby("miss_kind"):
+            n_guessed = own.district_id.count()
+            n_right = (own[PLACE].to_numpy() == own.filter(like="_known").to_numpy()).all(axis=1).sum()
+            shares = n_right / n_guessed if n_guessed else None, n_right / len(own)
+            expected.append((method, kind, len(own), n_guessed, n_right, *shares))
+    assert _tuples(result) == expected
+
+
+def check_update_exploitation_zone(result, folder):
+    def extended(archive: str, landed: str) -> str:
+        return f"""{archive} AS (SELECT * REPLACE ('0' || source_file AS source_file) FROM main.{archive}
+            UNION ALL BY NAME SELECT * REPLACE ('1' || source_file AS source_file) FROM ({landed}))"""
+
+    records = f"FROM ({zones.LANDED_RECORD_ROWS}) WHERE resource_id IS NOT NULL AND record_id IS NOT NULL"
+    rebuilt = f"""
+WITH {extended("income_rows", zones.LANDED_INCOME_ROWS)}, {extended("unemployment_records", records)},
+     listings AS (FROM main.listings UNION ALL BY NAME
+                  FROM (SELECT * EXCLUDE (district_n, neighborhood_n),
+                               try_strptime(source_file[:10], '%Y_%m_%d')::DATE AS snapshot_date
+                        FROM ({zones.LANDED_ADVERTS}) WHERE snapshot_date IS NOT NULL)
+                  ANTI JOIN main.listings USING (source_file, item_no))
+{LISTINGS_AS_OF_INDICATORS}"""
+    first = {row[:2]: row for row in _tuples(_frame(LISTINGS_AS_OF_INDICATORS, folder))}
+    assert _tuples(result) == [
+        (*row, "inserted" if row[:2] not in first else "unchanged" if first[row[:2]] == row else "restated")
+        for row in _tuples(_frame(rebuilt, folder))
+    ]

@@ -5,12 +5,22 @@ from pyspark.sql import functions as F
 from barrilake.plans.market.adverts import observations
 from barrilake.plans.places.directory import resolve
 from barrilake.plans.upkeep import specs
-from barrilake.plans.upkeep.corrections import edited, restate
+from barrilake.plans.upkeep.corrections import apply_lookup_edits, edited, restate
+from barrilake.plans.upkeep.enriched import EnrichedListings
 from barrilake.plans.upkeep.listings import CurrentListings, describe_months, load_listings
-from barrilake.plans.upkeep.revisions import income_outcomes, merge_income, record_outcomes, upsert_records
+from barrilake.plans.upkeep.revisions import (
+    income_outcomes,
+    income_table,
+    merge_income,
+    record_outcomes,
+    record_table,
+    upsert_records,
+)
 from barrilake.schemas import PLACE_NAMES
 from barrilake.sources.landing import parse_income, parse_unemployment
+from barrilake.sources.scratch import OUTPUT_SETTING
 from barrilake.sources.stores import SnapshotLog, VersionedTable
+from tests.brute_force import check_update_exploitation_zone
 from tests.support import assert_same_table, rows, run_sql, stopped_before_writing
 
 
@@ -39,19 +49,41 @@ def test_incremental_load(spark, awkward, tmp_path):
 
 
 def test_income_revisions(spark, awkward, tmp_path):
-    table, landed = VersionedTable(spark, str(tmp_path)), parse_income(awkward["income_files"])
+    table, landed = income_table(spark, str(tmp_path)), parse_income(awkward["income_files"])
     for raw, is_landed in [(landed, True), (awkward["income_rows"], False), (landed, True)]:
         merge_income(table, raw, is_landed)
     assert_same_table(income_outcomes(table).toArrow(), run_sql(specs.MERGE_INCOME_REVISIONS, awkward.folder))
 
 
 def test_unemployment_pages(spark, awkward, tmp_path):
-    table, landed = VersionedTable(spark, str(tmp_path)), parse_unemployment(awkward["unemployment_pages"])
+    table, landed = record_table(spark, str(tmp_path)), parse_unemployment(awkward["unemployment_pages"])
     for raw, is_landed in [(landed, True), (awkward["unemployment_records"], False), (landed, True)]:
         upsert_records(table, raw, is_landed)
     assert_same_table(record_outcomes(table).toArrow(), run_sql(specs.UPSERT_UNEMPLOYMENT_PAGES, awkward.folder))
 
 
+def test_enriched_listings(awkward, tmp_path):
+    def opened() -> EnrichedListings:
+        return EnrichedListings(str(tmp_path), awkward["lookup_listings"], awkward["lookup_income"])
+
+    files = [awkward[name] for name in ("listing_files", "income_files", "unemployment_pages")]
+    opened().publish_archive(awkward["listings"], awkward["income_rows"], awkward["unemployment_records"])
+    opened().merge_files(files[0], files[1].limit(0), files[2].limit(0))
+    with stopped_before_writing("listings/version=2/_COMMITTED"):
+        opened().merge_files(*files)
+    opened().merge_files(*files)
+    check_update_exploitation_zone(opened().read().toArrow().to_pandas(), awkward.folder)
+
+
+def test_a_rerun_never_makes_the_unedited_lookup_current_again(spark, awkward, tmp_path):
+    session = spark.newSession()
+    session.conf.set(OUTPUT_SETTING, str(tmp_path))
+    for _ in range(2):
+        apply_lookup_edits(session, awkward.folder)
+    stored = VersionedTable(spark, f"{tmp_path}/edited_lookup")
+    assert stored.version == 2 and rows(stored.read(2)) == rows(stored.read(1))
+
+
 def test_applying_edits_twice_changes_nothing_more(awkward):
     once = edited(awkward["lookup_listings"], awkward["lookup_edits"])
     assert rows(edited(once, awkward["lookup_edits"])) == rows(once)

@@ -1,8 +1,11 @@
 """The zone jobs on real folders, through the library and through the command line."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from barrilake.cli import main
+from barrilake.plans.places.specs import DIAGNOSE_FORMATTED_ZONE
+from barrilake.plans.upkeep.revisions import income_table
 from barrilake.plans.upkeep.specs import MERGE_INCOME_REVISIONS
 from barrilake.plans.zones import specs
 from barrilake.plans.zones.exploitation import exploit, refresh_zones
@@ -10,7 +13,6 @@ from barrilake.plans.zones.feeds import Scope
 from barrilake.plans.zones.formatting import format_landing
 from barrilake.sources.landing import read_lookup
 from barrilake.sources.replay import restore_landing
-from barrilake.sources.stores import VersionedTable
 from barrilake.sources.tables import Tables
 from barrilake.sources.zones import UnfinishedDataset, Zone
 from tests.support import assert_same_table, files_in, rows, run_sql, stopped_before_writing
@@ -73,12 +75,30 @@ def test_command_line_carries_files_through_the_zones(spark, landing, awkward_di
     assert_whole(Zone(spark, exploitation), awkward_dir)
 
 
+def test_command_line_profiles_a_landing_folder(spark, landing, capsys):
+    main(["profile", "--landing", landing.root])
+    assert "contact.phone.prefix" in capsys.readouterr().out
+
+
+def test_command_line_keeps_new_fields_and_diagnoses_the_zone_it_built(spark, landing, awkward_dir, tmp_path):
+    formatted, exploitation, reports = (str(tmp_path / name) for name in ("formatted", "exploitation", "reports"))
+    zones = ["--landing", landing.root, "--formatted", formatted, "--exploitation", exploitation]
+    main(["refresh", *zones, "--keep-new-fields"])
+    assert "labels" in Zone(spark, exploitation)["listings_with_unemployment"].select("new_fields.*").columns
+    before = files_in(tmp_path / "formatted")
+    main(["diagnose", "--formatted", formatted, "--reports", reports])
+    assert files_in(tmp_path / "formatted") == before
+    assert_same_table(Zone(spark, reports)["unmatched_keys"].toArrow(), run_sql(DIAGNOSE_FORMATTED_ZONE, awkward_dir))
+    names = run_sql("SELECT DISTINCT neighborhood FROM lookup_income ORDER BY 1 NULLS FIRST", awkward_dir)
+    assert pq.read_table(f"{reports}/lookup_income_names.parquet").to_pydict() == names.to_pydict()
+
+
 def test_command_line_keeps_what_a_query_stores_and_may_run_again(spark, awkward_dir, tmp_path):
     for _ in range(2):
         main(["query", "merge_income_revisions", "--tables", awkward_dir, "--output", str(tmp_path)])
     report = Zone(spark, str(tmp_path / "reports"))["merge_income_revisions"]
     assert_same_table(report.toArrow(), run_sql(MERGE_INCOME_REVISIONS, awkward_dir))
-    assert VersionedTable(spark, str(tmp_path / "income_figures")).read().count() == report.count()
+    assert income_table(spark, str(tmp_path / "income_figures")).read().count() == report.count()
 
 
 def test_command_line_streams_a_folder_once(spark, landing, awkward_dir, tmp_path):
