@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from barrilake.functions.columns import ColumnOrName, as_column, is_true
 
 WORD = r"[^\x20\x09-\x0D]+"
-SPACE = r"[\x20\x09-\x0D]+"
 
 # What results are joined back on. It is never null, and it tells apart different texts that share an id.
 KEY = ["id_key", "text_key"]

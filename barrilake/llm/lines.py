@@ -14,78 +14,88 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barrilake.llm.documents import KEY, SPACE, WORD, boxed, id_of, key_columns, unboxed
+from barrilake.llm.documents import KEY, boxed, id_of, key_columns, unboxed
 from barrilake.llm.storage import stored_result
 from barrilake.operators.grouping import first_rows
-from barrilake.operators.joins import join_dimension
+from barrilake.operators.joins import join_dimension, salted_join
 from barrilake.sources.scratch import materialize
 
 # Words are counted in this many slots by hash, which bounds the table that every task holds. Sharing a slot can only
 # make a word look more common, and any order that all lines agree on gives the same result.
-RARITY_SLOTS = 2**21
-# How many of each word's earliest lines are tried, in turn, before all of them are.
-_EARLIEST_TRIED = (1, 16)
+RARITY_BITS = 20
+# How many of each word's earliest lines are tried before all of them are.
+_EARLIEST_TRIED = 8
+# From this many words on, a line gets a second word of bitmap.
+_LONG_LINE_WORDS = 80
 
+_DIGEST = ["digest_high", "digest_low"]
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.array_distinct(F.split(text, SPACE)), "")
 
+def _split(text: Column) -> Column:
+    """The words, and empty strings between runs of white space. Splitting at one character needs no regex engine."""
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.split(text, " ")
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Each ``line`` that has a word, with its ``digest`` and its ``position`` in the corpus."""
-    texts = docs.select(*key_columns(), "text")
-    lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    position = F.struct(*KEY, "line_no").alias("position")
-    return lines.where(F.col("line").rlike(WORD)).select(position, F.unhex(F.md5("line")).alias("digest"), "line")
 
+def _words(line: str) -> Column:
+    return F.array_except(_split(F.col(line)), F.lit([""]))
 
-def _rarity_table(docs: DataFrame) -> bytes:
-    """A byte per slot that grows with the logarithm of the number of its words in all documents."""
-    words = docs.select(F.explode(F.split("text", SPACE)).alias("word"))
-    counts = words.groupBy(F.xxhash64("word").bitwiseAND(RARITY_SLOTS - 1).alias("slot")).count()
-    levels = counts.select("slot", F.least(F.floor(3 * F.log2("count")), F.lit(127)).alias("level"))
-    cells = levels.groupBy(F.expr("slot div 8").alias("cell")).agg(
-        F.expr("bit_or(shiftleft(level, int(slot % 8 * 8)))").alias("levels")
-    )
-    table = bytearray(RARITY_SLOTS)
-    for cell, eight_levels in zip(*cells.agg(F.collect_list("cell"), F.collect_list("levels")).first()):
-        table[8 * cell : 8 * cell + 8] = eight_levels.to_bytes(8, "little")
-    return bytes(table)
 
+def _slot(word: Column) -> Column:
+    return F.shiftrightunsigned(F.hash(word), 32 - RARITY_BITS)
 
-def _distinct_lines(docs: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each different line once: an id, where it comes first, how often it comes, and what the filters need."""
-    table = F.lit(_rarity_table(docs))
 
-    def token(word_hash: Column) -> Column:
-        """A number that sorts by rarity first and by hash second."""
-        level = F.ascii(F.substring(table, word_hash.bitwiseAND(RARITY_SLOTS - 1).cast("int") + 1, 1).cast("string"))
-        return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
+def _rarity_table(docs: DataFrame) -> Column:
+    """A byte per slot that grows with the logarithm of the number of its words in all documents."""
+    words = docs.select(F.explode(_split(F.col("text"))).alias("word"))
+    counts = words.groupBy(_slot(F.col("word")).alias("slot")).count()
+    level = "least(floor(3 * log2(count)), 127)"
+    used = counts.selectExpr("slot div 8 AS cell", f"shiftleft({level}, 56 - slot % 8 * 8) AS levels")
+    every_cell = docs.sparkSession.range(2**RARITY_BITS // 8).withColumn("levels", F.lit(0))
+    cells = used.union(every_cell).groupBy("cell").agg(F.lpad(F.hex(F.bit_or("levels")), 16, "0").alias("digits"))
+    in_order = F.sort_array(F.collect_list(F.struct("cell", "digits")))
+    return materialize(cells.agg(F.unhex(F.array_join(in_order["digits"], "")).alias("table"))).scalar()
 
-    def bitmap(half: int) -> Column:
-        """One half of 128 bits, of which each word flips one."""
 
-        def flip(bits: Column, word: Column) -> Column:
-            flipped = bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63)))
-            return F.when(word.bitwiseAND(64) == 64 * half, flipped).otherwise(bits)
+def _sketches(docs: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each line that has a word: an id, its ``position`` in the corpus, its digest, and what the filters need."""
+
+    def token(word: Column) -> Column:
+        """A number that sorts by rarity first and by hash second."""
+        level = F.ascii(F.substring("table", _slot(word) + 1, 1).cast("string"))
+        return F.shiftleft(level.cast("long"), 48).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 16))
 
-        return F.aggregate("tokens", F.lit(0).cast("long"), flip)
+    def bitmap(flips: str) -> Column:
+        return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({flips}, int(token & 63)))")
 
-    tokens = F.sort_array(F.transform(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)), token))
+    texts = docs.select(*key_columns(), "text")
+    lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    tokenized = lines.withColumn("table", F.coalesce(_rarity_table(docs), F.lit(b""))).select(
+        F.struct(*KEY, "line_no").alias("position"),
+        *(F.xxhash64(F.lit(half), "line").alias(half) for half in _DIGEST),
+        F.sort_array(F.transform(_words("line"), token)).alias("tokens"),
+    )
     size = F.size("tokens").cast("long")
     n_needed = F.ceil(size * threshold.numerator / threshold.denominator)
-    sketch = F.struct(
-        size.alias("size"),
-        bitmap(0).alias("low_bits"),
-        bitmap(1).alias("high_bits"),
-        F.slice("tokens", 1, (size - n_needed + 1).cast("int")).alias("prefix"),
-    )
-    sketched = _lines(docs).withColumn("tokens", tokens).select("digest", "position", sketch.alias("sketch"))
-    distinct = sketched.groupBy("digest").agg(
-        F.min("position").alias("position"), F.count("*").alias("n_copies"), F.first("sketch").alias("sketch")
-    )
-    line_id = F.monotonically_increasing_id().alias("line_id")
-    return materialize(distinct.select(line_id, "digest", "position", "n_copies", "sketch.*"))
+    sketch = {
+        "line_id": F.monotonically_increasing_id(),
+        "size": size,
+        # Every word flips one of these bits, and half of all words also flip one of the next.
+        "bits": bitmap("1L"),
+        "half_bits": F.when(size >= _LONG_LINE_WORDS, bitmap("shiftright(token, 6) & 1")),
+        "prefix": F.slice("tokens", 1, (size - n_needed + 1).cast("int")),
+    }
+    return materialize(tokenized.withColumns(sketch).drop("tokens")).where(F.col("size") > 0)
+
+
+def _copies(sketches: DataFrame) -> DataFrame:
+    """All but the first of equal lines, with the position of that first one as their ``match``."""
+    lines = sketches.select("line_id", "position", *_DIGEST)
+    firsts = lines.groupBy(*_DIGEST).agg(F.min(F.struct("position", "line_id")).alias("first"), F.count("*").alias("n"))
+    repeated = join_dimension(lines, firsts.where(F.col("n") > 1), _DIGEST, "inner")
+    later = repeated.where(F.col("line_id") != F.col("first.line_id"))
+    return materialize(later.select("line_id", "position", F.col("first.position").alias("match")))
 
 
 def _is_enough(overlap: Column, size_sum: Column, threshold: Fraction) -> Column:
@@ -96,56 +106,49 @@ def _may_match(threshold: Fraction) -> Column:
     """Whether the postings ``a`` and ``b`` could be the first word that two similar lines have in common."""
     sizes = F.col("a.size"), F.col("b.size")
     size_sum = sizes[0] + sizes[1]
-    low, high = (F.bit_count(F.col(f"a.{bits}").bitwiseXOR(F.col(f"b.{bits}"))) for bits in ("low_bits", "high_bits"))
     by_length = F.least(*sizes) * threshold.denominator >= F.greatest(*sizes) * threshold.numerator
     by_position = _is_enough(F.least("a.n_left", "b.n_left"), size_sum, threshold)
+
     # Every bit that differs stands for a word that only one of the lines has.
-    by_bitmap = _is_enough(size_sum - low - high, 2 * size_sum, threshold)
-    return (F.col("a.token") == F.col("b.token")) & by_length & by_position & by_bitmap
+    whole, half = (F.col(f"a.{bits}").bitwiseXOR(F.col(f"b.{bits}")) for bits in ("bits", "half_bits"))
+    n_differing = F.bit_count(whole), F.zeroifnull(F.bit_count(half) + F.bit_count(half.bitwiseXOR(whole)))
+    by_bits, by_halves = (_is_enough(size_sum - count, 2 * size_sum, threshold) for count in n_differing)
+    # The first filter rejects nearly all pairs, so the others are rarely reached.
+    return (F.col("a.token") == F.col("b.token")) & by_bits & by_length & by_position & by_halves
 
 
 def _live_postings(distinct: DataFrame, threshold: Fraction) -> DataFrame:
     """The prefix words on which a line meets another that passes the filters. The search stops at the first such."""
-    sketch = ["line_id", "size", "low_bits", "high_bits"]
+    sketch = ["line_id", "size", "bits", "half_bits"]
     prefixes = distinct.select(*sketch, F.posexplode("prefix").alias("rank", "token"))
-    postings = prefixes.select("token", *sketch, (F.col("size") - F.col("rank")).alias("n_left")).dropna()
+    postings = prefixes.select("token", *sketch, (F.col("size") - F.col("rank")).alias("n_left"))
     is_partner = _may_match(threshold) & (F.col("a.line_id") != F.col("b.line_id"))
     # The table's size says little about that of its postings, so they must not be broadcast.
     return materialize(postings.alias("a").join(postings.alias("b").hint("merge"), is_partner, "left_semi"))
 
 
-def _word_sets(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """``lines`` with their ``words``, read back from the documents."""
+def _read_back(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The text of the ``lines``, from the documents."""
     by_document = lines.groupBy("position.id_key", "position.text_key")
     wanted = by_document.agg(F.collect_list(F.struct("line_id", "position")).alias("wanted"))
     texts = docs.select(*key_columns(), "text").join(wanted, KEY).dropDuplicates(KEY)
     found = texts.select(F.split("text", "\n").alias("lines"), "wanted").select("lines", F.inline("wanted"))
-    words = _words(F.col("lines")[F.col("position.line_no")])
-    return materialize(found.select("line_id", "position", words.alias("words")))
+    return materialize(found.select("line_id", "position", F.col("lines")[F.col("position.line_no")].alias("line")))
 
 
-def _verified(later: DataFrame, earlier: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _verified(later: DataFrame, earlier: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
     """The lines of the ``later`` postings that are similar to one of the ``earlier``, with the first such ``match``."""
     is_candidate = _may_match(threshold) & (F.col("b.position") < F.col("a.position"))
     pairs = later.alias("a").join(earlier.alias("b"), is_candidate)
     pairs = materialize(pairs.select("a.line_id", F.col("b.line_id").alias("match_id")).distinct())
-    with_words = pairs.join(sets.drop("position"), "line_id")
-    both = join_dimension(with_words, sets.toDF("match_id", "match", "match_words"), ["match_id"], "inner", pairs)
+    partners = lines.toDF("match_id", "match", "match_line")
+    both = salted_join(pairs.join(lines, "line_id"), partners, ["match_id"], "inner", pairs)
+    # Behind a generator, the lines are not split again for each use of their words.
+    words = F.inline(F.array(F.struct(_words("line").alias("words"), _words("match_line").alias("match_words"))))
     overlap = F.size(F.array_intersect("words", "match_words")).cast("long")
-    similar = both.where(_is_enough(overlap, F.size("words").cast("long") + F.size("match_words"), threshold))
-    return materialize(similar.groupBy("line_id").agg(F.min("match").alias("match")))
-
-
-def _near_matches(docs: DataFrame, distinct: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each distinct line that is similar to an earlier one, with the position of such a ``match``."""
-    live = _live_postings(distinct, threshold)
-    sets = _word_sets(docs, distinct.join(live.select("line_id").distinct(), "line_id", "left_semi"))
-    postings = materialize(live.join(sets.drop("words"), "line_id"))
-    matches = sets.select("line_id", F.col("position").alias("match")).limit(0)
-    for tried in [*(first_rows(postings, ["token"], ["position"], count) for count in _EARLIEST_TRIED), postings]:
-        unsettled = postings.join(matches, "line_id", "left_anti")
-        matches = matches.unionByName(_verified(unsettled, tried, sets, threshold))
-    return matches
+    is_similar = _is_enough(overlap, F.size("words").cast("long") + F.size("match_words"), threshold)
+    similar = both.select("line_id", "position", "match", words).where(is_similar)
+    return materialize(similar.groupBy("line_id", "position").agg(F.min("match").alias("match")))
 
 
 @stored_result
@@ -153,14 +156,15 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The ``position`` of every line that has an earlier match, and that of one such ``match``."""
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
-    exact_threshold = Fraction(threshold).limit_denominator(10**6)
-    distinct = _distinct_lines(docs, exact_threshold)
-    matched = distinct.join(_near_matches(docs, distinct, exact_threshold), "line_id", "left")
-    repeated = matched.where((F.col("n_copies") > 1) | F.isnotnull("match"))
-    verdicts = repeated.select("digest", F.col("position").alias("first_copy"), "match")
-    occurrences = join_dimension(materialize(_lines(docs).drop("line")), verdicts, ["digest"], "inner")
-    match = F.when(F.col("position") > F.col("first_copy"), F.col("first_copy")).otherwise(F.col("match"))
-    return occurrences.select("position", match.alias("match")).where(F.isnotnull("match"))
+    exact = Fraction(threshold).limit_denominator(10**6)
+    sketches = _sketches(docs, exact)
+    copies = _copies(sketches)
+    live = _live_postings(sketches.join(copies, "line_id", "left_anti"), exact)
+    lines = _read_back(docs, sketches.join(live, "line_id", "left_semi"))
+    postings = materialize(live.join(lines.drop("line"), "line_id"))
+    settled = _verified(postings, first_rows(postings, ["token"], ["position"], _EARLIEST_TRIED), lines, exact)
+    others = _verified(postings.join(settled, "line_id", "left_anti"), postings, lines, exact)
+    return copies.union(settled).union(others).where(F.col("position") > F.col("match")).drop("line_id")
 
 
 def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
