@@ -52,7 +52,7 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``frame`` once into a scratch table and continue from there.
 
     This cuts the lineage and survives lost executors, like a reliable checkpoint. Being Parquet, the result also
@@ -60,5 +60,5 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark, 'stage')}/rows"
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)
