@@ -19,8 +19,7 @@ from barrilake.llm.storage import stored_result
 
 def _set_aside(docs: DataFrame) -> DataFrame:
     """The columns that operators read, with all others in a struct, where no result can replace them."""
-    others = F.struct(F.lit(0).alias("text"), docs.colRegex("`(?i)(?!text$).*`")).alias("others")
-    return docs.select("doc_id", "text", "source", others)
+    return docs.select("doc_id", "text", "source", F.struct(docs.colRegex("`(?!text$).*`")).alias("others"))
 
 
 def _restored(edited: DataFrame, docs: DataFrame) -> DataFrame:
