@@ -6,6 +6,7 @@ the queries against an exact search.
 """
 
 import itertools
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Iterator
@@ -25,6 +26,8 @@ from barrilake.llm.sampling import bounded_sample
 from barrilake.operators.joins import join_dimension
 from barrilake.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # The tree is fitted on at most this many numbers: 65,536 vectors of 64 dimensions.
 MAX_SAMPLE_VALUES = 2**22
 MAX_CALIBRATION_QUERIES = 256
@@ -143,6 +146,7 @@ def calibrate(
     while efforts and n_visited < index.leaf_starts[-1]:
         recalls = np.array([(effort < n_visited).mean() for effort in efforts])
         if recalls.mean() - 2 * recalls.std() / math.sqrt(len(recalls)) >= recall:
+            logger.info("Recall %.3f after %d of %d rows", recalls.mean(), n_visited, index.leaf_starts[-1])
             break
         n_visited = math.ceil(1.05 * n_visited)
     return n_visited

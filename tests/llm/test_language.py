@@ -43,7 +43,8 @@ def test_the_whole_text_decides_and_an_unknown_script_is_rejected(spark):
     alphabets = {"one": "aeioustnr", "two": "aeiukmlpz"}
     training = [(seed, prose(seed, 50, letters), lang) for lang, letters in alphabets.items() for seed in range(9)]
     model = learn_languages(documents(spark, training), VOCABULARY, max_docs_per_language=5)
-    texts = [prose(20, 9).upper() + " ###", prose(21, 3_000) + " " + prose(22, 9_000, alphabets["two"]), "Привет, мир", "42"]
+    mostly_second = prose(21, 3_000) + " " + prose(22, 9_000, alphabets["two"])
+    texts = [prose(20, 9).upper() + " ###", mostly_second, "Привет, мир", "42"]
     docs = documents(spark, enumerate(texts))
     found = rows(with_language(docs, model).select("doc_id", "lang_pred", "score"))
     assert [found[0][1], found[1][1], found[3][1:]] == ["one", "two", ("und", 0)] and found[2][2] < 0.01

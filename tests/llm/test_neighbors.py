@@ -43,7 +43,8 @@ def test_clustered_vectors_need_few_visits_and_a_crowded_leaf_loses_no_tie(spark
 
 def test_odd_rows(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0]), (3, [2.0, 5.0]), (3, [9.0, 9.0])]
-    unusable = [(None, [1.0, 1.0]), *enumerate([None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]], 4)]
+    broken = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
+    unusable = [(None, [1.0, 1.0]), *enumerate(broken, 4)]
     table = vectors_of(spark, usable + unusable).withColumns(dict.fromkeys(["leaf", "score", "rank"], F.lit("clash")))
     expected = [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (2, 1, 3, 4.0), (2, 2, 1, 2.0), (3, 1, 2, 4.0), (3, 2, 1, 2.0)]
     assert rows(search(build_index(table), table, 20)) == expected

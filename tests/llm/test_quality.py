@@ -72,7 +72,8 @@ def test_a_quantile_cuts_off_the_least_preferred_and_keeps_ties_together(spark):
 @pytest.mark.parametrize("labels", [ODD_LABELS, [(5, 1)], []])
 def test_ranking_odd_rows(spark, labels):
     docs, table = odd_documents(spark), labels_of(spark, labels)
-    ranked = materialize(ranking.with_strength(docs, ranking.learn_ranker(docs, ranking.preferences_from_labels(table))))
+    ranker = ranking.learn_ranker(docs, ranking.preferences_from_labels(table))
+    ranked = materialize(ranking.with_strength(docs, ranker))
     judged = ranking.with_verdict(ranked, ranking.quantile_line(ranked, ranking.best_share(ranked, table))).collect()
     assert len(judged) == len(ODD_ROWS) and all(0 <= row.score <= 1 for row in judged)
     assert len({row.score for row in judged if not row.text}) == 1
