@@ -5,9 +5,12 @@ return the columns they were given. Nulls, empty texts and repeated rows are tre
 and an empty table passes through as one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barrilake.llm.cli import add_folders, write_result
 from barrilake.llm.documents import WORD, read_table
 from barrilake.llm.language import keep_languages
 from barrilake.llm.lines import remove_repeated_lines
@@ -70,3 +73,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = apply(docs, stage)
     return docs
+
+
+if __name__ == "__main__":
+    write_result(run, add_folders(argparse.ArgumentParser(description=__doc__)).parse_args())
