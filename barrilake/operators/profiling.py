@@ -55,19 +55,37 @@ def _exact_slot(leaf: Leaf) -> dict[str, Column]:
     return {"whole" if leaf.kind in _INTEGERS else "text": F.col(leaf.selector)}
 
 
+def _value_counts(frame: DataFrame, columns: Sequence[Leaf]) -> DataFrame:
+    cells = frame.select(_cells(map(_exact_slot, columns), {"text": "string", "whole": "bigint", "real": "double"}))
+    is_null = F.isnull("text") & F.isnull("whole") & F.isnull("real")
+    return cells.groupBy(*cells.columns).count().select("column_no", "count", is_null.alias("is_null"))
+
+
+def _flag_counts(frame: DataFrame, flags: Sequence[Leaf], first_column_no: int) -> DataFrame:
+    """The ``_value_counts`` of boolean columns, whose three values can be counted without making a row of each cell."""
+    counts = (
+        F.struct(F.lit(number), F.count_if(F.col(leaf.selector).eqNullSafe(value)), F.lit(value is None))
+        for number, leaf in enumerate(flags, first_column_no)
+        for value in (True, False, None)
+    )
+    listed = frame.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    return listed.toDF("column_no", "count", "is_null").where(F.col("count") > 0)
+
+
 def profile(frame: DataFrame) -> DataFrame:
     """Per column: ``data_type``, ``n_rows``, ``n_null`` (null or NaN) and the exact ``n_distinct`` of the rest.
 
-    One scan turns rows into cells and counts equal cells, so the work spreads by value, not by column.
+    Each column is read once. Rows turn into cells and equal cells are counted, so the work spreads by value.
     """
-    columns = leaves(frame.schema)
-    cells = frame.select(_cells(map(_exact_slot, columns), {"text": "string", "whole": "bigint", "real": "double"}))
-    is_null = F.isnull("text") & F.isnull("whole") & F.isnull("real")
-    values = cells.groupBy(*cells.columns).count().select("column_no", "count", is_null.alias("is_null"))
+    flags = [leaf for leaf in leaves(frame.schema) if leaf.kind == "boolean"]
+    others = [leaf for leaf in leaves(frame.schema) if leaf not in flags]
+    values = [_value_counts(frame, others)] if others else []
+    values += [_flag_counts(frame, flags, len(others))] if flags else []
+    columns = [*others, *flags]
 
     # These rows count for nothing, but give an empty table its profile of zeros.
     every_column = frame.sparkSession.range(0, len(columns), 1, 1).selectExpr("int(id) AS column_no", "0L AS count")
-    by_column = union_all([values, every_column]).groupBy("column_no")
+    by_column = union_all([*values, every_column]).groupBy("column_no")
     return by_column.agg(
         _per_column(leaf.name for leaf in columns).alias("column_name"),
         _per_column(leaf.kind for leaf in columns).alias("data_type"),
