@@ -6,14 +6,19 @@ are verified only if their sizes, the word's positions and a bitmap of the words
 filter loses a match. Everything here is built from Spark's own functions and runs in the JVM.
 
 One earlier match settles a line, so the pairs within a group of near copies are never listed: a semi-join finds the
-lines that may have a partner, and those try the earliest lines of their words before all others.
+lines that may have a partner, and those try the earliest lines of their words before all others. Words too common for
+one task bypass the semi-join, and the joins after it are salted.
 """
 
+import math
+import zlib
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barrilake.functions.columns import all_of
 from barrilake.llm.documents import KEY, boxed, id_of, key_columns, unboxed
 from barrilake.llm.storage import stored_result
 from barrilake.operators.grouping import first_rows
@@ -24,69 +29,78 @@ from barrilake.sources.scratch import materialize
 # make a word look more common, and any order that all lines agree on gives the same result.
 RARITY_BITS = 20
 # How many of each word's earliest lines are tried before all of them are.
-_EARLIEST_TRIED = 8
+_EARLIEST_TRIED = 4
 # From this many words on, a line gets a second word of bitmap.
 _LONG_LINE_WORDS = 80
 
 _DIGEST = ["digest_high", "digest_low"]
+_LEVELS_PER_DOUBLING = 4
+# A checksum is Spark's cheapest way from a byte to a number, so ascending levels get the bytes of ascending checksums.
+_LEVEL_BYTES = sorted(range(256), key=lambda byte: zlib.crc32(bytes([byte])))
 
 
-def _split(text: Column) -> Column:
-    """The words, and empty strings between runs of white space. Splitting at one character needs no regex engine."""
-    for space in "\t\n\v\f\r":
-        text = F.replace(text, F.lit(space), F.lit(" "))
-    return F.split(text, " ")
+def _words(line: str) -> Column:
+    """The different words of a line. Splitting at spaces alone needs no regex engine, and suits nearly all lines."""
+    has_only_spaces = all_of(~F.col(line).contains(space) for space in "\t\v\f\r")
+    return F.array_except(F.split(line, F.when(has_only_spaces, " ").otherwise(r"\s")), F.lit([""]))
 
 
-def _words(line: str) -> Column:
-    return F.array_except(_split(F.col(line)), F.lit([""]))
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    """Each line: its ``position`` in the corpus, its digest, and the ``hashes`` of its different words."""
+    texts = docs.select(*key_columns(), "text")
+    lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return lines.select(
+        F.struct(*KEY, "line_no").alias("position"),
+        *(F.xxhash64(F.lit(half), "line").alias(half) for half in _DIGEST),
+        F.transform(_words("line"), lambda word: F.hash(word)).alias("hashes"),
+    )
 
 
-def _slot(word: Column) -> Column:
-    return F.shiftrightunsigned(F.hash(word), 32 - RARITY_BITS)
+def _slot(word_hash: Column) -> Column:
+    return F.shiftrightunsigned(word_hash, 32 - RARITY_BITS)
 
 
-def _rarity_table(docs: DataFrame) -> Column:
-    """A byte per slot that grows with the logarithm of the number of its words in all documents."""
-    words = docs.select(F.explode(_split(F.col("text"))).alias("word"))
-    counts = words.groupBy(_slot(F.col("word")).alias("slot")).count()
-    level = "least(floor(3 * log2(count)), 127)"
-    used = counts.selectExpr("slot div 8 AS cell", f"shiftleft({level}, 56 - slot % 8 * 8) AS levels")
-    every_cell = docs.sparkSession.range(2**RARITY_BITS // 8).withColumn("levels", F.lit(0))
-    cells = used.union(every_cell).groupBy("cell").agg(F.lpad(F.hex(F.bit_or("levels")), 16, "0").alias("digits"))
+def _rarity_table(lines: DataFrame) -> Column:
+    """A byte per slot, which stands for the logarithm of the number of all lines that have its words."""
+    words = lines.select(F.explode("hashes").alias("hash"))
+    counts = words.groupBy(_slot(F.col("hash")).alias("slot")).count()
+    level = F.floor(_LEVELS_PER_DOUBLING * F.log2("count"))
+    levels = counts.withColumn("byte", F.lit(_LEVEL_BYTES)[level].cast("long"))
+    used = levels.selectExpr("slot div 8 AS cell", "shiftleft(byte, 56 - slot % 8 * 8) AS bytes")
+    every_cell = lines.sparkSession.range(2**RARITY_BITS // 8).withColumn("bytes", F.lit(0))
+    cells = used.union(every_cell).groupBy("cell").agg(F.lpad(F.hex(F.bit_or("bytes")), 16, "0").alias("digits"))
     in_order = F.sort_array(F.collect_list(F.struct("cell", "digits")))
     return materialize(cells.agg(F.unhex(F.array_join(in_order["digits"], "")).alias("table"))).scalar()
 
 
 def _sketches(docs: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each line that has a word: an id, its ``position`` in the corpus, its digest, and what the filters need."""
+    """The lines that have a word, with an id, and with what the filters need in the place of their hashes."""
 
-    def token(word: Column) -> Column:
-        """A number that sorts by rarity first and by hash second."""
-        level = F.ascii(F.substring("table", _slot(word) + 1, 1).cast("string"))
-        return F.shiftleft(level.cast("long"), 48).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 16))
+    def token(word_hash: Column) -> Column:
+        """A number that sorts by rarity first and by hash second. Words that share one only add candidates."""
+        level = F.crc32(F.substring("table", _slot(word_hash) + 1, 1))
+        # Spark sorts an array as plain numbers only if it knows that none is null.
+        return F.coalesce(F.shiftleft(level, 30) + word_hash, F.lit(0))
 
     def bitmap(flips: str) -> Column:
-        return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({flips}, int(token & 63)))")
+        return F.expr(f"aggregate(hashes, 0L, (bits, hash) -> bits ^ shiftleft({flips}, hash))")
 
-    texts = docs.select(*key_columns(), "text")
-    lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    tokenized = lines.withColumn("table", F.coalesce(_rarity_table(docs), F.lit(b""))).select(
-        F.struct(*KEY, "line_no").alias("position"),
-        *(F.xxhash64(F.lit(half), "line").alias(half) for half in _DIGEST),
-        F.sort_array(F.transform(_words("line"), token)).alias("tokens"),
-    )
-    size = F.size("tokens").cast("long")
+    size = F.size("hashes").cast("long")
     n_needed = F.ceil(size * threshold.numerator / threshold.denominator)
     sketch = {
-        "line_id": F.monotonically_increasing_id(),
         "size": size,
         # Every word flips one of these bits, and half of all words also flip one of the next.
         "bits": bitmap("1L"),
-        "half_bits": F.when(size >= _LONG_LINE_WORDS, bitmap("shiftright(token, 6) & 1")),
-        "prefix": F.slice("tokens", 1, (size - n_needed + 1).cast("int")),
+        "half_bits": F.when(size >= _LONG_LINE_WORDS, bitmap("if(hash < 0, 1L, 0L)")),
+        "prefix": F.slice(F.sort_array(F.transform("hashes", token)), 1, (size - n_needed + 1).cast("int")),
     }
-    return materialize(tokenized.withColumns(sketch).drop("tokens")).where(F.col("size") > 0)
+    # Arrays are far cheaper to cache than to write as Parquet. A lost block is simply computed again.
+    lines = _hashed_lines(docs).persist(StorageLevel.DISK_ONLY)
+    try:
+        sketched = lines.where(size > 0).withColumn("table", _rarity_table(lines)).withColumns(sketch)
+        return materialize(sketched.drop("table", "hashes").withColumn("line_id", F.monotonically_increasing_id()))
+    finally:
+        lines.unpersist(blocking=True)
 
 
 def _copies(sketches: DataFrame) -> DataFrame:
@@ -114,17 +128,33 @@ def _may_match(threshold: Fraction) -> Column:
     n_differing = F.bit_count(whole), F.zeroifnull(F.bit_count(half) + F.bit_count(half.bitwiseXOR(whole)))
     by_bits, by_halves = (_is_enough(size_sum - count, 2 * size_sum, threshold) for count in n_differing)
     # The first filter rejects nearly all pairs, so the others are rarely reached.
-    return (F.col("a.token") == F.col("b.token")) & by_bits & by_length & by_position & by_halves
+    return by_bits & by_length & by_position & by_halves
 
 
-def _live_postings(distinct: DataFrame, threshold: Fraction) -> DataFrame:
-    """The prefix words on which a line meets another that passes the filters. The search stops at the first such."""
+def _postings(sketches: DataFrame, copies: DataFrame) -> DataFrame:
+    """A row for each prefix word of each line that is no copy, with the number of words from that one on."""
     sketch = ["line_id", "size", "bits", "half_bits"]
+    distinct = sketches.join(copies, "line_id", "left_anti")
     prefixes = distinct.select(*sketch, F.posexplode("prefix").alias("rank", "token"))
-    postings = prefixes.select("token", *sketch, (F.col("size") - F.col("rank")).alias("n_left"))
+    return prefixes.select("token", *sketch, (F.col("size") - F.col("rank")).alias("n_left"))
+
+
+def _first_hot_token(sketches: DataFrame) -> int:
+    """The tokens from this one on may be in more lines than a task's even share."""
+    share = sketches.count() / int(sketches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    level = math.ceil(_LEVELS_PER_DOUBLING * math.log2(share + 2))
+    return (zlib.crc32(bytes([_LEVEL_BYTES[level]])) << 30) - 2**31
+
+
+def _live_postings(sketches: DataFrame, copies: DataFrame, threshold: Fraction) -> DataFrame:
+    """The postings of hot words, and those that meet another that passes the filters; one such is enough."""
+    first_hot = _first_hot_token(sketches)
+    hot = _postings(sketches.where(F.element_at("prefix", -1) >= first_hot), copies).where(F.col("token") >= first_hot)
+    rare = _postings(sketches, copies).where(F.col("token") < first_hot)
     is_partner = _may_match(threshold) & (F.col("a.line_id") != F.col("b.line_id"))
     # The table's size says little about that of its postings, so they must not be broadcast.
-    return materialize(postings.alias("a").join(postings.alias("b").hint("merge"), is_partner, "left_semi"))
+    met = rare.alias("a").join(rare.alias("b").hint("merge"), F.expr("a.token = b.token") & is_partner, "left_semi")
+    return materialize(met.union(hot))
 
 
 def _read_back(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -136,11 +166,16 @@ def _read_back(docs: DataFrame, lines: DataFrame) -> DataFrame:
     return materialize(found.select("line_id", "position", F.col("lines")[F.col("position.line_no")].alias("line")))
 
 
-def _verified(later: DataFrame, earlier: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
-    """The lines of the ``later`` postings that are similar to one of the ``earlier``, with the first such ``match``."""
-    is_candidate = _may_match(threshold) & (F.col("b.position") < F.col("a.position"))
-    pairs = later.alias("a").join(earlier.alias("b"), is_candidate)
-    pairs = materialize(pairs.select("a.line_id", F.col("b.line_id").alias("match_id")).distinct())
+def _verified(postings: DataFrame, few: DataFrame, lines: DataFrame, threshold: Fraction, later: str) -> DataFrame:
+    """Join all ``postings``, as ``a``, with a ``few`` of them, as ``b``; ``later`` names the side that seeks a match.
+
+    Returns the lines of that side that are similar to an earlier line of the other, with the first such ``match``.
+    """
+    (earlier,) = {"a", "b"} - {later}
+    sides = (side.select("token", F.struct("*").alias(name)) for name, side in (("a", postings), ("b", few)))
+    is_candidate = _may_match(threshold) & (F.col(earlier)["position"] < F.col(later)["position"])
+    pairs = salted_join(*sides, ["token"], "inner").where(is_candidate).select(f"{later}.line_id", f"{earlier}.line_id")
+    pairs = materialize(pairs.toDF("line_id", "match_id").distinct())
     partners = lines.toDF("match_id", "match", "match_line")
     both = salted_join(pairs.join(lines, "line_id"), partners, ["match_id"], "inner", pairs)
     # Behind a generator, the lines are not split again for each use of their words.
@@ -159,14 +194,24 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     exact = Fraction(threshold).limit_denominator(10**6)
     sketches = _sketches(docs, exact)
     copies = _copies(sketches)
-    live = _live_postings(sketches.join(copies, "line_id", "left_anti"), exact)
+    live = _live_postings(sketches, copies, exact)
     lines = _read_back(docs, sketches.join(live, "line_id", "left_semi"))
     postings = materialize(live.join(lines.drop("line"), "line_id"))
-    settled = _verified(postings, first_rows(postings, ["token"], ["position"], _EARLIEST_TRIED), lines, exact)
-    others = _verified(postings.join(settled, "line_id", "left_anti"), postings, lines, exact)
+    settled = _verified(postings, first_rows(postings, ["token"], ["position"], _EARLIEST_TRIED), lines, exact, later="a")
+    others = _verified(postings, postings.join(settled, "line_id", "left_anti"), lines, exact, later="b")
     return copies.union(settled).union(others).where(F.col("position") > F.col("match")).drop("line_id")
 
 
+def _without_lines(text: Column, links: Column) -> Column:
+    def marks_up_to(link: Column, at: Column) -> Column:
+        n_kept = link["line_no"] - F.coalesce(F.get(links, at - 1)["line_no"] + 1, F.lit(0))
+        return F.concat(F.array_repeat(F.lit(False), n_kept), F.lit([True]))
+
+    marks = F.flatten(F.transform(links, marks_up_to))
+    kept = F.zip_with(F.split(text, "\n"), marks, lambda line, is_removed: F.when(is_removed, None).otherwise(line))
+    return F.array_join(kept, "\n")
+
+
 def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Remove from ``text`` each line whose set of words is ``threshold`` or more alike to that of an earlier line.
 
@@ -183,8 +228,6 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
     by_document = repeated_lines(docs, threshold).groupBy("position.id_key", "position.text_key")
     marked = boxed(docs).join(by_document.agg(F.sort_array(F.collect_set(link)).alias("links")), KEY, "left")
-    marked = marked.withColumn("lines", F.when(F.isnotnull("links"), F.split("row.text", "\n")))
-    kept_numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "links.line_no")
-    remainder = F.array_join(F.transform(kept_numbers, lambda number: F.col("lines")[number]), "\n")
+    remainder = _without_lines(F.col("row.text"), F.col("links"))
     text = F.when(F.isnull("links"), F.col("row.text")).otherwise(remainder)
     return unboxed(marked, text=text, links=F.coalesce("links", F.array()))
