@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from barrilake.functions.columns import ColumnOrName, as_column
 
 # What separates the words of a name: hyphens, straight and curly apostrophes, ASCII white space.
-_WORD_BREAK = r"[-'’\x20\x09-\x0D]++"
+# A single space needs no replacing and is not matched.
+_WORD_BREAK = r"[-'’\s](?:[-'’\s]++|(?<! ))"
 
 # Unicode has no marks or decomposable characters outside these ranges.
 _MARKED_RANGES = (range(0x80, 0x30000), range(0xE0100, 0xE01F0))
