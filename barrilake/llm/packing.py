@@ -33,7 +33,8 @@ def _pieces(tokenized: DataFrame, capacity: int) -> DataFrame:
     length = F.least(F.col("doc_tokens") - F.col("start"), F.lit(capacity))
     cut = cut.withColumns({"length": length, "ids": _id_slice(F.col("start"), length)})
     order = {"draw": F.xxhash64("doc_id", "start", "ids"), "piece_no": F.monotonically_increasing_id()}
-    return materialize(cut.withColumns(order))
+    # Ids are small numbers in wide fields, which an entropy coder shrinks far more than the default codec does.
+    return materialize(cut.withColumns(order), compression="zstd")
 
 
 def _place_group(group: pa.Table, capacity: int, max_padding: float) -> pa.Table:

@@ -2,11 +2,12 @@
 
 import itertools
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,6 +21,9 @@ ID_TYPE = np.dtype("<u4")
 _CHUNK_BYTES = 2**23
 _TEXTS_PER_CALL = 256
 _MAX_KNOWN_BYTES = 2**25
+# Most words are Latin letters, followed by nothing or by something that starts with a digit or punctuation.
+_PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<rest>[!-@].*)?$"
+_PROBE = " One\tÉTÉ's two.\n 3 (x4) "
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -27,40 +31,69 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"], name))
 
 
+class _Memo:
+    """Encodes each different text once, and starts afresh when it has grown large."""
+
+    def __init__(self, encode: Callable[[pa.Array], pa.Array]) -> None:
+        self._encode = encode
+        self._forget()
+
+    def _forget(self) -> None:
+        self._texts, self._ids = pa.array([""]), pa.array([b""])
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        if self._texts.nbytes + self._ids.nbytes > _MAX_KNOWN_BYTES:
+            self._forget()
+        # A dictionary lists texts in order of appearance, so the known ones keep their numbers.
+        n_known, numbered = len(self._texts), pa.concat_arrays([self._texts, texts]).dictionary_encode()
+        self._texts = numbered.dictionary
+        self._ids = pa.concat_arrays([self._ids, self._encode(self._texts[n_known:])])
+        return self._ids.take(numbered.indices[n_known:])
+
+
 class Encoder:
-    """Encodes texts. If the tokenizer drops white space, words do not affect each other and each is encoded once."""
+    """Gives the tokenizer's ids, many times faster if it is one that folds case, drops white space and marks word ends.
+
+    With such a tokenizer, words do not affect each other, so each needs to go through it only once.
+    """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        together, *apart = self._each(pa.array([" One\ttwo.\n 3 ", "One", "two.", "3"])).to_pylist()
-        self._by_word = together == b"".join(apart)
-        self._forget()
+        self._letters, self._rests = _Memo(self._run_together), _Memo(self._each)
+        suffix, probe = getattr(self._tokenizer.model, "end_of_word_suffix", None), pa.array([_PROBE])
+        vocabulary = self._tokenizer.get_vocab() if suffix else {}
+        self._word_ends = [number for piece, number in vocabulary.items() if piece.endswith(suffix)]
+        self._is_by_word = self._by_word(probe) == self._each(probe)
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+    def encode(self, texts: pa.Array) -> pa.Array:
+        return self._by_word(texts) if self._is_by_word else self._each(texts)
 
     def _each(self, texts: pa.Array) -> pa.Array:
         encoded = [pa.array([], pa.binary())]
         for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[start : start + _TEXTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            some = texts[start : start + _TEXTS_PER_CALL].to_pylist()
             lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
             data = np.fromiter(itertools.chain.from_iterable(lists), ID_TYPE)
             encoded.append(from_flat_bytes(data, ID_TYPE.itemsize * offsets_of(list(map(len, lists))), pa.binary()))
         return pa.concat_arrays(encoded)
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        if not self._by_word:
-            return self._each(texts)
-        if self._words.nbytes + self._ids.nbytes > _MAX_KNOWN_BYTES:
-            self._forget()
+    def _run_together(self, words: pa.Array) -> pa.Array:
+        """Encode many words as one text, which is cheaper, and divide the ids again at those that end a word."""
+        sentences = pa.ListArray.from_arrays([*range(0, len(words), _TEXTS_PER_CALL), len(words)], words)
+        data = flat_bytes(self._each(pc.binary_join(sentences, " ")))[0]
+        stops = np.flatnonzero(np.isin(data.view(ID_TYPE), self._word_ends)) + 1
+        if len(stops) != len(words):
+            return self._each(words)
+        return from_flat_bytes(data, ID_TYPE.itemsize * np.append(0, stops), pa.binary())
+
+    def _by_word(self, texts: pa.Array) -> pa.Array:
         words, owners = split_words(texts.cast(pa.string()))
-        # A dictionary lists words in order of appearance, so the known ones keep their numbers.
-        n_known, numbered = len(self._words), pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._each(self._words[n_known:])])
-        data, offsets = flat_bytes(self._ids.take(numbered.indices[n_known:]))
+        words = words.dictionary_encode()
+        letters, rests = pc.extract_regex(words.dictionary, _PLAIN_WORD).flatten()
+        halves = self._letters(pc.utf8_lower(letters.fill_null(""))), self._rests(pc.coalesce(rests, words.dictionary))
+        data, offsets = flat_bytes(pc.binary_join_element_wise(*halves, b"").take(words.indices))
         return from_flat_bytes(data, offsets[np.searchsorted(owners, np.arange(len(texts) + 1))], pa.binary())
 
 

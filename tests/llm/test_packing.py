@@ -1,3 +1,5 @@
+import itertools
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -14,6 +16,7 @@ from barrilake.sources.tables import small_table
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, odd_documents
 from tests.support import rows
+from tests.test_lost_tasks import failing_once
 
 
 def as_ids(ids) -> bytes:
@@ -45,7 +48,8 @@ def test_remembering_words_changes_no_id(name):
     tokenizer = Tokenizer.from_file(vocabulary_file(name))
     encoder = Encoder(tokenizer.to_str())
     texts = ["", " \n", "It's  ΟΔΟΣ\tİ 12", "e ́é\xa0a b\x1c\x85", "a<|endoftext|> 's 🏠\0", "it's 12"]
-    for batch in (texts[:3], texts, texts[:1]):
+    mixed = list(map("".join, itertools.product(["Ab", "ßÿÞ", "'s", "'S", "<", "\u0338", "İ", "7"], repeat=3)))
+    for batch in (texts[:3], texts, texts[:1], mixed):
         expected = [as_ids(tokenizer.encode(text, add_special_tokens=False).ids) for text in batch]
         assert encoder.encode(pa.array(batch)).to_pylist() == expected
 
@@ -56,10 +60,11 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
         assert rows(assemble(packed, 8, pad_id=7).select("ids")) == [(as_ids(range(8)),), (as_ids(padded),)]
 
 
-def test_odd_rows_come_back_whole_from_many_groups_however_they_were_partitioned(spark):
+def test_odd_rows_come_back_whole_whatever_the_partitioning_and_after_lost_tasks(spark):
     path = vocabulary_file(TRAINING_TOKENIZER)
     tokenized = materialize(with_token_ids(odd_documents(spark), path, 2))
-    packed, again = (materialize(pack(table, 256, sequences_per_group=50)) for table in (tokenized, tokenized.coalesce(1)))
+    layouts = tokenized, failing_once(tokenized.select("doc_id", "ids").coalesce(1))
+    packed, again = (materialize(pack(table, 256, sequences_per_group=50)) for table in layouts)
     assert rows(packed) == rows(again) and brute_force.padding_of(packed.collect(), 256) < 0.03
 
     sequences, found = dict(assemble(packed, 256).select("sequence_id", "ids").collect()), []
