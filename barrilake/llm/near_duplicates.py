@@ -1,10 +1,11 @@
 """Classes of near-duplicate documents: BagMinHash bands propose, the exact overlap of shingle bags decides.
 
 Equal bags are folded into one node first. Nodes that share a band are then compared in two passes, which together
-connect the same nodes as comparing all pairs in every bucket would:
+connect all the nodes that comparing every pair in every bucket would:
 
 1. Each node is compared with the leader of each of its buckets. That joins most of a group of copies in linear time.
-2. Where a bucket still holds several components, the nodes outside the largest are compared with all its nodes.
+2. Where a leader's followers still lie in several components, those outside the largest are compared with all of them.
+   Near copies share many buckets but few leaders, so this sends each text to few tiles.
 
 Comparisons run in tiles of bounded size, however large a bucket is, and a tile returns only a spanning forest.
 """
@@ -28,11 +29,12 @@ from barrilake.llm.documents import KEY, boxed, id_of, key_columns, unboxed, who
 from barrilake.llm.storage import stored_result
 from barrilake.operators.graph import with_components
 from barrilake.operators.grouping import first_rows
-from barrilake.operators.joins import join_dimension
+from barrilake.operators.joins import join_dimension, salted_join
 from barrilake.sources.scratch import materialize
 
 _SHINGLES_PER_SIDE = 2**19
 _COLUMNS_PER_PRODUCT = 4_096
+_LINKS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -130,7 +132,7 @@ def _links(groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     tiles = dealt("is_probe", "probe_blocks", "member_blocks").union(
         dealt("is_member", "member_blocks", "probe_blocks")
     )
-    filled = tiles.join(texts, "node").repartition("tile").sortWithinPartitions("tile")
+    filled = salted_join(tiles, texts, ["node"], "inner").repartition("tile").sortWithinPartitions("tile")
     return materialize(filled.mapInArrow(partial(_link_tiles, similarity), "node long, other long"))
 
 
@@ -141,16 +143,19 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return materialize(join_dimension(postings, heads.where(F.col("n_nodes") > 1), ["bucket"], "inner"))
 
 
+def _by_leader(members: DataFrame) -> DataFrame:
+    return members.select(F.col("leader").alias("group"), "node", "n_shingles").distinct()
+
+
 def _around_leaders(members: DataFrame) -> DataFrame:
     is_leader = F.col("node") == F.col("group")
-    followers = members.select(F.col("leader").alias("group"), "node", "n_shingles").distinct()
-    return followers.withColumns({"is_probe": is_leader, "is_member": ~is_leader})
+    return _by_leader(members).withColumns({"is_probe": is_leader, "is_member": ~is_leader})
 
 
 def _still_divided(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The buckets whose followers lie in several components. Those outside the largest one are the probes."""
+    """The leaders whose followers lie in several components. Those outside the largest one are the probes."""
     followers = members.where((F.col("n_nodes") > 2) & (F.col("node") != F.col("leader")))
-    followers = materialize(followers.join(components, "node").withColumnRenamed("bucket", "group"))
+    followers = materialize(_by_leader(followers).join(components, "node"))
     parts = followers.groupBy("group", "component").count().groupBy("group")
     parts = parts.agg(F.count("*").alias("n_parts"), F.max(F.struct("count", "component")).alias("largest"))
     divided = join_dimension(followers, parts.where(F.col("n_parts") > 1), ["group"], "inner")
@@ -171,9 +176,10 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(*key_columns(), "text").join(candidates, KEY).dropDuplicates(KEY)
     texts = materialize(texts.select("node", whole_text().alias("text")))
     links = _links(_around_leaders(members), texts, similarity)
-    further = _links(_still_divided(members, with_components(texts.select("node"), links)), texts, similarity)
+    joined_so_far = with_components(texts.select("node"), links, _LINKS_PER_TASK)
+    further = _links(_still_divided(members, joined_so_far), texts, similarity)
 
-    components = with_components(nodes.select("node", "digest"), links.union(further)).drop("node")
+    components = with_components(nodes.select("node", "digest"), links.union(further), _LINKS_PER_TASK).drop("node")
     labelled = materialize(join_dimension(rows.select(*KEY, "node", "digest"), components, ["digest"]))
     totals = labelled.groupBy("component").agg(
         F.min(F.struct(*KEY, "node")).alias("first"), F.count("*").alias("class_size")
