@@ -7,7 +7,7 @@ connect all the nodes that comparing every pair in every bucket would:
 2. Where a leader's followers still lie in several components, those outside the largest are compared with all of them.
    Near copies share many buckets but few leaders, so this sends each text to few tiles.
 
-Comparisons run in tiles of bounded size, however large a bucket is, and a tile returns only a spanning forest.
+Comparisons run in tiles of bounded size, however large a bucket is, and a tile returns only links between components.
 """
 
 import itertools
@@ -76,31 +76,32 @@ def _overlaps(probes: Sequence[np.ndarray], members: Sequence[np.ndarray]) -> np
 
 
 def _spanning_links(probes: Sequence[int], members: Sequence[int], is_similar: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Just enough of the similar pairs to connect all that they connect."""
-    trees = np.arange(len(members))
+    """Given the component of each probe and member, links between those that connect all that the similar pairs do."""
+    trees = np.array(members)
     for probe in np.flatnonzero(is_similar.any(axis=1)):
-        partners = np.flatnonzero(is_similar[probe])
-        reached, entries = np.unique(trees[partners], return_index=True)
-        if len(reached) > 1:
-            trees[np.isin(trees, reached)] = reached[0]
-        yield from ((probes[probe], members[partner]) for partner in partners[entries])
+        root, *others = np.union1d(trees[is_similar[probe]], probes[probe]).tolist()
+        if others:
+            trees[np.isin(trees, others)] = root
+            yield from ((other, root) for other in others)
 
 
 def _link_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows() -> Iterator[tuple]:
         for batch in batches:
             for portion in portions(batch["text"]):
-                columns = (batch[name][portion].to_pylist() for name in ("tile", "is_probe", "node"))
+                columns = (batch[name][portion].to_pylist() for name in ("tile", "is_probe", "component"))
                 yield from zip(*columns, shingle_bags(batch["text"][portion], similarity.shingle_words).as_sets())
 
     def links() -> Iterator[tuple[int, int]]:
         for _, tile in itertools.groupby(rows(), itemgetter(0)):
-            members, probes = sides = {}, {}
-            for _, is_probe, node, elements in tile:
-                sides[is_probe][node] = elements
-            overlaps = _overlaps(list(probes.values()), list(members.values()))
-            unions = np.add.outer(list(map(len, probes.values())), list(map(len, members.values()))) - overlaps
-            yield from _spanning_links(list(probes), list(members), overlaps / unions >= similarity.threshold)
+            sides = [], []
+            for _, is_probe, *node in tile:
+                sides[is_probe].append(node)
+            if all(sides):
+                (members, member_sets), (probes, probe_sets) = (zip(*side) for side in sides)
+                overlaps = _overlaps(probe_sets, member_sets)
+                unions = np.add.outer(list(map(len, probe_sets)), list(map(len, member_sets))) - overlaps
+                yield from _spanning_links(probes, members, overlaps / unions >= similarity.threshold)
 
     found = links()
     while some := list(itertools.islice(found, 10_000)):
@@ -108,7 +109,7 @@ def _link_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> It
 
 
 def _links(groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links that connect each ``group``'s nodes marked ``is_probe`` with those marked ``is_member`` that are similar.
+    """Links that join two values of ``component`` wherever a ``group`` has a probe and a member that are similar.
 
     Both sides are divided into blocks by hash, and each pair of blocks is a tile.
     """
@@ -122,18 +123,17 @@ def _links(groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         chosen = sized.where(side).withColumn(own, F.pmod(F.xxhash64("node"), own))
         chosen = chosen.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         tile = F.xxhash64("group", "probe_blocks", "member_blocks").alias("tile")
-        return chosen.select("node", tile, F.lit(side == "is_probe").alias("is_probe"))
+        return chosen.select("node", "component", tile, F.lit(side == "is_probe").alias("is_probe"))
 
     groups = materialize(groups)
     shapes = groups.groupBy("group").agg(
         n_blocks("is_probe").alias("probe_blocks"), n_blocks("is_member").alias("member_blocks")
     )
     sized = join_dimension(groups, shapes, ["group"])
-    tiles = dealt("is_probe", "probe_blocks", "member_blocks").union(
-        dealt("is_member", "member_blocks", "probe_blocks")
-    )
+    blocks = "probe_blocks", "member_blocks"
+    tiles = materialize(dealt("is_probe", *blocks).union(dealt("is_member", *reversed(blocks))))
     filled = salted_join(tiles, texts, ["node"], "inner").repartition("tile").sortWithinPartitions("tile")
-    return materialize(filled.mapInArrow(partial(_link_tiles, similarity), "node long, other long"))
+    return materialize(filled.mapInArrow(partial(_link_tiles, similarity), "node long, other long").distinct())
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -149,7 +149,7 @@ def _by_leader(members: DataFrame) -> DataFrame:
 
 def _around_leaders(members: DataFrame) -> DataFrame:
     is_leader = F.col("node") == F.col("group")
-    return _by_leader(members).withColumns({"is_probe": is_leader, "is_member": ~is_leader})
+    return _by_leader(members).withColumns({"component": F.col("node"), "is_probe": is_leader, "is_member": ~is_leader})
 
 
 def _still_divided(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -160,7 +160,7 @@ def _still_divided(members: DataFrame, components: DataFrame) -> DataFrame:
     parts = parts.agg(F.count("*").alias("n_parts"), F.max(F.struct("count", "component")).alias("largest"))
     divided = join_dimension(followers, parts.where(F.col("n_parts") > 1), ["group"], "inner")
     is_probe = F.col("component") != F.col("largest.component")
-    return divided.select("group", "node", "n_shingles", is_probe.alias("is_probe"), F.lit(True).alias("is_member"))
+    return divided.select(*followers.columns, is_probe.alias("is_probe"), F.lit(True).alias("is_member"))
 
 
 @stored_result
