@@ -5,14 +5,15 @@ ends a string. Suffixes that are equal up to their ends keep the order of their
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
 from barrilake.llm.arrays import offsets_of
 
-# The symbols that fit in a machine word. A pass of the merge advances by so many.
-_STEP = 8
-_POWERS_OF_256 = 256 ** np.arange(_STEP, dtype=np.uint64)
+# A suffix's head is its first symbols, as many as fit in a machine word.
+_HEAD = 8
+_POWERS_OF_256 = 256 ** np.arange(_HEAD, dtype=np.uint64)
 
 
 def transform(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -43,7 +44,7 @@ def transform(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _steps(transforms: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """For the rows of all shards in turn: the first symbols of the suffix as a number, and the row that follows them.
+    """For the rows of all shards in turn: the head of the suffix as a number, and the row that follows it.
 
     Both come from the transforms alone. The i-th row that starts with a symbol continues at the i-th that holds it.
     """
@@ -60,44 +61,63 @@ def _steps(transforms: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 def _n_common(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """How many leading symbols two heads share before either string ends."""
     n_ended = np.bitwise_count(~first & (first - 1)) >> 3
-    return _STEP - np.maximum(np.searchsorted(_POWERS_OF_256, first ^ second, side="right"), n_ended)
+    return _HEAD - np.maximum(np.searchsorted(_POWERS_OF_256, first ^ second, side="right"), n_ended)
+
+
+class _Pass(NamedTuple):
+    """Rows share their first ``depth`` symbols just if their ``blocks`` are equal, and then go on at ``ahead``."""
+
+    depth: int
+    blocks: np.ndarray
+    ahead: np.ndarray
+
+
+def _refine(heads: np.ndarray, ahead: np.ndarray, max_depth: int) -> tuple[np.ndarray, list[_Pass]]:
+    # A stable sort finds each shard's rows in order already, and only merges those runs.
+    interleave = np.argsort(heads, kind="stable")
+    keys = heads[interleave]
+    is_tied = (keys[1:] == keys[:-1]) & (keys[1:].astype(np.uint8) != 0)
+    places, rows, blocks, passes = np.arange(len(heads)), interleave, np.empty_like(interleave), []
+    while True:
+        # A block is named by the place where it begins in the interleave.
+        ties = np.concatenate([[False], is_tied, [False]])
+        blocks[rows] = np.maximum.accumulate(places * ~ties[:-1])
+        passes.append(_Pass(_HEAD << len(passes), blocks.astype(np.int32), ahead.astype(np.int32)))
+        unsettled = np.flatnonzero(ties[:-1] | ties[1:])
+        if passes[-1].depth >= max_depth or not len(unsettled):
+            return interleave, passes
+        places, rows = places[unsettled], rows[unsettled]
+        keys = blocks[rows] << 32 | blocks[ahead[rows]]
+        order = np.argsort(keys, kind="stable")
+        rows, keys = rows[order], keys[order]
+        interleave[places], is_tied, ahead = rows, keys[1:] == keys[:-1], ahead[ahead]
+
+
+def _common_prefixes(first: np.ndarray, second: np.ndarray, heads: np.ndarray, passes: list[_Pass]) -> np.ndarray:
+    """Move pairs of rows ahead by the depth of each pass that left them tied, deepest first; then compare heads."""
+    common = _n_common(heads[first], heads[second])
+    deep = np.flatnonzero(common == _HEAD)
+    first, second, n_passed = first[deep], second[deep], np.zeros_like(deep)
+    for depth, blocks, ahead in reversed(passes):
+        tied = np.flatnonzero(blocks[first] == blocks[second])
+        first[tied], second[tied] = ahead[first[tied]], ahead[second[tied]]
+        n_passed[tied] += depth
+    common[deep] = n_passed + _n_common(heads[first], heads[second])
+    return common
 
 
 def merge(transforms: Sequence[np.ndarray], max_depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The interleave of the shards' rows in the transform of all their strings, and the common prefix lengths.
 
     The interleave lists rows, numbered through all shards in turn, and never changes the order of one shard's rows.
-    It starts as the shards one after another. Each pass makes it right for a longer prefix, by interleaving anew only
-    within the blocks of rows that were tied so far (Holt and McMillan, 2014). The pass that separates a row from the
-    one before tells their common prefix, and rows that stand alone are not visited again (Egidi and Manzini, 2017).
+    It starts as the shards one after another. Each pass makes it right for a longer prefix: rows that are still tied
+    are interleaved as the rows at which they go on are already (Holt and McMillan, 2014). Rows that stand alone are not
+    visited again, and the passes tell the common prefixes (Egidi and Manzini, 2017). Here a pass looks ahead by the
+    whole depth so far instead of one symbol, so the depth doubles.
 
-    Rows still tied at ``max_depth`` stay in shard order, and their common prefix is given as ``max_depth``.
+    Rows that share ``max_depth`` symbols may stay in shard order, and their common prefix is given as ``max_depth``.
     """
-    heads, following = _steps(transforms)
-    # A stable sort finds each shard's rows in order already, and merges those runs.
-    interleave = np.argsort(heads, kind="stable")
-    words = heads[interleave]
-    keys, head_ranks = offsets_of(words[1:] != words[:-1]), np.empty_like(interleave)
-    head_ranks[interleave] = keys
-
-    common = np.full(len(heads), max_depth)
-    common[0] = 0
-    places, cursors = np.arange(len(heads)), interleave
-    was_tied = np.ones(len(heads) - 1, bool)
-    for depth in range(0, max_depth, _STEP):
-        if depth:
-            keys = offsets_of(~was_tied) << 32 | head_ranks[cursors]
-            if (keys[1:] < keys[:-1]).any():
-                order = np.argsort(keys, kind="stable")
-                interleave[places], cursors, keys = interleave[places[order]], cursors[order], keys[order]
-            words = heads[cursors]
-        is_tied = (keys[1:] == keys[:-1]) & (words[1:].astype(np.uint8) != 0)
-        parted = np.flatnonzero(was_tied & ~is_tied)
-        common[places[parted + 1]] = np.minimum(depth + _n_common(words[parted], words[parted + 1]), max_depth)
-
-        ties = np.concatenate([[False], is_tied, [False]])
-        unsettled = np.flatnonzero(ties[:-1] | ties[1:])
-        if not len(unsettled):
-            break
-        places, cursors, was_tied = places[unsettled], following[cursors[unsettled]], ties[unsettled[1:]]
-    return interleave, common
+    heads, ahead = _steps(transforms)
+    interleave, passes = _refine(heads, ahead, max_depth)
+    common = _common_prefixes(interleave[:-1], interleave[1:], heads, passes)
+    return interleave, np.append(0, np.minimum(common, max_depth))

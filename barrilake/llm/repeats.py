@@ -26,7 +26,7 @@ from barrilake.operators.joins import join_dimension
 from barrilake.sources.scratch import materialize
 
 MIN_REPEAT_BYTES = 400
-# A merge needs about a hundred times the size of its passages in memory.
+# A merge needs about two hundred times the size of its passages in memory.
 MAX_ANCHOR_BYTES = 2**20
 
 _MERGE_BYTES = 4 * SHARD_BYTES

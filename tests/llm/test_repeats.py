@@ -64,7 +64,8 @@ def test_a_crowded_anchor_is_divided_without_loss(spark):
     notice, dice = prose(0, 40, "abcé"), random.Random(0)
     texts = [prose(seed, 9) + notice[dice.randrange(60) :] + prose(-seed - 99, 9, "xyz") for seed in range(1, 60)]
     texts += ["1" + prose(1000, 20)[:47] + "2", "3" + prose(1000, 20)[:47] + "4", "z" * 48, "y" * 49]
-    assert_as_brute_force(remove_repeats(documents(spark, enumerate(texts)), 48, 300).collect(), texts, 48)
+    cleaned = remove_repeats(documents(spark, enumerate(texts)), min_bytes=48, max_anchor_bytes=300)
+    assert_as_brute_force(cleaned.collect(), texts, 48)
 
 
 def test_odd_rows(spark):
