@@ -45,6 +45,15 @@ def test_a_dimension_that_only_compresses_well_is_not_broadcast(spark):
     assert "SortMergeJoin" in plan_of(join_dimension(skewed_facts(spark), repeated, ["key"]))
 
 
+@pytest.mark.parametrize(
+    "value", ["array_repeat(struct(1, 2.0), 1000)", "repeat('a', 20000)", "map(1, struct(repeat('a', 20000)))"]
+)
+def test_a_dimension_of_few_but_long_rows_is_not_broadcast(spark, value):
+    long_rows = materialize(spark.range(1000).selectExpr("id AS key", f"{value} AS figures"))
+    assert "SortMergeJoin" in plan_of(join_dimension(skewed_facts(spark), long_rows, ["key"]))
+    assert "SortMergeJoin" not in plan_of(join_dimension(skewed_facts(spark), long_rows.where("key < 9"), ["key"]))
+
+
 def test_match_reports_treat_null_as_equal_to_nothing(spark):
     feed = small_table(spark, zip([0, 0, 0, 2, None]), "key int")
     assert rows(inner_join_size(feed, dimension(spark), ["key"])) == [(6,)]

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from barrilake.plans.market.adverts import observations
 from barrilake.plans.places.directory import resolve
-from barrilake.plans.upkeep import specs
+from barrilake.plans.upkeep import enriched, specs
 from barrilake.plans.upkeep.corrections import apply_lookup_edits, edited, restate
 from barrilake.plans.upkeep.enriched import EnrichedListings
 from barrilake.plans.upkeep.listings import CurrentListings, describe_months, load_listings
@@ -18,10 +18,11 @@ from barrilake.plans.upkeep.revisions import (
 )
 from barrilake.schemas import PLACE_NAMES
 from barrilake.sources.landing import parse_income, parse_unemployment
-from barrilake.sources.scratch import OUTPUT_SETTING
+from barrilake.sources.scratch import OUTPUT_SETTING, materialize
 from barrilake.sources.stores import SnapshotLog, VersionedTable
+from barrilake.sources.tables import small_table
 from tests.brute_force import check_update_exploitation_zone
-from tests.support import assert_same_table, rows, run_sql, stopped_before_writing
+from tests.support import assert_same_table, plan_of, rows, run_sql, stopped_before_writing
 
 
 def overlapping_batches(listings):
@@ -75,6 +76,19 @@ def test_enriched_listings(awkward, tmp_path):
     check_update_exploitation_zone(opened().read().toArrow().to_pandas(), awkward.folder)
 
 
+def test_revised_timelines_are_found_without_a_broadcast(spark, monkeypatch):
+    def stored(*places):
+        columns = "district_id string, neighborhood_id string, years array<int>, months array<int>"
+        return materialize(small_table(spark, [("D", *place) for place in places], columns))
+
+    previous = stored(("same", [1], None), ("revised", [1], [2]), ("emptied", [1], [2]))
+    current = stored(("same", [1], None), ("revised", [1], [3]), ("emptied", [1], None), ("new", None, [2]))
+    monkeypatch.setattr(enriched, "materialize", lambda frame: frame)
+    revised = enriched._revised_timelines(current, previous)
+    assert "Broadcast" not in plan_of(revised)
+    assert rows(revised.select("neighborhood_id")) == [("emptied",), ("new",), ("revised",)]
+
+
 def test_a_rerun_never_makes_the_unedited_lookup_current_again(spark, awkward, tmp_path):
     session = spark.newSession()
     session.conf.set(OUTPUT_SETTING, str(tmp_path))
