@@ -8,6 +8,7 @@ share a common piece are matched by their deletion variants instead, which are m
 really are close (Bocek, Hunt and Stiller, "Fast similarity search in large dictionaries", 2007).
 """
 
+import math
 from collections.abc import Sequence
 from itertools import product
 
@@ -20,6 +21,8 @@ from barrilake.sources.scratch import materialize
 
 # A piece is common if more pairs of a left and a right name share it than this.
 PAIRS_PER_PIECE = 4096
+# Deletion variants are made and joined in as many tasks as leave about this many to each.
+VARIANTS_PER_TASK = 1_000_000
 
 
 def _with_budgets(names: DataFrame, n_fields: int, max_edits: int) -> DataFrame:
@@ -67,7 +70,7 @@ def _piece_blocks(names: DataFrame, fields: Sequence[str], max_edits: int) -> Da
 
 
 def _deletion_blocks(names: DataFrame, fields: Sequence[str], max_edits: int) -> DataFrame:
-    """One row per name and way to delete up to the budget's characters from each field."""
+    """One row per ``name_id`` and way to delete up to the budget's characters from each field."""
     blocks = _with_budgets(names, len(fields), max_edits)
     for position, field in enumerate(fields):
         blocks = blocks.withColumns({"rest": F.col(field), "cut": F.lit(0)})
@@ -77,13 +80,35 @@ def _deletion_blocks(names: DataFrame, fields: Sequence[str], max_edits: int) ->
             blocks = blocks.withColumn("cut", F.explode(F.sequence(first_cut, F.length("rest"))))
             blocks = blocks.withColumn("rest", F.overlay("rest", F.lit(""), F.col("cut") + 1, 1))
         blocks = blocks.withColumn("block", F.xxhash64("block", "rest"))
-    return blocks.select(*fields, "is_left", "block").distinct()
+    return blocks.select("name_id", "block").distinct()
 
 
-def _pairs(blocks: DataFrame, fields: Sequence[str]) -> DataFrame:
-    left = blocks.where(F.col("is_left")).select("block", *fields)
-    right = blocks.where(~F.col("is_left")).select("block", *(F.col(name).alias(f"matched_{name}") for name in fields))
-    return left.join(right, "block").drop("block")
+def _sides(names: DataFrame, key: str, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    left = names.where(F.col("is_left")).select(key, *fields)
+    right = names.where(~F.col("is_left")).select(key, *(F.col(name).alias(f"matched_{name}") for name in fields))
+    return left, right
+
+
+def _joined(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A join that is never broadcast. Spark's estimates know neither how many rows a name makes nor their real size."""
+    return left.join(right.hint("merge"), key).drop(key)
+
+
+def _deletion_pairs(names: DataFrame, fields: Sequence[str], max_edits: int) -> DataFrame:
+    """The left and right names that share a deletion variant. A variant carries only the number of its name."""
+    numbered = materialize(names.withColumn("name_id", F.monotonically_increasing_id()))
+    n_cuts = sum_of(F.length(field) + 1 for field in fields) + max_edits
+    n_variants = numbered.agg(F.sum(F.pow(n_cuts, max_edits))).first()[0] / math.factorial(max_edits)
+    n_tasks = max(names.sparkSession.sparkContext.defaultParallelism, math.ceil(n_variants / VARIANTS_PER_TASK))
+
+    def variants(is_left: bool) -> DataFrame:
+        side = numbered.where(F.col("is_left") == is_left).repartition(n_tasks, "name_id")
+        return _deletion_blocks(side, fields, max_edits).repartition(n_tasks, "block")
+
+    left, right = _sides(numbered, "name_id", fields)
+    matched = {"name_id": "matched_id"}
+    ids = _joined(variants(is_left=True), variants(is_left=False).withColumnsRenamed(matched), "block").distinct()
+    return _joined(_joined(ids, left, "name_id"), right.withColumnsRenamed(matched), "matched_id")
 
 
 def edit_distance_join(
@@ -104,10 +129,10 @@ def edit_distance_join(
     shared = materialize(join_dimension(blocks, sizes, ["block"], "inner"))
 
     is_common = F.col("n_pairs") > pairs_per_piece
-    candidates = _pairs(shared.where(~is_common), fields)
+    candidates = _joined(*_sides(shared.where(~is_common), "block", fields), "block")
     if not shared.where(is_common).isEmpty():
-        crowded = shared.where(is_common).select(*fields, "is_left").distinct().repartition(n_tasks)
-        candidates = candidates.unionByName(_pairs(_deletion_blocks(crowded, fields, max_edits), fields))
+        crowded = shared.where(is_common).select(*fields, "is_left").distinct()
+        candidates = candidates.unionByName(_deletion_pairs(crowded, fields, max_edits))
 
     # With a bound, levenshtein() stops early and gives -1.
     distance = sum_of(F.nullif(F.levenshtein(name, f"matched_{name}", max_edits), F.lit(-1)) for name in fields)

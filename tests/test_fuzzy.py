@@ -1,11 +1,13 @@
 import random
+import re
 from functools import cache
 
 import pytest
 
+from barrilake.operators import fuzzy
 from barrilake.operators.fuzzy import edit_distance_join
 from barrilake.sources.tables import small_table
-from tests.support import rows
+from tests.support import plan_of, rows
 
 
 @cache
@@ -36,3 +38,20 @@ def test_no_close_pair_is_missed_whichever_pieces_count_as_common(spark, max_edi
     sides = (small_table(spark, names, "district string, neighborhood string") for names in (left, right))
     found = rows(edit_distance_join(*sides, ["district", "neighborhood"], max_edits, pairs_per_piece))
     assert found == [pair for pair in pairs if pair[-1] <= max_edits]
+
+
+def plan_of_join(spark, pairs_per_piece: int) -> str:
+    sides = (small_table(spark, misspelt_names(seed), "district string, neighborhood string") for seed in (1, 2))
+    return plan_of(edit_distance_join(*sides, ["district", "neighborhood"], 2, pairs_per_piece))
+
+
+def test_neither_pieces_nor_deletion_variants_are_broadcast(spark):
+    assert "Broadcast" not in plan_of_join(spark, pairs_per_piece=12)
+
+
+def test_deletion_variants_get_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy, "VARIANTS_PER_TASK", 100)
+    plan = plan_of_join(spark, pairs_per_piece=0)
+    shuffles = re.findall(r"hashpartitioning\((\w+)#\w+, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert {key for key, _ in shuffles} == {"name_id", "block"}
+    assert all(int(n_tasks) > 200 for _, n_tasks in shuffles)
