@@ -5,6 +5,7 @@ import re
 import pytest
 
 from barrilake.catalog import all_queries
+from barrilake.plans.places.aliases import suggest_matches
 from barrilake.plans.zones.exploitation import add_unemployment
 from barrilake.plans.zones.feeds import LISTINGS, UNEMPLOYMENT
 from barrilake.sources.landing import parse_adverts
@@ -29,6 +30,12 @@ def test_listings_are_enriched_by_one_join_without_a_shuffle(awkward):
     assert not any("property_code" in columns for columns in shuffled)
 
 
+def test_suggesting_places_broadcasts_no_blocks_of_names(awkward):
+    plan = plan_of(suggest_matches(awkward["listings"], awkward["lookup_listings"]))
+    broadcast = re.findall(r"\) BroadcastExchange\nInput.*", plan)
+    assert "block#" in plan and not any("block#" in columns for columns in broadcast)
+
+
 @pytest.mark.parametrize("name", ["unmatched_places", "time_on_market", "sale_price_cube", "listing_value_checks"])
 def test_reports_read_only_the_columns_they_need_and_pair_no_rows_blindly(spark, awkward_dir, name):
     plan = plan_of(all_queries()[name](spark, awkward_dir))
