@@ -6,6 +6,8 @@ evidence. It learns from the matched sightings, each treated as unknown: its own
 left out.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,8 @@ MAX_EDITS = 2
 # A cell or street speaks for a place when at least this share of its matched adverts lie there.
 MIN_VOTE_SHARE = 0.1
 MIN_CONFIDENCE = 0.8
+# A task gathers the candidates of about this many sightings at most.
+SIGHTINGS_PER_TASK = 100_000
 
 _SIGHTING = [*NAME_KEYS, "property_code", "known_place"]
 _PROPOSAL = [*NAME_KEYS, "place"]
@@ -81,15 +85,25 @@ def _similarities(proposals: DataFrame, entries: DataFrame) -> DataFrame:
     return compared.groupBy(*_PROPOSAL).agg(*best)
 
 
+def _candidates(mentions: DataFrame, n_sightings: int) -> DataFrame:
+    """One row per sighting and mentioned place, with the share of each clue.
+
+    The mentions of a candidate come from different tasks. Grouping them before the shuffle would merge next to nothing,
+    yet hold a join's whole output in memory.
+    """
+    n_tasks = max(mentions.sparkSession.sparkContext.defaultParallelism, math.ceil(n_sightings / SIGHTINGS_PER_TASK))
+    shares = (F.max(F.when(F.col("kind") == clue, F.col("share"))).alias(f"{clue}_share") for clue in CLUES)
+    return mentions.repartition(n_tasks, *_SIGHTING).groupBy(*_SIGHTING, "place").agg(*shares)
+
+
 def _evidence(sightings: DataFrame, entries: DataFrame) -> DataFrame:
     """One row per sighting and candidate place, with the columns of ``EVIDENCE``."""
     close = close_places(sightings.select(*NAME_KEYS).distinct(), entries, MAX_EDITS)
     spelt = close.where((F.col("edit_distance") > 0) | (F.col("lookup") != "listings")).select(*_PROPOSAL).distinct()
     by_spelling = join_dimension(sightings.select(*_SIGHTING), spelt, NAME_KEYS, "inner")
 
-    shares = (F.max(F.when(F.col("kind") == clue, F.col("share"))).alias(f"{clue}_share") for clue in CLUES)
     mentions = union_all([_voted_candidates(sightings), by_spelling])
-    candidates = materialize(mentions.groupBy(*_SIGHTING, "place").agg(*shares))
+    candidates = materialize(_candidates(mentions, sightings.count()))
     similarities = _similarities(candidates.select(*_PROPOSAL).distinct(), entries)
     return join_dimension(candidates, similarities, _PROPOSAL).fillna(0.0)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barrilake.plans.indicators.places import read_living_conditions
 from barrilake.plans.indicators.unemployment import read_monthly_series
+from barrilake.plans.models import place_matcher
 from barrilake.plans.models.features import FIRST_TEST_DAY, MAIN_FEATURES, model_inputs
 from barrilake.plans.models.forecast import forecasts
 from barrilake.plans.models.place_matcher import match_places
@@ -14,9 +15,9 @@ from barrilake.plans.models.valuation import Valuation
 from barrilake.plans.places.directory import directory
 from barrilake.schemas import NAME_KEYS
 from barrilake.sources.scratch import materialize
-from barrilake.sources.tables import Tables
+from barrilake.sources.tables import Tables, small_table
 from barrilake.sources.zones import Zone
-from tests.support import rows
+from tests.support import plan_of, rows
 
 
 def test_later_prices_do_not_move_a_valuation(awkward):
@@ -65,3 +66,15 @@ def test_matcher_finds_the_places_of_names_it_has_never_seen(spark, sample_dir,
     is_right = held_out.neighborhood_id == held_out.true_id
     assert len(held_out) >= 50 and is_right.mean() >= 0.9
     assert is_right[~held_out.needs_review].mean() >= 0.98
+
+
+def test_candidates_are_gathered_after_a_shuffle_that_grows_with_the_sightings(spark):
+    names = [*NAME_KEYS, "property_code", "known_place", "place", "kind"]
+    columns = ", ".join(f"{name} string" for name in names) + ", share double"
+    clues = [("here", "position", 0.5), ("here", "address", 0.25), ("here", None, None), ("there", None, None)]
+    mentions = small_table(spark, [("d", "n", "1", None, *clue) for clue in clues], columns)
+    candidates = place_matcher._candidates(mentions, 300 * place_matcher.SIGHTINGS_PER_TASK)
+    plan = plan_of(candidates)
+    assert plan.count(") Exchange") == 1 and plan.index(", 300), REPARTITION_BY_NUM") < plan.index("partial_max")
+    shares = candidates.select("place", "position_share", "address_share")
+    assert rows(shares) == [("here", 0.5, 0.25), ("there", None, None)]
