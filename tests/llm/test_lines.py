@@ -1,4 +1,5 @@
 import random
+from fractions import Fraction
 
 import pytest
 
@@ -46,3 +47,11 @@ def test_odd_rows_in_the_jvm_alone(spark, monkeypatch):
     assert not any("Python" in plan or "Arrow" in plan for plan in [*plans, plan_of(cleaned)])
     # The table of rarities is an operand of the sketch, not a column that each line would have to carry.
     assert not any("table#" in line and "hashes#" in line for plan in plans for line in plan.splitlines())
+
+
+def test_only_lines_that_recur_are_sorted_to_find_the_first_copy(spark, monkeypatch):
+    texts = [(doc_id, f"only in {doc_id}" + "\nin three texts" * (doc_id < 3)) for doc_id in range(20)]
+    sketches, stored = lines._sketches(documents(spark, texts), Fraction(4, 5)), []
+    monkeypatch.setattr(lines, "materialize", lambda frame: stored.append(materialize(frame)) or stored[-1])
+    assert rows(lines._copies(sketches).select("position.id_key", "match.id_key")) == [(1, 0), (2, 0)]
+    assert [table.count() for table in stored] == [3, 2]
