@@ -21,11 +21,16 @@ UNKNOWN_KEY = "no consta"
 UNKNOWN_CODE = "99"
 
 
+def _with_details(names: DataFrame, details: DataFrame, keys: Iterable[str], how: str = "left") -> DataFrame:
+    """Join ``details`` that have one row per name. They are small on disk only, and so must not be broadcast."""
+    return names.join(details.hint("merge"), list(keys), how)
+
+
 def close_places(names: DataFrame, places: DataFrame, max_edits: int) -> DataFrame:
     """For each pair of name keys, the places of all gazetteer entries within ``max_edits``, with the distance."""
     matched = {key: f"matched_{key}" for key in NAME_KEYS}
     pairs = edit_distance_join(names, places.select(*NAME_KEYS).distinct(), NAME_KEYS, max_edits)
-    return join_dimension(pairs, places.withColumnsRenamed(matched), list(matched.values())).drop(*matched.values())
+    return _with_details(pairs, places.withColumnsRenamed(matched), matched.values()).drop(*matched.values())
 
 
 def unresolved_names(listings: DataFrame, places: DataFrame) -> DataFrame:
@@ -34,7 +39,7 @@ def unresolved_names(listings: DataFrame, places: DataFrame) -> DataFrame:
     commonest = F.max(F.struct("n_rows", *PLACE_NAMES)).alias("commonest")
     names = spellings.groupBy(*NAME_KEYS).agg(F.sum("n_rows").alias("n_rows"), commonest)
     # Spark would move an anti join below the counting, and so compute keys for every listing.
-    return materialize(names.join(places, NAME_KEYS, "left").where(~has_place()).select(*names.columns))
+    return materialize(_with_details(names, places, NAME_KEYS).where(~has_place()).select(*names.columns))
 
 
 def suggest_matches(listings: DataFrame, lookup: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -43,7 +48,7 @@ def suggest_matches(listings: DataFrame, lookup: DataFrame, max_edits: int = 2)
     unresolved = unresolved_names(listings, places)
     best = F.min(F.struct("edit_distance", "neighborhood_id", "district_id")).alias("best")
     suggestions = close_places(unresolved, places, max_edits).groupBy(*NAME_KEYS).agg(best)
-    return unresolved.join(suggestions, NAME_KEYS, "left").select(
+    return _with_details(unresolved, suggestions, NAME_KEYS).select(
         *NAME_KEYS, "n_rows", "best.district_id", "best.neighborhood_id", "best.edit_distance"
     )
 
@@ -57,7 +62,7 @@ def draft_entries(listings: DataFrame, lookup: DataFrame, max_edits: int = 2) ->
     unresolved, place = unresolved_names(listings, places), F.struct(*PLACE_IDS)
     by_name = close_places(unresolved, places, max_edits).groupBy(*NAME_KEYS)
     options = by_name.agg(F.min(place).alias("place"), (F.min(place) == F.max(place)).alias("is_only"))
-    drafts = unresolved.join(options.where(F.col("is_only")), NAME_KEYS).select("*", "place.*")
+    drafts = _with_details(unresolved, options.where(F.col("is_only")), NAME_KEYS, "inner").select("*", "place.*")
 
     shown = complete_entries(lookup).groupBy(*PLACE_IDS).agg(F.max(F.struct(*DISPLAY_NAMES)).alias("shown"))
     filled = join_dimension(drafts, shown, PLACE_IDS)

@@ -5,10 +5,12 @@ import re
 import pytest
 
 from barrilake.catalog import all_queries
+from barrilake.plans.places import aliases
 from barrilake.plans.places.aliases import suggest_matches
 from barrilake.plans.zones.exploitation import add_unemployment
 from barrilake.plans.zones.feeds import LISTINGS, UNEMPLOYMENT
 from barrilake.sources.landing import parse_adverts
+from barrilake.sources.scratch import materialize
 from tests.support import plan_of
 
 
@@ -36,6 +38,15 @@ def test_suggesting_places_broadcasts_no_blocks_of_names(awkward):
     assert "block#" in plan and not any("block#" in columns for columns in broadcast)
 
 
+@pytest.mark.parametrize("matching", [aliases.suggest_matches, aliases.draft_entries])
+def test_matching_places_sends_no_names_to_be_broadcast(awkward, monkeypatch, matching):
+    plans = []
+    monkeypatch.setattr(aliases, "materialize", lambda frame: plans.append(plan_of(frame)) or materialize(frame))
+    plans.append(plan_of(matching(awkward["listings"], awkward["lookup_listings"])))
+    broadcast = re.findall(r"\) BroadcastExchange\nInput.*", "\n".join(plans))
+    assert len(plans) == 2 and not any("neighborhood_n#" in columns for columns in broadcast)
+
+
 @pytest.mark.parametrize("name", ["unmatched_places", "time_on_market", "sale_price_cube", "listing_value_checks"])
 def test_reports_read_only_the_columns_they_need_and_pair_no_rows_blindly(spark, awkward_dir, name):
     plan = plan_of(all_queries()[name](spark, awkward_dir))
