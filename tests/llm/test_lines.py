@@ -55,3 +55,38 @@ def test_only_lines_that_recur_are_sorted_to_find_the_first_copy(spark, monkeypa
     monkeypatch.setattr(lines, "materialize", lambda frame: stored.append(materialize(frame)) or stored[-1])
     assert rows(lines._copies(sketches).select("position.id_key", "match.id_key")) == [(1, 0), (2, 0)]
     assert [table.count() for table in stored] == [3, 2]
+
+
+def test_tokens_take_four_bytes_and_sort_from_rare_to_common(spark):
+    texts = [(doc_id, f"everywhere half{doc_id % 2} own{doc_id}") for doc_id in range(40)]
+    sketches = lines._sketches(documents(spark, texts), Fraction(1, 10))
+    assert dict(sketches.dtypes)["prefix"] == "array<int>"
+    by_rank = zip(*(row.prefix for row in sketches.collect()))
+    assert [len(set(tokens)) for tokens in by_rank] == [40, 2, 1]
+
+
+def test_a_match_behind_the_earliest_lines_is_found_and_those_are_not_tried_twice(spark, monkeypatch):
+    # The lines of this made-up text are so long that only their words tell that most of them are not alike.
+    core, common = prose(1, 1_500, "abcdefghijklm"), [prose(seed, 260, "nopqrstuvwxyz") for seed in range(6)]
+    near_misses = [f"{core} {words}" for words in common]
+    others = [*common * 9, *(f"other{number}" for number in range(400))]
+    texts = dict(enumerate([*near_misses, f"{near_misses[-1]} more", "\n".join(others)]))
+    n_pairs = []
+
+    def counting(frame):
+        stored = materialize(frame)
+        if stored.columns == ["line_id", "match_id"]:
+            n_pairs.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(lines, "materialize", counting)
+    found = lines.repeated_lines(documents(spark, texts.items()))
+    assert rows(found.where("position.id_key < 7").select("position.id_key", "match.id_key")) == [(6, 5)]
+    assert n_pairs == [18, 11]
+
+
+def test_the_session_keeps_its_settings(spark):
+    session = spark.newSession()
+    docs, before = documents(session, [(1, "twice\ntwice")]), session.conf.getAll
+    assert lines.repeated_lines(docs).count() == 1
+    assert session.conf.getAll == before
