@@ -1,7 +1,9 @@
 import random
+from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from barrilake.llm import lines
 from barrilake.sources.scratch import materialize
@@ -85,6 +87,43 @@ def test_a_match_behind_the_earliest_lines_is_found_and_those_are_not_tried_twic
     assert n_pairs == [18, 11]
 
 
+@pytest.fixture(scope="module")
+def sketched(cluster):
+    """Related texts that all end in the same line, followed by three copies of a rare one, and their sketches."""
+    texts = [(doc_id, f"{text}\nin every text") for doc_id, text in related_texts().items()]
+    docs = documents(cluster, [*texts, *((doc_id, "seen three times") for doc_id in (1002, 1000, 1001))])
+    return docs, lines._sketches(docs, Fraction(4, 5))
+
+
+def test_only_copies_of_very_common_lines_are_found_by_joins(sketched, monkeypatch):
+    joined, find_copies = [], lines._copies
+    monkeypatch.setattr(lines, "_copies", lambda some: joined.extend(some.collect()) or find_copies(some))
+    firsts, copies = lines._folded(sketched[1])
+    assert joined and all(row.has_hot for row in joined)
+    assert firsts.count() + copies.count() == sketched[1].count()
+    first, *later = sorted(related_texts())
+    found = copies.where("position.line_no = 6 OR position.id_key >= 1000").select("position.id_key", "match.id_key")
+    assert sorted(map(tuple, found.collect())) == [*((doc_id, first) for doc_id in later), (1001, 1000), (1002, 1000)]
+
+
+def test_the_last_words_of_prefixes_are_not_compared_and_no_posting_is_lost(sketched, monkeypatch):
+    threshold, sketches = Fraction(4, 5), sketched[1].where("match IS NULL AND NOT has_hot")
+    postings, executed = lines._postings(sketches, F.lit(True)), []
+    expected = lines._meeting(postings, postings, threshold).withColumn("leads", lines._leads(threshold)).collect()
+    assert {row.leads for row in expected} == {False, True}
+    monkeypatch.setattr(lines, "materialize", lambda frame: executed.extend(frame.collect()) or frame)
+    lines._live_postings(sketches, threshold)
+    assert Counter(row[:-1] for row in executed) == Counter(row[:-1] for row in expected)
+
+
+def test_lines_and_texts_without_a_candidate_are_dropped_before_their_shuffle(sketched, monkeypatch):
+    (docs, sketches), plans = sketched, []
+    live = materialize(sketches.where("position.id_key = 1000").select("line_id", "size"))
+    monkeypatch.setattr(lines, "materialize", lambda frame: plans.append(plan_of(frame)) or materialize(frame))
+    assert rows(lines._read_back(docs, sketches, live).select("line")) == [("seen three times",)]
+    assert ["might_contain" in plan for plan in plans] == [True, True]
+
+
 def test_the_session_keeps_its_settings(spark):
     session = spark.newSession()
     docs, before = documents(session, [(1, "twice\ntwice")]), session.conf.getAll
