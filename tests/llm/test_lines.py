@@ -124,6 +124,23 @@ def test_lines_and_texts_without_a_candidate_are_dropped_before_their_shuffle(sk
     assert ["might_contain" in plan for plan in plans] == [True, True]
 
 
+def test_overlap_is_counted_from_the_words_that_a_match_lacks(spark, monkeypatch):
+    texts = ["a b c d", " a  b c d e e ", "a\tb c d e f", "d  c b a a"]
+    placed = [(at, at, len(set(text.split())), text) for at, text in enumerate(texts)]
+    candidates = spark.createDataFrame(placed, "line_id long, position long, size long, line string")
+    pairs, plans = spark.createDataFrame([(1, 0), (2, 0), (3, 1), (3, 2)], "line_id long, match_id long"), []
+    monkeypatch.setattr(lines, "materialize", lambda frame: plans.append(plan_of(frame)) or frame)
+    assert rows(lines._verified(pairs, candidates, Fraction(4, 5)).select("position", "match")) == [(1, 0), (3, 1)]
+    assert "array_except" in plans[0] and "array_intersect" not in plans[0]
+
+
+def test_hashes_are_cached_without_a_search_for_encodings(spark, monkeypatch):
+    seen, hash_lines, setting = [], lines._hashed_lines, "spark.sql.inMemoryColumnarStorage.compressed"
+    monkeypatch.setattr(lines, "_hashed_lines", lambda docs: seen.append(spark.conf.get(setting)) or hash_lines(docs))
+    assert lines.repeated_lines(documents(spark, [(1, "twice\ntwice")])).count() == 1
+    assert seen == ["false"]
+
+
 def test_the_session_keeps_its_settings(spark):
     session = spark.newSession()
     docs, before = documents(session, [(1, "twice\ntwice")]), session.conf.getAll
